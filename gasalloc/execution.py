@@ -10,15 +10,13 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,8 +25,10 @@ from gasalloc import filesystem
 BROADCAST_LIMIT_SETTING = "spark.gasalloc.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_TINY_BYTES = 2 * 1024 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 _TASKS_PER_CORE = 4
+_COPIES_PER_CHUNK = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,23 +64,11 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Pinned:
-    """A table that was computed once into a reliable checkpoint and can be measured."""
+    """A table that was computed once into a reliable checkpoint and measured; see :func:`pin`."""
 
     rows: DataFrame
-
-    @cached_property
-    def _size(self) -> Row:
-        width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in self.rows.schema)
-        return self.rows.selectExpr("count(*) AS row_count", f"coalesce(sum(16 + {width}), 0) AS bytes").first()
-
-    @property
-    def count(self) -> int:
-        return self._size.row_count
-
-    @cached_property
-    def is_small(self) -> bool:
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self._size.bytes <= int(limit)
+    count: int
+    is_small: bool
 
     def for_join(self, shrink: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as the smaller side of a join, broadcast only if it was measured to be small.
@@ -112,7 +100,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def pin(rows: DataFrame) -> Pinned:
-    return Pinned(checkpoint(rows))
+    """Checkpoint a table and hold its size in memory against the broadcast limit."""
+    rows = checkpoint(rows)
+    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    [(count, size)] = rows.selectExpr("count(*)", f"coalesce(sum(16 + {width}), 0)").collect()
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    # A tiny table is grouped in one partition, which saves a shuffle each time.
+    return Pinned(rows.coalesce(1) if size <= _TINY_BYTES else rows, count, size <= limit)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -150,21 +144,16 @@ def spread_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(cores * waves, *keys)
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as many times as its column ``count`` says. A huge count is shared out among the tasks."""
+    chunks = rows.selectExpr("*", f"explode(sequence({count}, 1, -{_COPIES_PER_CHUNK})) AS remaining")
+    shared = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    copies = shared.selectExpr("*", f"explode(sequence(1, least(remaining, {_COPIES_PER_CHUNK}))) AS copy")
+    return copies.drop(count, "remaining", "copy")
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
-
-
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a SQL setting inside a block, unless the session has chosen its own value."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)

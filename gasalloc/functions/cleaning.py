@@ -74,7 +74,7 @@ def parse_day(name: str) -> Column:
     digits = f"replace({_text(name)}, '-', '')"
     iso = f"concat_ws('-', substr({digits}, 1, 4), substr({digits}, 5, 2), substr({digits}, 7, 2))"
     return F.expr(
-        f"""IF(octet_length({digits}) = 8 AND {digits} >= '0001' AND substr({digits}, 8, 1) BETWEEN '0' AND '9',
+        f"""IF(octet_length({digits}) = 8 AND {digits} >= '0001' AND instr('0123456789', right({digits}, 1)) > 0,
                try_cast({iso} AS DATE),
                NULL)"""
     )

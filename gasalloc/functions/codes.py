@@ -9,7 +9,8 @@ from gasalloc.functions.cleaning import NO_POINT_ID
 from gasalloc.modes import KINDS, SLOTS
 
 # Company classes: the user's own seller, the other sellers of its group, and everyone else.
-PARENT, AFFILIATE, WHOLESALE = COMPANIES = ("parent", "affiliate", "wholesale")
+WHOLESALE = "wholesale"
+COMPANIES = ("parent", "affiliate", WHOLESALE)
 # Metering classes (yearly, monthly, daily) and the group that each is reported in.
 TREATMENT_GROUPS = {"Y": "Y", "M": "GM", "G": "GM"}
 UNDECLARED_TREATMENT = "ND"
@@ -28,6 +29,11 @@ def has_point_id() -> Column:
     return F.col("point_id") != NO_POINT_ID
 
 
+def distributor(point_id: str = "point_id") -> Column:
+    """The local network operator, whose code opens a well-formed point id; null for any other id."""
+    return F.when(F.col(point_id).rlike(r"\A(?!0+\z)[0-9]{14}\z"), F.substring(point_id, 1, 4))
+
+
 def usage_type(profile: str = "profile") -> Column:
     """A profile's first character says what the gas is used for."""
     return F.substring(profile, 1, 1)

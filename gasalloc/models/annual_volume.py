@@ -24,18 +24,20 @@ def _cell(features: tuple[str, ...]) -> Column:
 
 def fit(training: DataFrame) -> DataFrame:
     """One row per ``cell`` with its ``rows`` and median ``log_volume``, taken from a histogram."""
-    histogram = training.groupBy(*_LEVELS[-1], F.floor(F.log("annual_volume") * _BINS_PER_LOG_UNIT).alias("bin")).count()
     return (
-        histogram.withColumn("cell", F.explode(F.array(*map(_cell, _LEVELS))))
+        training.groupBy(*_LEVELS[-1], F.expr(f"floor(ln(annual_volume) * {_BINS_PER_LOG_UNIT}) AS bin"))
+        .agg(F.expr("count(*) AS rows"))
+        .withColumn("cell", F.explode(F.array(*map(_cell, _LEVELS))))
         .groupBy("cell")
-        .agg(F.sum("count").alias("rows"), (F.expr("percentile(bin, 0.5, count)") / _BINS_PER_LOG_UNIT).alias("log_volume"))
+        .agg(F.expr("sum(rows) AS rows"), F.expr(f"percentile(bin, 0.5, rows) / {_BINS_PER_LOG_UNIT} AS log_volume"))
     )
 
 
 def predict(points: DataFrame, model: DataFrame) -> DataFrame:
     """Add a positive ``predicted_volume`` to every row."""
     cells = lookup(model)
-    refined = F.expr(f"coalesce((rows * log_volume + {_PRIOR_ROWS} * estimate) / (rows + {_PRIOR_ROWS}), log_volume, estimate)")
+    blend = f"(rows * log_volume + {_PRIOR_ROWS} * estimate) / (rows + {_PRIOR_ROWS})"
+    refined = F.expr(f"coalesce({blend}, log_volume, estimate)")
     scored = points.withColumn("estimate", F.lit(None).cast("double"))
     for level in _LEVELS:
         scored = scored.withColumn("cell", _cell(level)).join(cells, "cell", "left")

@@ -66,7 +66,7 @@ def backtest(allocation: Allocation, feed: DataFrame, forecasts: DataFrame, mode
         .select(
             *ZONE_DAY,
             volume_under("wkr").alias("actual_smc"),
-            volume_under(str(NEUTRAL_FACTOR)).alias("neutral_smc"),
+            volume_under(NEUTRAL_FACTOR).alias("neutral_smc"),
             volume_under("predicted_wkr").alias("predicted_smc"),
         )
     )

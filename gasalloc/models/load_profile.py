@@ -29,8 +29,8 @@ def _with_features(points: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> DataFrame:
     """The ``evidence`` that each ``feature`` gives for each profile it was seen with."""
-    cases = _with_features(training).groupBy("profile", *_FEATURES).count()
-    counts = checkpoint(cases.selectExpr("*", _EACH_FEATURE).groupBy("feature", "profile").agg(F.sum("count").alias("rows")))
+    cases = _with_features(training).groupBy("profile", *_FEATURES).count().selectExpr("*", _EACH_FEATURE)
+    counts = checkpoint(cases.groupBy("feature", "profile").agg(F.sum("count").alias("rows")))
     share = F.col("rows") / F.sum("rows").over(Window.partitionBy("feature"))
     priors = counts.where(F.col("feature") == _PRIOR).select("profile", share.alias("prior"))
     evidence = f"IF(feature = '{_PRIOR}', ln(prior), log1p(rows / ({_SMOOTHING_ROWS} * prior)))"

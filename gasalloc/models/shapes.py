@@ -42,11 +42,16 @@ def portfolio_shapes(points: DataFrame, profiles: DataFrame, day: date) -> DataF
 
 def assign_clusters(shapes: DataFrame, clusters: int) -> DataFrame:
     """Add a k-means ``cluster_id``, counted from 1. ``shapes`` is read repeatedly, so it should be stored."""
-    if shapes.isEmpty():
+    # MLlib fails if it is asked for more clusters than there are distinct shapes.
+    clusters = shapes.selectExpr(_monthly("rint(shape[{m}] * 1e9)")).distinct().limit(clusters).count()
+    if clusters < 2:
         return shapes.withColumn("cluster_id", F.lit(1))
     vectors = shapes.withColumn("features", array_to_vector("shape"))
-    model = KMeans(k=clusters, maxIter=_MOST_ITERATIONS, seed=_SEED).fit(vectors)
-    return model.transform(vectors).selectExpr(*shapes.columns, "prediction + 1 AS cluster_id")
+    # One seeding step per cluster finds enough distinct centres even among nearly equal shapes.
+    model = KMeans(k=clusters, initSteps=clusters, maxIter=_MOST_ITERATIONS, seed=_SEED).fit(vectors)
+    occupied = [index for index, size in enumerate(model.summary.clusterSizes) if size]
+    cluster_id = F.array_position(F.lit(occupied), F.col("prediction")).cast("int")
+    return model.transform(vectors).select(*shapes.columns, cluster_id.alias("cluster_id"))
 
 
 def cluster_means(assigned: DataFrame) -> DataFrame:

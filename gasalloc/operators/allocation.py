@@ -11,15 +11,16 @@ figures at three grains, and a job takes the coarsest one that answers its quest
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, spread, spread_by
+from gasalloc.execution import Pinned, pin, spread, spread_by
 from gasalloc.functions.codes import treatment_bucket
 from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share, daily_volume
-from gasalloc.operators.basis import NO_ZONE, Basis, distinct_factors, mean_factors
+from gasalloc.operators.basis import NO_WEATHER, Basis, mean_factors
 from gasalloc.operators.intervals import clip_to, split_by_month
 from gasalloc.operators.registry import attach_zone
 from gasalloc.operators.weather import ZONE_DAY
@@ -42,20 +43,21 @@ DETAIL_COLUMNS = (
 DETAIL_SEGMENT = ("month", "company", "bucket")
 
 
-def expand_by_profile(points: DataFrame, profiles: Pinned) -> DataFrame:
+def expand_by_profile(points: DataFrame, profiles: Pinned, on: Sequence[str] = ("profile",)) -> DataFrame:
     """Pair each row with every day of its profile; a row with an unknown profile gives nothing."""
-    days = profiles.for_join(lambda rows: rows.withColumn("month", F.expr("replace(year_month, '-', '')")))
-    return points.join(days, "profile")
+    days = profiles.for_join().withColumn("month", F.expr("replace(year_month, '-', '')"))
+    return points.join(days, list(on))
 
 
-def expand_valid_days(points: DataFrame, profiles: Pinned) -> DataFrame:
+def expand_valid_days(points: DataFrame, profiles: Pinned, on: Sequence[str] = ("profile",)) -> DataFrame:
     """Pair each row with the days of its profile on which it is valid."""
-    return expand_by_profile(points, profiles).where("gas_day BETWEEN valid_from AND valid_to")
+    return expand_by_profile(points, profiles, on).where("valid_from <= gas_day AND gas_day <= valid_to")
 
 
 def attach_weather(days: DataFrame, factors: Pinned) -> DataFrame:
-    """Add the zone's factor for the day; it stays null for a zone that the feed does not know."""
-    return days.join(factors.for_join(), ZONE_DAY, "left")
+    """One row per factor that the zone has for the day; ``wkr`` is null for a zone that the feed does not know."""
+    matched = days.join(factors.for_join(), ZONE_DAY, "left")
+    return matched.selectExpr("*", "explode(sequence(1, coalesce(factor_rows, 1))) AS tie").drop("factor_rows", "tie")
 
 
 def attach_observatory_weather(days: DataFrame, weather: Pinned) -> DataFrame:
@@ -71,7 +73,7 @@ def with_volumes(days: DataFrame) -> DataFrame:
     )
 
 
-def volume_under(wkr: str, factor_rows: str = "1") -> Column:
+def volume_under(wkr: str | float, factor_rows: str | int = 1) -> Column:
     """The volume of a row of :meth:`Allocation.loads` under ``factor_rows`` factors with mean ``wkr``."""
     return F.expr(f"(weather_load * {wkr} + constant_load) * {factor_rows}")
 
@@ -116,41 +118,59 @@ class Allocation:
         """The same registry rows with other ``zones``, ``profiles`` or ``factors``."""
         return replace(self, basis=replace(self.basis, **tables))
 
+    def zoned_points(self) -> DataFrame:
+        """The registry rows cut to the window, with their ``zone`` and ``rate_zone``."""
+        return self.basis.attach_rate_zone(attach_zone(clip_to(self.points, self.window), self.basis.zones))
+
     def days(self) -> DataFrame:
         """One row per registry row and valid day. The rows are produced where they are consumed."""
         points = spread(clip_to(self.points, self.window), self.window.days)
         days = expand_valid_days(attach_zone(points, self.basis.zones), self.basis.profiles)
         return with_volumes(attach_weather(days, self.basis.factors))
 
-    def _pooled_days(self, *by: str, colocate: bool = False) -> DataFrame:
+    def anomalous_days(self) -> DataFrame:
+        """The rows of :meth:`days` that have no volume, without producing the others first.
+
+        A row without an annual volume or without weather fails on all its days, and
+        any other row only on the days for which its profile lacks a coefficient.
+        """
+        failing = self.basis.profiles.rows.withColumn(
+            "always_fails", F.expr("explode(IF(c_wkr + c_const IS NULL, array(true, false), array(true)))")
+        )
+        failing, case = pin(failing), ["profile", "always_fails"]
+        points = self.zoned_points().withColumn(
+            "always_fails", F.expr(f"annual_volume IS NULL OR rate_zone = '{NO_WEATHER}'")
+        )
+        affected = spread(points.join(failing.for_join(lambda rows: rows.select(*case).distinct()), case), 1)
+        return with_volumes(attach_weather(expand_valid_days(affected, failing, case), self.basis.factors))
+
+    def _pooled_days(self, *by: str) -> DataFrame:
         """The days of pools of registry rows, before any weather is applied.
 
         Rows that agree in the registry columns ``by`` and in zone, profile and valid days form
-        one pool of ``point_rows`` rows, ``volume_rows`` of which add up to its ``annual_volume``.
-        The number of pools is bounded by those dimensions and does not grow with the registry.
-
-        ``colocate`` brings together the pools that agree in ``by``, so that an aggregate over
-        all of those columns needs no shuffle of the daily rows.
+        one pool of ``point_rows`` rows. The number of pools is bounded by those dimensions and does
+        not grow with the registry. Pools that differ only in their days are expanded in the same
+        task, so an aggregate that keeps the other dimensions never shuffles daily rows.
         """
         points = clip_to(self.points, self.window)
         by_station = "station" in by
-        keys = dict.fromkeys([*by, "station" if by_station else "zone", "profile", "valid_from", "valid_to"])
-        pools = (points if by_station else attach_zone(points, self.basis.zones)).groupBy(*keys).agg(
-            F.expr("count(*) AS point_rows"),
-            F.expr("count(annual_volume) AS volume_rows"),
-            F.expr("sum(annual_volume) AS annual_volume"),
+        keys = list(dict.fromkeys([*by, "station" if by_station else "zone", "profile"]))
+        pools = (
+            (points if by_station else attach_zone(points, self.basis.zones))
+            .groupBy(*keys, "valid_from", "valid_to")
+            .agg(F.expr("count(*) AS point_rows"), F.expr("sum(annual_volume) AS annual_volume"))
         )
-        pools = spread_by(pools, list(by if colocate else keys))
+        pools = spread_by(pools, keys)
         return expand_valid_days(attach_zone(pools, self.basis.zones) if by_station else pools, self.basis.profiles)
 
-    def pooled(self, *by: str, per_factor: bool = False, colocate: bool = False) -> DataFrame:
+    def pooled(self, *by: str, per_factor: bool = False) -> DataFrame:
         """Daily rows that each stand for ``row_count`` rows of :meth:`days`, with their measures summed.
 
         Summing any measure over the columns ``by``, the zone, the profile or the day gives what
         summing :meth:`days` would. ``wkr`` is a mean of tied factors unless ``per_factor`` is set.
         """
-        factors = self.basis.factors.for_join(distinct_factors if per_factor else mean_factors)
-        days = self._pooled_days(*by, colocate=colocate).join(factors, ZONE_DAY, "left").fillna({"factor_rows": 1})
+        factors = self.basis.factors.for_join(None if per_factor else mean_factors)
+        days = self._pooled_days(*by).join(factors, ZONE_DAY, "left").fillna({"factor_rows": 1})
         per_row = {name: F.expr(f"{name} * point_rows * factor_rows") for name in ("k", "k_no_wkr", "c_const", "c_wkr")}
         per_pool = {name: F.expr(f"{name} * factor_rows") for name in ("smc", "smc_no_wkr", "annual_volume")}
         return with_volumes(days).withColumns({**per_row, **per_pool, "row_count": F.expr("point_rows * factor_rows")})
@@ -182,13 +202,12 @@ class Allocation:
         ``priced_rows`` those with a volume and ``anomaly_rows`` the rest. ``smc`` and ``smc_no_wkr``
         add up the priced rows. ``days`` and ``anomalous_days`` are day masks.
         """
-        points = attach_zone(clip_to(self.points, self.window), self.basis.zones)
+        points = self.zoned_points()
         pieces = split_by_month(points, self.window.months()).selectExpr(
             *points.columns,
             "month",
             "piece_from = month_from AS from_start",
             "piece_to = month_to AS to_end",
-            f"coalesce(zone, '{NO_ZONE}') AS rate_zone",
             """explode(CASE WHEN piece_from = month_from THEN array(piece_to)
                             WHEN piece_to = month_to THEN array(piece_from)
                             ELSE sequence(piece_from, piece_to) END) AS anchor""",
@@ -201,7 +220,7 @@ class Allocation:
             *points.columns,
             "month",
             "rate.row_count",
-            F.expr("rate.row_count - rate.weather_rows AS null_wkr_rows"),
+            F.expr(f"IF(rate_zone = '{NO_WEATHER}', rate.row_count, 0) AS null_wkr_rows"),
             F.expr(f"{priced_rows} AS priced_rows"),
             F.expr(f"rate.row_count - {priced_rows} AS anomaly_rows"),
             daily_volume(F.col("rate.k")).alias("smc"),

@@ -8,20 +8,19 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, lookup
+from gasalloc.execution import Pinned, lookup, spread_by
 from gasalloc.functions.days import day_mask, month_label
-from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share
-from gasalloc.operators.intervals import merge_days, on_every_day
+from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share, total
+from gasalloc.operators.intervals import fill_days, merge_days
 from gasalloc.operators.weather import ZONE_DAY
 from gasalloc.periods import Period
 
-# Stands for a null zone where it has to be joined on; no real code is empty.
-NO_ZONE = ""
+# The rate zone of all rows that get no weather factor; no real code is empty.
+NO_WEATHER = ""
 
 # What the rate table holds for a stretch of days, and how each value adds up.
 RATE_FOLDS = {
     "row_count": "sum",
-    "weather_rows": "sum",
     "priced_rows": "sum",
     "k": "sum",
     "k_no_wkr": "sum",
@@ -31,13 +30,9 @@ RATE_FOLDS = {
 
 
 def mean_factors(factors: DataFrame) -> DataFrame:
-    """One row per zone and day. Volumes are linear in the factor, so tied rows act as their mean."""
-    return factors.groupBy(*ZONE_DAY).agg(F.expr("avg(wkr) AS wkr"), F.expr("count(*) AS factor_rows"))
-
-
-def distinct_factors(factors: DataFrame) -> DataFrame:
-    """One row per zone, day and value, with the number of tied rows that it stands for."""
-    return factors.groupBy(*ZONE_DAY, "wkr").agg(F.expr("count(*) AS factor_rows"))
+    """Counted factors as one row per zone and day. Volumes are linear in the factor, so ties act as their mean."""
+    mean = F.expr("sum(wkr * factor_rows) / sum(factor_rows) AS wkr")
+    return factors.groupBy(*ZONE_DAY).agg(mean, total("factor_rows"))
 
 
 def profile_coverage(profiles: DataFrame) -> DataFrame:
@@ -47,46 +42,51 @@ def profile_coverage(profiles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Basis:
-    """Zones of the physical stations, profile days and daily factors, computed once for a window."""
+    """Zones of the physical stations, profile days and counted daily factors, computed once for a window."""
 
     window: Period
     zones: Pinned
     profiles: Pinned
     factors: Pinned | None
 
+    def attach_rate_zone(self, zoned: DataFrame) -> DataFrame:
+        """Add the ``rate_zone`` under which a row finds its rates: its zone if that has factors."""
+        known = self.factors.for_join(lambda rows: rows.selectExpr("zone", "zone AS rate_zone").distinct())
+        return zoned.join(known, "zone", "left").fillna({"rate_zone": NO_WEATHER})
+
     def daily_rates(self) -> DataFrame:
-        """What one registry row yields, for every profile and station zone on every day.
+        """What one registry row yields, for every profile and ``rate_zone`` on every day.
 
-        ``row_count`` counts its allocation rows, ``weather_rows`` those with a factor and
-        ``priced_rows`` those with a share; ``k`` and ``k_no_wkr`` add up the latter. The size
-        is profiles x zones x days, whatever the size of the registry or the feed.
+        ``row_count`` counts its allocation rows and ``priced_rows`` those with a share; ``k`` and
+        ``k_no_wkr`` add up the latter. The size is profiles x zones x days, whatever the size of
+        the registry or the feed.
         """
-        priced = "c_wkr IS NOT NULL AND c_const IS NOT NULL"
-        profiles = self.profiles.rows.where("profile IS NOT NULL").where(self.window.contains("gas_day"))
-        # Blank rows make both sides dense without a join.
+        complete = "c_wkr IS NOT NULL AND c_const IS NOT NULL"
         profile_days = (
-            profiles.selectExpr("profile", "gas_day", "c_wkr", "c_const", "true AS present")
-            .unionByName(on_every_day(profiles.select("profile").distinct(), self.window), allowMissingColumns=True)
+            self.profiles.rows.where("profile IS NOT NULL")
             .groupBy("profile", "gas_day")
             .agg(
-                F.expr("count(present) AS profile_rows"),
-                F.expr(f"count_if({priced}) AS complete_rows"),
-                F.expr(f"sum(IF({priced}, c_wkr, NULL)) AS c_wkr"),
-                F.expr(f"sum(IF({priced}, c_const, NULL)) AS c_const"),
+                F.expr("count(*) AS profile_rows"),
+                F.expr(f"count_if({complete}) AS complete_rows"),
+                F.expr(f"sum(IF({complete}, c_wkr, NULL)) AS c_wkr"),
+                F.expr(f"sum(IF({complete}, c_const, NULL)) AS c_const"),
             )
         )
-        without_zone = self.zones.rows.sparkSession.range(1, numPartitions=1).selectExpr(f"'{NO_ZONE}' AS zone")
-        zones = self.zones.rows.select("zone").dropna().unionByName(without_zone).distinct()
-        zone_days = on_every_day(zones, self.window).join(self.factors.for_join(mean_factors), ZONE_DAY, "left")
-        return profile_days.join(zone_days, "gas_day").select(
-            "profile",
-            "zone",
-            "gas_day",
-            F.expr("profile_rows * coalesce(factor_rows, 1) AS row_count"),
-            F.expr("profile_rows * coalesce(factor_rows, 0) AS weather_rows"),
-            F.expr("complete_rows * coalesce(factor_rows, 0) AS priced_rows"),
-            (daily_share(F.col("wkr")) * F.col("factor_rows")).alias("k"),
-            (daily_share(NEUTRAL_FACTOR) * F.col("factor_rows")).alias("k_no_wkr"),
+        factors = self.factors.for_join(lambda rows: mean_factors(rows).selectExpr("*", "true AS has_weather"))
+        return (
+            fill_days(spread_by(profile_days, ["profile"]), ["profile"], self.window)
+            .selectExpr("*", "explode(array(true, false)) AS has_weather")
+            .join(factors, ["gas_day", "has_weather"], "left")
+            .where("zone IS NOT NULL OR NOT has_weather")
+            .select(
+                "profile",
+                F.expr(f"coalesce(zone, '{NO_WEATHER}') AS rate_zone"),
+                "gas_day",
+                F.expr("coalesce(profile_rows, 0) * coalesce(factor_rows, 1) AS row_count"),
+                F.expr("coalesce(complete_rows * factor_rows, 0) AS priced_rows"),
+                (daily_share(F.col("wkr")) * F.col("factor_rows")).alias("k"),
+                (daily_share(NEUTRAL_FACTOR) * F.col("factor_rows")).alias("k_no_wkr"),
+            )
         )
 
     @cached_property
@@ -108,7 +108,7 @@ class Basis:
         return lookup(
             rates.select(
                 "profile",
-                F.col("zone").alias("rate_zone"),
+                "rate_zone",
                 F.col("gas_day").alias("anchor"),
                 F.struct(*RATE_FOLDS).alias("on_day"),
                 _running_rates("ASC").alias("up_to"),
@@ -118,6 +118,6 @@ class Basis:
 
 
 def _running_rates(direction: str) -> Column:
-    frame = f"PARTITION BY profile, zone, month ORDER BY gas_day {direction} ROWS UNBOUNDED PRECEDING"
+    frame = f"PARTITION BY profile, rate_zone, month ORDER BY gas_day {direction} ROWS UNBOUNDED PRECEDING"
     fields = ", ".join(f"'{name}', {fold}({name}) OVER ({frame})" for name, fold in RATE_FOLDS.items())
     return F.expr(f"named_struct({fields})")

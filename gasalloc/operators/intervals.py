@@ -114,16 +114,16 @@ def merge_days(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold] |
 
 
 def fill_days(rows: DataFrame, keys: Sequence[str], window: Period) -> DataFrame:
-    """Complete a table with one row per key and day to all days of the window; new rows hold zeros."""
+    """Give each key of a daily aggregate one row of nulls for every day of the window that it lacks."""
     by_day = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY gas_day)"
     reaching = filter_window(rows, window).selectExpr(
         "*",
         f"IF(lag(gas_day) {by_day} IS NULL, DATE '{window.start}', gas_day) AS fill_from",
-        f"coalesce(lead(gas_day) {by_day} - 1, DATE '{window.end}') AS fill_to",
+        f"greatest(gas_day, coalesce(lead(gas_day) {by_day} - 1, DATE '{window.end}')) AS fill_to",
     )
     values = [name for name in rows.columns if name not in (*keys, "gas_day")]
     return reaching.selectExpr("*", "explode(sequence(fill_from, fill_to)) AS filled_day").selectExpr(
-        *keys, "filled_day AS gas_day", *(f"IF(filled_day = gas_day, {name}, 0) AS {name}" for name in values)
+        *keys, "filled_day AS gas_day", *(f"IF(filled_day = gas_day, {name}, NULL) AS {name}" for name in values)
     )
 
 

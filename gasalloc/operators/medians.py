@@ -30,13 +30,14 @@ def exact_medians(values: DataFrame, key: str, sortable: int = SORTABLE_VALUES)
         f"IF(candidates <= {sortable} OR low = high, value, floor((value - low) / (high - low) * {_BUCKETS})) AS bucket"
     )
     lower_buckets = Window.partitionBy(key, "side").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    weight_below = F.zeroifnull(F.sum("bucket_weight").over(lower_buckets))
     while not searches.rows.where("low < high").isEmpty():
         searches = pin(
             values.join(searches.for_join(), key)
             .where("value BETWEEN low AND high")
             .groupBy(key, "total_weight", "side", "position", bucket)
             .agg(F.sum("weight").alias("bucket_weight"), *extent)
-            .withColumn("position", F.col("position") - F.coalesce(F.sum("bucket_weight").over(lower_buckets), F.lit(0)))
+            .withColumn("position", F.col("position") - weight_below)
             .where("position BETWEEN 1 AND bucket_weight")
             .drop("bucket", "bucket_weight")
         )

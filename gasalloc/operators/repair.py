@@ -11,7 +11,7 @@ The rules, each named in the ``repairs`` of the rows it changed:
 ``dates_swapped``
     The bounds of a reversed interval are exchanged.
 ``duplicates_dropped``
-    Of a point's rows with the same first day, the most complete stays, then the longest.
+    Of a point's rows with the same first day, the longest stays, then the most complete.
 ``overlap_cut``, ``resumed``
     A row gives way to one that starts later. When that one ends, the earlier row that
     reaches furthest carries on.
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup
+from gasalloc.execution import lookup, stage
 from gasalloc.functions.codes import has_point_id
 from gasalloc.functions.volumes import is_finite
 from gasalloc.operators.aliases import resolve_aliases
@@ -34,7 +34,8 @@ from gasalloc.operators.segments import union_segments
 from gasalloc.sources.readers import POINT_ATTRIBUTES, REGISTRY_COLUMNS
 
 _FILLABLE = ("station", "profile", "annual_volume")
-_CONTENT = (*POINT_ATTRIBUTES, *(f"usable_{name}" for name in _FILLABLE), "dates_swapped")
+_USABLE = tuple(f"usable_{name}" for name in _FILLABLE)
+_CONTENT = (*POINT_ATTRIBUTES, *_USABLE, "dates_swapped")
 _TIMELINE_REPAIRS = ("dates_swapped", "duplicates_dropped", "overlap_cut", "resumed", "gap_closed")
 
 
@@ -47,17 +48,18 @@ def repair_registry(
         "station": _spellings(reachable.selectExpr("station AS code", "physical_station AS meaning")),
         "profile": _spellings(profiles.selectExpr("profile AS code", "profile AS meaning").dropna().distinct()),
     }
-    rows = _with_usable_values(_in_date_order(points), spellings)
+    rows = stage(_with_usable_values(_in_date_order(points.select(*REGISTRY_COLUMNS)), spellings), "registry")
     placeable = has_point_id() & F.expr("valid_from IS NOT NULL AND valid_to IS NOT NULL")
 
+    incomplete = rows.where(has_point_id() & F.expr(" OR ".join(f"{name} IS NULL" for name in _USABLE)))
+    in_need = lookup(incomplete.select("point_id").distinct())
+    own, extracted, older = (source.join(in_need, "point_id", "left_semi") for source in (rows, snapshot, fallback))
     records = union_segments(
-        *(
-            source.selectExpr("point_id", *_FILLABLE, f"{trust} AS trust", f"{since} AS since")
-            for source, trust, since in ((points, 3, "valid_from"), (snapshot, 2, "NULL"), (fallback, 1, "valid_from"))
-        )
+        own.selectExpr("point_id", *_USABLE, "3 AS trust", "valid_from AS since"),
+        _with_usable_values(extracted, spellings).selectExpr("point_id", *_USABLE, "2 AS trust", "NULL AS since"),
+        _with_usable_values(older, spellings).selectExpr("point_id", *_USABLE, "1 AS trust", "valid_from AS since"),
     )
-    donors = _donors(_with_usable_values(records.where(has_point_id()), spellings))
-    timelines = _settle_timelines(rows.where(placeable)).join(donors, "point_id", "left")
+    timelines = _settle_timelines(rows.where(placeable)).join(_donors(records), "point_id", "left")
     return _report(timelines.unionByName(rows.where(~placeable), allowMissingColumns=True))
 
 
@@ -68,8 +70,10 @@ def _plain(code: str) -> Column:
 
 def _spellings(known: DataFrame) -> DataFrame:
     """What each known ``code`` means, and each plain form that can mean only one thing."""
-    plain = known.groupBy(_plain("code").alias("code")).agg(F.min("meaning").alias("meaning"), F.max("meaning").alias("other"))
-    unambiguous = plain.where("meaning = other").drop("other").join(known, "code", "left_anti")
+    plain = known.groupBy(_plain("code").alias("code")).agg(
+        F.expr("min(meaning) AS meaning"), F.expr("min(meaning) = max(meaning) AS certain")
+    )
+    unambiguous = plain.where("certain").drop("certain").join(known, "code", "left_anti")
     return lookup(known.unionByName(unambiguous))
 
 
@@ -77,8 +81,8 @@ def _with_usable_values(rows: DataFrame, spellings: dict[str, DataFrame]) -> Dat
     """Add ``usable_station``, ``usable_profile`` and ``usable_annual_volume``; null where there is none."""
     for name, known in spellings.items():
         rows = (
-            rows.withColumn("plain", _plain(name))
-            .join(known.selectExpr(f"code AS {name}", "meaning AS exact"), name, "left")
+            rows.join(known.selectExpr(f"code AS {name}", "meaning AS exact"), name, "left")
+            .withColumn("plain", F.when(F.isnull("exact"), _plain(name)))
             .join(known.selectExpr("code AS plain", "meaning AS similar"), "plain", "left")
             .withColumn(f"usable_{name}", F.coalesce("exact", "similar"))
             .drop("plain", "exact", "similar")
@@ -98,11 +102,12 @@ def _in_date_order(points: DataFrame) -> DataFrame:
 
 def _donors(records: DataFrame) -> DataFrame:
     """Per point, the most trusted and most recent usable value of each fillable column."""
-    best = (
-        F.expr(f"max(IF(usable_{name} IS NULL, NULL, struct(trust, since, usable_{name} AS value))).value AS donor_{name}")
-        for name in _FILLABLE
-    )
-    return records.groupBy("point_id").agg(*best)
+
+    def best(name: str) -> Column:
+        ranked = F.struct("trust", "since", F.col(f"usable_{name}").alias("value"))
+        return F.max(F.when(F.isnotnull(f"usable_{name}"), ranked))["value"].alias(f"donor_{name}")
+
+    return records.groupBy("point_id").agg(*map(best, _FILLABLE))
 
 
 def _settle_timelines(rows: DataFrame) -> DataFrame:
@@ -110,8 +115,8 @@ def _settle_timelines(rows: DataFrame) -> DataFrame:
 
     The rows are first reduced to one per point and first day, which bounds every window.
     """
-    completeness = F.expr(" + ".join(f"CAST(usable_{name} IS NOT NULL AS INT)" for name in _FILLABLE))
-    candidate = F.struct(completeness.alias("completeness"), F.struct("valid_to", *_CONTENT).alias("own"))
+    completeness = F.expr(" + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in _USABLE))
+    candidate = F.struct("valid_to", completeness.alias("completeness"), F.struct("valid_to", *_CONTENT).alias("own"))
     by_start = Window.partitionBy("point_id").orderBy("valid_from")
     starts = (
         rows.groupBy("point_id", "valid_from")

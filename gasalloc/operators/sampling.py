@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup, pin, stage
+from gasalloc.execution import checkpoint, lookup, pin, stage
 from gasalloc.functions.codes import has_point_id
 from gasalloc.functions.days import day_count
 from gasalloc.functions.volumes import is_finite, total
@@ -17,6 +17,7 @@ from gasalloc.operators.intervals import clip_to
 _BUDGET_MARGIN = 0.9
 # The part of a stratum's sample that is drawn evenly, so that rows without volume can be drawn too.
 _EVEN_SHARE = 0.1
+_UNIT = ["company", "station", "profile", "annual_volume", "valid_from", "valid_to"]
 _STRATUM = ["company", "first_month", "last_month"]
 
 
@@ -41,17 +42,12 @@ def estimate_company_volumes(allocation: Allocation, budget: int) -> DataFrame:
     volume-days; what is left to chance is only the mix of profiles and weather.
     """
     units = stage(_sampling_units(allocation), "units")
-    candidates = units.join(lookup(_plan_strata(units, budget)), _STRATUM).withColumns(
-        {
-            "chance": F.expr(
-                f"""IF(draws >= units OR size IS NULL, 1D,
-                       least(1D, draws * ({1 - _EVEN_SHARE} * coalesce(try_divide(size, stratum_size), 1 / units)
-                                          + {_EVEN_SHARE}D / units)))"""
-            ),
-            "lot": F.expr("xxhash64(company, station, profile, annual_volume, valid_from, valid_to) / pow(2, 64) + 0.5"),
-        }
-    )
-    sample = pin(candidates.where("chance = 1 OR lot < chance"))
+    by_size = "coalesce(try_divide(size, stratum_size), 1 / units)"
+    share = f"{1 - _EVEN_SHARE} * {by_size} + {_EVEN_SHARE}D / units"
+    chance = F.expr(f"IF(draws >= units OR size IS NULL, 1, least(1, draws * ({share})))")
+    lot = F.xxhash64(*_UNIT) / 2.0**64 + 0.5
+    candidates = units.join(lookup(_plan_strata(units, budget)), _STRATUM).withColumn("chance", chance)
+    sample = pin(candidates.where(lot <= F.col("chance")))
     calibration = sample.rows.groupBy(*_STRATUM).agg(
         F.expr(
             """try_divide(max(stratum_size) - sum(IF(chance = 1, coalesce(size, 0), 0)),
@@ -79,7 +75,7 @@ def _sampling_units(allocation: Allocation) -> DataFrame:
         .where("annual_volume IS NOT NULL")
         .join(lookup(with_weather), "station", "left_semi")
         .join(lookup(coverage), covered, "left_semi")
-        .groupBy("company", "station", "profile", "annual_volume", "valid_from", "valid_to")
+        .groupBy(*_UNIT)
         .agg(F.expr("count(*) AS copies"))
         .withColumns(
             {
@@ -94,7 +90,7 @@ def _sampling_units(allocation: Allocation) -> DataFrame:
 def _plan_strata(units: DataFrame, budget: int) -> DataFrame:
     """How many ``draws`` each stratum gets: all units if they fit, else by size with a floor for small strata."""
     strata = units.groupBy(*_STRATUM).agg(F.expr("count(*) AS units"), F.expr("coalesce(sum(size), 0) AS stratum_size"))
-    strata = pin(strata).rows
+    strata = checkpoint(strata)
     all_units, companies = strata.agg(total("units"), F.count_distinct("company")).first()
     if all_units <= budget:
         return strata.withColumn("draws", F.col("units"))

@@ -34,12 +34,12 @@ def link_point_codes(readings: DataFrame) -> DataFrame:
     sites = members.groupBy("component").agg(
         F.min("point_id").alias("site_id"), F.sum("codes").alias("site_codes"), F.sum("meters").alias("site_meters")
     )
+    with_site = linked.rows.join(lookup(sites), "component")
     codes = readings.selectExpr("point_id", "0L AS meters").unionByName(owned)
     return (
         codes.groupBy("point_id")
         .agg(F.sum("meters").alias("meters"))
-        .join(linked.for_join(), "point_id", "left")
-        .join(lookup(sites), "component", "left")
+        .join(with_site, "point_id", "left")
         .selectExpr(
             "point_id",
             "coalesce(site_id, point_id) AS site_id",

@@ -1,8 +1,8 @@
 """Resolve the revised weather feed into the factors that a run uses.
 
-The feed grows with every revision, while zones and days stay few. The winning stamps are
-therefore found by a map-side aggregate and joined back, so the feed itself is not shuffled
-and a zone-day with a great many rows never has to fit into one task.
+The feed grows with every revision, while zones and days stay few. It is read once: each task
+keeps only its own leading rows, and identical rows travel as one with a count, ``factor_rows``.
+A zone-day with a great many revisions or copies therefore never has to fit into one task.
 
 Rows that tie on the winning stamp all survive: each makes a run allocate the day again.
 """
@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, lookup, pin
-from gasalloc.functions.volumes import NEUTRAL_FACTOR
+from gasalloc.execution import repeat_rows
+from gasalloc.functions.volumes import NEUTRAL_FACTOR, total
 from gasalloc.modes import FINAL_SERIES, FORECAST_SERIES, Series, series_of
-from gasalloc.operators.intervals import filter_window, on_every_day
+from gasalloc.operators.intervals import fill_days, filter_window, on_every_day
 from gasalloc.periods import Period
 
 ZONE_DAY = ["zone", "gas_day"]
 SERIES_DAY = [*ZONE_DAY, "kind", "slot"]
-_REVISION = [*ZONE_DAY, "priority", "issued_at"]
 
 
 class MissingSeriesError(ValueError):
@@ -57,18 +56,41 @@ def zone_day_grid(feed: DataFrame, window: Period) -> DataFrame:
     return on_every_day(distinct_zones(filter_window(feed, window)), window)
 
 
-def top_priority(feed: DataFrame) -> DataFrame:
-    """One row per zone, day and known series: its latest stamp and the day's ``top_priority``.
+def counted(feed: DataFrame) -> DataFrame:
+    """Publications with ``factor_rows``, the number of feed rows that each stands for."""
+    return feed if "factor_rows" in feed.columns else feed.selectExpr("*", "1L AS factor_rows")
 
-    A series without any stamp still counts for the top priority.
+
+def _leading(feed: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The rows that come first by ``order`` within their ``keys``, ties included, in counted form."""
+
+    def first_ranked(rows: DataFrame, partition: list[str]) -> DataFrame:
+        ranked = rows.selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(partition)} ORDER BY {order}) AS place")
+        return ranked.where("place = 1").drop("place")
+
+    # Spark applies a rank limit before the window's shuffle, and the task number keeps ties apart.
+    per_task = first_ranked(counted(feed).selectExpr("*", "spark_partition_id() AS task"), [*keys, "task"])
+    distinct = per_task.groupBy(*(name for name in feed.columns if name != "factor_rows")).agg(total("factor_rows"))
+    return first_ranked(distinct, keys)
+
+
+def top_priority(leaders: DataFrame) -> DataFrame:
+    """Add the lowest priority of each zone-day to rows that were reduced to the leaders of their series."""
+    return leaders.withColumn("top_priority", F.min("priority").over(Window.partitionBy(*ZONE_DAY)))
+
+
+def counted_revisions(feed: DataFrame) -> DataFrame:
+    """The rows with the latest stamp of their zone, day and known series, counted, with ``top_priority``.
+
+    A series without any stamp has no such row, but still counts for the top priority.
     """
-    latest = feed.where("priority IS NOT NULL").groupBy(*ZONE_DAY, "priority").agg(F.max("issued_at").alias("issued_at"))
-    return latest.withColumn("top_priority", F.min("priority").over(Window.partitionBy(*ZONE_DAY)))
+    leaders = _leading(feed.where("priority IS NOT NULL"), [*ZONE_DAY, "priority"], "issued_at DESC NULLS LAST")
+    return top_priority(leaders).where("issued_at IS NOT NULL")
 
 
 def latest_revision(feed: DataFrame) -> DataFrame:
-    """The rows that carry the latest stamp of their zone, day and series, with ``top_priority``."""
-    return feed.join(lookup(top_priority(feed)), _REVISION).selectExpr(*feed.columns, "top_priority")
+    """Like :func:`counted_revisions`, with one row per feed row."""
+    return repeat_rows(counted_revisions(feed), "factor_rows")
 
 
 def current_values(feed: DataFrame) -> DataFrame:
@@ -97,21 +119,20 @@ def forecast_and_final(feed: DataFrame) -> DataFrame:
     return usable(feed).where(is_series(FORECAST_SERIES) | is_series(FINAL_SERIES)).groupBy(*ZONE_DAY).agg(*values)
 
 
-def _choices(feed: DataFrame, series: Series | None) -> Pinned:
-    """The winning priority and stamp of every zone-day in the feed; null where nothing is eligible.
+def _winners(feed: DataFrame, series: Series | None) -> DataFrame:
+    """The counted rows that win each zone-day; their priority is null where nothing is eligible.
 
     The priority is settled first. If the best series has no stamp, the day has no
     factor: it never falls through to the next series.
     """
-    eligible = f"priority = {series.priority}" if series else "priority IS NOT NULL"
-    winner = F.expr(f"max(IF({eligible}, struct(-priority AS merit, issued_at), NULL)) AS winner")
-    choices = feed.groupBy(*ZONE_DAY).agg(winner)
-    return pin(choices.selectExpr(*ZONE_DAY, "-winner.merit AS priority", "winner.issued_at"))
+    if series:
+        feed = feed.withColumn("priority", F.when(is_series(series), series.priority))
+    return _leading(feed, ZONE_DAY, "priority ASC NULLS LAST, issued_at DESC NULLS LAST")
 
 
 def select_series(feed: DataFrame, series: Series | None) -> DataFrame:
-    """The latest publications of one series or, given None, of each zone-day's best series."""
-    return feed.join(_choices(feed, series).for_join(), _REVISION, "left_semi").selectExpr(*feed.columns)
+    """The latest publications, counted, of one series or, given None, of each zone-day's best series."""
+    return usable(_winners(feed, series))
 
 
 def select_best(feed: DataFrame) -> DataFrame:
@@ -126,24 +147,28 @@ def select_forecast(feed: DataFrame) -> DataFrame:
     return select_series(feed, FORECAST_SERIES)
 
 
-def fill_weather_gaps(selected: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Add the zone-days without a publication; they and any null value get the neutral factor."""
-    return selected.unionByName(gaps, allowMissingColumns=True).fillna({"wkr": NEUTRAL_FACTOR})
+def fill_weather_gaps(factors: DataFrame, window: Period) -> DataFrame:
+    """Give each zone among the counted factors all days of the window; gaps and nulls become neutral."""
+    return fill_days(factors, ["zone"], window).fillna({"wkr": NEUTRAL_FACTOR, "factor_rows": 1})
 
 
-def sourced_factors(feed: DataFrame, window: Period, mode: str) -> DataFrame:
-    """The daily factors together with the ``priority`` and ``issued_at`` that won each day.
+def counted_factors(feed: DataFrame, window: Period, mode: str) -> DataFrame:
+    """The daily factors in counted form, with the ``priority`` and ``issued_at`` that won each day.
 
     These rows sum up the feed they came from: resolving them again together with further
-    publications gives what resolving the whole feed would.
+    counted publications gives what resolving the whole feed would.
     """
-    feed = filter_window(feed, window).select(*_REVISION, "wkr")
-    choices = _choices(feed, series_of(mode))
-    selected = feed.join(choices.for_join(), _REVISION, "left_semi")
-    gaps = zone_day_grid(choices.rows, window).join(choices.for_join(), ZONE_DAY, "left").where("issued_at IS NULL")
-    return fill_weather_gaps(selected, gaps)
+    columns = (*ZONE_DAY, "priority", "issued_at", "wkr", "factor_rows")
+    winners = _winners(counted(filter_window(feed, window)).selectExpr(*columns), series_of(mode))
+    published = "priority IS NOT NULL AND issued_at IS NOT NULL"
+    one_per_value = (
+        winners.repartition("zone")
+        .groupBy(*ZONE_DAY, "priority", "issued_at", F.expr(f"IF({published}, wkr, NULL) AS wkr"))
+        .agg(F.expr(f"IF({published}, sum(factor_rows), 1) AS factor_rows"))
+    )
+    return fill_weather_gaps(one_per_value, window)
 
 
 def daily_weather_factors(feed: DataFrame, window: Period, mode: str) -> DataFrame:
-    """A factor for every zone seen in the window on every one of its days."""
-    return sourced_factors(feed, window, mode).select(*ZONE_DAY, "wkr")
+    """A factor for every zone seen in the window on every one of its days, one row per tie."""
+    return repeat_rows(counted_factors(feed, window, mode).select(*ZONE_DAY, "wkr", "factor_rows"), "factor_rows")

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasalloc.operators import aggregates
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import WINDOW, destination
 from gasalloc.runs.allocation import OUTPUTS
-from gasalloc.runs.loading import load_company_allocation
+from gasalloc.runs.loading import load_allocation, load_company_allocation
 from gasalloc.sources.inputs import Inputs
-from gasalloc.sources.sinks import publish_csv
+from gasalloc.sources.sinks import read_csv, write_csv
 
 
 def _publish(spark: SparkSession, data_dir: str, window: Period, output: str | None, name: str) -> DataFrame:
-    allocation = load_company_allocation(Inputs.in_folder(spark, data_dir), window)
-    return publish_csv(OUTPUTS[name].rows(allocation), destination(spark, output, name), OUTPUTS[name].split_by)
+    rows = OUTPUTS[name].rows(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+    path = destination(spark, output, name)
+    write_csv(rows, path, OUTPUTS[name].split_by)
+    # Expanding the registry again is several times cheaper than parsing the detail's files.
+    return rows if name == "detail" else read_csv(spark, path, rows.schema)
 
 
-def allocation_detail(spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None) -> DataFrame:
+def allocation_detail(
+    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+) -> DataFrame:
     """Each point's volume on each of its valid days, written by month, company and bucket."""
     return _publish(spark, data_dir, window, output, "detail")
 
@@ -36,6 +42,12 @@ def aggregate_by_station(
     return _publish(spark, data_dir, window, output, "by_station").drop("month")
 
 
+def aggregate_by_station_merged(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+    """Daily volume by station, treatment and usage type over all company classes, as the network sees it."""
+    allocation = load_allocation(Inputs.in_folder(spark, data_dir), window)
+    return aggregates.aggregate_by_station(allocation, per_company=False)
+
+
 def aggregate_by_seller_profile(
     spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:

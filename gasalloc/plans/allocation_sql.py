@@ -5,20 +5,20 @@ from gasalloc.plans import common_sql as sql
 _DETAIL = "company, vat_id, treatment, usage_type, profile, zone, station, point_id, gas_day, wkr, smc, annual_volume"
 
 
-def outputs(point_days: str) -> dict[str, str]:
-    """The five outputs of a run over the given point-day rows."""
+def _aggregate(point_days: str, key: str, condition: str = "true") -> str:
+    return f"""
+        SELECT {key}, gas_day, year_month, wkr,
+               {sql.sums("smc", "smc_no_wkr", "k", "k_no_wkr", "annual_volume", "c_const", "c_wkr")}
+        FROM ({point_days}) WHERE wkr IS NOT NULL AND {condition} GROUP BY ALL"""
 
-    def aggregate(key: str, condition: str = "true") -> str:
-        return f"""
-            SELECT {key}, gas_day, year_month, wkr,
-                   {sql.sums("smc", "smc_no_wkr", "k", "k_no_wkr", "annual_volume", "c_const", "c_wkr")}
-            FROM ({point_days}) WHERE wkr IS NOT NULL AND {condition} GROUP BY ALL"""
 
+def outputs(point_days: str) -> dict[str, str]:
+    """The five outputs of a run over the given point-day rows."""
     return {
         "detail": f"SELECT {_DETAIL}, bucket, month FROM ({point_days})",
-        "by_company": aggregate("company, treatment_group, usage_type", "treatment_group IS NOT NULL"),
-        "by_station": aggregate("company, treatment, usage_type, station"),
-        "by_seller_profile": aggregate("treatment, profile, company, vat_id, station"),
+        "by_company": _aggregate(point_days, "company, treatment_group, usage_type", "treatment_group IS NOT NULL"),
+        "by_station": _aggregate(point_days, "company, treatment, usage_type, station"),
+        "by_seller_profile": _aggregate(point_days, "treatment, profile, company, vat_id, station"),
         "anomalies": f"SELECT {_DETAIL} FROM ({point_days}) WHERE smc IS NULL OR wkr IS NULL",
     }
 
@@ -28,5 +28,6 @@ _OUTPUTS = outputs(sql.POINT_DAYS)
 ALLOCATION_DETAIL = _OUTPUTS["detail"]
 AGGREGATE_BY_COMPANY = _OUTPUTS["by_company"]
 AGGREGATE_BY_STATION = _OUTPUTS["by_station"]
+AGGREGATE_BY_STATION_MERGED = _aggregate(sql.POINT_DAYS, "treatment, usage_type, station")
 AGGREGATE_BY_SELLER_PROFILE = _OUTPUTS["by_seller_profile"]
 ANOMALY_DETAIL = _OUTPUTS["anomalies"]

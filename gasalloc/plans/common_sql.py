@@ -76,6 +76,9 @@ STATIONS = f"""
     SELECT {text("station")} AS station, {text("station_fisica")} AS physical_station,
            {text("zona_climatica")} AS zone, {text("osservatorio")} AS observatory FROM stations"""
 ZONES = f"SELECT station, zone FROM ({STATIONS}) WHERE station = physical_station"
+MEASUREMENTS = f"""
+    SELECT {text("osservatorio")} AS observatory, {day("giorno")} AS gas_day, {number("wkr")} AS measured
+    FROM observatory_weather"""
 
 FEED = f"""
     SELECT * FROM (
@@ -91,9 +94,12 @@ MESSAGES = f"""
     SELECT *, coalesce(azione IN ('U', 'D') AND {HAS_ID} AND valid_from IS NOT NULL, false) AS accepted
     FROM ({typed_registry("point_updates", "update_id, changed_at, received_at, azione,")})
     QUALIFY row_number() OVER (PARTITION BY update_id) = 1"""
-WINNING_MESSAGES = f"""
-    SELECT * FROM ({MESSAGES}) WHERE accepted
-    QUALIFY row_number() OVER (PARTITION BY point_id, valid_from ORDER BY changed_at DESC, update_id DESC) = 1"""
+
+
+def winning_messages(condition: str = "true") -> str:
+    return f"""
+        SELECT * FROM ({MESSAGES}) WHERE accepted AND {condition}
+        QUALIFY row_number() OVER (PARTITION BY point_id, valid_from ORDER BY changed_at DESC, update_id DESC) = 1"""
 
 
 def latest(feed: str = FEED) -> str:
@@ -103,7 +109,8 @@ def latest(feed: str = FEED) -> str:
         QUALIFY issued_at = max(issued_at) OVER (PARTITION BY zone, gas_day, priority)"""
 
 
-SERIES_VALUES = f"SELECT zone, gas_day, kind, slot, max(wkr) AS wkr FROM ({latest()}) WHERE wkr IS NOT NULL GROUP BY ALL"
+SERIES_VALUES = f"""
+    SELECT zone, gas_day, kind, slot, max(wkr) AS wkr FROM ({latest()}) WHERE wkr IS NOT NULL GROUP BY ALL"""
 FORECAST_FINAL_PAIRS = f"""
     SELECT zone, gas_day, x.wkr AS forecast_wkr, y.wkr AS final_wkr
     FROM (SELECT * FROM ({SERIES_VALUES}) WHERE {FORECAST_SERIES}) x
@@ -156,7 +163,8 @@ def chosen_registry(window: tuple[str, str]) -> str:
 
 
 def final_point_days(window: tuple[str, str]) -> str:
-    return point_days(f"SELECT * EXCLUDE (month) FROM ({chosen_registry(window)})", factors(FINAL_SERIES, window), window)
+    points = f"SELECT * EXCLUDE (month) FROM ({chosen_registry(window)})"
+    return point_days(points, factors(FINAL_SERIES, window), window)
 
 
 def day_runs(days: str, key: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from gasalloc.execution import concurrently
 from gasalloc.modes import BEST
 from gasalloc.operators.corrections import apply_corrections, update_history
 from gasalloc.periods import Period
-from gasalloc.plans.defaults import PROVISIONAL_RUN_STAMP, WINDOW, destination
+from gasalloc.plans.defaults import PROVISIONAL_RUN_DAY, PROVISIONAL_RUN_STAMP, WINDOW, destination
 from gasalloc.reports.scenarios import explain_change
 from gasalloc.runs.loading import classified, load_allocation, load_company_allocation, load_factors
 from gasalloc.sources.inputs import Inputs
@@ -28,6 +29,12 @@ def registry_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
     return store.read()
 
 
+def registry_as_of(spark: SparkSession, data_dir: str, day: date = PROVISIONAL_RUN_DAY) -> DataFrame:
+    """The registry with the corrections received before ``day``: what a run on that day could have known."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return apply_corrections(inputs.points(), inputs.updates().where(f"received_at < TIMESTAMP_NTZ '{day}'"))
+
+
 def registry_update_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store what each corrected registry row said and when, so that past runs can be explained."""
     history = update_history(Inputs.in_folder(spark, data_dir).updates())
@@ -40,7 +47,9 @@ def reallocation_after_updates(
     """Restate the stored monthly seller volumes after the corrections and list the adjustments to settle."""
     inputs = Inputs.in_folder(spark, data_dir)
     allocation, corrected = concurrently(
-        spark, lambda: load_allocation(inputs, window), lambda: apply_corrections(inputs.points(window), inputs.updates())
+        spark,
+        lambda: load_allocation(inputs, window),
+        lambda: apply_corrections(inputs.points(window), inputs.updates()),
     )
     store = SettlementStore(spark, destination(spark, output, "settlement_store"))
     store.settle(allocation)

@@ -2,9 +2,15 @@
 
 from gasalloc.plans import common_sql as sql
 
-REGISTRY_UPSERT = f"""
-    SELECT {sql.REGISTRY_COLUMNS} FROM ({sql.POINTS}) ANTI JOIN ({sql.WINNING_MESSAGES}) USING (point_id, valid_from)
-    UNION ALL SELECT {sql.REGISTRY_COLUMNS} FROM ({sql.WINNING_MESSAGES}) WHERE azione = 'U'"""
+
+def _corrected(winners: str) -> str:
+    return f"""
+        SELECT {sql.REGISTRY_COLUMNS} FROM ({sql.POINTS}) ANTI JOIN ({winners}) USING (point_id, valid_from)
+        UNION ALL SELECT {sql.REGISTRY_COLUMNS} FROM ({winners}) WHERE azione = 'U'"""
+
+
+REGISTRY_UPSERT = _corrected(sql.winning_messages())
+REGISTRY_AS_OF = _corrected(sql.winning_messages("received_at < DATE '2024-02-15'"))
 
 REGISTRY_UPDATE_HISTORY = f"""
     SELECT update_id, {sql.REGISTRY_COLUMNS}, (count(*) FILTER (azione = 'U') OVER by_change)::INT AS version,

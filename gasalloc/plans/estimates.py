@@ -36,6 +36,8 @@ def sampled_volume_estimate(
     return sampling.estimate_company_volumes(allocation, max(int(inputs.raw_points().count() * share), smallest_budget))
 
 
-def audit_sample(spark: SparkSession, data_dir: str, window: Period = WINDOW, points_per_segment: int = 25) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, window: Period = WINDOW, points_per_segment: int = 25
+) -> DataFrame:
     """A repeatable sample of points from every output segment, for checking a run by hand."""
     return sampling.audit_sample(load_company_allocation(Inputs.in_folder(spark, data_dir), window), points_per_segment)

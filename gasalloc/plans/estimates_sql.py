@@ -5,7 +5,8 @@ from gasalloc.plans import common_sql as sql
 AUDIT_SAMPLE = f"""
     SELECT *, count(*) OVER stratum / least(count(*) OVER stratum, 25) AS weight
     FROM (SELECT company, bucket, point_id, {sql.sums("smc")} FROM ({sql.POINT_DAYS}) WHERE {sql.HAS_ID} GROUP BY ALL)
-    WINDOW stratum AS (PARTITION BY company, bucket) QUALIFY row_number() OVER (stratum ORDER BY sha256(point_id)) <= 25"""
+    WINDOW stratum AS (PARTITION BY company, bucket)
+    QUALIFY row_number() OVER (stratum ORDER BY sha256(point_id)) <= 25"""
 
 EXACT_POINTS_BY_SELLER = f"""
     SELECT vat_id, coalesce(d.month, 'ALL') AS month, count(DISTINCT point_id) AS exact_points

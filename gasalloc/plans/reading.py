@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gasalloc.execution import concurrently, pin
 from gasalloc.operators import registry
 from gasalloc.periods import Period
-from gasalloc.plans.defaults import FINAL_WINDOW, destination
+from gasalloc.plans.defaults import FINAL_WINDOW, WINDOW, destination
 from gasalloc.runs.loading import classified
 from gasalloc.sources.inputs import Inputs
 from gasalloc.sources.readers import POINT_ATTRIBUTES, REGISTRY_COLUMNS, unreadable_validity
@@ -51,6 +51,12 @@ def read_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs.in_folder(spark, data_dir).feed()
 
 
+def active_in_period(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+    """The registry rows whose validity touches the window, which are all that a run over it reads."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return classified(inputs, inputs.points(window)).selectExpr(*REGISTRY_COLUMNS, *_CLASSES)
+
+
 def points_with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry row with the climate zone of its station; null for an alias or unknown station."""
     inputs = Inputs.in_folder(spark, data_dir)

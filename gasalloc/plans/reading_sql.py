@@ -6,6 +6,7 @@ READ_POINTS = sql.POINTS
 READ_SNAPSHOT_POINTS = sql.SNAPSHOT_POINTS
 READ_PROFILES = sql.PROFILES
 READ_WEATHER_FEED = sql.FEED
+ACTIVE_IN_PERIOD = f"SELECT * FROM ({sql.POINTS}) WHERE valid_to >= {sql.WINDOW[0]} AND valid_from <= {sql.WINDOW[1]}"
 POINTS_WITH_ZONE = f"SELECT p.*, z.zone FROM ({sql.POINTS}) p LEFT JOIN ({sql.ZONES}) z USING (station)"
 REGISTRY_WITH_FALLBACK = sql.chosen_registry(sql.FINAL_WINDOW)
 

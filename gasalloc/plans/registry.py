@@ -14,6 +14,8 @@ from gasalloc.operators.sites import link_point_codes
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import ACCOUNTING_YEAR, CUT_OVER, GAS_YEAR, WINDOW, destination
 from gasalloc.reports import portfolios, registry
+from gasalloc.reports.scenarios import repair_impact
+from gasalloc.runs.loading import classified, load_company_allocation
 from gasalloc.sources.inputs import Inputs
 from gasalloc.sources.sinks import publish_table
 
@@ -70,11 +72,22 @@ def registry_compaction(spark: SparkSession, data_dir: str, output: str | None =
     return compacted
 
 
+def _repaired(inputs: Inputs) -> DataFrame:
+    return repair_registry(inputs.points(), inputs.snapshot(), inputs.fallback(), inputs.stations(), inputs.profiles())
+
+
 def registry_auto_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the registry with overlaps settled, gaps closed and unusable values filled from other records."""
+    return publish_table(_repaired(Inputs.in_folder(spark, data_dir)), destination(spark, output, "repaired_registry"))
+
+
+def registry_repair_impact(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+    """What the automatic repair would do to each company's volume and anomalies, before it is adopted."""
     inputs = Inputs.in_folder(spark, data_dir)
-    repaired = repair_registry(inputs.points(), inputs.snapshot(), inputs.fallback(), inputs.stations(), inputs.profiles())
-    return publish_table(repaired, destination(spark, output, "repaired_registry"))
+    delivered, repaired = concurrently(
+        spark, lambda: load_company_allocation(inputs, window), lambda: classified(inputs, _repaired(inputs))
+    )
+    return repair_impact(delivered, delivered.of(repaired))
 
 
 def resolve_station_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -184,7 +184,8 @@ PORTFOLIO_BY_DAY = f"""
 PORTFOLIO_PROJECTION = f"""
     WITH RECURSIVE holders AS (
         SELECT point_id, number, vat_id
-        FROM ({sql.TIMELINES}) JOIN range(1, 10) months(number) ON make_date(2024, number, 1) BETWEEN valid_from AND valid_to
+        FROM ({sql.TIMELINES})
+        JOIN range(1, 10) months(number) ON make_date(2024, number, 1) BETWEEN valid_from AND valid_to
         QUALIFY row_number() OVER (PARTITION BY point_id, number ORDER BY valid_from DESC, vat_id DESC) = 1),
     rates AS (
         SELECT a.vat_id, b.vat_id AS successor, count(*) / sum(count(*)) OVER (PARTITION BY a.vat_id) AS rate

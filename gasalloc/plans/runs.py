@@ -13,7 +13,7 @@ from gasalloc.execution import checkpoint
 from gasalloc.modes import BEST, FINAL, FORECAST
 from gasalloc.operators.anomalies import anomalous_months, anomaly_kpis
 from gasalloc.operators.segments import side_by_side
-from gasalloc.operators.weather import latest_revision
+from gasalloc.operators.weather import counted_revisions
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import FINAL_WINDOW, PROVISIONAL_RUN_STAMP, WINDOW, destination
 from gasalloc.reports.scenarios import daily_revisions
@@ -64,7 +64,8 @@ def allocation_run_resume(
         run.read("detail").selectExpr("month", "company", "1 AS detail_rows", "smc"),
         run.read("anomalies").selectExpr("month", "company", "1 AS anomaly_rows"),
     )
-    return written.select("month", "company", "detail_rows", "anomaly_rows", "smc", attempts[F.col("month")].alias("attempt"))
+    attempt = attempts[F.col("month")].alias("attempt")
+    return written.select("month", "company", "detail_rows", "anomaly_rows", "smc", attempt)
 
 
 def allocation_rerun_late_weather(
@@ -95,13 +96,17 @@ def snapshot_run(
     return snapshot.run_snapshot(Inputs.in_folder(spark, data_dir), window, mode, folder)
 
 
-def segment_extracts(spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None) -> DataFrame:
+def segment_extracts(
+    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+) -> DataFrame:
     """Export the snapshot's allocation in full and as spreadsheet-sized extracts; returns their row counts."""
     allocated = snapshot.allocate_snapshot(Inputs.in_folder(spark, data_dir), window, BEST)
     return snapshot.write_segment_extracts(allocated, destination(spark, output, "snapshot_run"))
 
 
-def observatory_run(spark: SparkSession, data_dir: str, run_stamp: str | None = None, output: str | None = None) -> DataFrame:
+def observatory_run(
+    spark: SparkSession, data_dir: str, run_stamp: str | None = None, output: str | None = None
+) -> DataFrame:
     """Allocate the snapshot on the weather measured at observatories and publish it under a run stamp."""
     folder = destination(spark, output, "observatory_runs")
     return observatory.run_by_observatory(Inputs.in_folder(spark, data_dir), folder, run_stamp)
@@ -115,11 +120,14 @@ def run_preflight(
 ) -> DataFrame:
     """For each mode and month, whether the weather series, the profiles and a registry are there."""
     inputs = Inputs.in_folder(spark, data_dir)
-    publications = latest_revision(inputs.feed(window))
-    return preflight(publications, inputs.profiles(window), inputs.points(window), inputs.fallback(window), window, modes)
+    publications = counted_revisions(inputs.feed(window))
+    primary, fallback = inputs.points(window), inputs.fallback(window)
+    return preflight(publications, inputs.profiles(window), primary, fallback, window, modes)
 
 
-def run_manifest(spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW, output: str | None = None) -> DataFrame:
+def run_manifest(
+    spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW, output: str | None = None
+) -> DataFrame:
     """The manifest of the final run, computed without writing its detail."""
     inputs = Inputs.in_folder(spark, data_dir)
     kpis = anomaly_kpis(anomalous_months(load_final_allocation(inputs, window)))

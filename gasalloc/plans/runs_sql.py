@@ -43,20 +43,17 @@ SEGMENT_EXTRACTS = f"""
     FROM unnest(['parent_y', 'parent_gm', 'affiliate_y', 'affiliate_gm', 'wholesale_y', 'wholesale_gm']) AS names(name)
     LEFT JOIN segments ON segment = name GROUP BY name"""
 
-_MEASURED = f"""
-    SELECT {sql.text("osservatorio")} AS observatory, {sql.day("giorno")} AS gas_day, {sql.number("wkr")} AS measured
-    FROM observatory_weather"""
-
 OBSERVATORY_RUN = f"""
     SELECT point_id, station, vat_id, treatment, profile, annual_volume, gas_day, c_wkr, c_const, physical_station,
            zone, observatory, coalesce(measured, 1) AS wkr, c_wkr * wkr + c_const AS k, k * annual_volume / 100 AS smc
     FROM ({sql.SNAPSHOT_POINTS})
     JOIN ({sql.PROFILES}) USING (profile)
     LEFT JOIN ({sql.STATIONS}) USING (station)
-    LEFT JOIN ({_MEASURED}) USING (observatory, gas_day)"""
+    LEFT JOIN ({sql.MEASUREMENTS}) USING (observatory, gas_day)"""
 
 RUN_PREFLIGHT = f"""
-    WITH modes(mode, wanted) AS (VALUES ('best', '%'), ('cons', 'C/WKR_18'), ('prev', 'I/WKR_11'), ('p1_11', 'P1/WKR_11')),
+    WITH modes(mode, wanted) AS (
+        VALUES ('best', '%'), ('cons', 'C/WKR_18'), ('prev', 'I/WKR_11'), ('p1_11', 'P1/WKR_11')),
     counted AS (
         SELECT mode, month,
                (SELECT count(*) FROM ({sql.PROFILES}) WHERE gas_day BETWEEN month_from AND month_to) AS profile_rows,

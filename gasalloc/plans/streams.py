@@ -13,13 +13,17 @@ from gasalloc.streaming.registry import CompanyVolumes
 from gasalloc.streaming.weather import DailyFactors, ForecastDeviations, ZoneVolumes
 
 
-def stream_best_factors(spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None) -> DataFrame:
+def stream_best_factors(
+    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+) -> DataFrame:
     """The best factor of every zone and day, kept current as publications and revisions arrive."""
     job = DailyFactors(spark, destination(spark, output, "best_factors"), window)
     return job.replay(Inputs.in_folder(spark, data_dir).raw_feed())
 
 
-def stream_zone_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None) -> DataFrame:
+def stream_zone_volumes(
+    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+) -> DataFrame:
     """Each zone's daily volume, kept current as the weather is revised."""
     inputs = Inputs.in_folder(spark, data_dir)
     job = ZoneVolumes(spark, destination(spark, output, "zone_volumes"), load_allocation(inputs, window, mode=None))
@@ -37,7 +41,8 @@ def stream_company_volumes(
 ) -> DataFrame:
     """The daily company aggregate, kept current as registry rows are delivered."""
     inputs = Inputs.in_folder(spark, data_dir)
-    job = CompanyVolumes(spark, destination(spark, output, "company_volumes"), load_basis(inputs, window), inputs.companies())
+    folder = destination(spark, output, "company_volumes")
+    job = CompanyVolumes(spark, folder, load_basis(inputs, window), inputs.companies())
     return job.replay(inputs.raw_points())
 
 

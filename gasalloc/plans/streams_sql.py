@@ -15,14 +15,15 @@ STREAM_FORECAST_DEVIATIONS = f"""
     FROM ({sql.FORECAST_FINAL_PAIRS}) WHERE abs(deviation) > 0.05"""
 
 STREAM_REGISTRY_STATE = f"""
-    WITH winners AS ({sql.WINNING_MESSAGES})
+    WITH winners AS ({sql.winning_messages()})
     SELECT {sql.REGISTRY_COLUMNS}, update_id, changed_at, false AS deleted FROM winners WHERE azione = 'U'
     UNION ALL BY NAME
     SELECT point_id, valid_from, update_id, changed_at, true AS deleted FROM winners WHERE azione = 'D'"""
 
 STREAM_UPDATE_COUNTS = f"""
     SELECT date_trunc('hour', changed_at) AS hour_start, count(*) AS messages,
-           count(*) FILTER (accepted AND azione = 'U') AS upserts, count(*) FILTER (accepted AND azione = 'D') AS deletes,
+           count(*) FILTER (accepted AND azione = 'U') AS upserts,
+           count(*) FILTER (accepted AND azione = 'D') AS deletes,
            count(*) FILTER (NOT accepted) AS rejected,
            count(*) FILTER (received_at > changed_at + INTERVAL 24 HOURS) AS late
     FROM ({sql.MESSAGES}) GROUP BY ALL"""
@@ -32,14 +33,16 @@ STREAM_UPDATE_ALERTS = f"""
         SELECT update_id, changed_at, point_id, vat_id,
                CASE WHEN valid_to IS NULL OR valid_to < valid_from THEN 'validity'
                     WHEN NOT EXISTS (FROM ({sql.PROFILES}) f WHERE f.profile = m.profile) THEN 'profile'
-                    WHEN NOT EXISTS (FROM ({sql.ZONES}) z WHERE z.station = m.station AND zone IS NOT NULL) THEN 'station'
+                    WHEN NOT EXISTS (FROM ({sql.ZONES}) z WHERE z.station = m.station AND zone IS NOT NULL)
+                         THEN 'station'
                     WHEN annual_volume IS NULL THEN 'volume' END AS problem
         FROM ({sql.MESSAGES}) m WHERE accepted AND azione = 'U')
     WHERE problem IS NOT NULL"""
 
 STREAM_CORRECTION_BURSTS = f"""
     WITH paused AS (
-        SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY point_id ORDER BY changed_at) + INTERVAL 30 MINUTES AS opens
+        SELECT *, changed_at > lag(changed_at) OVER (PARTITION BY point_id ORDER BY changed_at)
+                               + INTERVAL 30 MINUTES AS opens
         FROM ({sql.MESSAGES}) WHERE accepted)
     SELECT point_id, min(changed_at) AS burst_start, max(changed_at) AS burst_end, count(*) AS messages,
            min(valid_from) AS reallocate_from

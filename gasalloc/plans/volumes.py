@@ -38,6 +38,11 @@ def seller_monthly_statement(spark: SparkSession, data_dir: str, window: Period
     return volumes.seller_statement(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
 
 
+def distributor_monthly_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+    """Each seller's monthly volume on each distribution network, to check the distributors' invoices."""
+    return volumes.distributor_volumes(load_allocation(Inputs.in_folder(spark, data_dir), window))
+
+
 def seller_running_volume(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
     """Each seller's daily volume with its month-to-date total and seven-day mean."""
     return volumes.seller_running_volume(load_allocation(Inputs.in_folder(spark, data_dir), window))
@@ -81,6 +86,13 @@ def volumes_by_series(spark: SparkSession, data_dir: str, window: Period = WINDO
     return scenarios.volumes_by_series(load_company_allocation(inputs, window, mode=None), inputs.feed(window))
 
 
+def measured_vs_published_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+    """Each station's volume under its zone's weather and its observatory's, to spot stations in the wrong zone."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    stations = inputs.stations(with_observatory=True)
+    return scenarios.measured_against_published(load_allocation(inputs, window), stations, inputs.observatory_weather())
+
+
 def snapshot_vs_interval_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
     """What ignoring validity dates does to each seller's volume, for the points in both registries."""
     inputs = Inputs.in_folder(spark, data_dir)

@@ -25,6 +25,11 @@ SELLER_MONTHLY_STATEMENT = f"""
       ON earlier.vat_id = this.vat_id
      AND earlier.month = strftime(strptime(this.month, '%Y%m') - INTERVAL 1 MONTH, '%Y%m')"""
 
+DISTRIBUTOR_MONTHLY_VOLUMES = f"""
+    SELECT CASE WHEN {sql.HAS_ID} AND regexp_full_match(point_id, '[0-9]{{14}}') THEN point_id[:4] END AS distributor,
+           vat_id, month, count(DISTINCT point_id) AS points, {sql.sums("smc")}, count(*) - count(d.smc) AS anomaly_rows
+    FROM ({sql.POINT_DAYS}) d GROUP BY ALL"""
+
 SELLER_RUNNING_VOLUME = f"""
     WITH daily AS (SELECT vat_id, gas_day, sum(smc) AS volume FROM ({sql.POINT_DAYS}) GROUP BY ALL),
     dense AS (
@@ -91,6 +96,17 @@ VOLUMES_BY_SERIES = f"""
     SELECT kind, slot, company, gas_day, sum(d.smc) AS smc, coalesce(sum(d.smc) FILTER (defaulted), 0) AS defaulted_smc
     FROM ({sql.point_days(daily=_FACTORS_OF_EVERY_SERIES)}) d WHERE d.smc IS NOT NULL GROUP BY ALL"""
 
+_MEAN_FACTORS = f"SELECT zone, gas_day, avg(wkr) AS wkr FROM ({sql.factors()}) GROUP BY ALL"
+
+MEASURED_VS_PUBLISHED_VOLUMES = f"""
+    SELECT station, month, count(DISTINCT gas_day) AS days, sum(smc) AS smc_published,
+           sum((c_wkr * measured + c_const) * annual_volume / 100) AS smc_measured
+    FROM ({sql.point_days(daily=_MEAN_FACTORS)})
+    JOIN (SELECT station, gas_day, avg(measured) AS measured
+          FROM (SELECT DISTINCT station, observatory FROM ({sql.STATIONS}) WHERE station = physical_station)
+          JOIN ({sql.MEASUREMENTS}) USING (observatory) GROUP BY ALL) USING (station, gas_day)
+    WHERE smc IS NOT NULL AND measured IS NOT NULL GROUP BY ALL"""
+
 SNAPSHOT_VS_INTERVAL_VOLUMES = f"""
     SELECT vat_id, month, count(*) FILTER (from_snapshot) AS snapshot_rows,
            count(*) FILTER (NOT from_snapshot) AS interval_rows,

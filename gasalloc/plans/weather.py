@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasalloc.functions.cleaning import code_as_text
-from gasalloc.modes import BEST, FINAL, FORECAST
+from gasalloc.modes import BEST, FINAL, FORECAST, series_of
 from gasalloc.operators import weather
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import FINAL_WINDOW, PROVISIONAL_RUN_STAMP, WINDOW, destination
@@ -47,6 +47,31 @@ def daily_factors_named_series(
     return _daily_factors(spark, data_dir, window, mode)
 
 
+def zone_day_grid(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+    """The zones and days for which a run has a factor in any mode; a point in another zone is an anomaly."""
+    return weather.zone_day_grid(_feed(spark, data_dir, window), window)
+
+
+def select_best(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+    """The publications behind the best factors, to trace a volume back to its series and revision."""
+    return weather.select_best(_feed(spark, data_dir, window))
+
+
+def select_final(spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW) -> DataFrame:
+    """The publications behind the factors of a final run."""
+    return weather.select_final(_feed(spark, data_dir, window))
+
+
+def select_forecast(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+    """The publications behind the factors of a forecast run."""
+    return weather.select_forecast(_feed(spark, data_dir, window))
+
+
+def select_series(spark: SparkSession, data_dir: str, window: Period = WINDOW, mode: str = "p1_11") -> DataFrame:
+    """The publications behind the factors of a run on the series that ``mode`` names."""
+    return weather.select_series(_feed(spark, data_dir, window), series_of(mode))
+
+
 def latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest revision of every series for each zone and day, next to that day's top priority."""
     return weather.latest_revision(_feed(spark, data_dir))

@@ -2,10 +2,25 @@
 
 from gasalloc.plans import common_sql as sql
 
+_NAMED_SERIES = "kind = 'P1' AND slot = 'WKR_11'"
+
+
+def _selected(series: str, window: tuple[str, str] = sql.WINDOW) -> str:
+    return f"""
+        SELECT * EXCLUDE (top_priority), count(*) AS factor_rows
+        FROM ({sql.latest()}) WHERE {series} AND gas_day BETWEEN {window[0]} AND {window[1]} GROUP BY ALL"""
+
+
+ZONE_DAY_GRID = sql.zone_days(sql.WINDOW)
+SELECT_BEST = _selected(sql.BEST_SERIES)
+SELECT_FINAL = _selected(sql.FINAL_SERIES, sql.FINAL_WINDOW)
+SELECT_FORECAST = _selected(sql.FORECAST_SERIES)
+SELECT_SERIES = _selected(_NAMED_SERIES)
+
 DAILY_FACTORS_BEST = sql.factors()
 DAILY_FACTORS_FINAL = sql.factors(sql.FINAL_SERIES, sql.FINAL_WINDOW)
 DAILY_FACTORS_FORECAST = sql.factors(sql.FORECAST_SERIES)
-DAILY_FACTORS_NAMED_SERIES = sql.factors("kind = 'P1' AND slot = 'WKR_11'")
+DAILY_FACTORS_NAMED_SERIES = sql.factors(_NAMED_SERIES)
 LATEST_REVISIONS = sql.latest()
 
 SERIES_HORIZON = f"""
@@ -51,4 +66,5 @@ WEATHER_REVISION_STATS = f"""
            min(issued_at) FILTER (settled) AS settled_at
     FROM steps GROUP BY ALL"""
 
-FACTOR_TABLE_UPSERT = f"SELECT zone, gas_day, kind, slot, issued_at, max(wkr) AS wkr FROM ({LATEST_REVISIONS}) GROUP BY ALL"
+FACTOR_TABLE_UPSERT = f"""
+    SELECT zone, gas_day, kind, slot, issued_at, max(wkr) AS wkr FROM ({LATEST_REVISIONS}) GROUP BY ALL"""

@@ -48,6 +48,7 @@ def portfolio_by_day(points: DataFrame, window: Period) -> DataFrame:
     seller = Window.partitionBy("vat_id")
     return (
         fill_days(level_changes(supplies, ["vat_id"]), ["vat_id"], with_eve)
+        .fillna({"opened": 0, "closed": 0})
         .withColumn("points", F.sum(F.expr("opened - closed")).over(seller.orderBy("gas_day")))
         .where(window.contains("gas_day"))
         .withColumn("most_points", F.max("points").over(seller))
@@ -94,7 +95,11 @@ def project_portfolios(points: DataFrame, observed: Period, steps: int) -> DataF
     )
     # Every seller gets a rate to itself, which is 1 if it was never seen to keep or lose a point.
     staying = sellers.selectExpr("source", "source AS target", "IF(observed = 0, 1D, 0D) AS rate")
-    moving = moves.where("target IS NOT NULL").join(sellers, "source").selectExpr("source", "target", "points / observed AS rate")
+    moving = (
+        moves.where("target IS NOT NULL")
+        .join(sellers, "source")
+        .selectExpr("source", "target", "points / observed AS rate")
+    )
     rates = pin(moving.unionByName(staying).join(sellers.selectExpr("source AS target", "step_0 AS start"), "target"))
 
     expected = sellers.select("source", "step_0")

@@ -12,9 +12,7 @@ from gasalloc.functions.volumes import settled, total
 from gasalloc.operators import aggregates
 from gasalloc.operators.allocation import DETAIL_SEGMENT, Allocation, treatment_split
 from gasalloc.operators.anomalies import anomalous_months
-from gasalloc.operators.basis import NO_ZONE
 from gasalloc.operators.intervals import clip_to, merge_days, merge_intervals, split_by_month
-from gasalloc.operators.registry import attach_zone
 from gasalloc.operators.segments import side_by_side
 
 
@@ -67,17 +65,17 @@ def anomaly_episodes(allocation: Allocation) -> DataFrame:
     Which days fail depends only on a row's profile, its zone and whether it has a volume. Those
     stretches are worked out once and cut to each row's validity, so no point-day is ever made.
     """
-    window, case = allocation.window, ["profile", "zone", "has_volume"]
+    case = ["profile", "rate_zone", "has_volume"]
     failing_days = allocation.basis.daily_rates().selectExpr(
         "profile",
-        "zone",
+        "rate_zone",
         "gas_day",
         "stack(2, true, row_count - priced_rows, false, row_count) AS (has_volume, rows_per_day)",
     )
     stretches = merge_days(failing_days.where("rows_per_day > 0"), [*case, "rows_per_day"])
     pieces = (
-        attach_zone(clip_to(allocation.points.where(has_point_id()), window), allocation.basis.zones)
-        .fillna({"zone": NO_ZONE})
+        allocation.where(has_point_id())
+        .zoned_points()
         .withColumn("has_volume", F.isnotnull("annual_volume"))
         .join(lookup(stretches), case)
         .withColumn("episode_from", F.greatest("valid_from", "first_day"))
@@ -92,7 +90,7 @@ def anomaly_episodes(allocation: Allocation) -> DataFrame:
         "episode_to",
         day_count("episode_from", "episode_to").alias("days"),
         *folds,
-        (F.col("episode_to") == window.end).alias("still_open"),
+        (F.col("episode_to") == allocation.window.end).alias("still_open"),
     )
 
 
@@ -161,7 +159,13 @@ def reconcile_outputs(allocation: Allocation) -> DataFrame:
         for volume in ("company_smc + unknown_treatment_smc", "station_smc", "seller_smc")
     )
     return totals.selectExpr(
-        *key, "detail_smc", "company_smc", "station_smc", "seller_smc", "unknown_treatment_smc", f"{balanced} AS balanced"
+        *key,
+        "detail_smc",
+        "company_smc",
+        "station_smc",
+        "seller_smc",
+        "unknown_treatment_smc",
+        f"{balanced} AS balanced",
     )
 
 

@@ -197,7 +197,8 @@ def reconcile(primary: DataFrame, fallback: DataFrame, cut_over: date) -> DataFr
         for source in (PRIMARY, FALLBACK)
         for extreme in ("min", "max")
     )
-    sides = rows.where(has_point_id()).withColumn("version", F.struct(*POINT_ATTRIBUTES)).groupBy("point_id").agg(*extremes)
+    versions = rows.where(has_point_id()).withColumn("version", F.struct(*POINT_ATTRIBUTES))
+    sides = versions.groupBy("point_id").agg(*extremes)
     status = F.expr(
         """CASE WHEN primary_min IS NULL THEN 'only_fallback'
                 WHEN fallback_min IS NULL THEN 'only_primary'
@@ -205,7 +206,9 @@ def reconcile(primary: DataFrame, fallback: DataFrame, cut_over: date) -> DataFr
                 WHEN primary_min = fallback_min THEN 'same'
                 ELSE 'changed' END"""
     )
-    differing = ", ".join(f"IF(primary_min.{name} <=> fallback_min.{name}, NULL, '{name}')" for name in POINT_ATTRIBUTES)
+    differing = ", ".join(
+        f"IF(primary_min.{name} <=> fallback_min.{name}, NULL, '{name}')" for name in POINT_ATTRIBUTES
+    )
     return sides.withColumn("status", status).selectExpr(
         "point_id", "status", f"IF(status = 'changed', concat_ws(',', {differing}), NULL) AS changed_fields"
     )

@@ -15,7 +15,7 @@ from gasalloc.operators.basis import mean_factors
 from gasalloc.operators.intervals import filter_window
 from gasalloc.operators.registry import valid_throughout
 from gasalloc.operators.segments import side_by_side
-from gasalloc.operators.weather import SERIES_DAY, ZONE_DAY, distinct_zones, latest_revision
+from gasalloc.operators.weather import SERIES_DAY, ZONE_DAY, counted_revisions, distinct_zones
 
 
 def forecast_imbalance(allocation: Allocation, forecast: Pinned, final: Pinned) -> DataFrame:
@@ -46,11 +46,12 @@ def volumes_by_series(allocation: Allocation, feed: DataFrame) -> DataFrame:
     ``defaulted_smc`` is the part for which the series had no value and the neutral factor stood in.
     """
     feed = filter_window(feed, allocation.window)
-    published = latest_revision(feed).groupBy(*SERIES_DAY).agg(
-        F.expr(f"avg(coalesce(wkr, {NEUTRAL_FACTOR})) AS wkr"),
-        F.expr("count(*) AS factor_rows"),
-        F.expr("count_if(wkr IS NULL) AS defaulted_rows"),
+    published = counted_revisions(feed).groupBy(*SERIES_DAY).agg(
+        F.expr(f"sum(coalesce(wkr, {NEUTRAL_FACTOR}) * factor_rows) / sum(factor_rows) AS wkr"),
+        F.expr("sum(factor_rows) AS factor_rows"),
+        F.expr("sum(IF(wkr IS NULL, factor_rows, 0)) AS defaulted_rows"),
     )
+    defaulted = F.when(F.expr("defaulted_rows > 0"), volume_under(NEUTRAL_FACTOR, "defaulted_rows")).otherwise(0)
     every_series = ", ".join(f"struct('{series.kind}' AS kind, '{series.slot}' AS slot)" for series in ALL_SERIES)
     return (
         allocation.loads("company")
@@ -62,11 +63,47 @@ def volumes_by_series(allocation: Allocation, feed: DataFrame) -> DataFrame:
         .groupBy("kind", "slot", "company", "gas_day")
         .agg(
             F.sum(volume_under("wkr", "factor_rows")).alias("smc"),
-            F.sum(F.when(F.expr("defaulted_rows > 0"), volume_under("1", "defaulted_rows")).otherwise(0)).alias("defaulted_smc"),
+            F.sum(defaulted).alias("defaulted_smc"),
         )
     )
 
 
+def measured_against_published(allocation: Allocation, stations: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Per station and month, the volume under its zone's factor and under its own observatory's.
+
+    Only days that have both count, and each counts once: several factors for a day act as their mean.
+    """
+    observatories = stations.where("station = physical_station").select("station", "observatory").distinct()
+    measured = (
+        measurements.where("wkr IS NOT NULL")
+        .join(observatories, "observatory")
+        .groupBy("station", "gas_day")
+        .agg(F.avg("wkr").alias("measured_wkr"))
+    )
+    return (
+        allocation.loads("station")
+        .where("weather_load IS NOT NULL")
+        .join(allocation.basis.factors.for_join(mean_factors), ZONE_DAY)
+        .join(measured, ["station", "gas_day"])
+        .groupBy("station", month_label().alias("month"))
+        .agg(
+            F.count_distinct("gas_day").alias("days"),
+            F.sum(volume_under("wkr")).alias("smc_published"),
+            F.sum(volume_under("measured_wkr")).alias("smc_measured"),
+        )
+    )
+
+
+def repair_impact(delivered: Allocation, repaired: Allocation) -> DataFrame:
+    """Per company and month: point-days, anomalies and volume before and after the registry is repaired."""
+    key, measures = ["company", "month"], ("row_count", "anomaly_rows", "smc")
+    sides = (
+        allocation.months().selectExpr(*key, *(f"{name} AS {name}_{when}" for name in measures))
+        for when, allocation in (("before", delivered), ("after", repaired))
+    )
+    return side_by_side(key, *sides)
+
+
 def snapshot_against_intervals(allocation: Allocation, snapshot: DataFrame) -> DataFrame:
     """Per seller and month, the rows and volume of the same points with and without validity dates.
 
@@ -86,11 +123,14 @@ def snapshot_against_intervals(allocation: Allocation, snapshot: DataFrame) -> D
 
 
 def explain_change(early: Allocation, revised: Allocation, current: Allocation) -> DataFrame:
-    """Split a change of volume by company and month: ``revised`` has the new weather, ``current`` also the new registry."""
+    """Split each company's monthly change of volume into a weather part and a registry part.
+
+    ``revised`` is the early run with the new weather; ``current`` also has the new registry.
+    """
     key = ["company", "month"]
     runs = {"smc_early": early, "smc_revised": revised, "smc_current": current}
-    volumes = side_by_side(key, *(run.pooled("company").selectExpr(*key, f"smc AS {name}") for name, run in runs.items()))
-    return volumes.select(
+    volumes = (run.pooled("company").selectExpr(*key, f"smc AS {name}") for name, run in runs.items())
+    return side_by_side(key, *volumes).select(
         *key,
         "smc_early",
         "smc_current",

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.functions.codes import ALL, OTHER_GROUP, has_point_id, usage_type
+from gasalloc.functions.codes import ALL, OTHER_GROUP, distributor, has_point_id, usage_type
 from gasalloc.functions.days import first_day_in, last_day_in, month_label
-from gasalloc.functions.volumes import settled, total
+from gasalloc.functions.volumes import NEUTRAL_FACTOR, settled, total
 from gasalloc.operators.allocation import Allocation, volume_under
 from gasalloc.operators.basis import mean_factors
 from gasalloc.operators.intervals import fill_days
@@ -45,7 +45,9 @@ def top_points(allocation: Allocation, places: int) -> DataFrame:
     by_volume = Window.partitionBy(*group).orderBy(settled(F.col("smc")).desc(), "point_id")
     leaders = volumes.withColumn("place", F.row_number().over(by_volume)).where(F.col("place") <= places)
     totals = volumes.groupBy(*group).agg(F.sum("smc").alias("zone_smc"))
-    return leaders.join(totals, group).selectExpr(*group, "place", "point_id", "smc", "try_divide(smc, zone_smc) AS share")
+    return leaders.join(totals, group).selectExpr(
+        *group, "place", "point_id", "smc", "try_divide(smc, zone_smc) AS share"
+    )
 
 
 def seller_statement(allocation: Allocation) -> DataFrame:
@@ -63,12 +65,23 @@ def seller_statement(allocation: Allocation) -> DataFrame:
     )
 
 
+def distributor_volumes(allocation: Allocation) -> DataFrame:
+    """Per distributor, seller and month: points, volume and the point-days that lack one."""
+    return (
+        allocation.of(allocation.points.withColumn("distributor", distributor()))
+        .months()
+        .groupBy("distributor", "vat_id", "month")
+        .agg(F.count_distinct("point_id").alias("points"), total("smc"), total("anomaly_rows"))
+    )
+
+
 def seller_running_volume(allocation: Allocation) -> DataFrame:
     """Each seller's volume on every day, with its month-to-date total and seven-day mean."""
     daily = allocation.pooled("vat_id").groupBy("vat_id", "gas_day").agg(total("smc"))
     month_so_far = Window.partitionBy("vat_id", F.trunc("gas_day", "month")).orderBy("gas_day")
     week = Window.partitionBy("vat_id").orderBy("gas_day").rowsBetween(-6, 0)
-    return fill_days(daily, ["vat_id"], allocation.window).withColumns(
+    dense = fill_days(daily, ["vat_id"], allocation.window).withColumn("smc", F.expr("coalesce(smc, 0)"))
+    return dense.withColumns(
         {
             "month_to_date": F.sum("smc").over(month_so_far),
             "mean_7_days": F.when(F.count("*").over(week) == 7, F.avg("smc").over(week)),
@@ -152,7 +165,7 @@ def weather_effect(allocation: Allocation) -> DataFrame:
         .groupBy("zone", usage_type().alias("usage_type"), month_label().alias("month"))
         .agg(
             F.sum(volume_under("wkr", "factor_rows")).alias("smc"),
-            F.sum(volume_under("1", "factor_rows")).alias("smc_no_wkr"),
+            F.sum(volume_under(NEUTRAL_FACTOR, "factor_rows")).alias("smc_no_wkr"),
             F.expr("sum(weather_load * factor_rows) AS sensitivity"),
         )
         .withColumn("weather_effect", settled(F.expr("smc - smc_no_wkr")))

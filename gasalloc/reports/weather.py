@@ -10,7 +10,7 @@ from gasalloc.functions.volumes import NEUTRAL_FACTOR
 from gasalloc.modes import FINAL_SERIES
 from gasalloc.operators.intervals import filter_window, merge_days
 from gasalloc.operators.sequences import ROWS_PER_SLICE, in_sequence
-from gasalloc.operators.weather import SERIES_DAY, ZONE_DAY, is_series, latest_revision, series_values, usable
+from gasalloc.operators.weather import SERIES_DAY, ZONE_DAY, counted_revisions, is_series, series_values, usable
 from gasalloc.periods import Period
 
 
@@ -28,11 +28,11 @@ def series_horizon(feed: DataFrame) -> DataFrame:
 def tied_factors(feed: DataFrame) -> DataFrame:
     """The zone-days on which several rows of a series share its latest stamp."""
     return (
-        latest_revision(feed)
+        counted_revisions(feed)
         .fillna({"wkr": NEUTRAL_FACTOR})
         .groupBy(*SERIES_DAY, "issued_at")
         .agg(
-            F.expr("count(*) AS tied_rows"),
+            F.expr("sum(factor_rows) AS tied_rows"),
             F.expr("min(wkr) AS min_wkr"),
             F.expr("max(wkr) AS max_wkr"),
             F.expr("min(wkr) != max(wkr) AS conflicting"),

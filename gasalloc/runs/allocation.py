@@ -16,9 +16,9 @@ The output is complete exactly when the manifest holds its row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ OUTPUTS = {
     "by_company": Output(aggregates.aggregate_by_company),
     "by_station": Output(aggregates.aggregate_by_station),
     "by_seller_profile": Output(aggregates.aggregate_by_seller_profile),
-    "anomalies": Output(lambda allocation: find_anomalies(allocation.days())),
+    "anomalies": Output(lambda allocation: find_anomalies(allocation.anomalous_days())),
 }
 
 
@@ -71,6 +71,7 @@ def _uses_fallback(inputs: Inputs, mode: str) -> bool:
 
 def allocate(inputs: Inputs, window: Period, mode: str) -> Allocation:
     """The allocation that a run makes, once its inputs have passed the preflight checks."""
+    series_of(mode)
 
     def checked_registry() -> DataFrame:
         primary = inputs.points(window)
@@ -101,33 +102,32 @@ def run_manifest(kpis: DataFrame, inputs: Inputs, window: Period, mode: str) ->
 class AllocationRun:
     """One allocation of a window into an output folder.
 
-    :meth:`publish` writes all months in one pass. :meth:`resume` works month by month and
-    keeps those that an earlier attempt completed. Both check the inputs before they write.
+    Creating a run checks its arguments and inputs and writes nothing. :meth:`publish` then writes
+    all months in one pass; :meth:`resume` works month by month and keeps those that an earlier
+    attempt completed.
     """
 
     def __init__(self, inputs: Inputs, window: Period, mode: str, output: str) -> None:
-        series_of(mode)
         self.spark = inputs.spark
         self.inputs = inputs
         self.window = window
         self.mode = mode
         self.output = output
+        self.allocation = allocate(inputs, window, mode)
+        self._rows: dict[str, DataFrame] = {}
 
-    @cached_property
-    def allocation(self) -> Allocation:
-        return allocate(self.inputs, self.window, self.mode)
-
-    @cached_property
-    def _datasets(self) -> dict[str, DataFrame]:
-        """The rows of every output over the whole window."""
-        return {name: output.rows(self.allocation) for name, output in OUTPUTS.items()}
+    def rows(self, name: str) -> DataFrame:
+        """The rows of one of the :data:`OUTPUTS` over the whole window."""
+        if name not in self._rows:
+            self._rows[name] = OUTPUTS[name].rows(self.allocation)
+        return self._rows[name]
 
     def path(self, *names: str) -> str:
         return filesystem.child(self.output, *names)
 
     def read(self, name: str) -> DataFrame:
         """What the files of one of the :data:`OUTPUTS` hold, with their ``month``."""
-        return sinks.read_csv(self.spark, self.path(name), self._datasets[name].schema)
+        return sinks.read_csv(self.spark, self.path(name), self.rows(name).schema)
 
     def summary(self) -> DataFrame:
         """Control totals of the written files, by output and month."""
@@ -139,9 +139,8 @@ class AllocationRun:
 
     def publish(self) -> None:
         """Replace whatever an earlier run left in the folder with this run's results."""
-        datasets = self._datasets
         progress = self._start_over()
-        self._write_whole(datasets)
+        concurrently(self.spark, *(partial(self._replace, name) for name in OUTPUTS), self._write_quarantine)
         self._record(progress, self.window.months())
         self._write_manifest()
 
@@ -151,19 +150,21 @@ class AllocationRun:
         for period in self.window.months():
             if period.month not in progress.completed:
                 self.complete_month(progress, period)
+        self._write_quarantine()
         self._write_manifest()
         return progress
 
     def begin_attempt(self) -> Progress:
-        """Continue the folder's run if it has the same arguments, else empty the outputs for a new one."""
-        datasets = self._datasets
+        """Continue the folder's run if it has the same arguments, else blank its outputs for a new one."""
         progress = Progress.load(self.spark, self.output)
         if progress and progress.arguments == self._arguments():
             progress.attempt += 1
         else:
             progress = self._start_over()
         if not progress.completed:
-            self._write_whole({name: rows.limit(0) for name, rows in datasets.items()})
+            for name in OUTPUTS:
+                if filesystem.exists(self.spark, self.path(name)):
+                    sinks.write_csv(self.rows(name).limit(0), self.path(name), OUTPUTS[name].split_by)
         progress.save(self.spark, self.output)
         return progress
 
@@ -175,7 +176,7 @@ class AllocationRun:
             rows = OUTPUTS[name].compute(allocation).drop("month")
             sinks.write_csv(rows, self.path(name, f"month={period.month}"), OUTPUTS[name].split_by[1:])
 
-        self._side_by_side([partial(write, name) for name in names])
+        concurrently(self.spark, *(partial(write, name) for name in names))
 
     def complete_month(self, progress: Progress, period: Period) -> None:
         self.write_month(period)
@@ -187,7 +188,7 @@ class AllocationRun:
     def _start_over(self) -> Progress:
         """Stop vouching for the folder's content: no month is complete and the manifest is blank."""
         if filesystem.exists(self.spark, self.path("manifest")):
-            sinks.write_csv(self._manifest(self._datasets["anomalies"]).limit(0), self.path("manifest"))
+            sinks.write_csv(self._manifest(self.rows("anomalies")).limit(0), self.path("manifest"))
         progress = Progress(self._arguments())
         progress.save(self.spark, self.output)
         return progress
@@ -196,15 +197,8 @@ class AllocationRun:
         progress.completed.update({period.month: progress.attempt for period in periods})
         progress.save(self.spark, self.output)
 
-    def _write_whole(self, datasets: dict[str, DataFrame]) -> None:
-        writes = [
-            partial(sinks.write_csv, rows, self.path(name), OUTPUTS[name].split_by) for name, rows in datasets.items()
-        ]
-        self._side_by_side([*writes, self._write_quarantine])
-
-    def _side_by_side(self, writes: Sequence[Callable[[], None]]) -> None:
-        with sinks.unsorted_writes(self.spark):
-            concurrently(self.spark, *writes)
+    def _replace(self, name: str) -> None:
+        sinks.write_csv(self.rows(name), self.path(name), OUTPUTS[name].split_by)
 
     def _write_quarantine(self) -> None:
         registries = {PRIMARY: self.inputs.raw_points()}

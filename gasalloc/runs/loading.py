@@ -17,13 +17,13 @@ from gasalloc.operators.registry import (
     splice_registries,
     valid_throughout,
 )
-from gasalloc.operators.weather import daily_weather_factors
+from gasalloc.operators.weather import counted_factors
 from gasalloc.periods import Period
 from gasalloc.sources.inputs import Inputs
 
 
 def load_factors(inputs: Inputs, window: Period, mode: str) -> Pinned:
-    return pin(daily_weather_factors(inputs.feed(window), window, mode))
+    return pin(counted_factors(inputs.feed(window), window, mode).drop("priority", "issued_at"))
 
 
 def load_basis(inputs: Inputs, window: Period, mode: str | None = BEST) -> Basis:
@@ -65,7 +65,8 @@ def load_final_allocation(inputs: Inputs, window: Period) -> Allocation:
 
     def registry() -> DataFrame:
         primary = inputs.points(window)
-        return splice_registries(primary, inputs.fallback(window), window, months_without_rows(primary, window.months()))
+        lacking = months_without_rows(primary, window.months())
+        return splice_registries(primary, inputs.fallback(window), window, lacking)
 
     return assemble(inputs, window, FINAL, registry)
 

@@ -12,6 +12,7 @@ from gasalloc.functions.volumes import total
 from gasalloc.modes import BEST, FINAL, series_of
 from gasalloc.operators.intervals import filter_window
 from gasalloc.operators.registry import rows_per_month
+from gasalloc.operators.weather import counted
 from gasalloc.periods import Period
 
 _COUNTS = ("profile_rows", "primary_rows", "fallback_rows", "series_rows")
@@ -48,7 +49,8 @@ def preflight(
     }
     if fallback is not None:
         monthly["fallback_rows"] = rows_per_month(fallback, window.months())
-    by_series = filter_window(publications, window).groupBy("priority").agg(F.expr("count(*) AS series_rows"))
+    published = counted(filter_window(publications, window))
+    by_series = published.groupBy("priority").agg(F.expr("sum(factor_rows) AS series_rows"))
 
     zeros = primary.sparkSession.range(1, numPartitions=1).selectExpr(*(f"0L AS {name}" for name in _COUNTS))
     counts = zeros.select("*", every_mode).select("*", every_month)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gasalloc.execution import concurrently
 from gasalloc.filesystem import child
@@ -14,17 +13,18 @@ from gasalloc.functions.volumes import total
 from gasalloc.modes import STANDARD_MODES
 from gasalloc.operators.aggregates import aggregate_snapshot
 from gasalloc.operators.allocation import DETAIL_COLUMNS, Allocation
-from gasalloc.operators.segments import cap_segment, union_segments
+from gasalloc.operators.segments import cap_rows, filter_segment, union_segments
 from gasalloc.operators.weather import require_series
 from gasalloc.periods import Period
 from gasalloc.runs.loading import load_snapshot_allocation
 from gasalloc.sources.inputs import Inputs
-from gasalloc.sources.sinks import publish_csv, unsorted_writes
+from gasalloc.sources.sinks import publish_csv
 
 # The most rows that an extract holds, so that it still opens in a spreadsheet.
 EXTRACT_CAP = 250_000
 FULL_EXTRACT = "all"
 _EXTRACT_COLUMNS = (*DETAIL_COLUMNS, "treatment_group", "c_wkr", "c_const", "k", "k_no_wkr", "smc_no_wkr")
+_SEGMENT = ("company", "treatment_group")
 _SEGMENTS = {
     f"{company}_{group.lower()}": (company, group) for company in COMPANIES for group in TREATMENT_GROUPS.values()
 }
@@ -51,19 +51,22 @@ def write_segment_extracts(allocation: Allocation, output: str, cap: int = EXTRA
     """
     spark = allocation.points.sparkSession
     days = allocation.days().selectExpr(*_EXTRACT_COLUMNS)
-    extracts = {FULL_EXTRACT: days} | {name: cap_segment(days, *segment, cap) for name, segment in _SEGMENTS.items()}
+    sizes = allocation.pooled(*_SEGMENT).groupBy(*_SEGMENT).agg(total("row_count"))
+    available = {(row.company, row.treatment_group): row.row_count for row in sizes.collect()}
 
-    def write(name: str) -> DataFrame:
-        written = publish_csv(extracts[name], child(output, "extracts", name))
-        return written.selectExpr(f"'{name}' AS extract_name", "0L AS available_rows", "count(*) AS written_rows")
+    def write(name: str, rows: DataFrame, available_rows: int) -> DataFrame:
+        written = publish_csv(rows, child(output, "extracts", name))
+        return written.selectExpr(
+            f"'{name}' AS extract_name", f"{available_rows}L AS available_rows", "count(*) AS written_rows"
+        )
 
-    with unsorted_writes(spark):
-        counts = concurrently(spark, *(partial(write, name) for name in extracts))
-    available = (
-        allocation.pooled("company", "treatment_group")
-        .groupBy(F.expr("concat(company, '_', lower(treatment_group)) AS segment"))
-        .agg(F.sum("row_count").alias("available_rows"))
-        .selectExpr(f"explode(array(segment, '{FULL_EXTRACT}')) AS extract_name", "available_rows", "0L AS written_rows")
-        .where(F.col("extract_name").isin(*extracts))
+    def write_segment(name: str, segment: tuple[str, str]) -> DataFrame:
+        available_rows = available.get(segment, 0)
+        return write(name, cap_rows(filter_segment(days, *segment), available_rows, cap), available_rows)
+
+    counts = concurrently(
+        spark,
+        partial(write, FULL_EXTRACT, days, sum(available.values())),
+        *(partial(write_segment, name, segment) for name, segment in _SEGMENTS.items()),
     )
-    return union_segments(available, *counts).groupBy("extract_name").agg(total("available_rows"), total("written_rows"))
+    return union_segments(*counts)

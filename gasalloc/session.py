@@ -6,13 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A run makes many small plans; they share much of their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One open file per output folder spares each task from sorting its point-days by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "80",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; under ``spark-submit`` leave the master and the sizing to the cluster.
 
-    The library works on any session with adaptive execution left on, as it is by default.
+    The library also works on any other classic session that has adaptive execution on, as is the default.
     """
-    builder = SparkSession.builder.appName("gasalloc").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("gasalloc").config(map={**_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasalloc.execution import lookup
-from gasalloc.functions.cleaning import is_filled, unreadable_day
+from gasalloc.functions.cleaning import is_filled
 from gasalloc.sources import schemas
 from gasalloc.sources.readers import clean_registry_columns
 
@@ -27,20 +27,18 @@ _REQUIRED = schemas.REGISTRY.names
 
 
 def _fields(line: str) -> Column:
-    """A line's fields with their quotes still on, or null if it is malformed."""
+    """A line's unquoted fields, or null if it is malformed. Most lines have no quotes and need no pattern."""
+    unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return F.expr(
         rf"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                  WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all({line} || ',', r'\G({_FIELD}),') END"""
+                  WHEN {line} RLIKE r'{_LINE}'
+                  THEN transform(regexp_extract_all({line} || ',', r'\G({_FIELD}),'), field -> {unquoted}) END"""
     )
 
 
-def _unquoted(field: str) -> str:
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
-
-
 def read_headers(lines: DataFrame) -> DataFrame:
     """Per file with a usable header: its ``field_count`` and the position of each required column."""
-    folded = f"translate({_unquoted('name')}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    folded = f"translate(name, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     once_each = " AND ".join(f"cardinality(filter(names, name -> name = '{name}')) = 1" for name in _REQUIRED)
     return (
         lines.where("line_no = 1")
@@ -57,7 +55,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add to every line the eight raw registry values, ``header_ok``, and the ``reason`` to reject it.
+    """Every line with its typed registry columns, ``header_ok``, and the ``reason`` to reject it, if any.
 
     Header lines pass through, so that a file without data is still seen.
     """
@@ -68,7 +66,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
             *schemas.REGISTRY_LINES.names,
             "field_count IS NOT NULL AS header_ok",
             "cardinality(fields) <=> field_count AS well_formed",
-            *(f"{_unquoted(f'get(fields, {name}_at)')} AS {name}" for name in _REQUIRED),
+            *(f"get(fields, {name}_at) AS {name}" for name in _REQUIRED),
         )
     )
     reason = (
@@ -76,16 +74,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(F.expr("line_text IS NULL OR line_text = ''"), "blank")
         .when(F.expr("NOT well_formed"), "shape")
         .when(is_filled("consumo_annuo") & ~F.col("consumo_annuo").rlike(_NUMBER), "number")
-        .when(unreadable_day("data_inizio") | unreadable_day("data_fine"), "date")
     )
-    return values.withColumn("reason", reason).drop("well_formed")
+    typed = clean_registry_columns(
+        values,
+        *schemas.REGISTRY_LINES.names,
+        "header_ok",
+        reason.alias("reason"),
+        is_filled("data_inizio").alias("has_from"),
+        is_filled("data_fine").alias("has_to"),
+    )
+    bad_date = F.expr("IF(has_from AND valid_from IS NULL OR has_to AND valid_to IS NULL, 'date', NULL)")
+    return typed.withColumn("reason", F.coalesce("reason", bad_date)).drop("has_from", "has_to")
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its typed registry columns; a rejected one also keeps its text."""
-    judged = judge_lines(lines).where("line_no != 1")
-    rejected_text = F.expr("IF(reason IS NULL, NULL, line_text) AS line_text")
-    return clean_registry_columns(judged, "file_name", "line_no", "reason", rejected_text)
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The judged lines other than headers; only a rejected one keeps its text."""
+    judged = judge_lines(lines).where("line_no != 1").drop("header_ok")
+    return judged.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from gasalloc.operators.segments import union_segments
 from gasalloc.periods import Period
 from gasalloc.sources import schemas
 
-_YEAR_FOLDERS = "{,anno=}[0-9][0-9][0-9][0-9]"
+_YEAR_FOLDERS = "{[0-9][0-9][0-9][0-9],anno=*[0-9]}"
 
 
 class MissingColumnsError(ValueError):
@@ -39,21 +39,23 @@ def _convert(source: T.StructField, target: T.DataType) -> str:
     return converted
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header.
 
     Every cell is read as text, which keeps the leading zeros of codes. The files of one
     folder must share a header; a differing one fails the read rather than shifting columns.
+    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
-    return conform(spark.read.csv(path, header=True, escape='"', enforceSchema=False), schema, path)
+    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    return conform(raw, schema, path)
 
 
-def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def scan_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Read a file or folder as Parquet if it or its files are named so, otherwise as CSV."""
     name = path if path.endswith((".parquet", ".csv")) else filesystem.first_data_file(spark, path) or path
     if name.endswith(".parquet"):
         return conform(spark.read.parquet(path), schema, path)
-    return scan_csv(spark, path, schema)
+    return scan_csv(spark, path, schema, multi_line)
 
 
 def scan_profile_years(spark: SparkSession, root: str, window: Period | None = None) -> DataFrame:
@@ -62,11 +64,12 @@ def scan_profile_years(spark: SparkSession, root: str, window: Period | None = N
     The folders are named ``2024`` or ``anno=2024`` and may differ in their headers.
     A location without such folders is read as one table.
     """
+
+    def scan(*names: str) -> DataFrame:
+        return scan_table(spark, filesystem.child(root, *names), schemas.PROFILES, multi_line=True)
+
     folders = filesystem.list_names(spark, root, _YEAR_FOLDERS)
     if not folders:
-        return scan_table(spark, root, schemas.PROFILES)
-    wanted = [name for name in folders if window is None or int(name[-4:]) in window.years]
-    if not wanted:
-        return spark.createDataFrame([], schemas.PROFILES)
-    years = (scan_table(spark, filesystem.child(root, name), schemas.PROFILES) for name in wanted)
-    return union_segments(*years)
+        return scan()
+    wanted = [name for name in folders if window is None or int(name.rpartition("=")[2]) in window.years]
+    return union_segments(*map(scan, wanted)) if wanted else scan(folders[0]).limit(0)

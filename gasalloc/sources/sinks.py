@@ -7,13 +7,10 @@ write only to sub-folders with fixed names, never to the folder that they were g
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from gasalloc.execution import session_setting
-
 # Standard quoting and no trimming, so that every code comes back exactly as it was written.
 _CSV_DIALECT = {
     "header": True,
@@ -24,12 +21,6 @@ _CSV_DIALECT = {
 }
 # A file with quoted line breaks is read by one task, so its size must stay moderate.
 _ROWS_PER_CSV_FILE = 2_000_000
-_OPEN_FILES_PER_TASK = 128
-
-
-def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let each task keep one CSV file open per output folder instead of sorting its rows by folder."""
-    return session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK))
 
 
 def _replacing(rows: DataFrame, split_by: Sequence[str]) -> DataFrameWriter:
@@ -43,13 +34,16 @@ def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), replace:
     Without ``replace``, a dataset that is already there is an error.
     """
     writer = _replacing(rows, split_by) if replace else rows.write.partitionBy(*split_by)
-    with unsorted_writes(rows.sparkSession):
-        writer.options(maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV_DIALECT).csv(path)
+    writer.options(maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote, without loss and in the schema's column order."""
-    return spark.read.schema(schema).options(multiLine=True, **_CSV_DIALECT).csv(path).selectExpr(*schema.names)
+    # Days are read as text, because a cast is much faster than the CSV reader's date parser.
+    days = {field.name for field in schema if isinstance(field.dataType, T.DateType)}
+    fields = [T.StructField(field.name, T.StringType()) if field.name in days else field for field in schema]
+    rows = spark.read.schema(T.StructType(fields)).options(multiLine=True, **_CSV_DIALECT).csv(path)
+    return rows.selectExpr(*(f"date({name}) AS {name}" if name in days else name for name in schema.names))
 
 
 def publish_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), replace: bool = True) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gasalloc.execution import lookup
 from gasalloc.filesystem import child
 from gasalloc.sources.readers import REGISTRY_COLUMNS
-from gasalloc.sources.registry_files import typed_lines
+from gasalloc.sources.registry_files import data_lines
 from gasalloc.sources.tables import BatchLog
 
 _LINE = ["file_name", "line_no"]
@@ -26,7 +26,7 @@ class DeliveryStore:
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines that were not loaded before."""
-        fresh, loaded = typed_lines(lines), self._lines.read()
+        fresh, loaded = data_lines(lines), self._lines.read()
         if loaded is not None:
             of_these_files = loaded.join(lookup(lines.select("file_name").distinct()), "file_name", "left_semi")
             fresh = fresh.join(of_these_files, _LINE, "left_anti")

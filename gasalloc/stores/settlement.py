@@ -34,5 +34,5 @@ class SettlementStore:
         self._volumes.commit(first.join(current, list(_KEY), "full"))
 
     def adjustments(self) -> DataFrame:
-        volumes = self._volumes.read().fillna({"smc_before": 0.0, "smc_after": 0.0})
+        volumes = self._volumes.read().withColumns({name: F.zeroifnull(name) for name in ("smc_before", "smc_after")})
         return volumes.withColumn("adjustment", settled(F.expr("smc_after - smc_before")))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gasalloc.execution import concurrently, lookup
 from gasalloc.filesystem import child
+from gasalloc.functions.volumes import total
 from gasalloc.operators.corrections import accepted, as_states, latest_states, rejected
 from gasalloc.operators.intervals import merge_intervals
 from gasalloc.operators.registry import physical_stations
-from gasalloc.operators.segments import side_by_side, union_segments
+from gasalloc.operators.segments import union_segments
 from gasalloc.sources import schemas
 from gasalloc.sources.readers import read_updates
 from gasalloc.sources.tables import KeyedTable, VersionedTable
@@ -39,7 +40,8 @@ class FirstArrivals:
         if stored is not None:
             # As text, the bounds are not shifted by the local time zone on their way through Python.
             bounds = messages.selectExpr("string(min(changed_at))", "string(max(changed_at))").first()
-            nearby = stored.where(F.col("changed_at").between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds)))
+            first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+            nearby = stored.where(F.col("changed_at") >= first).where(F.col("changed_at") <= last)
             fresh = fresh.join(nearby, "update_id", "left_anti").select(*messages.columns)
         self._table.upsert(fresh.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
         return self._table.read().where(f"batch_id = {batch_id}").drop("batch_id")
@@ -100,7 +102,8 @@ class HourlyCounts(_CorrectionJob):
             "bigint(outcome = 'rejected') AS rejected",
             "bigint(late) AS late",
         )
-        self.counts.commit(side_by_side(["hour_start"], union_segments(self.counts.read(before=batch_id), ones)), batch_id)
+        counts = union_segments(self.counts.read(before=batch_id), ones)
+        self.counts.commit(counts.groupBy("hour_start").agg(*map(total, ones.columns[1:])), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -167,4 +170,5 @@ class CorrectionBursts(_CorrectionJob):
 
 def _merge_bursts(bursts: DataFrame) -> DataFrame:
     folds = {"messages": F.sum, "reallocate_from": F.min}
-    return merge_intervals(bursts, ["point_id"], "burst_start", "burst_end", folds, f"INTERVAL {BURST_PAUSE_MINUTES} MINUTES")
+    pause = f"INTERVAL {BURST_PAUSE_MINUTES} MINUTES"
+    return merge_intervals(bursts, ["point_id"], "burst_start", "burst_end", folds, pause)

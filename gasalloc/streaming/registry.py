@@ -35,11 +35,12 @@ class CompanyVolumes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         allocation = Allocation(batch, self.basis)
-        sums = sum_measures(union_segments(self.sums.read(before=batch_id), aggregate_by_company(allocation)), COMPANY_KEY)
+        previous = self.sums.read(before=batch_id)
+        sums = sum_measures(union_segments(previous, aggregate_by_company(allocation)), COMPANY_KEY)
         concurrently(
             self.spark,
             lambda: self.sums.commit(sums, batch_id),
-            lambda: self.anomalies.commit(find_anomalies(allocation.days()), batch_id),
+            lambda: self.anomalies.commit(find_anomalies(allocation.anomalous_days()), batch_id),
         )
 
     def result(self) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup
+from gasalloc.execution import checkpoint, lookup, repeat_rows
 from gasalloc.filesystem import child
 from gasalloc.functions.volumes import NEUTRAL_FACTOR
 from gasalloc.modes import BEST
 from gasalloc.operators.allocation import Allocation, volume_under
 from gasalloc.operators.basis import mean_factors
 from gasalloc.operators.segments import union_segments
-from gasalloc.operators.weather import ZONE_DAY, forecast_and_final, sourced_factors
+from gasalloc.operators.weather import ZONE_DAY, counted, counted_factors, forecast_and_final
 from gasalloc.periods import Period
 from gasalloc.sources import schemas
 from gasalloc.sources.readers import read_weather_feed
@@ -36,14 +36,14 @@ class DailyFactors(StreamJob):
         self.factors = VersionedTable(spark, child(folder, "factors"))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return read_weather_feed(raw, self.window).drop("kind", "slot")
+        return counted(read_weather_feed(raw, self.window).drop("kind", "slot"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         candidates = union_segments(self.factors.read(before=batch_id), batch)
-        self.factors.commit(sourced_factors(candidates, self.window, self.mode), batch_id)
+        self.factors.commit(counted_factors(candidates, self.window, self.mode), batch_id)
 
     def result(self) -> DataFrame:
-        return self.factors.read().select(*ZONE_DAY, "wkr")
+        return repeat_rows(self.factors.read().select(*ZONE_DAY, "wkr", "factor_rows"), "factor_rows")
 
 
 class ZoneVolumes(DailyFactors):
@@ -65,12 +65,12 @@ class ZoneVolumes(DailyFactors):
             changed = changed.join(mean_factors(previous), changed.columns, "left_anti")
         repriced = changed.join(self.loads, ZONE_DAY).select(
             *ZONE_DAY,
-            volume_under("wkr", "factor_rows").alias("smc"),
-            volume_under(str(NEUTRAL_FACTOR), "factor_rows").alias("smc_no_wkr"),
+            F.zeroifnull(volume_under("wkr", "factor_rows")).alias("smc"),
+            F.zeroifnull(volume_under(NEUTRAL_FACTOR, "factor_rows")).alias("smc_no_wkr"),
             F.expr("row_count * factor_rows AS row_count"),
             F.expr(f"{batch_id}L AS batch_id"),
         )
-        self.volumes.upsert(repriced.fillna({"smc": 0.0, "smc_no_wkr": 0.0}), batch_id)
+        self.volumes.upsert(repriced, batch_id)
 
     def result(self) -> DataFrame:
         return self.volumes.read().drop("batch_id")
@@ -99,7 +99,8 @@ class ForecastDeviations(StreamJob):
         return values.withColumn("deviation", F.expr("round(final_wkr - forecast_wkr, 6)"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.deviations.upsert(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+        # Spark commits its state only if the batch is computed, even one that the table already holds.
+        self.deviations.upsert(checkpoint(batch).selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self.deviations.read().drop("batch_id")
