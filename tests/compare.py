@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -10,8 +11,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from gasalloc.plans.catalog import JOBS
 from gasalloc.sources.inputs import TABLE_NAMES
 
+# A job's statement, if it has one, bears its name in the SQL module next to it.
+STATEMENTS = {
+    name: statement
+    for name, job in JOBS.items()
+    if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+}
+
 # Columns that jobs give to three decimals. A sum that lies on a half may fall either way.
 _TO_THE_LITRE = {
     "adjustment",
