@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, lookup, pin, stage
+from gasalloc.execution import Pinned, pin, stage
+from gasalloc.operators.skew import skew_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,21 +25,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = ", ".join(
             f"struct(xxhash64({name}, {len(contractions)}) AS lot, {name} AS node)" for name in ("node", "other")
         )
-        moves = pin(neighbours.groupBy("node").agg(F.expr(f"min(least({ranked})).node AS component")))
+        moves = pin(neighbours.groupBy("node").agg(F.expr(f"min(least({ranked})).node AS moved_to")))
         contractions.append(moves)
-        edges = stage(_simple(_move(_move(edges, "a", moves.for_join()), "b", moves.for_join())), "edges")
+        edges = stage(_simple(_move(_move(edges, "a", moves), "b", moves)), "edges")
 
     labels = contractions.pop().rows
     for moves in reversed(contractions):
-        labels = _move(moves.rows, "component", lookup(labels))
-    return labels
+        labels = _move(moves.rows, "moved_to", pin(labels))
+    return labels.withColumnRenamed("moved_to", "component")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _move(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components, where they have one."""
-    moved = rows.join(moves.selectExpr(f"node AS {column}", "component AS moved_to"), column, "left")
-    return moved.withColumn(column, F.coalesce("moved_to", column)).select(*rows.columns)
+def _move(rows: DataFrame, column: str, moves: Pinned) -> DataFrame:
+    """Replace the nodes in one of a table's two columns by those they moved to, if they did."""
+    [other] = (name for name in rows.columns if name != column)
+    moved = skew_join(rows.selectExpr(f"{column} AS node", f"{other} AS other"), moves, ["node"], "left")
+    return moved.selectExpr(f"other AS {other}", f"coalesce(moved_to, node) AS {column}")

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import pin
+from gasalloc.execution import pin, stage
 from gasalloc.operators.segments import union_segments
-from gasalloc.operators.sequences import ROWS_PER_SLICE, in_sequence
+from gasalloc.operators.sequences import in_sequence
+from gasalloc.operators.skew import skew_join
 from gasalloc.sources.readers import POINT_ATTRIBUTES, REGISTRY_COLUMNS
 
 KEY = ["point_id", "valid_from"]
@@ -53,10 +54,11 @@ def untracked(points: DataFrame) -> DataFrame:
 
 def merge_messages(states: DataFrame, messages: DataFrame) -> DataFrame:
     """A registry of states after further messages; one that is outdated or known changes nothing."""
-    winners = pin(latest_states(union_segments(states.where("update_id IS NOT NULL"), as_states(messages))))
-    corrected_keys = winners.for_join(lambda rows: rows.select(*KEY))
-    untouched = states.where("update_id IS NULL").join(corrected_keys, KEY, "left_anti")
-    return union_segments(winners.rows, untouched)
+    winners = stage(
+        latest_states(union_segments(states.where("update_id IS NOT NULL"), as_states(messages))), "winners"
+    )
+    untouched = skew_join(states.where("update_id IS NULL"), pin(winners.select(*KEY)), KEY, "left_anti")
+    return union_segments(winners, untouched)
 
 
 def live_rows(states: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def apply_corrections(points: DataFrame, messages: DataFrame) -> DataFrame:
     return live_rows(merge_messages(untracked(points), messages))
 
 
-def update_history(messages: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def update_history(messages: DataFrame) -> DataFrame:
     """One row per accepted upsert: its version of the key, and from when to when it was current."""
     walked = in_sequence(
         accepted(messages).drop("received_at", "rejection"),
@@ -77,7 +79,6 @@ def update_history(messages: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) ->
         collapse=lambda rows: rows.distinct(),
         peek=("changed_at", "action"),
         counted="action = 'U'",
-        rows_per_slice=rows_per_slice,
     )
     return walked.where("action = 'U'").selectExpr(
         "update_id",

@@ -26,11 +26,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup, stage
+from gasalloc.execution import lookup, pin, stage
 from gasalloc.functions.codes import has_point_id
 from gasalloc.functions.volumes import is_finite
 from gasalloc.operators.aliases import resolve_aliases
 from gasalloc.operators.segments import union_segments
+from gasalloc.operators.skew import skew_join
 from gasalloc.sources.readers import POINT_ATTRIBUTES, REGISTRY_COLUMNS
 
 _FILLABLE = ("station", "profile", "annual_volume")
@@ -52,8 +53,8 @@ def repair_registry(
     placeable = has_point_id() & F.expr("valid_from IS NOT NULL AND valid_to IS NOT NULL")
 
     incomplete = rows.where(has_point_id() & F.expr(" OR ".join(f"{name} IS NULL" for name in _USABLE)))
-    in_need = lookup(incomplete.select("point_id").distinct())
-    own, extracted, older = (source.join(in_need, "point_id", "left_semi") for source in (rows, snapshot, fallback))
+    in_need = pin(incomplete.select("point_id").distinct())
+    own, extracted, older = (skew_join(part, in_need, ["point_id"], "left_semi") for part in (rows, snapshot, fallback))
     records = union_segments(
         own.selectExpr("point_id", *_USABLE, "3 AS trust", "valid_from AS since"),
         _with_usable_values(extracted, spellings).selectExpr("point_id", *_USABLE, "2 AS trust", "NULL AS since"),

@@ -7,10 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup, pin, stage
-
-ROWS_PER_SLICE = 250_000
-_MOST_SLICES = 100_000
+from gasalloc.execution import lookup, stage
+from gasalloc.operators.skew import hot_keys, with_pieces
 
 
 def in_sequence(
@@ -20,16 +18,15 @@ def in_sequence(
     collapse: Callable[[DataFrame], DataFrame],
     peek: Sequence[str],
     counted: str = "true",
-    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Give each row the ``peek`` columns of its key's ``following`` row, and its ``position``.
 
     ``collapse`` must reduce the rows to one per key and ``order`` value. ``position`` is the
     number of rows up to this one that meet the condition ``counted``. Keys must not be null.
 
-    An ordinary key is shuffled once and handled by one window. A key with more than
-    ``rows_per_slice`` rows is cut into ranges of its order. Each range gets its own window,
-    and one summary row per range carries the neighbour and the count across the cuts.
+    An ordinary key is shuffled once and handled by one window. A hot key is cut into ranges of
+    its order. Each range gets its own window, and one summary row per range carries the
+    neighbour and the count across the cuts.
     """
     peeked, step = F.struct(*peek), F.expr(f"IF({counted}, 1L, 0L)")
 
@@ -38,14 +35,14 @@ def in_sequence(
         so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
         return part.withColumns({"following": F.lead(peeked).over(ordered), "position": F.sum(step).over(so_far)})
 
-    hot = pin(rows.groupBy(*keys).agg(F.expr("count(*) AS key_rows")).where(f"key_rows > {rows_per_slice}"))
-    hot_rows = hot.rows.agg(F.sum("key_rows")).first()[0]
-    if not hot_rows:
+    hot = hot_keys(rows, keys)
+    if hot.count == 0:
         return walk(collapse(rows.repartition(*keys)), keys)
 
-    ordinary = walk(collapse(rows.join(hot.for_join(), list(keys), "left_anti").repartition(*keys)), keys)
-    slices = min(max(hot_rows // rows_per_slice + 1, rows.sparkSession.sparkContext.defaultParallelism), _MOST_SLICES)
-    ranged = collapse(rows.join(hot.for_join(), list(keys), "left_semi")).repartitionByRange(slices, *keys, *order)
+    marked = with_pieces(rows, keys, hot)
+    ordinary = walk(collapse(marked.where("pieces = 1").drop("pieces").repartition(*keys)), keys)
+    slices = max(hot.rows.agg(F.sum("pieces")).first()[0], rows.sparkSession.sparkContext.defaultParallelism)
+    ranged = collapse(marked.where("pieces > 1").drop("pieces")).repartitionByRange(slices, *keys, *order)
     # Range bounds come from a sample, so they are fixed on disk before anything depends on them.
     sliced = stage(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup, pin, stage
+from gasalloc.execution import pin, stage
 from gasalloc.functions.codes import has_point_id
 from gasalloc.operators.components import connected_components
+from gasalloc.operators.skew import skew_join
 
 
 def link_point_codes(readings: DataFrame) -> DataFrame:
@@ -23,18 +24,18 @@ def link_point_codes(readings: DataFrame) -> DataFrame:
         .agg(F.expr("min(point_id) AS anchor"), F.expr("min(point_id) != max(point_id) AS shared")),
         "meters",
     )
-    links = readings.join(lookup(meters.where("shared")), "meter").selectExpr("point_id AS a", "anchor AS b")
+    links = skew_join(readings, pin(meters.where("shared")), ["meter"]).selectExpr("point_id AS a", "anchor AS b")
     linked = pin(connected_components(links).selectExpr("node AS point_id", "component"))
 
     # Counting a meter for its smallest code only counts it once per site.
     owned = meters.selectExpr("anchor AS point_id", "1L AS meters")
     members = linked.rows.withColumn("codes", F.lit(1)).unionByName(
-        owned.join(linked.for_join(), "point_id"), allowMissingColumns=True
+        skew_join(owned, linked, ["point_id"]), allowMissingColumns=True
     )
     sites = members.groupBy("component").agg(
         F.min("point_id").alias("site_id"), F.sum("codes").alias("site_codes"), F.sum("meters").alias("site_meters")
     )
-    with_site = linked.rows.join(lookup(sites), "component")
+    with_site = skew_join(linked.rows, pin(sites), ["component"])
     codes = readings.selectExpr("point_id", "0L AS meters").unionByName(owned)
     return (
         codes.groupBy("point_id")

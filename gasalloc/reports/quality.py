@@ -14,6 +14,7 @@ from gasalloc.operators.allocation import DETAIL_SEGMENT, Allocation, treatment_
 from gasalloc.operators.anomalies import anomalous_months
 from gasalloc.operators.intervals import clip_to, merge_days, merge_intervals, split_by_month
 from gasalloc.operators.segments import side_by_side
+from gasalloc.operators.skew import skew_join
 
 
 def segment_counts(allocation: Allocation) -> DataFrame:
@@ -108,7 +109,7 @@ def multiplied_allocations(allocation: Allocation) -> DataFrame:
         .agg(F.expr("sum(bit_count(days)) > bit_count(bit_or(days)) AS overlaps"))
         .where("overlaps")
     )
-    overlapping = lookup(overlapping.select("point_id").distinct())
+    overlapping = pin(overlapping.select("point_id").distinct())
 
     def by_day(rows: DataFrame, unit: list[str]) -> DataFrame:
         priced = allocation.of(rows).days().where("smc IS NOT NULL")
@@ -120,12 +121,12 @@ def multiplied_allocations(allocation: Allocation) -> DataFrame:
     # Within one sign of the volume, the same copy is the greatest for all points of a pool.
     pool = ["station", "profile", "valid_from", "valid_to", "negative"]
     pools = (
-        points.join(overlapping, "point_id", "left_anti")
+        skew_join(points, overlapping, ["point_id"], "left_anti")
         .withColumn("negative", F.expr("annual_volume < 0"))
         .groupBy(*pool)
         .agg(F.expr("count(*) AS points"), total("annual_volume"))
     )
-    singles = points.join(overlapping, "point_id", "left_semi").withColumn("points", F.expr("1L"))
+    singles = skew_join(points, overlapping, ["point_id"], "left_semi").withColumn("points", F.expr("1L"))
     return (
         by_day(pools, pool)
         .unionByName(by_day(singles, ["point_id"]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, lookup
+from gasalloc.execution import Pinned, lookup, pin
 from gasalloc.functions.codes import has_point_id
 from gasalloc.functions.days import month_label
 from gasalloc.functions.volumes import NEUTRAL_FACTOR, settled, total
@@ -15,6 +15,7 @@ from gasalloc.operators.basis import mean_factors
 from gasalloc.operators.intervals import filter_window
 from gasalloc.operators.registry import valid_throughout
 from gasalloc.operators.segments import side_by_side
+from gasalloc.operators.skew import skew_join
 from gasalloc.operators.weather import SERIES_DAY, ZONE_DAY, counted_revisions, distinct_zones
 
 
@@ -109,11 +110,12 @@ def snapshot_against_intervals(allocation: Allocation, snapshot: DataFrame) -> D
 
     ``allocation`` must hold the whole registry: a point is common even if it is valid on no day of the window.
     """
-    snapshot_ids = snapshot.where(has_point_id()).select("point_id").distinct()
-    common = lookup(allocation.points.join(lookup(snapshot_ids), "point_id", "left_semi").select("point_id").distinct())
+    key = ["point_id"]
+    snapshot_ids = pin(snapshot.where(has_point_id()).select(*key).distinct())
+    common = pin(skew_join(allocation.points.select(*key), snapshot_ids, key, "left_semi").distinct())
 
     def side(points: DataFrame, name: str) -> DataFrame:
-        months = allocation.of(points.join(common, "point_id", "left_semi")).months()
+        months = allocation.of(skew_join(points, common, key, "left_semi")).months()
         return months.selectExpr("vat_id", "month", f"row_count AS {name}_rows", f"smc AS {name}_smc")
 
     sides = side(valid_throughout(snapshot, allocation.window), "snapshot"), side(allocation.points, "interval")

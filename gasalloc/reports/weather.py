@@ -9,7 +9,7 @@ from gasalloc.functions.days import day_count
 from gasalloc.functions.volumes import NEUTRAL_FACTOR
 from gasalloc.modes import FINAL_SERIES
 from gasalloc.operators.intervals import filter_window, merge_days
-from gasalloc.operators.sequences import ROWS_PER_SLICE, in_sequence
+from gasalloc.operators.sequences import in_sequence
 from gasalloc.operators.weather import SERIES_DAY, ZONE_DAY, counted_revisions, is_series, series_values, usable
 from gasalloc.periods import Period
 
@@ -80,7 +80,7 @@ def forecast_accuracy(feed: DataFrame) -> DataFrame:
     )
 
 
-def revision_stats(feed: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def revision_stats(feed: DataFrame) -> DataFrame:
     """Per zone, day and series: how often and how far its value moved, and when it came to rest."""
     revisions = in_sequence(
         usable(feed).where("wkr IS NOT NULL"),
@@ -88,7 +88,6 @@ def revision_stats(feed: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> Dat
         ["issued_at"],
         collapse=lambda rows: rows.groupBy(*SERIES_DAY, "issued_at").agg(F.max("wkr").alias("wkr")),
         peek=("issued_at", "wkr"),
-        rows_per_slice=rows_per_slice,
     )
     return revisions.groupBy(*SERIES_DAY).agg(
         F.expr("count(*) AS revisions"),

@@ -11,8 +11,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup
+from gasalloc.execution import pin
 from gasalloc.functions.cleaning import is_filled
+from gasalloc.operators.skew import skew_join
 from gasalloc.sources import schemas
 from gasalloc.sources.readers import clean_registry_columns
 
@@ -60,7 +61,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     Header lines pass through, so that a file without data is still seen.
     """
     values = (
-        lines.join(lookup(read_headers(lines)), "file_name", "left")
+        skew_join(lines, pin(read_headers(lines)), ["file_name"], "left")
         .withColumn("fields", _fields("line_text"))
         .selectExpr(
             *schemas.REGISTRY_LINES.names,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gasalloc.execution import lookup
+from gasalloc.execution import pin
 from gasalloc.filesystem import child
+from gasalloc.operators.skew import skew_join
 from gasalloc.sources.readers import REGISTRY_COLUMNS
 from gasalloc.sources.registry_files import data_lines
 from gasalloc.sources.tables import BatchLog
@@ -28,7 +29,7 @@ class DeliveryStore:
         """Add the lines that were not loaded before."""
         fresh, loaded = data_lines(lines), self._lines.read()
         if loaded is not None:
-            of_these_files = loaded.join(lookup(lines.select("file_name").distinct()), "file_name", "left_semi")
+            of_these_files = skew_join(loaded, pin(lines.select("file_name").distinct()), ["file_name"], "left_semi")
             fresh = fresh.join(of_these_files, _LINE, "left_anti")
         self._lines.commit(fresh)
         done = max(self._quarantine.numbers(), default=-1)

@@ -41,7 +41,8 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '1 minute' or, without one, stop once all are done."""
-        reader = self.spark.readStream.schema(self.schema)
+        # By default Spark skips a file that is a week older than the newest, as a restored one may be.
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "3650d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (

@@ -12,20 +12,30 @@ from gasalloc import execution
 from gasalloc.operators import aggregates
 from gasalloc.operators.aliases import resolve_aliases
 from gasalloc.operators.components import connected_components
-from gasalloc.operators.corrections import update_history
 from gasalloc.operators.medians import exact_medians
 from gasalloc.operators.sites import link_point_codes
+from gasalloc.operators.skew import HOT_KEY_SETTING, skew_join
 from gasalloc.operators.weather import counted_factors
-from gasalloc.plans import corrections_sql, weather_sql
 from gasalloc.plans.catalog import JOBS
 from gasalloc.plans.defaults import WINDOW
 from gasalloc.reports.volumes import top_points
-from gasalloc.reports.weather import revision_stats
 from gasalloc.runs.loading import load_company_allocation
 from gasalloc.sources.inputs import Inputs
 from tests.compare import STATEMENTS, assert_same_rows, run_sql
 from tests.tables import tuples
 
+JOBS_WITH_LARGE_SCALE_PATHS = [
+    "aggregate_by_station",
+    "anomaly_detail",
+    "linked_point_codes",
+    "multiplied_allocations",
+    "registry_as_of",
+    "registry_csv_audit",
+    "registry_update_history",
+    "snapshot_vs_interval_volumes",
+    "weather_revision_stats",
+]
+
 
 @pytest.fixture(scope="module")
 def inputs(spark, hostile_dir):
@@ -38,8 +48,10 @@ def allocation(inputs):
 
 
 @pytest.fixture(scope="module")
-def no_broadcasts(spark):
+def as_if_huge(spark):
+    """A session in which nothing is small enough to broadcast and a key with a handful of rows is hot."""
     session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, "4")
     session.conf.set(execution.BROADCAST_LIMIT_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -54,11 +66,25 @@ def plan(capsys):
     return explained
 
 
-def test_hot_keys_are_sliced_without_changing_the_result(inputs, hostile_dir):
-    history = update_history(inputs.updates(), rows_per_slice=5)
-    assert_same_rows(history, run_sql(corrections_sql.REGISTRY_UPDATE_HISTORY, hostile_dir))
-    stats = revision_stats(inputs.feed(), rows_per_slice=4)
-    assert_same_rows(stats, run_sql(weather_sql.WEATHER_REVISION_STATS, hostile_dir))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(as_if_huge, how):
+    rows = as_if_huge.range(0, 90, 1, 6).selectExpr("element_at(array(-1, -2, NULL, id), int(id % 4) + 1) AS key")
+    table = as_if_huge.createDataFrame(
+        [(-1, "a"), (-1, "b"), (3, "c"), (None, "d"), (500, "e")], "key long, value string"
+    )
+    assert tuples(skew_join(rows, execution.pin(table), ["key"], how)) == tuples(rows.join(table, "key", how))
+
+
+def test_a_salted_join_shares_out_identical_rows(spark):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, "2000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 64_000, 1, 32).selectExpr("IF(id < 0, id, 0) AS id")
+    too_large = execution.Pinned(session.range(3), count=3, is_small=False)
+    per_task = skew_join(rows, too_large, ["id"]).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    [(largest, joined)] = tuples(per_task, "max(count)", "sum(count)")
+    assert joined == 64_000 and largest < joined / 3
 
 
 def test_medians_are_exact_when_they_take_several_passes(spark):
@@ -112,14 +138,14 @@ def test_a_great_many_copies_are_made_by_several_tasks(spark):
     assert made[1][2] > 1
 
 
-@pytest.mark.parametrize("name", ["aggregate_by_station", "anomaly_detail", "point_monthly_volumes", "registry_as_of"])
-def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(no_broadcasts, hostile_dir, name):
-    assert_same_rows(JOBS[name](no_broadcasts, hostile_dir), run_sql(STATEMENTS[name], hostile_dir))
+@pytest.mark.parametrize("name", JOBS_WITH_LARGE_SCALE_PATHS)
+def test_results_are_the_same_with_shuffled_lookups_and_hot_keys(as_if_huge, hostile_dir, name):
+    assert_same_rows(JOBS[name](as_if_huge, hostile_dir), run_sql(STATEMENTS[name], hostile_dir))
 
 
-def test_a_table_above_the_limit_is_joined_by_a_shuffle(no_broadcasts, hostile_dir, plan):
+def test_a_table_above_the_limit_is_joined_by_a_shuffle(as_if_huge, hostile_dir, plan):
     assert "Broadcast" not in plan(
-        load_company_allocation(Inputs.in_folder(no_broadcasts, hostile_dir), WINDOW).months()
+        load_company_allocation(Inputs.in_folder(as_if_huge, hostile_dir), WINDOW).months()
     )
 
 
