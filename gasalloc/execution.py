@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -36,9 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="gasalloc-")
+        folder = filesystem.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}", "gasalloc")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -46,8 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared one that lasts as long as the Spark application."""
-    path = filesystem.child(shared_folder(spark), f"gasalloc-{label}-{uuid.uuid4().hex}")
-    return filesystem.make_temporary_folder(spark, path)
+    return filesystem.make_temporary_folder(spark, shared_folder(spark), f"gasalloc-{label}")
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -61,11 +63,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that must not exist yet and that goes away when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, random name in ``parent``. That folder alone goes away when the application ends."""
+    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
     system, located = _locate(spark, path)
-    if system.exists(located):
-        raise FileExistsError(path)
     system.mkdirs(located)
     system.deleteOnExit(located)
     return path

@@ -61,8 +61,11 @@ def backtest(allocation: Allocation, feed: DataFrame, forecasts: DataFrame, mode
     return (
         _each_forecast(days, forecasts)
         .join(model, ["zone", "priority"], "left")
-        .groupBy(*days.columns)
-        .agg(F.expr(f"coalesce(sum((forecast - bias) * weight) / sum(weight), {NEUTRAL_FACTOR}) AS predicted_wkr"))
+        .groupBy(*ZONE_DAY)
+        .agg(
+            F.expr(f"coalesce(sum((forecast - bias) * weight) / sum(weight), {NEUTRAL_FACTOR}) AS predicted_wkr"),
+            *(F.max(name).alias(name) for name in ("wkr", "weather_load", "constant_load")),
+        )
         .select(
             *ZONE_DAY,
             volume_under("wkr").alias("actual_smc"),

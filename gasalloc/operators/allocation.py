@@ -54,10 +54,14 @@ def expand_valid_days(points: DataFrame, profiles: Pinned, on: Sequence[str] = (
     return expand_by_profile(points, profiles, on).where("valid_from <= gas_day AND gas_day <= valid_to")
 
 
-def attach_weather(days: DataFrame, factors: Pinned) -> DataFrame:
-    """One row per factor that the zone has for the day; ``wkr`` is null for a zone that the feed does not know."""
-    matched = days.join(factors.for_join(), ZONE_DAY, "left")
-    return matched.selectExpr("*", "explode(sequence(1, coalesce(factor_rows, 1))) AS tie").drop("factor_rows", "tie")
+def attach_weather(days: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add the zone's counted factors for the day; ``wkr`` is null for a zone that the feed does not know."""
+    return days.join(factors, ZONE_DAY, "left").fillna({"factor_rows": 1})
+
+
+def repeat_ties(days: DataFrame) -> DataFrame:
+    """Write out a row that stands for several tied factors once for each of them."""
+    return days.selectExpr("*", "explode(sequence(1, factor_rows)) AS tie").drop("factor_rows", "tie")
 
 
 def attach_observatory_weather(days: DataFrame, weather: Pinned) -> DataFrame:
@@ -73,6 +77,12 @@ def with_volumes(days: DataFrame) -> DataFrame:
     )
 
 
+def counted_days(points: DataFrame, basis: Basis) -> DataFrame:
+    """The point-days of the rows, made where they are. Each stands for ``factor_rows`` equal rows."""
+    days = expand_valid_days(attach_zone(points, basis.zones), basis.profiles)
+    return with_volumes(attach_weather(days, basis.factors.for_join()))
+
+
 def volume_under(wkr: str | float, factor_rows: str | int = 1) -> Column:
     """The volume of a row of :meth:`Allocation.loads` under ``factor_rows`` factors with mean ``wkr``."""
     return F.expr(f"(weather_load * {wkr} + constant_load) * {factor_rows}")
@@ -122,11 +132,13 @@ class Allocation:
         """The registry rows cut to the window, with their ``zone`` and ``rate_zone``."""
         return self.basis.attach_rate_zone(attach_zone(clip_to(self.points, self.window), self.basis.zones))
 
+    def counted_days(self) -> DataFrame:
+        """The rows of :meth:`days`, with those that only repeat a tied factor held as a count, ``factor_rows``."""
+        return counted_days(spread(clip_to(self.points, self.window), self.window.days), self.basis)
+
     def days(self) -> DataFrame:
-        """One row per registry row and valid day. The rows are produced where they are consumed."""
-        points = spread(clip_to(self.points, self.window), self.window.days)
-        days = expand_valid_days(attach_zone(points, self.basis.zones), self.basis.profiles)
-        return with_volumes(attach_weather(days, self.basis.factors))
+        """One row per registry row and valid day."""
+        return repeat_ties(self.counted_days())
 
     def anomalous_days(self) -> DataFrame:
         """The rows of :meth:`days` that have no volume, without producing the others first.
@@ -134,15 +146,15 @@ class Allocation:
         A row without an annual volume or without weather fails on all its days, and
         any other row only on the days for which its profile lacks a coefficient.
         """
-        failing = self.basis.profiles.rows.withColumn(
-            "always_fails", F.expr("explode(IF(c_wkr + c_const IS NULL, array(true, false), array(true)))")
-        )
-        failing, case = pin(failing), ["profile", "always_fails"]
+        case = ["profile", "always_fails"]
+        cases = F.expr("explode(IF(c_wkr + c_const IS NULL, array(true, false), array(true)))")
+        failing = pin(self.basis.profiles.rows.withColumn("always_fails", cases))
         points = self.zoned_points().withColumn(
             "always_fails", F.expr(f"annual_volume IS NULL OR rate_zone = '{NO_WEATHER}'")
         )
         affected = spread(points.join(failing.for_join(lambda rows: rows.select(*case).distinct()), case), 1)
-        return with_volumes(attach_weather(expand_valid_days(affected, failing, case), self.basis.factors))
+        days = attach_weather(expand_valid_days(affected, failing, case), self.basis.factors.for_join())
+        return repeat_ties(with_volumes(days))
 
     def _pooled_days(self, *by: str) -> DataFrame:
         """The days of pools of registry rows, before any weather is applied.
@@ -170,7 +182,7 @@ class Allocation:
         summing :meth:`days` would. ``wkr`` is a mean of tied factors unless ``per_factor`` is set.
         """
         factors = self.basis.factors.for_join(None if per_factor else mean_factors)
-        days = self._pooled_days(*by).join(factors, ZONE_DAY, "left").fillna({"factor_rows": 1})
+        days = attach_weather(self._pooled_days(*by), factors)
         per_row = {name: F.expr(f"{name} * point_rows * factor_rows") for name in ("k", "k_no_wkr", "c_const", "c_wkr")}
         per_pool = {name: F.expr(f"{name} * factor_rows") for name in ("smc", "smc_no_wkr", "annual_volume")}
         return with_volumes(days).withColumns({**per_row, **per_pool, "row_count": F.expr("point_rows * factor_rows")})

@@ -29,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions.append(moves)
         edges = stage(_simple(_move(_move(edges, "a", moves), "b", moves)), "edges")
 
-    labels = contractions.pop().rows
-    for moves in reversed(contractions):
-        labels = _move(moves.rows, "moved_to", pin(labels))
+    labels = contractions[0].rows
+    for moves in contractions[1:]:
+        labels = _move(labels, "moved_to", moves)
     return labels.withColumnRenamed("moved_to", "component")
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup, pin
+from gasalloc.execution import lookup, pin, spread, spread_by
 from gasalloc.functions.codes import ALL, has_point_id
 from gasalloc.functions.days import day_count, day_mask
 from gasalloc.functions.volumes import settled, total
 from gasalloc.operators import aggregates
-from gasalloc.operators.allocation import DETAIL_SEGMENT, Allocation, treatment_split
+from gasalloc.operators.allocation import DETAIL_SEGMENT, Allocation, counted_days, treatment_split
 from gasalloc.operators.anomalies import anomalous_months
 from gasalloc.operators.intervals import clip_to, merge_days, merge_intervals, split_by_month
 from gasalloc.operators.segments import side_by_side
@@ -112,9 +112,10 @@ def multiplied_allocations(allocation: Allocation) -> DataFrame:
     overlapping = pin(overlapping.select("point_id").distinct())
 
     def by_day(rows: DataFrame, unit: list[str]) -> DataFrame:
-        priced = allocation.of(rows).days().where("smc IS NOT NULL")
+        priced = counted_days(rows, allocation.basis).where("smc IS NOT NULL")
         counted = priced.groupBy(*unit, "points", "gas_day").agg(
-            F.expr("count(*) AS copies"), F.expr("IF(count(*) > 1, sum(smc) - max(smc), 0) AS excess_smc")
+            F.expr("sum(factor_rows) AS copies"),
+            F.expr("IF(sum(factor_rows) > 1, sum(smc * factor_rows) - max(smc), 0) AS excess_smc"),
         )
         return counted.drop(*unit)
 
@@ -128,8 +129,8 @@ def multiplied_allocations(allocation: Allocation) -> DataFrame:
     )
     singles = skew_join(points, overlapping, ["point_id"], "left_semi").withColumn("points", F.expr("1L"))
     return (
-        by_day(pools, pool)
-        .unionByName(by_day(singles, ["point_id"]))
+        by_day(spread_by(pools, ["station", "profile"]), pool)
+        .unionByName(by_day(spread(singles, allocation.window.days), ["point_id"]))
         .groupBy("gas_day")
         .agg(
             F.expr("sum(points) AS point_days"),
@@ -146,11 +147,11 @@ def reconcile_outputs(allocation: Allocation) -> DataFrame:
     The detail is expanded row by row and the aggregates come from pools, so this compares two
     independent computations.
     """
-    unknown_treatment = "IF(treatment_group IS NULL, smc, NULL) AS unknown_treatment_smc"
+    unknown_treatment = "IF(treatment_group IS NULL, smc * factor_rows, NULL) AS unknown_treatment_smc"
     key = ["company", "gas_day"]
     totals = side_by_side(
         key,
-        allocation.days().selectExpr(*key, "smc AS detail_smc", unknown_treatment),
+        allocation.counted_days().selectExpr(*key, "smc * factor_rows AS detail_smc", unknown_treatment),
         aggregates.aggregate_by_company(allocation).selectExpr(*key, "smc AS company_smc"),
         aggregates.aggregate_by_station(allocation).selectExpr(*key, "smc AS station_smc"),
         aggregates.aggregate_by_seller_profile(allocation).selectExpr(*key, "smc AS seller_smc"),

@@ -145,7 +145,10 @@ class AllocationRun:
         self._write_manifest()
 
     def resume(self) -> Progress:
-        """Write the months that are not complete yet, then the manifest."""
+        """Write the months that are not complete yet, then the manifest.
+
+        Complete months are kept even if the inputs have changed since; :meth:`publish` takes changes in.
+        """
         progress = self.begin_attempt()
         for period in self.window.months():
             if period.month not in progress.completed:

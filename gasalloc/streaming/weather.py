@@ -60,10 +60,10 @@ class ZoneVolumes(DailyFactors):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        changed, previous = mean_factors(self.factors.read()), self.factors.read(before=batch_id)
+        changed, previous = self.factors.read(), self.factors.read(before=batch_id)
         if previous is not None:
-            changed = changed.join(mean_factors(previous), changed.columns, "left_anti")
-        repriced = changed.join(self.loads, ZONE_DAY).select(
+            changed = changed.join(changed.subtract(previous), ZONE_DAY, "left_semi")
+        repriced = mean_factors(changed).join(self.loads, ZONE_DAY).select(
             *ZONE_DAY,
             F.zeroifnull(volume_under("wkr", "factor_rows")).alias("smc"),
             F.zeroifnull(volume_under(NEUTRAL_FACTOR, "factor_rows")).alias("smc_no_wkr"),
