@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from gasalloc.filesystem import child
@@ -23,7 +24,7 @@ from gasalloc.sources.sinks import write_csv
 
 def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:
     found = Inputs.in_folder(spark, arguments.data) if arguments.data else Inputs(spark)
-    given = {name: getattr(arguments, name) for name in (*TABLE_NAMES, "weather_before")}
+    given = {name: getattr(arguments, name) for name in (*TABLE_NAMES, "weather_before", "multi_line")}
     return replace(found, **{name: value for name, value in given.items() if value})
 
 
@@ -71,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         flag = "--" + role.removesuffix("_path").replace("_", "-")
         located.add_argument(flag, dest=role, metavar="PATH", help=f"where {table} is, if not in the data folder")
     located.add_argument("--weather-before", metavar="STAMP", help="ignore the weather issued from this stamp on")
+    located.add_argument("--multi-line", action="store_true", help="CSV cells may hold line breaks inside quotes")
 
     windowed = argparse.ArgumentParser(add_help=False, parents=[located])
     windowed.add_argument("--window", required=True, **window)
@@ -111,5 +113,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"gasalloc: {error}\n")

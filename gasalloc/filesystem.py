@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 def child(folder: str, *names: str) -> str:
     """A path below ``folder``; works for URIs as well as for local paths."""
+    if not folder:
+        raise ValueError("a folder's path must not be empty")
     return "/".join([str(folder).rstrip("/"), *names])
 
 

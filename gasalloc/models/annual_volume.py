@@ -36,10 +36,10 @@ def fit(training: DataFrame) -> DataFrame:
 def predict(points: DataFrame, model: DataFrame) -> DataFrame:
     """Add a positive ``predicted_volume`` to every row."""
     cells = lookup(model)
-    blend = f"(rows * log_volume + {_PRIOR_ROWS} * estimate) / (rows + {_PRIOR_ROWS})"
-    refined = F.expr(f"coalesce({blend}, log_volume, estimate)")
-    scored = points.withColumn("estimate", F.lit(None).cast("double"))
-    for level in _LEVELS:
+    [(overall,)] = model.where(F.col("cell") == _cell(_LEVELS[0])).selectExpr("coalesce(max(log_volume), 0)").collect()
+    refined = F.expr(f"coalesce((rows * log_volume + {_PRIOR_ROWS} * estimate) / (rows + {_PRIOR_ROWS}), estimate)")
+    scored = points.withColumn("estimate", F.lit(overall))
+    for level in _LEVELS[1:]:
         scored = scored.withColumn("cell", _cell(level)).join(cells, "cell", "left")
         scored = scored.select(*points.columns, refined.alias("estimate"))
-    return scored.selectExpr(*points.columns, "exp(coalesce(estimate, 0)) AS predicted_volume")
+    return scored.selectExpr(*points.columns, "exp(estimate) AS predicted_volume")

@@ -148,7 +148,7 @@ def select_forecast(feed: DataFrame) -> DataFrame:
 
 
 def fill_weather_gaps(factors: DataFrame, window: Period) -> DataFrame:
-    """Give each zone among the counted factors all days of the window; gaps and nulls become neutral."""
+    """Give each zone among the counted factors all days of the window; a gap gets the neutral factor."""
     return fill_days(factors, ["zone"], window).fillna({"wkr": NEUTRAL_FACTOR, "factor_rows": 1})
 
 
@@ -161,9 +161,10 @@ def counted_factors(feed: DataFrame, window: Period, mode: str) -> DataFrame:
     columns = (*ZONE_DAY, "priority", "issued_at", "wkr", "factor_rows")
     winners = _winners(counted(filter_window(feed, window)).selectExpr(*columns), series_of(mode))
     published = "priority IS NOT NULL AND issued_at IS NOT NULL"
+    value = F.expr(f"IF({published} AND wkr IS NOT NULL, wkr, {NEUTRAL_FACTOR}) AS wkr")
     one_per_value = (
         winners.repartition("zone")
-        .groupBy(*ZONE_DAY, "priority", "issued_at", F.expr(f"IF({published}, wkr, NULL) AS wkr"))
+        .groupBy(*ZONE_DAY, "priority", "issued_at", value)
         .agg(F.expr(f"IF({published}, sum(factor_rows), 1) AS factor_rows"))
     )
     return fill_weather_gaps(one_per_value, window)

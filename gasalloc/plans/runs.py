@@ -53,9 +53,10 @@ def allocation_run_resume(
     arguments = (Inputs.in_folder(spark, data_dir), window, BEST, destination(spark, output, "resumed_run"))
     abandoned = AllocationRun(*arguments)
     first_month, *later_months = window.months()
-    abandoned.complete_month(abandoned.begin_attempt(), first_month)
+    progress = abandoned.begin_attempt()
+    abandoned.complete_month(progress, first_month)
     if later_months:
-        abandoned.write_month(later_months[0], ["detail"])
+        abandoned.write_month(progress, later_months[0], ["detail"])
 
     run = AllocationRun(*arguments)
     attempts = F.create_map(*map(F.lit, chain.from_iterable(run.resume().completed.items())))

@@ -158,31 +158,32 @@ class AllocationRun:
         return progress
 
     def begin_attempt(self) -> Progress:
-        """Continue the folder's run if it has the same arguments, else blank its outputs for a new one."""
+        """Continue the folder's run if it has the same arguments, else start a new one."""
         progress = Progress.load(self.spark, self.output)
-        if progress and progress.arguments == self._arguments():
-            progress.attempt += 1
-        else:
-            progress = self._start_over()
-        if not progress.completed:
-            for name in OUTPUTS:
-                if filesystem.exists(self.spark, self.path(name)):
-                    sinks.write_csv(self.rows(name).limit(0), self.path(name), OUTPUTS[name].split_by)
+        if progress is None or progress.arguments != self._arguments():
+            return self._start_over()
+        progress.attempt += 1
         progress.save(self.spark, self.output)
         return progress
 
-    def write_month(self, period: Period, names: Iterable[str] = OUTPUTS) -> None:
-        """Replace one month of the named outputs, without recording the month as complete."""
+    def write_month(self, progress: Progress, period: Period, names: Iterable[str] = OUTPUTS) -> None:
+        """Write one month of the named outputs, without recording it as complete.
+
+        A run's first month replaces each output whole, so that no month of another run survives.
+        """
         allocation = self.allocation.during(period)
 
         def write(name: str) -> None:
-            rows = OUTPUTS[name].compute(allocation).drop("month")
-            sinks.write_csv(rows, self.path(name, f"month={period.month}"), OUTPUTS[name].split_by[1:])
+            output = OUTPUTS[name]
+            if progress.completed:
+                sinks.write_csv_part(output.rows(allocation), self.path(name), output.split_by, period.month)
+            else:
+                sinks.write_csv(output.rows(allocation), self.path(name), output.split_by)
 
         concurrently(self.spark, *(partial(write, name) for name in names))
 
     def complete_month(self, progress: Progress, period: Period) -> None:
-        self.write_month(period)
+        self.write_month(progress, period)
         self._record(progress, [period])
 
     def _arguments(self) -> dict[str, str]:

@@ -32,7 +32,8 @@ class Inputs:
     """The locations of the input tables, as CSV or Parquet. A job opens only those it needs.
 
     ``weather_before`` is a revision stamp or a yyyyMMdd day. It hides the publications issued
-    from then on, which reproduces a past run.
+    from then on, which reproduces a past run. ``multi_line`` is for CSV files with line breaks
+    inside quoted cells, which cannot be split between tasks.
     """
 
     spark: SparkSession
@@ -47,6 +48,7 @@ class Inputs:
     observatory_weather_path: str | None = None
     companies_path: str | None = None
     weather_before: str | None = None
+    multi_line: bool = False
     _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
@@ -74,7 +76,7 @@ class Inputs:
         """Open a table once, so that all steps of a job see the same files."""
         key = (role, *schema.names)
         if key not in self._scans:
-            self._scans[key] = scan_table(self.spark, self._location(role), schema)
+            self._scans[key] = scan_table(self.spark, self._location(role), schema, self.multi_line)
         return self._scans[key]
 
     def raw_points(self) -> DataFrame:

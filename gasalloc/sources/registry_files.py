@@ -88,12 +88,6 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", F.coalesce("reason", bad_date)).drop("has_from", "has_to")
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The judged lines other than headers; only a rejected one keeps its text."""
-    judged = judge_lines(lines).where("line_no != 1").drop("header_ok")
-    return judged.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-
-
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: whether its header is usable, and how many data lines were accepted or rejected and why."""
     outcomes = judge_lines(lines).withColumn("outcome", F.expr("IF(line_no = 1, NULL, coalesce(reason, 'accepted'))"))

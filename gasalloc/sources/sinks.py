@@ -1,16 +1,20 @@
 """Write results as CSV for their receivers and as Parquet for later jobs.
 
-A write replaces the dataset at its path, through Spark's overwrite mode. Jobs therefore
-write only to sub-folders with fixed names, never to the folder that they were given.
+A write supersedes the dataset at its path, through Spark's overwrite mode, but only one that
+this library wrote there: a hidden marker next to each dataset says so. Any other existing
+path is refused, so a mistyped output folder cannot cost anyone their files.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
+from gasalloc import filesystem
+
 # Standard quoting and no trimming, so that every code comes back exactly as it was written.
 _CSV_DIALECT = {
     "header": True,
@@ -20,12 +24,29 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # A file with quoted line breaks is read by one task, so its size must stay moderate.
-_ROWS_PER_CSV_FILE = 2_000_000
+_CSV_OUTPUT = {**_CSV_DIALECT, "maxRecordsPerFile": 2_000_000}
+
+
+class ForeignPathError(ValueError):
+    """An output path is taken by something that this library did not write."""
+
 
+def _claim(spark: SparkSession, path: str) -> None:
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f".{name}.gasalloc")
+    if not filesystem.exists(spark, marker):
+        if filesystem.exists(spark, path):
+            raise ForeignPathError(f"{path} exists and is not an earlier result; choose another output folder")
+        filesystem.write_text(spark, marker, "")
 
-def _replacing(rows: DataFrame, split_by: Sequence[str]) -> DataFrameWriter:
+
+def _writer(rows: DataFrame, path: str, split_by: Sequence[str], replace: bool = True) -> DataFrameWriter:
+    writer = rows.write.partitionBy(*split_by)
+    if not replace:
+        return writer
+    _claim(rows.sparkSession, path)
     # A dynamic overwrite would keep the folders for which the new result has no rows.
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*split_by)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), replace: bool = True) -> None:
@@ -33,8 +54,13 @@ def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), replace:
 
     Without ``replace``, a dataset that is already there is an error.
     """
-    writer = _replacing(rows, split_by) if replace else rows.write.partitionBy(*split_by)
-    writer.options(maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV_DIALECT).csv(path)
+    _writer(rows, path, split_by, replace).options(**_CSV_OUTPUT).csv(path)
+
+
+def write_csv_part(rows: DataFrame, path: str, split_by: Sequence[str], value: str) -> None:
+    """Replace only the folder of a CSV dataset in which the first ``split_by`` column has ``value``."""
+    first, *further = split_by
+    _writer(rows.drop(first), path, further).options(**_CSV_OUTPUT).csv(filesystem.child(path, f"{first}={value}"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -54,7 +80,7 @@ def publish_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), replac
 
 def publish_table(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it holds."""
-    _replacing(rows, split_by).parquet(path)
+    _writer(rows, path, split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 

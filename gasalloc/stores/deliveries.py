@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gasalloc.execution import pin
+from gasalloc.execution import concurrently, pin
 from gasalloc.filesystem import child
+from gasalloc.operators.segments import union_segments
 from gasalloc.operators.skew import skew_join
 from gasalloc.sources.readers import REGISTRY_COLUMNS
-from gasalloc.sources.registry_files import data_lines
+from gasalloc.sources.registry_files import judge_lines
 from gasalloc.sources.tables import BatchLog
 
 _LINE = ["file_name", "line_no"]
@@ -17,27 +18,32 @@ _LINE = ["file_name", "line_no"]
 class DeliveryStore:
     """Accepted lines as typed registry rows, and a quarantine for the others.
 
-    A load first commits the verdict on every new line, which is also the record of what was
-    loaded. The quarantine is derived from that commit, so a stop in between loses nothing.
+    A line that is in either table counts as loaded. If a load stops between its two commits,
+    repeating it adds just the missing half.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._lines = BatchLog(spark, child(folder, "registry_rows"))
+        self._spark = spark
+        self._accepted = BatchLog(spark, child(folder, "registry_rows"))
         self._quarantine = BatchLog(spark, child(folder, "rejected_lines"))
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines that were not loaded before."""
-        fresh, loaded = data_lines(lines), self._lines.read()
-        if loaded is not None:
-            of_these_files = skew_join(loaded, pin(lines.select("file_name").distinct()), ["file_name"], "left_semi")
-            fresh = fresh.join(of_these_files, _LINE, "left_anti")
-        self._lines.commit(fresh)
-        done = max(self._quarantine.numbers(), default=-1)
-        rejected = self._lines.read(after=done).where("reason IS NOT NULL").select(*_LINE, "reason", "line_text")
-        self._quarantine.commit(rejected, self._lines.numbers()[-1])
-
-    def read(self) -> DataFrame:
-        return self._lines.read().where("reason IS NULL").select(*_LINE, *REGISTRY_COLUMNS)
+        fresh = judge_lines(lines).where("line_no != 1")
+        stored = [rows.select(*_LINE) for rows in (self.read(), self.quarantined()) if rows is not None]
+        if stored:
+            files = pin(lines.select("file_name").distinct())
+            loaded = skew_join(union_segments(*stored), files, ["file_name"], "left_semi")
+            fresh = fresh.join(loaded, _LINE, "left_anti")
+        concurrently(
+            self._spark,
+            lambda: self._accepted.commit(fresh.where("reason IS NULL").select(*_LINE, *REGISTRY_COLUMNS)),
+            lambda: self._quarantine.commit(fresh.where("reason IS NOT NULL").select(*_LINE, "reason", "line_text")),
+        )
+
+    def read(self) -> DataFrame | None:
+        return self._accepted.read()
 
     def quarantined(self) -> DataFrame | None:
+        """The rejected lines as they were delivered, each with its ``reason``."""
         return self._quarantine.read()

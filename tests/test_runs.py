@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from gasalloc import AllocationRun, cli, run_by_observatory, run_snapshot
 from gasalloc.plans import runs, runs_sql
 from gasalloc.runs.preflight import PreflightError
 from gasalloc.runs.snapshot import allocate_snapshot, write_segment_extracts
-from gasalloc.sources import sinks
+from gasalloc.sources.sinks import ForeignPathError
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import EXAMPLE, EXAMPLE_WINDOW, SCHEMAS, point, tuples, write_csv_file
 
@@ -32,14 +33,14 @@ def contents(folder):
 
 
 def failing_at(monkeypatch, ending):
-    write = sinks.write_csv
+    write = DataFrameWriter.csv
 
-    def write_or_fail(rows, path, *arguments):
+    def write_or_fail(writer, path):
         if path.endswith(ending):
             raise OSError("storage went away")
-        write(rows, path, *arguments)
+        write(writer, path)
 
-    monkeypatch.setattr(sinks, "write_csv", write_or_fail)
+    monkeypatch.setattr(DataFrameWriter, "csv", write_or_fail)
 
 
 def test_a_run_from_csv_files_on_the_command_line(spark, tmp_path):
@@ -102,6 +103,13 @@ def test_a_different_run_leaves_nothing_of_the_earlier_one(make_inputs, tmp_path
     assert (tmp_path / "reused" / "notes.txt").exists()
 
 
+def test_a_run_refuses_to_replace_a_folder_that_it_did_not_write(make_inputs, tmp_path):
+    theirs = Path(write_csv_file(tmp_path / "detail" / "theirs.csv", ["precious"], []))
+    with pytest.raises(ForeignPathError, match="detail"):
+        AllocationRun(make_inputs(**EXAMPLE), JANUARY, "best", str(tmp_path)).publish()
+    assert theirs.exists() and not (tmp_path / "manifest").exists()
+
+
 def test_a_failed_rerun_withdraws_the_earlier_manifest(make_inputs, tmp_path, monkeypatch):
     run = AllocationRun(make_inputs(**EXAMPLE), JANUARY, "best", str(tmp_path))
     run.publish()

@@ -22,7 +22,7 @@ from gasalloc.reports.volumes import top_points
 from gasalloc.runs.loading import load_company_allocation
 from gasalloc.sources.inputs import Inputs
 from tests.compare import STATEMENTS, assert_same_rows, run_sql
-from tests.tables import tuples
+from tests.tables import EXAMPLE, EXAMPLE_WINDOW, tuples
 
 JOBS_WITH_LARGE_SCALE_PATHS = [
     "aggregate_by_station",
@@ -138,6 +138,13 @@ def test_a_great_many_copies_are_made_by_several_tasks(spark):
     assert made[1][2] > 1
 
 
+def test_a_mass_of_tied_publications_stays_one_counted_row(make_inputs):
+    copies = [("Z11", "20200202", "C", "WKR_18", "1", 1.0)] * 50_000
+    tied = load_company_allocation(make_inputs(**EXAMPLE | {"weather_feed": copies}), EXAMPLE_WINDOW)
+    assert tied.basis.factors.count == EXAMPLE_WINDOW.days
+    assert tuples(aggregates.aggregate_by_company(tied).where("day(gas_day) = 2"), "smc") == [(7.5 * len(copies),)]
+
+
 @pytest.mark.parametrize("name", JOBS_WITH_LARGE_SCALE_PATHS)
 def test_results_are_the_same_with_shuffled_lookups_and_hot_keys(as_if_huge, hostile_dir, name):
     assert_same_rows(JOBS[name](as_if_huge, hostile_dir), run_sql(STATEMENTS[name], hostile_dir))

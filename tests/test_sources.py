@@ -21,6 +21,11 @@ def test_csv_columns_are_found_by_name_and_keep_their_zeros(spark, tmp_path):
     assert tuples(Inputs(spark, stations_path=path).stations()) == [("007", None, "05")]
 
 
+def test_csv_cells_may_span_lines_on_request(spark, tmp_path):
+    path = write_csv_file(tmp_path / "companies.csv", ["note", "vat_id", "company"], [("two\nlines", "11", "parent")])
+    assert tuples(Inputs(spark, companies_path=path, multi_line=True).companies()) == [("00000000011", "parent")]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     path = write_csv_file(tmp_path / "stations.csv", ["station"], [("1",)])
     with pytest.raises(MissingColumnsError, match="station_fisica, zona_climatica"):
