@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Cell contents that the source files use for "no value".
@@ -65,24 +65,33 @@ def pad_identifier(name: str, width: int) -> Column:
     )
 
 
-def parse_day(name: str) -> Column:
-    """A yyyyMMdd day, with or without hyphens; anything else becomes null.
+def parse_days(rows: DataFrame, *names: str) -> DataFrame:
+    """Turn columns of yyyyMMdd text, with or without hyphens, into dates; anything else becomes null.
 
-    A cast is much faster than a date pattern. It is lenient only about year zero
-    and about a last character that is no digit, so those two are ruled out first.
+    This is the dearest step of reading a table, so it uses integer arithmetic instead of a date
+    pattern. The dates come out of a one-row generator, because Catalyst would copy a plain
+    projection, parsing and all, into every predicate that uses them.
     """
+    numbered = rows.selectExpr(*(f"{_day_number(name)} AS {name}" if name in names else name for name in rows.columns))
+    dates = ", ".join(f"{_date_of(name)} AS {name}" for name in names)
+    others = (name for name in rows.columns if name not in names)
+    return numbered.selectExpr(*others, f"inline(array(struct({dates})))").selectExpr(*rows.columns)
+
+
+def _day_number(name: str) -> str:
+    """Exactly eight digits as a number. From the year 1000 on, eight bytes have no room for anything else."""
     digits = f"replace({_text(name)}, '-', '')"
-    iso = f"concat_ws('-', substr({digits}, 1, 4), substr({digits}, 5, 2), substr({digits}, 7, 2))"
-    return F.expr(
-        f"""IF(octet_length({digits}) = 8 AND {digits} >= '0001' AND instr('0123456789', right({digits}, 1)) > 0,
-               try_cast({iso} AS DATE),
-               NULL)"""
-    )
+    number = f"try_cast({digits} AS INT)"
+    return f"IF(octet_length({digits}) = 8 AND ({number} >= 10000000 OR {digits} RLIKE '[0-9]{{8}}'), {number}, NULL)"
 
 
-def unreadable_day(name: str) -> Column:
-    """Whether a day was filled in but cannot be read."""
-    return code_as_text(name).isNotNull() & parse_day(name).isNull()
+def _date_of(number: str) -> str:
+    """The date of a yyyyMMdd number. An impossible one gets a null year, as ``make_date`` would fail on it."""
+    year, month, day = f"int({number} DIV 10000)", f"int({number} DIV 100 % 100)", f"{number} % 100"
+    leap = f"{year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0)"
+    last = f"CASE WHEN {month} = 2 THEN IF({leap}, 29, 28) WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
+    real = f"{year} >= 1 AND {month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= {last}"
+    return f"make_date(IF({real}, {year}, NULL), {month}, {day})"
 
 
 def may_be_on_or_after(name: str, day: date) -> Column:

@@ -1,22 +1,23 @@
 """Estimate missing weather factors as a zone effect plus a day effect, fitted by least squares.
 
 At the optimum a day's effect is the mean of its observations less their zones' effects. Putting
-that in leaves one linear equation per climate zone. Spark reduces the feed to the coefficients
-of those equations, NumPy solves the few of them exactly, and Spark fills in the days.
+that in leaves one linear equation per climate zone, which conjugate gradients solve in about as
+many steps as there are zones, usually far fewer. Each step is one aggregate over the observations;
+only one number per zone ever leaves Spark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import checkpoint
+from gasalloc.execution import pin
 
-# The equations form a dense square matrix; this many zones take 32 MB.
-MOST_ZONES = 2048
+# The fit is done when the equations hold to this fraction of their initial error.
+_TOLERANCE = 1e-12
 
 
 def estimate_missing(observations: DataFrame) -> DataFrame:
@@ -25,50 +26,60 @@ def estimate_missing(observations: DataFrame) -> DataFrame:
     ``observations`` has one ``wkr`` per zone and day. The estimate is null if no chain of shared
     days leads from the zone to the day, because the fit then leaves their offset open.
     """
-    observations = checkpoint(observations.select("zone", "gas_day", "wkr"))
-    zones = sorted(row.zone for row in observations.select("zone").distinct().limit(MOST_ZONES + 1).collect())
-    if len(zones) > MOST_ZONES:
-        raise ValueError(f"the feed has more than {MOST_ZONES} zones, so its zone column cannot hold climate zones")
+    observations = pin(observations.select("zone", "gas_day", "wkr")).rows
+    zones = sorted(row.zone for row in observations.select("zone").distinct().collect())
     if not zones:
         return observations.withColumnRenamed("wkr", "estimated_wkr")
 
     indexed = observations.withColumn("index", (F.array_position(F.lit(zones), F.col("zone")) - 1).cast("int"))
-    coupling, residuals = _normal_equations(indexed, len(zones))
-    effects = F.lit((np.linalg.pinv(coupling, rcond=1e-12, hermitian=True) @ residuals).tolist())
-    groups = F.lit(_connected_groups(coupling).tolist())
+    groups = _connected_groups(indexed, len(zones))
+    effect, group = _of_zone(_zone_effects(indexed, groups)), _of_zone(groups)
 
     days = indexed.groupBy("gas_day").agg(
-        F.avg(F.col("wkr") - F.get(effects, "index")).alias("day_effect"),
-        F.min(F.get(groups, "index")).alias("day_group"),
+        F.avg(F.col("wkr") - effect).alias("day_effect"),
+        F.min(group).alias("day_group"),
         F.collect_set("index").alias("observed"),
     )
     gaps = days.withColumn("index", F.expr(f"explode(array_except(sequence(0, {len(zones) - 1}), observed))"))
-    estimate = F.when(F.get(groups, "index") == F.col("day_group"), F.get(effects, "index") + F.col("day_effect"))
+    estimate = F.when(group == F.col("day_group"), effect + F.col("day_effect"))
     return gaps.select(F.get(F.lit(zones), "index").alias("zone"), "gas_day", estimate.alias("estimated_wkr"))
 
 
-def _normal_equations(indexed: DataFrame, zones: int) -> tuple[np.ndarray, np.ndarray]:
-    """The matrix and right-hand side for the zone effects, one aggregated row per zone."""
-    day = Window.partitionBy("gas_day")
-    terms = indexed.withColumns(
-        {"residual": F.col("wkr") - F.avg("wkr").over(day), "observed": F.collect_set("index").over(day)}
-    )
-    coefficients = F.expr(
-        f"""transform(sequence(0, {zones - 1}), other ->
-                IF(other = index, 1D, 0D) - IF(array_contains(observed, other), 1D / cardinality(observed), 0D))"""
-    )
-    equations = terms.groupBy("index").agg(
-        Summarizer.sum(array_to_vector(coefficients)).alias("coefficients"), F.sum("residual").alias("residual")
-    )
-    rows = sorted(equations.collect(), key=lambda row: row["index"])
-    return np.array([row.coefficients.toArray() for row in rows]), np.array([row.residual for row in rows])
+def _of_zone(values: np.ndarray) -> Column:
+    return F.get(F.lit(values.tolist()), "index")
+
 
+def _per_zone(indexed: DataFrame, value: Column, fold: Callable[[str], Column]) -> np.ndarray:
+    rows = indexed.withColumn("value", value).groupBy("index").agg(fold("value")).collect()
+    return np.array([folded for _, folded in sorted(rows)])
 
-def _connected_groups(coupling: np.ndarray) -> np.ndarray:
+
+def _connected_groups(indexed: DataFrame, zones: int) -> np.ndarray:
     """For each zone, the lowest index among the zones that shared days connect it with."""
-    groups = np.arange(len(coupling))
+    groups = np.arange(zones)
     while True:
-        lowest = np.where(coupling != 0, groups, groups[:, None]).min(axis=1)
+        lowest = _per_zone(indexed, F.min(_of_zone(groups)).over(Window.partitionBy("gas_day")), F.min)
         if np.array_equal(lowest, groups):
             return groups
         groups = lowest[lowest]
+
+
+def _zone_effects(indexed: DataFrame, groups: np.ndarray) -> np.ndarray:
+    """The effects that leave each zone as far above its days' means as its observations are."""
+
+    def above_day_means(value: Column) -> np.ndarray:
+        sums = _per_zone(indexed, value - F.avg(value).over(Window.partitionBy("gas_day")), F.sum)
+        # The sums of a connected group cancel out; taking off what rounding leaves keeps the solver stable.
+        return sums - np.bincount(groups, sums)[groups] / np.bincount(groups)[groups]
+
+    effects = np.zeros(len(groups))
+    direction = residual = above_day_means(F.col("wkr"))
+    error = residual @ residual
+    good_enough = _TOLERANCE**2 * max(error, 1.0)
+    while error > good_enough:
+        response = above_day_means(_of_zone(direction))
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        error, previous_error = residual @ residual, error
+        direction = residual + error / previous_error * direction
+    return effects

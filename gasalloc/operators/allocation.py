@@ -23,6 +23,7 @@ from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share, daily_volume
 from gasalloc.operators.basis import NO_WEATHER, Basis, mean_factors
 from gasalloc.operators.intervals import clip_to, split_by_month
 from gasalloc.operators.registry import attach_zone
+from gasalloc.operators.skew import skew_join
 from gasalloc.operators.weather import ZONE_DAY
 from gasalloc.periods import Period
 
@@ -224,7 +225,7 @@ class Allocation:
                             WHEN piece_to = month_to THEN array(piece_from)
                             ELSE sequence(piece_from, piece_to) END) AS anchor""",
         )
-        rated = pieces.join(self.basis.rate_table, ["profile", "rate_zone", "anchor"]).withColumn(
+        rated = skew_join(pieces, self.basis.rate_table, ["profile", "rate_zone", "anchor"]).withColumn(
             "rate", F.expr("CASE WHEN from_start THEN up_to WHEN to_end THEN onward ELSE on_day END")
         )
         priced_rows = "IF(annual_volume IS NULL, 0, rate.priced_rows)"

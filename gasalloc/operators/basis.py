@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, lookup, spread_by
+from gasalloc.execution import Pinned, pin, spread_by
 from gasalloc.functions.days import day_mask, month_label
 from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share, total
 from gasalloc.operators.intervals import fill_days, merge_days
@@ -90,8 +90,8 @@ class Basis:
         )
 
     @cached_property
-    def rate_table(self) -> DataFrame:
-        """The daily rates, ready to join, in three reaches from each ``anchor`` day.
+    def rate_table(self) -> Pinned:
+        """The daily rates in three reaches from each ``anchor`` day.
 
         ``on_day`` is the day itself, ``up_to`` runs from the start of its month and ``onward``
         to the end of it. Keeping both directions avoids subtracting running totals, which
@@ -105,7 +105,7 @@ class Basis:
                 "anomalous_days": F.when(F.expr("row_count > priced_rows"), today).otherwise(0),
             }
         )
-        return lookup(
+        return pin(
             rates.select(
                 "profile",
                 "rate_zone",

@@ -18,7 +18,8 @@ def text(name: str) -> str:
 
 
 def number(name: str) -> str:
-    return f"CASE WHEN NOT isnan({name}) THEN {name} END"
+    # Parquet statistics leave NaN out, and DuckDB would fold isnan() away on their word.
+    return f"CASE WHEN {name}::VARCHAR NOT LIKE '%nan' THEN {name} END"
 
 
 def day(name: str) -> str:

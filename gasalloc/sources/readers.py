@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasalloc.functions import cleaning, codes
-from gasalloc.functions.cleaning import code_as_text, measure, pad_identifier, parse_day
+from gasalloc.functions.cleaning import code_as_text, measure, pad_identifier, parse_days
 from gasalloc.functions.days import year_month_label
 from gasalloc.periods import Period
 from gasalloc.sources import schemas
@@ -20,16 +20,6 @@ POINT_ATTRIBUTES = ("station", "vat_id", "treatment", "profile", "annual_volume"
 REGISTRY_COLUMNS = ("point_id", *POINT_ATTRIBUTES, "valid_from", "valid_to")
 
 
-def _parsed_once(rows: DataFrame, *days: str) -> DataFrame:
-    """Keep Catalyst from copying the parsing of ``days`` into every predicate that uses them.
-
-    Filters are pushed through projections but not through generators, and this one
-    emits exactly the row it is given.
-    """
-    others = [name for name in rows.columns if name not in days]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(days)})))").selectExpr(*rows.columns)
-
-
 def _point_columns(treatment: Column) -> list[Column]:
     return [
         pad_identifier("pdr", cleaning.POINT_ID_WIDTH).alias("point_id"),
@@ -47,10 +37,10 @@ def clean_registry_columns(raw: DataFrame, *kept: str | Column) -> DataFrame:
     typed = raw.select(
         *kept,
         *_point_columns(treatment),
-        parse_day("data_inizio").alias("valid_from"),
-        parse_day("data_fine").alias("valid_to"),
+        F.col("data_inizio").alias("valid_from"),
+        F.col("data_fine").alias("valid_to"),
     )
-    return _parsed_once(typed, "valid_from", "valid_to")
+    return parse_days(typed, "valid_from", "valid_to")
 
 
 def read_points(raw: DataFrame, window: Period | None = None) -> DataFrame:
@@ -76,7 +66,10 @@ def read_points_snapshot(raw: DataFrame) -> DataFrame:
 def unreadable_validity(raw: DataFrame) -> DataFrame:
     """The registry rows, as delivered, in which a validity date is filled in but unreadable."""
     raw = conform(raw, schemas.REGISTRY, "the point registry")
-    return raw.where(cleaning.unreadable_day("data_inizio") | cleaning.unreadable_day("data_fine"))
+    copies = raw.selectExpr("*", "data_inizio AS valid_from", "data_fine AS valid_to")
+    bad_from = cleaning.is_filled("data_inizio") & F.isnull("valid_from")
+    bad_to = cleaning.is_filled("data_fine") & F.isnull("valid_to")
+    return parse_days(copies, "valid_from", "valid_to").where(bad_from | bad_to).selectExpr(*raw.columns)
 
 
 def read_meters(raw: DataFrame) -> DataFrame:
@@ -103,7 +96,7 @@ def read_profiles(raw: DataFrame, window: Period | None = None) -> DataFrame:
     """Daily load profile coefficients; rows without a readable day are left out."""
     profiles = conform(raw, schemas.PROFILES, "the load profiles").select(
         code_as_text("profilo").alias("profile"),
-        parse_day("giorno").alias("gas_day"),
+        F.col("giorno").alias("gas_day"),
         measure("c_wkr").alias("c_wkr"),
         measure("c_const").alias("c_const"),
     )
@@ -126,7 +119,7 @@ def read_weather_feed(raw: DataFrame, window: Period | None = None) -> DataFrame
         )
     feed = raw.where(cleaning.is_filled("zona_climatica")).select(
         cleaning.zone_code("zona_climatica").alias("zone"),
-        parse_day("giorno").alias("gas_day"),
+        F.col("giorno").alias("gas_day"),
         code_as_text("tipo").alias("kind"),
         code_as_text("v_wkr").alias("slot"),
         code_as_text("data_wkr").alias("issued_at"),
@@ -140,12 +133,13 @@ def unusable_publications(raw: DataFrame) -> DataFrame:
     """The feed rows, as delivered, that can never supply a factor, each with the first ``reason``."""
     reason = (
         F.when(cleaning.zone_code("zona_climatica").isNull(), "no_zone")
-        .when(parse_day("giorno").isNull(), "no_day")
+        .when(F.isnull("gas_day"), "no_day")
         .when(codes.publication_priority("tipo", "v_wkr").isNull(), "unknown_series")
         .when(code_as_text("data_wkr").isNull(), "no_stamp")
     )
-    judged = conform(raw, schemas.WEATHER_FEED, "the weather feed").withColumn("reason", reason)
-    return judged.where("reason IS NOT NULL")
+    raw = conform(raw, schemas.WEATHER_FEED, "the weather feed")
+    dated = parse_days(raw.selectExpr("*", "giorno AS gas_day"), "gas_day")
+    return dated.select(*raw.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def read_stations(raw: DataFrame, with_observatory: bool = False) -> DataFrame:
@@ -165,7 +159,7 @@ def read_observatory_weather(raw: DataFrame) -> DataFrame:
     """Measured weather factors per observatory and day; they have no series or revisions."""
     weather = conform(raw, schemas.OBSERVATORY_WEATHER, "the observatory weather").select(
         code_as_text("osservatorio").alias("observatory"),
-        parse_day("giorno").alias("gas_day"),
+        F.col("giorno").alias("gas_day"),
         measure("wkr").alias("wkr"),
     )
     return _dated(weather, None)
@@ -178,4 +172,4 @@ def read_companies(raw: DataFrame) -> DataFrame:
 
 
 def _dated(rows: DataFrame, window: Period | None) -> DataFrame:
-    return _parsed_once(rows, "gas_day").where(window.contains("gas_day") if window else F.isnotnull("gas_day"))
+    return parse_days(rows, "gas_day").where(window.contains("gas_day") if window else F.isnotnull("gas_day"))

@@ -39,15 +39,13 @@ def evaluate(spark, texts, *columns):
 
 def test_days_are_read_strictly_and_scan_filters_never_lose_one(spark):
     bound = date(2024, 2, 29)
-    texts = [
-        *MISSING, *BAD_DAYS, *corrupted(["20240229", "2024-02-29", "20230301", "99991231", "00010101", "15821010"])
-    ]
+    seeds = ["20240229", "2024-02-29", "20230301", "99991231", "00010101", "15821010"]
+    calendar = [f"{year:04d}{month_day:04d}" for year in (0, 4, 1900, 2000, 2023) for month_day in range(1400)]
+    texts = [(text, text) for text in (*MISSING, *BAD_DAYS, *calendar, *corrupted(seeds))]
+    parsed = cleaning.parse_days(spark.createDataFrame(texts, "raw string, day string"), "day")
     filters = (cleaning.may_be_on_or_after("raw", bound), cleaning.may_be_on_or_before("raw", bound))
-    for text, day, unreadable, after, before in evaluate(
-        spark, texts, cleaning.parse_day("raw"), cleaning.unreadable_day("raw"), *filters
-    ):
+    for text, day, after, before in parsed.select("*", *filters).collect():
         assert day == python_day(text), text
-        assert unreadable == (day is None and text not in MISSING), text
         assert day is None or ((after or day < bound) and (before or day > bound)), text
 
 

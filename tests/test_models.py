@@ -129,6 +129,18 @@ def test_a_factor_is_estimated_only_along_a_chain_of_shared_days(spark, make_dir
     ]
 
 
+def test_effects_are_carried_along_a_long_chain_of_zones(spark, make_dir):
+    def factor(zone, day):
+        return 1 + zone**2 / 100 - day / 50
+
+    cells = [(zone, day) for zone in range(10, 25) for day in (zone, zone + 1)]
+    feed = [(str(zone), f"202401{day}", "C", "WKR_18", "1", factor(zone, day)) for zone, day in cells]
+    estimates = learning.estimate_missing_factors(spark, make_dir(weather_feed=feed)).collect()
+    assert len(estimates) == 15 * 16 - len(cells)
+    for zone, day, estimate in estimates:
+        assert estimate == pytest.approx(factor(int(zone), day.day), abs=1e-9)
+
+
 def test_a_zone_without_two_distinct_forecasts_keeps_them_as_they_are(spark, make_dir):
     series = [("I", "WKR_11", 1.0), ("C", "WKR_18", 1.5)]
     feed = [("05", day, kind, slot, "1", wkr) for day in ("20240101", "20240102") for kind, slot, wkr in series]
