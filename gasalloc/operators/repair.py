@@ -10,6 +10,9 @@ The rules, each named in the ``repairs`` of the rows it changed:
     registry before the snapshot before the fallback, and the most recent first.
 ``dates_swapped``
     The bounds of a reversed interval are exchanged.
+``end_filled``
+    A row without a last day lasts until the point's next row starts. If there is none, it
+    lasts as long as an earlier row that it interrupts.
 ``duplicates_dropped``
     Of a point's rows with the same first day, the longest stays, then the most complete.
 ``overlap_cut``, ``resumed``
@@ -18,7 +21,7 @@ The rules, each named in the ``repairs`` of the rows it changed:
 ``gap_closed``
     Days between two rows go to the row before them: a seller supplies until the next one starts.
 
-Nothing else is guessed. A row that a run still cannot allocate is kept, and ``problem`` says why.
+Nothing else is guessed. A row with a value that stays unusable is kept, and ``problem`` names it.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ from gasalloc.sources.readers import POINT_ATTRIBUTES, REGISTRY_COLUMNS
 _FILLABLE = ("station", "profile", "annual_volume")
 _USABLE = tuple(f"usable_{name}" for name in _FILLABLE)
 _CONTENT = (*POINT_ATTRIBUTES, *_USABLE, "dates_swapped")
-_TIMELINE_REPAIRS = ("dates_swapped", "duplicates_dropped", "overlap_cut", "resumed", "gap_closed")
+_TIMELINE_REPAIRS = ("dates_swapped", "end_filled", "duplicates_dropped", "overlap_cut", "resumed", "gap_closed")
 
 
 def repair_registry(
@@ -50,7 +53,7 @@ def repair_registry(
         "profile": _spellings(profiles.selectExpr("profile AS code", "profile AS meaning").dropna().distinct()),
     }
     rows = stage(_with_usable_values(_in_date_order(points.select(*REGISTRY_COLUMNS)), spellings), "registry")
-    placeable = has_point_id() & F.expr("valid_from IS NOT NULL AND valid_to IS NOT NULL")
+    placeable = has_point_id() & F.isnotnull("valid_from")
 
     incomplete = rows.where(has_point_id() & F.expr(" OR ".join(f"{name} IS NULL" for name in _USABLE)))
     in_need = pin(incomplete.select("point_id").distinct())
@@ -129,13 +132,14 @@ def _settle_timelines(rows: DataFrame) -> DataFrame:
             }
         )
         .withColumn("resumes", F.expr("outer.valid_to > own.valid_to AND coalesce(before_next > own.valid_to, true)"))
+        .withColumn("inherited_end", F.expr("IF(outer.valid_to >= valid_from, outer.valid_to, NULL)"))
     )
     pieces = starts.selectExpr(
         "point_id",
         "duplicated",
         "resumes",
         """stack(2,
-            false, own, valid_from, IF(resumes, own.valid_to, coalesce(before_next, own.valid_to)),
+            false, own, valid_from, IF(resumes, own.valid_to, coalesce(before_next, own.valid_to, inherited_end)),
             true, outer, own.valid_to + 1, coalesce(before_next, outer.valid_to)
         ) AS (resumed, content, piece_from, piece_to)""",
     )
@@ -144,6 +148,7 @@ def _settle_timelines(rows: DataFrame) -> DataFrame:
         *(f"content.{name}" for name in _CONTENT),
         "piece_from AS valid_from",
         "piece_to AS valid_to",
+        "content.valid_to IS NULL AND piece_to IS NOT NULL AS end_filled",
         "duplicated AND NOT resumed AS duplicates_dropped",
         "piece_to < content.valid_to AS overlap_cut",
         "resumed",

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasalloc import filesystem
-from gasalloc.execution import concurrently
+from gasalloc.execution import concurrently, stage
 from gasalloc.functions.days import month_label
 from gasalloc.functions.volumes import total
 from gasalloc.modes import FINAL, series_of
@@ -102,9 +102,9 @@ def run_manifest(kpis: DataFrame, inputs: Inputs, window: Period, mode: str) ->
 class AllocationRun:
     """One allocation of a window into an output folder.
 
-    Creating a run checks its arguments and inputs and writes nothing. :meth:`publish` then writes
-    all months in one pass; :meth:`resume` works month by month and keeps those that an earlier
-    attempt completed.
+    Creating a run checks its arguments and inputs and leaves the folder alone. :meth:`publish`
+    then writes all months in one pass; :meth:`resume` works month by month and keeps those that
+    an earlier attempt completed.
     """
 
     def __init__(self, inputs: Inputs, window: Period, mode: str, output: str) -> None:
@@ -113,7 +113,9 @@ class AllocationRun:
         self.window = window
         self.mode = mode
         self.output = output
-        self.allocation = allocate(inputs, window, mode)
+        allocation = allocate(inputs, window, mode)
+        # All outputs start from one cleaned copy of the registry. Point-days are cheaper to make again than to store.
+        self.allocation = allocation.of(stage(allocation.points, "registry"))
         self._rows: dict[str, DataFrame] = {}
 
     def rows(self, name: str) -> DataFrame:

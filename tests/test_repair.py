@@ -27,6 +27,7 @@ def test_overlaps_gaps_and_reversed_dates_are_settled(spark, make_dir):
         *(january("1", 1, 10, vat="1"), january("1", 8, 12, vat="2"), january("1", 20, 25, vat="3")),
         *(january("2", 1, 31, vat="1"), january("2", 10, 15, vat="2")),
         *(january("3", 1, 31, vat="1", volume=None), january("3", 1, 5, vat="2"), january("3", 9, 6, vat="3")),
+        *(point("4", last=None, vat="1"), january("4", 5, 20, vat="2"), point("4", "20240110", "soon", vat="3")),
     ]
     result = registry_auto_repair(spark, make_dir(delivery_points=rows, **LOOKUPS))
     assert tuples(result, "int(point_id)", "day(valid_from)", "day(valid_to)", "int(vat_id)", "repairs") == [
@@ -39,6 +40,9 @@ def test_overlaps_gaps_and_reversed_dates_are_settled(spark, make_dir):
         (3, 1, 5, 1, "annual_volume_filled,duplicates_dropped,overlap_cut"),
         (3, 6, 9, 3, "dates_swapped"),
         (3, 10, 31, 1, "annual_volume_filled,resumed"),
+        (4, 1, 4, 1, "end_filled"),
+        (4, 5, 9, 2, "overlap_cut"),
+        (4, 10, 20, 3, "end_filled"),
     ]
 
 
@@ -71,7 +75,7 @@ def test_every_day_from_a_points_first_to_its_last_has_exactly_one_row(repaired,
     def timelines(rows):
         placed, unplaced = defaultdict(list), 0
         for row in rows:
-            if row["point_id"] == NO_POINT_ID or None in (row["valid_from"], row["valid_to"]):
+            if row["point_id"] == NO_POINT_ID or row["valid_from"] is None:
                 unplaced += 1
             else:
                 placed[row["point_id"]].append((row["valid_from"], row["valid_to"]))
@@ -82,8 +86,10 @@ def test_every_day_from_a_points_first_to_its_last_has_exactly_one_row(repaired,
     assert (after.keys(), unplaced_after) == (before.keys(), unplaced_before)
     for point_id, pieces in after.items():
         firsts, lasts = zip(*sorted(pieces))
-        assert (firsts[0], lasts[-1]) == (min(map(min, before[point_id])), max(map(max, before[point_id])))
-        assert all(first <= last for first, last in pieces)
+        known_days, repaired_days = ({day for row in rows for day in row if day} for rows in (before[point_id], pieces))
+        assert (min(repaired_days), max(repaired_days)) == (min(known_days), max(known_days))
+        assert all(first <= last for first, last in pieces if last)
+        assert lasts[-1] is not None or (firsts[-1], None) in before[point_id]
         assert [last + timedelta(days=1) for last in lasts[:-1]] == list(firsts[1:])
 
 
