@@ -10,7 +10,6 @@ from dataclasses import replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from gasalloc.filesystem import child
 from gasalloc.modes import BEST
 from gasalloc.periods import Period
 from gasalloc.plans.catalog import JOBS
@@ -49,15 +48,15 @@ def _observatory(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.name]
-    accepted = inspect.signature(job).parameters
-    options = {"output": arguments.output} if "output" in accepted else {}
+    options = {name: value for name in ("window", "mode", "inbox", "output") if (value := getattr(arguments, name))}
+    unknown = [f"--{name}" for name in options if name not in inspect.signature(job).parameters]
+    if unknown:
+        raise ValueError(f"{arguments.name} does not take {', '.join(unknown)}")
     if arguments.window:
-        if "window" not in accepted:
-            raise ValueError(f"{arguments.name} covers its whole input and takes no window")
         options["window"] = Period.parse(*arguments.window)
     result = job(spark, arguments.data, **options)
-    if arguments.output:
-        write_csv(result, child(arguments.output, "results", arguments.name))
+    if arguments.result:
+        write_csv(result, arguments.result)
     else:
         result.show(truncate=False)
 
@@ -97,7 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--data", required=True, help="a folder that holds the input tables under their usual names")
     job.add_argument("--window", **window)
-    job.add_argument("--output", help="the folder for the result; without it, the first rows are printed")
+    job.add_argument("--mode", help="the weather to use, for the jobs that have a choice")
+    job.add_argument("--inbox", help="the folder in which a stream's Parquet files arrive")
+    job.add_argument("--output", help="the folder in which the job keeps the tables that it stores")
+    job.add_argument("--result", metavar="PATH", help="write the returned rows here as CSV instead of printing some")
     job.set_defaults(action=_job)
 
     commands.add_parser("jobs", help="list the ready-made jobs")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gasalloc.execution import scratch_folder
-from gasalloc.filesystem import child, exists
+from gasalloc.filesystem import child, list_names
 
 
 class StreamJob(ABC):
@@ -54,9 +54,15 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
-        """Process the files that came since the last run, then stop."""
+    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """Process the files that came since the last run, stop, and return the result."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+        if not self._has_batches():
+            raise ValueError(f"there is no result yet: no file has arrived in {inbox}")
+        return self.result()
+
+    def _has_batches(self) -> bool:
+        return bool(list_names(self.spark, child(self.folder, "checkpoint", "offsets"), "[0-9]*"))
 
     def replay(self, raw: DataFrame, deliveries: int = 3) -> DataFrame:
         """Run a new job over all rows of a stored table and return its result.
@@ -64,13 +70,13 @@ class StreamJob(ABC):
         The rows are dealt into ``deliveries`` that ignore their time order. The job stops after
         each and resumes from its checkpoint for the next, as a scheduled job would.
         """
-        if exists(self.spark, child(self.folder, "checkpoint")):
+        if self._has_batches():
             raise ValueError(f"{self.folder} holds a job already; a replay would add the same rows to it again")
         inbox = scratch_folder(self.spark, "inbox")
         delivery = F.pmod(F.xxhash64(*raw.columns), F.lit(deliveries))
         for number in range(deliveries):
             raw.where(delivery == number).write.mode("append").parquet(inbox)
-            self.catch_up(inbox)
+            self.start(inbox).awaitTermination()
         return self.result()
 
 

@@ -186,6 +186,9 @@ def test_an_observatory_run_defaults_only_the_factor_and_spares_earlier_runs(mak
 def test_a_ready_made_job_runs_from_the_command_line(spark, make_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "anomaly_kpis_by_month" in capsys.readouterr().out
-    window = ["--window", "2020-01-30", "2020-01-31"]
-    cli.main(["job", "anomaly_kpis_by_month", "--data", make_dir(**EXAMPLE), "--output", str(tmp_path), *window])
-    assert [row["anomalous_volume"] for row in written(tmp_path / "results")] == ["400.0"]
+    command = ["job", "anomaly_kpis_by_month", "--data", make_dir(**EXAMPLE), "--window", "2020-01-30", "2020-01-31"]
+    cli.main([*command, "--result", str(tmp_path / "kpis")])
+    assert [row["anomalous_volume"] for row in written(tmp_path / "kpis")] == ["400.0"]
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--inbox", str(tmp_path)])
+    assert "does not take --inbox" in capsys.readouterr().err

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gasalloc.plans import allocation_sql, streams_sql
+from gasalloc.plans import allocation_sql, streams, streams_sql
 from gasalloc.plans.defaults import WINDOW
 from gasalloc.runs.loading import load_allocation, load_basis
 from gasalloc.sources.inputs import Inputs
@@ -45,12 +45,13 @@ CASES = [
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Put rows into an inbox as a new file and return the inbox."""
+    """Put rows into an inbox as a new, complete file and return the inbox."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
     def put(table, rows):
-        write_table(inbox / f"{len(list(inbox.iterdir()))}.parquet", table, rows)
+        write_table(tmp_path / "incoming.parquet", table, rows)
+        (tmp_path / "incoming.parquet").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
         return str(inbox)
 
     return put
@@ -108,6 +109,32 @@ def test_an_older_message_does_not_revive_a_deleted_row(spark, tmp_path, deliver
     assert tuples(job.quarantine.read(), "update_id", "rejection") == [(3, "unknown_action")]
 
 
+def test_a_ready_made_job_follows_an_inbox_from_call_to_call(spark, tmp_path, deliver):
+    def counts():
+        return streams.stream_update_counts(spark, str(tmp_path), inbox=str(tmp_path / "inbox"), output=str(tmp_path))
+
+    with pytest.raises(ValueError, match="no result yet"):
+        counts()
+    deliver("point_updates", [message(1, 0, late_hours=24)])
+    assert tuples(counts(), "messages", "late") == [(1, 0)]
+    deliver("point_updates", [message(1, 0, late_hours=24), message(2, 59, late_hours=25)])
+    assert tuples(counts(), "messages", "late") == [(2, 1)]
+    assert tuples(counts(), "messages", "late") == [(2, 1)]
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path, deliver):
+    job = RegistryState(spark, str(tmp_path / "job"))
+    inbox = deliver("point_updates", [message(1, 0, pdr="1")])
+    query = job.start(inbox, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver("point_updates", [message(2, 0, pdr="2")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.result(), "update_id") == [(1,), (2,)]
+
+
 def test_a_replay_refuses_a_folder_that_holds_a_job(spark, make_inputs, tmp_path):
     job, raw = RegistryState(spark, str(tmp_path)), make_inputs(point_updates=[message(1, 0)]).raw_updates()
     assert job.replay(raw, deliveries=1).count() == 1
