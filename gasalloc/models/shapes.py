@@ -55,12 +55,14 @@ def assign_clusters(shapes: DataFrame, clusters: int) -> DataFrame:
 
 
 def cluster_means(assigned: DataFrame) -> DataFrame:
+    """Each cluster's size and mean shape."""
     return assigned.groupBy("cluster_id").agg(
         F.expr("count(*) AS portfolios"), F.expr(f"{_monthly('avg(shape[{m}])')} AS mean_shape")
     )
 
 
 def distances_to_means(assigned: DataFrame, means: DataFrame) -> DataFrame:
+    """Each portfolio with the Euclidean distance from its shape to its cluster's mean."""
     squares = " + ".join(f"pow(shape[{month}] - mean_shape[{month}], 2)" for month in _MONTHS)
     return assigned.join(lookup(means), "cluster_id").selectExpr(
         "vat_id", "station", "yearly_smc", "cluster_id", f"sqrt({squares}) AS distance"

@@ -72,6 +72,7 @@ class Basis:
                 F.expr(f"sum(IF({complete}, c_const, NULL)) AS c_const"),
             )
         )
+        # Each profile day is taken twice: once to meet every zone of that day, once to meet none.
         factors = self.factors.for_join(lambda rows: mean_factors(rows).selectExpr("*", "true AS has_weather"))
         return (
             fill_days(spread_by(profile_days, ["profile"]), ["profile"], self.window)

@@ -23,10 +23,12 @@ STATE_COLUMNS = (*REGISTRY_COLUMNS, "update_id", "changed_at", "deleted")
 
 
 def accepted(messages: DataFrame) -> DataFrame:
+    """The upserts and deletions that name a point and a first valid day."""
     return messages.where("rejection IS NULL")
 
 
 def rejected(messages: DataFrame) -> DataFrame:
+    """The messages that cannot be applied."""
     return messages.where("rejection IS NOT NULL")
 
 
@@ -62,6 +64,7 @@ def merge_messages(states: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def live_rows(states: DataFrame) -> DataFrame:
+    """The plain registry behind a table of states, without its deletions."""
     return states.where("NOT deleted").selectExpr(*REGISTRY_COLUMNS)
 
 

@@ -29,6 +29,7 @@ def on_every_day(keys: DataFrame, window: Period) -> DataFrame:
 
 
 def filter_window(rows: DataFrame, window: Period) -> DataFrame:
+    """The rows whose ``gas_day`` lies in the window."""
     return rows.where(window.contains("gas_day"))
 
 

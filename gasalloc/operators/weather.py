@@ -48,6 +48,7 @@ def require_series(feed: DataFrame, window: Period, mode: str) -> None:
 
 
 def distinct_zones(feed: DataFrame) -> DataFrame:
+    """The zones that have any row, even of an unknown series."""
     return feed.select("zone").distinct()
 
 
@@ -136,14 +137,17 @@ def select_series(feed: DataFrame, series: Series | None) -> DataFrame:
 
 
 def select_best(feed: DataFrame) -> DataFrame:
+    """The publications that mode ``best`` uses."""
     return select_series(feed, None)
 
 
 def select_final(feed: DataFrame) -> DataFrame:
+    """The publications that mode ``cons`` uses."""
     return select_series(feed, FINAL_SERIES)
 
 
 def select_forecast(feed: DataFrame) -> DataFrame:
+    """The publications that mode ``prev`` uses."""
     return select_series(feed, FORECAST_SERIES)
 
 

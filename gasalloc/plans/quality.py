@@ -47,7 +47,7 @@ def multiplied_allocations(spark: SparkSession, data_dir: str, window: Period =
 
 def reconcile_outputs(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
     """Whether the three aggregates add up to the detail, for each company and day."""
-    return quality.reconcile_outputs(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+    return quality.reconcile_allocation(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
 
 
 def recover_alias_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasalloc.execution import lookup, pin, spread, spread_by
-from gasalloc.functions.codes import ALL, has_point_id
+from gasalloc.functions.codes import ALL, has_point_id, treatment_group
 from gasalloc.functions.days import day_count, day_mask
 from gasalloc.functions.volumes import settled, total
 from gasalloc.operators import aggregates
@@ -141,20 +141,31 @@ def multiplied_allocations(allocation: Allocation) -> DataFrame:
     )
 
 
-def reconcile_outputs(allocation: Allocation) -> DataFrame:
+def reconcile_allocation(allocation: Allocation) -> DataFrame:
+    """:func:`reconcile_outputs` without writing them. The detail is expanded row by row, the aggregates from pools."""
+    return reconcile_outputs(
+        allocation.counted_days().withColumn("smc", F.expr("smc * factor_rows")),
+        aggregates.aggregate_by_company(allocation),
+        aggregates.aggregate_by_station(allocation),
+        aggregates.aggregate_by_seller_profile(allocation),
+    )
+
+
+def reconcile_outputs(
+    detail: DataFrame, by_company: DataFrame, by_station: DataFrame, by_seller_profile: DataFrame
+) -> DataFrame:
     """Per company and day, the volume in the detail and in each aggregate, and whether they agree.
 
-    The detail is expanded row by row and the aggregates come from pools, so this compares two
-    independent computations.
+    The company aggregate leaves out unknown treatments, so their volume is accounted for on its own.
     """
-    unknown_treatment = "IF(treatment_group IS NULL, smc * factor_rows, NULL) AS unknown_treatment_smc"
+    unknown_treatment = F.when(treatment_group().isNull(), F.col("smc")).alias("unknown_treatment_smc")
     key = ["company", "gas_day"]
     totals = side_by_side(
         key,
-        allocation.counted_days().selectExpr(*key, "smc * factor_rows AS detail_smc", unknown_treatment),
-        aggregates.aggregate_by_company(allocation).selectExpr(*key, "smc AS company_smc"),
-        aggregates.aggregate_by_station(allocation).selectExpr(*key, "smc AS station_smc"),
-        aggregates.aggregate_by_seller_profile(allocation).selectExpr(*key, "smc AS seller_smc"),
+        detail.select(*key, F.col("smc").alias("detail_smc"), unknown_treatment),
+        by_company.selectExpr(*key, "smc AS company_smc"),
+        by_station.selectExpr(*key, "smc AS station_smc"),
+        by_seller_profile.selectExpr(*key, "smc AS seller_smc"),
     )
     balanced = " AND ".join(
         f"abs({volume} - detail_smc) - 1e-6 * abs(detail_smc) <= 1e-3"

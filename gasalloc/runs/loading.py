@@ -23,6 +23,7 @@ from gasalloc.sources.inputs import Inputs
 
 
 def load_factors(inputs: Inputs, window: Period, mode: str) -> Pinned:
+    """The window's daily factors in the given mode, in counted form."""
     return pin(counted_factors(inputs.feed(window), window, mode).drop("priority", "issued_at"))
 
 

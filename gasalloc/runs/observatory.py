@@ -58,4 +58,5 @@ def write_run_snapshot(rows: DataFrame, output: str, run_stamp: str | None = Non
 
 
 def run_by_observatory(inputs: Inputs, output: str, run_stamp: str | None = None) -> DataFrame:
+    """Allocate on measured weather, publish the detail under a run stamp and return the written rows."""
     return write_run_snapshot(allocate_by_observatory(inputs), output, run_stamp)

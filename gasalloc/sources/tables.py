@@ -20,6 +20,16 @@ _MARKER = "_COMMITTED"
 _DIGITS = 10
 
 
+def hold_settings(spark: SparkSession, folder: str, settings: str) -> None:
+    """Record what the tables in a folder are built for, and refuse to continue them for anything else."""
+    path = child(folder, "_settings.txt")
+    recorded = filesystem.read_text(spark, path) if filesystem.exists(spark, path) else ""
+    if not recorded:
+        filesystem.write_text(spark, path, settings)
+    elif recorded != settings:
+        raise ValueError(f"{folder} was built for {recorded}, not for {settings}; use a new folder")
+
+
 class _NumberedFolders:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark

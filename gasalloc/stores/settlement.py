@@ -8,29 +8,30 @@ from pyspark.sql import functions as F
 from gasalloc.filesystem import child
 from gasalloc.functions.volumes import settled, total
 from gasalloc.operators.allocation import Allocation
-from gasalloc.sources.tables import VersionedTable
+from gasalloc.sources.tables import VersionedTable, hold_settings
 
 _KEY = ("vat_id", "month")
 
 
-def _seller_volumes(allocation: Allocation) -> DataFrame:
-    return allocation.months().groupBy(*_KEY).agg(total("smc"))
-
-
 class SettlementStore:
     """Per seller and month, the volume that was first settled and the volume that holds now."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._volumes = VersionedTable(spark, child(folder, "seller_volumes"))
 
+    def _seller_volumes(self, allocation: Allocation) -> DataFrame:
+        hold_settings(self._volumes.spark, self._volumes.path, str(allocation.window))
+        return allocation.months().groupBy(*_KEY).agg(total("smc"))
+
     def settle(self, allocation: Allocation) -> None:
         """Store the first volumes, unless the store holds them already."""
-        self._volumes.commit(_seller_volumes(allocation).selectExpr(*_KEY, "smc AS smc_before", "smc AS smc_after"), 0)
+        volumes = self._seller_volumes(allocation)
+        self._volumes.commit(volumes.selectExpr(*_KEY, "smc AS smc_before", "smc AS smc_after"), 0)
 
     def restate(self, allocation: Allocation) -> None:
         """Merge in the volumes of a corrected allocation; they replace earlier restatements."""
         first = self._volumes.read().where("smc_before IS NOT NULL").drop("smc_after")
-        current = _seller_volumes(allocation).withColumnRenamed("smc", "smc_after")
+        current = self._seller_volumes(allocation).withColumnRenamed("smc", "smc_after")
         self._volumes.commit(first.join(current, list(_KEY), "full"))
 
     def adjustments(self) -> DataFrame:

@@ -14,7 +14,7 @@ from gasalloc.operators.registry import attach_company
 from gasalloc.operators.segments import union_segments
 from gasalloc.sources import schemas
 from gasalloc.sources.readers import read_points
-from gasalloc.sources.tables import BatchLog, VersionedTable
+from gasalloc.sources.tables import BatchLog, VersionedTable, hold_settings
 from gasalloc.streaming.job import StreamJob
 
 
@@ -25,6 +25,7 @@ class CompanyVolumes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, basis: Basis, companies: DataFrame) -> None:
         super().__init__(spark, folder)
+        hold_settings(spark, folder, str(basis.window))
         self.basis = basis
         self.companies = pin(companies)
         self.sums = VersionedTable(spark, child(folder, "by_company"))

@@ -16,7 +16,7 @@ from gasalloc.operators.weather import ZONE_DAY, counted, counted_factors, forec
 from gasalloc.periods import Period
 from gasalloc.sources import schemas
 from gasalloc.sources.readers import read_weather_feed
-from gasalloc.sources.tables import KeyedTable, VersionedTable
+from gasalloc.sources.tables import KeyedTable, VersionedTable, hold_settings
 from gasalloc.streaming.job import StreamJob, latest_batch_per_key
 
 
@@ -31,6 +31,7 @@ class DailyFactors(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, window: Period, mode: str = BEST) -> None:
         super().__init__(spark, folder)
+        hold_settings(spark, folder, f"{window} in mode {mode}")
         self.window = window
         self.mode = mode
         self.factors = VersionedTable(spark, child(folder, "factors"))
@@ -88,6 +89,7 @@ class ForecastDeviations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: float = 0.05) -> None:
         super().__init__(spark, folder)
+        hold_settings(spark, folder, f"a tolerance of {tolerance}")
         self.deviations = KeyedTable(
             spark,
             child(folder, "deviations"),

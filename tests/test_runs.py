@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from gasalloc import AllocationRun, cli, run_by_observatory, run_snapshot
 from gasalloc.plans import runs, runs_sql
+from gasalloc.reports.quality import reconcile_outputs
 from gasalloc.runs.preflight import PreflightError
 from gasalloc.runs.snapshot import allocate_snapshot, write_segment_extracts
 from gasalloc.sources.sinks import ForeignPathError
@@ -138,6 +139,15 @@ def test_a_resumed_run_keeps_finished_months_and_equals_an_unbroken_one(make_inp
     assert contents(folder) == contents(tmp_path / "unbroken")
 
 
+def test_reconciling_the_written_files_shows_a_lost_row(make_inputs, tmp_path):
+    run = AllocationRun(make_inputs(**EXAMPLE), JANUARY, "best", str(tmp_path))
+    run.publish()
+    *others, by_seller = map(run.read, ("detail", "by_company", "by_station", "by_seller_profile"))
+    assert tuples(reconcile_outputs(*others, by_seller), "every(balanced)", "sum(unknown_treatment_smc)") == [(True, 2)]
+    damaged = reconcile_outputs(*others, by_seller.where("profile != 'T1'"))
+    assert tuples(damaged.where("NOT balanced"), "company", "day(gas_day)") == [("affiliate", 31)]
+
+
 def test_the_manifest_has_the_figures_of_the_final_run(spark, hostile_dir):
     manifest, expected = runs.run_manifest(spark, hostile_dir), run_sql(runs_sql.RUN_MANIFEST_FIGURES, hostile_dir)
     assert_same_rows(manifest.select(expected.column_names), expected)

@@ -135,6 +135,13 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path, deliver):
     assert tuples(job.result(), "update_id") == [(1,), (2,)]
 
 
+def test_a_job_is_not_continued_with_another_window_or_mode(spark, tmp_path):
+    DailyFactors(spark, str(tmp_path), WINDOW)
+    for window, mode in ((WINDOW.months()[0], "best"), (WINDOW, "cons")):
+        with pytest.raises(ValueError, match="was built for 2024-01-15 to 2024-03-10 in mode best"):
+            DailyFactors(spark, str(tmp_path), window, mode)
+
+
 def test_a_replay_refuses_a_folder_that_holds_a_job(spark, make_inputs, tmp_path):
     job, raw = RegistryState(spark, str(tmp_path)), make_inputs(point_updates=[message(1, 0)]).raw_updates()
     assert job.replay(raw, deliveries=1).count() == 1
