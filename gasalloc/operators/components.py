@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from gasalloc.execution import Pinned, pin, stage
 from gasalloc.operators.skew import skew_join
 
+_PASSES_BY_NAME = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` on an edge from ``a`` to another node ``b`` with its ``component``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). In a pass, each node
-    moves to the neighbour with the lowest hash, and edges within a merged node vanish. The
+    moves to the neighbour with the lowest lot, and edges within a merged node vanish. The
     graph shrinks by a constant factor on average, so even a long chain takes a logarithmic
     number of passes. A hub's edges are reduced map-side, and no neighbours are ever paired.
     The label is an arbitrary node of the component.
@@ -21,20 +23,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stage(_simple(edges), "edges")
     contractions: list[Pinned] = []
     while not contractions or not edges.isEmpty():
-        neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-        ranked = ", ".join(
-            f"struct(xxhash64({name}, {len(contractions)}) AS lot, {name} AS node)" for name in ("node", "other")
-        )
-        moves = pin(neighbours.groupBy("node").agg(F.expr(f"min(least({ranked})).node AS moved_to")))
+        moves = pin(_choose_moves(edges, len(contractions)))
         contractions.append(moves)
         edges = stage(_simple(_move(_move(edges, "a", moves), "b", moves)), "edges")
 
-    labels = contractions[0].rows
-    for moves in contractions[1:]:
-        labels = _move(labels, "moved_to", moves)
+    # Going back from the smallest graph, each level's nodes are joined only once.
+    labels = contractions.pop().rows
+    for moves in reversed(contractions):
+        labels = _move(moves.rows, "moved_to", pin(labels))
     return labels.withColumnRenamed("moved_to", "component")
 
 
+def _choose_moves(edges: DataFrame, passes_done: int) -> DataFrame:
+    """Where each node goes: to the lowest of itself and its neighbours.
+
+    The first passes compare names, which folds a star around its smallest node at once. Later
+    ones compare hashes, since a chain of ascending names would lose only one node per pass.
+    """
+    lot = "{0}" if passes_done < _PASSES_BY_NAME else f"xxhash64({{0}}, {passes_done})"
+    own, other = (f"struct({lot.format(name)} AS lot, {name} AS node)" for name in ("node", "other"))
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    return neighbours.groupBy("node").agg(F.expr(f"min(least({own}, {other})).node AS moved_to"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +58,8 @@ def registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_reconciliation(spark: SparkSession, data_dir: str, cut_over: date = CUT_OVER) -> DataFrame:
     """How each point differs between the fallback and the primary registry at the cut-over."""
     inputs = Inputs.in_folder(spark, data_dir)
-    return registry.reconcile(inputs.points(Period(cut_over, cut_over)), inputs.fallback(), cut_over)
+    both_days = Period(cut_over - timedelta(days=1), cut_over)
+    return registry.reconcile(inputs.points(both_days), inputs.fallback(both_days), cut_over)
 
 
 def registry_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasalloc.functions.cleaning import code_as_text
 from gasalloc.modes import BEST, FINAL, FORECAST, series_of
 from gasalloc.operators import weather
 from gasalloc.periods import Period
@@ -113,8 +112,8 @@ def factor_table_upsert(
     The publications stamped within ``late_stamps`` come last, after newer ones, as a backfill would.
     """
     raw = Inputs.in_folder(spark, data_dir).raw_feed()
-    stamp = F.coalesce(code_as_text("data_wkr"), F.lit(""))
-    older, newer = stamp < late_stamps[0], stamp >= late_stamps[1]
+    stamp = F.col("data_wkr")
+    older, newer = stamp.isNull() | (stamp < late_stamps[0]), stamp >= late_stamps[1]
     store = FactorStore(spark, destination(spark, output, "factor_store"))
     for load in (older, newer, ~older & ~newer):
         store.merge(raw.where(load))

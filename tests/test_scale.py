@@ -102,8 +102,8 @@ def test_medians_are_exact_when_they_take_several_passes(spark):
     }
 
 
-def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
-    chain = random.Random(2).sample(range(300), 300)
+@pytest.mark.parametrize("chain", [random.Random(2).sample(range(300), 300), range(300)], ids=["shuffled", "ascending"])
+def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, chain):
     edges = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1300))]
     edges += [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
     labelled = connected_components(spark.createDataFrame(edges, "a int, b int"))
