@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -24,6 +25,7 @@ from gasalloc import filesystem
 BROADCAST_LIMIT_SETTING = "spark.gasalloc.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TINY_BYTES = 2 * 1024 * 1024
 _SPLIT_BYTES = 128 * 1024 * 1024
 _TASKS_PER_CORE = 4
@@ -99,7 +101,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def pin(rows: DataFrame) -> Pinned:
     """Checkpoint a table and hold its size in memory against the broadcast limit."""
-    rows = checkpoint(rows)
+    return measure(checkpoint(rows))
+
+
+def measure(rows: DataFrame) -> Pinned:
+    """Like :func:`pin`, for a table that already lies in files and so needs no checkpoint."""
     width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
     [(count, size)] = rows.selectExpr("count(*)", f"coalesce(sum(16 + {width}), 0)").collect()
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -150,6 +156,20 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     return copies.drop(count, "remaining", "copy")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends.
+
+    Otherwise they stay until the next garbage collection, and a job of many steps needs disk for all at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:

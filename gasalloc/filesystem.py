@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it names the same place outside Spark."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _locate(spark, path)
     return system.exists(located)
@@ -46,16 +52,20 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small bookkeeping file, replacing its previous content."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing its previous content."""
     system, located = _locate(spark, path)
     stream = system.create(located, True)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     stream = system.open(located)
