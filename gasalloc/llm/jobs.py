@@ -1,18 +1,24 @@
 """Ready-made corpus jobs over a folder with the Parquet tables ``documents``, ``labels`` and ``pages``.
 
-Each takes a session and the folder, and returns one row per document or page.
+Each takes a session and the folder, and returns one row per document or page. A job that learns
+leaves a fixed fold of the documents out and marks it as ``held_out``, so that its model can be judged.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasalloc import filesystem
 from gasalloc.execution import scratch_folder
-from gasalloc.llm import bpe, exact_dedup, mixing, warc
+from gasalloc.llm import bpe, exact_dedup, fertility, minhash, mixing, warc
+from gasalloc.llm.examples import attach_labels
+from gasalloc.llm.language_id import LanguageIdentifier
+from gasalloc.llm.language_model import LanguageModel
+from gasalloc.llm.quality_classifier import QualityClassifier
+from gasalloc.llm.toxicity import ToxicityModel
 
 MIXTURE = mixing.Mixture(weights=(5, 2, 1), share=1.0, max_repeats=3)
 
@@ -30,6 +36,27 @@ def byte_bpe(tokenizer_dir: str | None = None) -> bpe.MergeList:
     return bpe.MergeList.from_file(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
 
 
+def _held_out(folds: int = 3, fold: int = 1) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def _examples(docs: DataFrame, data_dir: str, label_column: str) -> DataFrame:
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(~_held_out())
+    return attach_labels(docs.select("doc_id", "text"), labels, label_column)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The classifier that the folder's labelled documents teach."""
+    return QualityClassifier.train(_examples(read_table(spark, data_dir, "documents"), data_dir, "quality"))
+
+
+def fertility_rules(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Judge every document by its length, its repetitions and how two public vocabularies tokenise it."""
+    names = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+    vocabularies = [fertility.Vocabulary.from_file(tokenizer_file(name, tokenizer_dir)) for name in names]
+    return fertility.apply_rules(read_table(spark, data_dir, "documents"), vocabularies)
+
+
 def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the pages as indexed archives under ``output`` and describe each record as it reads back."""
     written = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark, "streams"))
@@ -47,6 +74,20 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train a trigram model on six sevenths of the documents, keep it under ``output``, and score all of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=7, fold=2)
+    scores = LanguageModel.train(docs.where(~held_out), output or scratch_folder(spark, "trigrams")).score(docs)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages that ``lang`` names, and predict every document's from its text."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = LanguageIdentifier.train(docs.where(~_held_out())).predict(docs)
+    return predicted.select("doc_id", _held_out(), "lang_pred", "score", "family")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; give the number of tokens and digests of the ids and the decoded text."""
     merges = byte_bpe(tokenizer_dir)
@@ -59,11 +100,29 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ``labels.quality`` and score every document."""
+    scored = quality_classifier(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scored.select("doc_id", _held_out(), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ at most in their white space."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn ``labels.toxic``, score every document and count its toxic passages."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = ToxicityModel.train(_examples(docs, data_dir, "toxic")).score(docs)
+    return scored.select("doc_id", _held_out(), "score", "predicted", F.size("passages").alias("n_passages"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes, with sources weighted 5, 2, 1 in turn."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), MIXTURE)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs, directly or through others."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), minhash.MinHash(shingle_words=2))

@@ -140,8 +140,9 @@ def _sum_before(rows: DataFrame, group: list[str], order: list[str], value: str)
     """
     parts = stage(rows.repartitionByRange(*group, *order).withColumn("part", F.spark_partition_id()), "ranges")
     totals = parts.groupBy(*group, "part").agg(F.sum(value).alias("total"))
-    across = Window.partitionBy(*group or [F.col("part") < 0]).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*group, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    across = earlier.partitionBy(*group or [F.col("part") < 0]).orderBy("part")
+    within = earlier.partitionBy(*group, "part").orderBy(*order)
     shifts = totals.select(*group, "part", F.zeroifnull(F.sum("total").over(across)).cast(_POSITION).alias("shift"))
     summed = parts.withColumn("before", F.zeroifnull(F.sum(value).over(within)).cast(_POSITION))
     shifted = summed.join(lookup(shifts), [*group, "part"])

@@ -9,6 +9,16 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from gasalloc import filesystem
+
+
+def empty_folder(spark: SparkSession, folder: str) -> str:
+    """The full address of a folder that tasks may fill. One that holds anything is refused, never cleared."""
+    if filesystem.list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return filesystem.qualified(spark, folder)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -54,6 +54,7 @@ _INDEX_SCHEMA = f"name string, offset long, length long, {', '.join(f'{name} str
 _RECORD_SCHEMA = "archive string, offset long, fields map<string, string>, http_head string, payload binary"
 _RECORD_TYPES = (pa.string(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.string(), pa.binary())
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_SIGNS = "%/:?#[]@!$&'()*+,;="
 _GZIP_MAGIC = b"\x1f\x8b"
 _BYTES_PER_READER = 64 * 1024 * 1024
@@ -77,7 +78,7 @@ def write_archives(
     A null id ranks lowest, and rows that tie on the largest id are all responses. Other columns are
     ignored, and an empty table gives no archive.
     """
-    folder = _unused(pages.sparkSession, folder)
+    folder = storage.empty_folder(pages.sparkSession, folder)
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     # SHA-1, which the records state, has known collisions, so equal payloads are found by SHA-256.
     hashed = pages.select("page_id", F.col("url").cast("string"), text_of("html").cast("binary").alias("payload"))
@@ -100,12 +101,6 @@ def write_archives(
     return stage(map_batches(records, write, "archive string"), "archives")
 
 
-def _unused(spark: SparkSession, folder: str) -> str:
-    if filesystem.list_names(spark, folder):
-        raise FileExistsError(f"{folder} is not empty")
-    return filesystem.qualified(spark, folder)
-
-
 def _take_bytes(records: Iterator[bytes], limit: int) -> Iterator[bytes]:
     for record in records:
         yield record
@@ -120,7 +115,7 @@ def _record_id(page_id: object, content: str, date: str) -> str:
 
 def _page_record(page: dict, date: str) -> bytes:
     payload, refers_to = page["payload"], page["refers_to"]
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": _record_id(page["page_id"], page["content"], date),
@@ -154,7 +149,7 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
     repeated one is taken once. A damaged archive fails the job by its name rather than losing records.
     """
     spark = archives.sparkSession
-    folder = _unused(spark, folder)
+    folder = storage.empty_folder(spark, folder)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
