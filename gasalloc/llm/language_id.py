@@ -57,7 +57,8 @@ Vector = tuple[np.ndarray, np.ndarray]
 @cache
 def _letters() -> np.ndarray:
     """Each code point up to the last plane with letters: itself for a letter or a mark, and else the space."""
-    return np.array([point if unicodedata.category(chr(point))[0] in "LM" else _SPACE for point in range(0x40000)], "u4")
+    is_letter = [unicodedata.category(chr(point))[0] in "LM" for point in range(0x40000)]
+    return np.where(is_letter, np.arange(len(is_letter), dtype=np.uint32), _SPACE)
 
 
 def _vector(text: str) -> Vector | None:

@@ -56,7 +56,7 @@ def _link_strays(members: DataFrame, columns: list[str], compare: Comparison) ->
     placed = skew_join(members, pin(heights.where("height > 0")), ["group"])
     down = placed.withColumn("tile", F.expr("explode(sequence(block, block + (height - 1) * blocks, blocks))"))
     strays = placed.where("settled IS NULL").withColumn("first", F.expr("pmod(xxhash64(node, 2), height) * blocks"))
-    across = strays.withColumn("tile", F.expr("explode(sequence(first, first + blocks - 1))"))
+    across = strays.withColumn("tile", F.expr("explode(sequence(first, first + blocks - 1))")).drop("first")
     return _search_tiles(down.unionByName(across).select(*columns, "tile", F.lit(False).alias("anchor")), compare)
 
 
