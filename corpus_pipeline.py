@@ -34,8 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The packed token ids of every row, their number, and whether they decode to its text again."""
-    merges = jobs.byte_bpe()
-    return bpe.decode(bpe.encode(docs, merges), merges).selectExpr(
+    return bpe.round_trip(docs, jobs.byte_bpe()).selectExpr(
         "doc_id",
         "source",
         "length(token_ids) div 4 AS n_tokens",

@@ -12,15 +12,15 @@ import codecs
 import json
 import re
 import struct
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import cache, cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
@@ -276,6 +276,24 @@ def _stream(transducer: StreamEncoder | StreamDecoder, value: str | bytes, chunk
     return [transducer.feed(value[start : start + chunk], final=start == starts[-1]) for start in starts]
 
 
+def _encode_texts(merges: MergeList, texts: pa.Array, chunk: int) -> list[bytes]:
+    encoder = StreamEncoder(merges)
+    return [b"".join(_stream(encoder, text, chunk)) for text in as_list(texts)]
+
+
+def _decode_ids(merges: MergeList, sequences: list[bytes], chunk: int) -> list[str]:
+    decoder = StreamDecoder(merges)
+    return ["".join(_stream(decoder, packed, 4 * chunk)) for packed in sequences]
+
+
+def _transduce(
+    rows: DataFrame, merges: MergeList, values: Column, run: Callable[[MergeList, pa.Array], dict], schema: str
+) -> DataFrame:
+    """Each worker keeps its copy of the merge list, and with it the remembered pieces, from task to task."""
+    shared = rows.sparkSession.sparkContext.broadcast(replace(merges))
+    return annotate(rows, values, lambda batch: run(shared.value, batch), schema, _SLICE_BYTES)
+
+
 def encode(docs: DataFrame, merges: MergeList, text_column: str = "text", chunk: int = CHUNK) -> DataFrame:
     """Add ``token_ids``, the packed ids of the whole text, fed to the encoder ``chunk`` characters at a time.
 
@@ -283,21 +301,27 @@ def encode(docs: DataFrame, merges: MergeList, text_column: str = "text", chunk:
     the time for a long one, even without any space, is linear. Rows are independent of each other, so
     repeated rows repeat and an empty table stays empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(MergeList(merges.spellings, merges.merges, merges.special))
 
-    def encode_texts(texts: pa.Array) -> dict:
-        encoder = StreamEncoder(shared.value)
-        return {"token_ids": [b"".join(_stream(encoder, text, chunk)) for text in as_list(texts)]}
+    def run(own: MergeList, texts: pa.Array) -> dict:
+        return {"token_ids": _encode_texts(own, texts, chunk)}
 
-    return annotate(docs, text_of(text_column), encode_texts, "token_ids binary", _SLICE_BYTES)
+    return _transduce(docs, merges, text_of(text_column), run, "token_ids binary")
 
 
 def decode(rows: DataFrame, merges: MergeList, ids_column: str = "token_ids", chunk: int = CHUNK) -> DataFrame:
     """Add ``decoded``, the text of packed ids, special tokens included; null or no ids give an empty text."""
-    shared = rows.sparkSession.sparkContext.broadcast(MergeList(merges.spellings, [], merges.special))
 
-    def decode_ids(sequences: pa.Array) -> dict:
-        decoder = StreamDecoder(shared.value)
-        return {"decoded": ["".join(_stream(decoder, packed, 4 * chunk)) for packed in as_list(sequences)]}
+    def run(own: MergeList, sequences: pa.Array) -> dict:
+        return {"decoded": _decode_ids(own, as_list(sequences), chunk)}
+
+    return _transduce(rows, merges, F.coalesce(ids_column, F.lit(b"")), run, "decoded string")
+
+
+def round_trip(docs: DataFrame, merges: MergeList, text_column: str = "text", chunk: int = CHUNK) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python process per task instead of two."""
+
+    def run(own: MergeList, texts: pa.Array) -> dict:
+        sequences = _encode_texts(own, texts, chunk)
+        return {"token_ids": sequences, "decoded": _decode_ids(own, sequences, chunk)}
 
-    return annotate(rows, F.coalesce(ids_column, F.lit(b"")), decode_ids, "decoded string", _SLICE_BYTES)
+    return _transduce(docs, merges, text_of(text_column), run, "token_ids binary, decoded string")

@@ -90,9 +90,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; give the number of tokens and digests of the ids and the decoded text."""
-    merges = byte_bpe(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), merges), merges)
-    return decoded.selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), byte_bpe(tokenizer_dir)).selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
