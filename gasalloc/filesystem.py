@@ -39,6 +39,22 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in system.listStatus(located, matching))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the footer of one Parquet file."""
+    hadoop, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    reader = hadoop.ParquetFileReader.open(hadoop.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings))
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    finally:
+        reader.close()
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of some file at or below ``path`` that is neither hidden nor a marker."""
     system, located = _locate(spark, path)

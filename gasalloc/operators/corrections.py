@@ -7,10 +7,12 @@ does not matter. The winner removes the key's rows and, unless it is a deletion,
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import pin, stage
+from gasalloc.execution import pin
 from gasalloc.operators.segments import union_segments
 from gasalloc.operators.sequences import in_sequence
 from gasalloc.operators.skew import skew_join
@@ -44,33 +46,17 @@ def latest_states(states: DataFrame) -> DataFrame:
     return latest.selectExpr(*(name if name in KEY else f"latest.{name}" for name in STATE_COLUMNS))
 
 
-def untracked(points: DataFrame) -> DataFrame:
-    """Registry rows in the form of states that no message has touched yet."""
-    return points.selectExpr(
-        *REGISTRY_COLUMNS,
-        "CAST(NULL AS BIGINT) AS update_id",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
-        "false AS deleted",
-    )
-
-
-def merge_messages(states: DataFrame, messages: DataFrame) -> DataFrame:
-    """A registry of states after further messages; one that is outdated or known changes nothing."""
-    winners = stage(
-        latest_states(union_segments(states.where("update_id IS NOT NULL"), as_states(messages))), "winners"
-    )
-    untouched = skew_join(states.where("update_id IS NULL"), pin(winners.select(*KEY)), KEY, "left_anti")
-    return union_segments(winners, untouched)
-
-
-def live_rows(states: DataFrame) -> DataFrame:
-    """The plain registry behind a table of states, without its deletions."""
-    return states.where("NOT deleted").selectExpr(*REGISTRY_COLUMNS)
+def overlay(points: DataFrame, states: DataFrame) -> DataFrame:
+    """The registry in which each key's one state has taken the place of its rows."""
+    winners = pin(states)
+    keys = replace(winners, rows=winners.rows.select(*KEY))
+    parts = skew_join(points, keys, KEY, "left_anti"), winners.rows.where("NOT deleted")
+    return union_segments(*(part.select(*REGISTRY_COLUMNS) for part in parts))
 
 
 def apply_corrections(points: DataFrame, messages: DataFrame) -> DataFrame:
     """The registry as it is after the messages."""
-    return live_rows(merge_messages(untracked(points), messages))
+    return overlay(points, latest_states(as_states(messages)))
 
 
 def update_history(messages: DataFrame) -> DataFrame:

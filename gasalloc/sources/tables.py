@@ -2,13 +2,15 @@
 
 A table is a row of numbered folders. A folder counts only once its commit marker exists
 and is never touched again, so a job that stops part-way leaves the earlier state readable
-and repeating a committed step does nothing. There must be one writer at a time. Superseded
-folders stay readable until the storage's own retention rules expire them.
+and repeating a committed step does nothing. There must be one writer at a time.
+
+An old folder may well be live, so never expire folders by their age. :func:`superseded_folders`
+lists those that are no longer needed, and a table that has lost any other refuses to be read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,11 @@ from gasalloc.operators.segments import union_segments
 
 _MARKER = "_COMMITTED"
 _DIGITS = 10
+_BASE, _CHANGES = "base", "changes"
+
+
+class DamagedTableError(ValueError):
+    """A folder that a table needs is gone."""
 
 
 def hold_settings(spark: SparkSession, folder: str, settings: str) -> None:
@@ -31,6 +38,8 @@ def hold_settings(spark: SparkSession, folder: str, settings: str) -> None:
 
 
 class _NumberedFolders:
+    kind: str
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -42,6 +51,10 @@ class _NumberedFolders:
     def is_committed(self, number: int) -> bool:
         return filesystem.exists(self.spark, child(self._folder(number), _MARKER))
 
+    def holds_own_kind(self, number: int) -> bool:
+        """Whether a folder was committed by this kind of table."""
+        return filesystem.read_text(self.spark, child(self._folder(number), _MARKER)) == self.kind
+
     def numbers(self) -> list[int]:
         """The committed folders in order. With one writer, only the newest can be unfinished."""
         found = [int(name) for name in filesystem.list_names(self.spark, self.path, "[0-9]" * _DIGITS)]
@@ -54,12 +67,21 @@ class _NumberedFolders:
         elif self.is_committed(number):
             return
         rows.write.mode("overwrite").parquet(self._folder(number))
-        filesystem.write_text(self.spark, child(self._folder(number), _MARKER), "")
+        filesystem.write_text(self.spark, child(self._folder(number), _MARKER), self.kind)
         self._schema = rows.schema
 
+    def size(self, numbers: Iterable[int]) -> int:
+        return sum(filesystem.total_bytes(self.spark, self._folder(number)) for number in numbers)
+
+    def folders_before(self, first_needed: int) -> list[str]:
+        return [self._folder(number) for number in self.numbers() if number < first_needed]
+
     def _read(self, numbers: Sequence[int]) -> DataFrame | None:
         if not numbers:
             return None
+        for number in numbers:
+            if not self.is_committed(number):
+                raise DamagedTableError(f"{self._folder(number)} is missing, so its table would lack rows")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*map(self._folder, numbers))
 
@@ -67,44 +89,85 @@ class _NumberedFolders:
 class VersionedTable(_NumberedFolders):
     """Every commit holds the whole table."""
 
+    kind = "version"
+
     def read(self, before: int | None = None) -> DataFrame | None:
-        """The latest version, or the latest one below ``before``; None if there is none."""
-        return self._read([number for number in self.numbers() if before is None or number < before][-1:])
+        """The latest version, or the one that version ``before`` follows directly; None if it is the first."""
+        return self._read(self.numbers()[-1:] if before is None else range(before)[-1:])
+
+    def superseded(self) -> list[str]:
+        """All versions but the last two, since a repeated batch starts from the one before its own."""
+        return self.folders_before(min(self.numbers()[-2:], default=0))
 
 
 class BatchLog(_NumberedFolders):
-    """Every commit appends rows."""
+    """Every commit appends rows, so every folder stays live."""
+
+    kind = "batch"
 
-    def read(self, after: int = -1) -> DataFrame | None:
+    def read(self, after: int = -1, through: int | None = None) -> DataFrame | None:
         """The rows of all commits numbered above ``after``; None if there is no such commit."""
-        return self._read([number for number in self.numbers() if number > after])
+        return self._read(range(after + 1, (max(self.numbers(), default=-1) if through is None else through) + 1))
 
 
 class KeyedTable:
     """An upsert table too large to rewrite for every batch.
 
-    A batch stores only its own rows. ``combine`` folds them into the older ones when the
-    table is read, and for good once ``compact_every`` batches have gathered. It must give
-    the same result however its input is ordered or was folded before.
+    A batch stores only its own rows. ``combine`` folds them into the older ones when the table is read; it
+    must give the same result however its input is ordered or was folded before. Every ``compact_every``
+    batches the changes are weighed, and folded for good only if they have grown as large as the base. All
+    writes together thus stay within a few times the rows received. A base is laid out by ``sort_by``, so
+    that a filter on those columns skips most of its files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_every: int = 16,
+        sort_by: Sequence[str] = (),
     ) -> None:
-        self._base = VersionedTable(spark, child(path, "base"))
-        self._changes = BatchLog(spark, child(path, "changes"))
+        self._base = VersionedTable(spark, child(path, _BASE))
+        self._changes = BatchLog(spark, child(path, _CHANGES))
         self._combine = combine
         self._compact_every = compact_every
+        self._sort_by = sort_by
 
     def _compacted_through(self) -> int:
         return max(self._base.numbers(), default=-1)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Store the next batch, or the one with this id unless it is there already, and return it as stored."""
+        through = self._compacted_through()
+        if batch_id is None:
+            batch_id = max([through, *self._changes.numbers()]) + 1
         self._changes.commit(rows, batch_id)
-        if batch_id - self._compacted_through() >= self._compact_every:
-            self._base.commit(self.read(), batch_id)
+        pending = range(through + 1, batch_id + 1)
+        if pending and len(pending) % self._compact_every == 0:
+            if self._changes.size(pending) >= self._base.size(self._base.numbers()[-1:]):
+                folded = self.read()
+                self._base.commit(folded.orderBy(*self._sort_by) if self._sort_by else folded, batch_id)
+        return self._changes.read(after=batch_id - 1, through=batch_id)
 
     def read(self) -> DataFrame | None:
         through = self._compacted_through()
         base, changes = self._base.read(before=through + 1), self._changes.read(after=through)
         return base if changes is None else self._combine(union_segments(base, changes))
+
+    def superseded(self) -> list[str]:
+        """The bases and batches before the latest base."""
+        through = self._compacted_through()
+        return self._base.folders_before(through) + self._changes.folders_before(through)
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that no table at or below ``folder`` needs any more. They may go once their readers have ended."""
+    names = filesystem.list_names(spark, folder, "[!._]*")
+    if _CHANGES in names:
+        return KeyedTable(spark, folder).superseded()
+    table = VersionedTable(spark, folder)
+    if numbers := table.numbers():
+        return table.superseded() if table.holds_own_kind(numbers[-1]) else []
+    inner = (name for name in names if name.isidentifier())
+    return [path for name in inner for path in superseded_folders(spark, child(folder, name))]

@@ -9,7 +9,7 @@ from gasalloc.filesystem import child
 from gasalloc.operators.segments import union_segments
 from gasalloc.operators.weather import current_values
 from gasalloc.sources.readers import read_weather_feed, unusable_publications
-from gasalloc.sources.tables import VersionedTable
+from gasalloc.sources.tables import KeyedTable, VersionedTable
 
 
 class FactorStore:
@@ -18,12 +18,12 @@ class FactorStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._factors = VersionedTable(spark, child(folder, "factors"))
-        self._quarantine = VersionedTable(spark, child(folder, "rejected_publications"))
+        self._quarantine = KeyedTable(spark, child(folder, "quarantine"), lambda rows: rows.distinct())
 
     def merge(self, raw_feed: DataFrame) -> None:
         factors = current_values(union_segments(self._factors.read(), read_weather_feed(raw_feed)))
-        rejected = union_segments(self._quarantine.read(), unusable_publications(raw_feed)).distinct()
-        concurrently(self._spark, lambda: self._factors.commit(factors), lambda: self._quarantine.commit(rejected))
+        rejected = unusable_publications(raw_feed)
+        concurrently(self._spark, lambda: self._factors.commit(factors), lambda: self._quarantine.upsert(rejected))
 
     def read(self) -> DataFrame:
         return self._factors.read().drop("priority")

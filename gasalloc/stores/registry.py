@@ -7,39 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from gasalloc.execution import concurrently
 from gasalloc.filesystem import child
 from gasalloc.operators import corrections
-from gasalloc.operators.segments import union_segments
-from gasalloc.sources.tables import VersionedTable
+from gasalloc.sources.readers import REGISTRY_COLUMNS
+from gasalloc.sources.tables import KeyedTable, VersionedTable
 
 
 class RegistryStore:
     """A registry into which correction messages are merged.
 
-    Corrected rows remember the message that wrote them, so messages may come in any order and
-    any number of times. A merge writes a new version; until it is complete, readers see the old.
+    The delivered registry is written once. A merge stores only the new states of the keys that it touches,
+    and reading lays them over the registry. States remember the message that wrote them, so messages may
+    come in any order and any number of times. Until a merge is complete, readers see the registry without it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._states = VersionedTable(spark, child(folder, "registry"))
-        self._quarantine = VersionedTable(spark, child(folder, "rejected_messages"))
+        self._delivered = VersionedTable(spark, child(folder, "delivered"))
+        self._states = KeyedTable(spark, child(folder, "corrected"), corrections.latest_states)
+        self._quarantine = KeyedTable(spark, child(folder, "quarantine"), lambda rows: rows.distinct())
 
     def initialise(self, points: DataFrame) -> None:
         """Store the uncorrected registry, unless the store holds one already."""
-        self._states.commit(corrections.untracked(points), 0)
+        self._delivered.commit(points.select(*REGISTRY_COLUMNS), 0)
+
+    def _require_registry(self) -> None:
+        if not self._delivered.is_committed(0):
+            raise ValueError(f"the registry store must be initialised first, but {self._delivered.path} is empty")
 
     def merge(self, messages: DataFrame) -> None:
-        states = self._states.read()
-        if states is None:
-            raise ValueError("the registry store must be initialised before messages are merged")
-        rejected = union_segments(self._quarantine.read(), corrections.rejected(messages)).distinct()
+        self._require_registry()
         concurrently(
             self._spark,
-            lambda: self._states.commit(corrections.merge_messages(states, messages)),
-            lambda: self._quarantine.commit(rejected),
+            lambda: self._states.upsert(corrections.latest_states(corrections.as_states(messages))),
+            lambda: self._quarantine.upsert(corrections.rejected(messages)),
         )
 
     def read(self) -> DataFrame:
-        return corrections.live_rows(self._states.read())
+        self._require_registry()
+        points, states = self._delivered.read(), self._states.read()
+        return points if states is None else corrections.overlay(points, states)
 
     def quarantined(self) -> DataFrame | None:
         """The messages that could not be applied, each with its ``rejection``."""

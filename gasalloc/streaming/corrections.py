@@ -32,7 +32,7 @@ class FirstArrivals:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, lambda rows: rows)
+        self._table = KeyedTable(spark, path, sort_by=["changed_at"])
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Store and return those of a batch's messages that no earlier batch had."""
@@ -43,11 +43,10 @@ class FirstArrivals:
             first, last = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
             nearby = stored.where(F.col("changed_at") >= first).where(F.col("changed_at") <= last)
             fresh = fresh.join(nearby, "update_id", "left_anti").select(*messages.columns)
-        self._table.upsert(fresh.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-        return self._table.read().where(f"batch_id = {batch_id}").drop("batch_id")
+        return self._table.upsert(fresh, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+        return self._table.read()
 
 
 class _CorrectionJob(StreamJob):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gasalloc.execution import scratch_folder
-from gasalloc.filesystem import child, list_names
+from gasalloc.filesystem import child, list_names, parquet_columns, read_text
+from gasalloc.sources.scans import MissingColumnsError
+
+_FOOTER_READERS = 16
 
 
 class StreamJob(ABC):
@@ -18,6 +24,7 @@ class StreamJob(ABC):
 
     Spark hands a batch over again after a failure, with the same id and the same rows. Every
     write is committed under that id, so a restart neither loses a batch nor applies it twice.
+    A file that lacks a column stops the job before anything is stored; replace it and start again.
     """
 
     schema: T.StructType
@@ -50,10 +57,29 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.folder, "checkpoint"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._check_and_apply)
             .start()
         )
 
+    def _check_and_apply(self, batch: DataFrame, batch_id: int) -> None:
+        with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+            list(pool.map(self._require_columns, self._files_of(batch_id)))
+        self.apply(batch, batch_id)
+
+    def _files_of(self, batch_id: int) -> list[str]:
+        """The files that Spark has noted in the checkpoint for this batch; its rows no longer tell."""
+        log = child(self.folder, "checkpoint", "sources", "0")
+        names = (name for name in list_names(self.spark, log, "[0-9]*") if int(name.partition(".")[0]) >= batch_id)
+        lines = (line for name in names for line in read_text(self.spark, child(log, name)).splitlines()[1:])
+        return [unquote(entry["path"]) for entry in map(json.loads, lines) if entry["batchId"] >= batch_id]
+
+    def _require_columns(self, file: str) -> None:
+        """Spark would read a column that a file lacks as nulls. Folders named ``column=value`` supply one too."""
+        in_folders = (part.partition("=")[0] for part in file.split("/")[:-1] if "=" in part)
+        present = {name.lower() for name in (*parquet_columns(self.spark, file), *in_folders)}
+        if missing := [name for name in self.schema.names if name not in present]:
+            raise MissingColumnsError(f"{file} lacks the required columns: {', '.join(missing)}")
+
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """Process the files that came since the last run, stop, and return the result."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()

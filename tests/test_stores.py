@@ -1,5 +1,6 @@
 """Stored tables must not depend on the order of their loads, or on a load being repeated."""
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -100,3 +101,14 @@ def test_a_restatement_replaces_earlier_ones(spark, make_inputs, tmp_path):
 def test_compaction_accounts_for_every_row(spark, hostile, hostile_dir, tmp_path):
     [(merged,)] = tuples(registry_compaction(spark, hostile_dir, output=str(tmp_path)), "sum(merged_rows)")
     assert merged + spark.read.parquet(str(tmp_path / "compaction" / "quarantine")).count() == hostile.points().count()
+
+
+def test_merging_one_message_writes_one_row(spark, make_inputs, tmp_path):
+    points = [point(str(number)) for number in range(1, 1001)]
+    inputs = make_inputs(delivery_points=points, point_updates=[message(1, 0, volume=5.0)])
+    store = RegistryStore(spark, str(tmp_path))
+    store.initialise(inputs.points())
+    before = set(tmp_path.rglob("*.parquet"))
+    store.merge(inputs.updates())
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before) == 1
+    assert tuples(store.read(), "count(*)", "min(annual_volume)") == [(1000, 5.0)]

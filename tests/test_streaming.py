@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -81,6 +82,23 @@ def test_a_batch_that_is_handed_over_twice_counts_once(
         assert_same_rows(restarted.anomalies.read().drop("month"), run_sql(allocation_sql.ANOMALY_DETAIL, hostile_dir))
 
 
+@pytest.mark.parametrize(("kind", "extras", "table", "statement"), CASES, ids=[case[0].__name__ for case in CASES])
+def test_a_file_that_lacks_a_column_stops_the_job_before_anything_is_stored(
+    spark, hostile_dir, tmp_path, kind, extras, table, statement
+):
+    job = kind(spark, str(tmp_path / "job"), *extras(Inputs.in_folder(spark, hostile_dir)))
+    whole, lacking = pq.read_table(f"{hostile_dir}/{table}.parquet"), kind.schema.names[-1]
+    (inbox := tmp_path / "in box").mkdir()
+    pq.write_table(whole.drop_columns(lacking), inbox / "bad.parquet")
+    with pytest.raises(StreamingQueryException, match=f"bad.parquet lacks the required columns: {lacking}"):
+        job.catch_up(str(inbox))
+    assert not list((tmp_path / "job").rglob("*.parquet"))
+
+    if kind in (DailyFactors, ForecastDeviations):
+        pq.write_table(whole, inbox / "bad.parquet")
+        assert_same_rows(job.catch_up(str(inbox)), run_sql(statement, hostile_dir))
+
+
 def test_a_deviation_is_listed_and_withdrawn_as_revisions_arrive(spark, tmp_path, deliver):
     job = ForecastDeviations(spark, str(tmp_path / "job"))
     for kind, slot, stamp, wkr, expected in [
