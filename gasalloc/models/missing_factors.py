@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from gasalloc.execution import pin
 
 # The fit is done when the equations hold to this fraction of their initial error.
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-13
+_STEPS_PER_ZONE = 10
 
 
 def estimate_missing(observations: DataFrame) -> DataFrame:
     """The ``estimated_wkr`` of each observed zone on each observed day that it lacks.
 
     ``observations`` has one ``wkr`` per zone and day. The estimate is null if no chain of shared
-    days leads from the zone to the day, because the fit then leaves their offset open.
+    days leads from the zone to the day, because the fit then leaves their offset open, and also if
+    that chain reaches an infinite observation, because no fit is then better than another.
     """
     observations = pin(observations.select("zone", "gas_day", "wkr")).rows
     zones = sorted(row.zone for row in observations.select("zone").distinct().collect())
@@ -41,7 +43,7 @@ def estimate_missing(observations: DataFrame) -> DataFrame:
         F.collect_set("index").alias("observed"),
     )
     gaps = days.withColumn("index", F.expr(f"explode(array_except(sequence(0, {len(zones) - 1}), observed))"))
-    estimate = F.when(group == F.col("day_group"), effect + F.col("day_effect"))
+    estimate = F.when((group == F.col("day_group")) & ~F.isnan(effect), effect + F.col("day_effect"))
     return gaps.select(F.get(F.lit(zones), "index").alias("zone"), "gas_day", estimate.alias("estimated_wkr"))
 
 
@@ -65,21 +67,35 @@ def _connected_groups(indexed: DataFrame, zones: int) -> np.ndarray:
 
 
 def _zone_effects(indexed: DataFrame, groups: np.ndarray) -> np.ndarray:
-    """The effects that leave each zone as far above its days' means as its observations are."""
+    """The effects that leave each zone as far above its days' means as its observations are.
+
+    Each connected group takes steps of its own, so its values cannot disturb another group.
+    One with an infinite observation has no best fit, and its effects are NaN.
+    """
+
+    def in_group(values: np.ndarray) -> np.ndarray:
+        return np.bincount(groups, values)[groups]
+
+    def ratio(numerators: np.ndarray, denominators: np.ndarray, where: np.ndarray) -> np.ndarray:
+        return np.divide(numerators, denominators, out=np.zeros(len(groups)), where=where)
 
     def above_day_means(value: Column) -> np.ndarray:
         sums = _per_zone(indexed, value - F.avg(value).over(Window.partitionBy("gas_day")), F.sum)
         # The sums of a connected group cancel out; taking off what rounding leaves keeps the solver stable.
-        return sums - np.bincount(groups, sums)[groups] / np.bincount(groups)[groups]
+        return sums - in_group(sums) / in_group(np.ones(len(groups)))
 
+    wanted = above_day_means(F.col("wkr"))
+    scale = np.maximum(in_group(np.abs(wanted)), 1.0)
     effects = np.zeros(len(groups))
-    direction = residual = above_day_means(F.col("wkr"))
-    error = residual @ residual
-    good_enough = _TOLERANCE**2 * max(error, 1.0)
-    while error > good_enough:
+    direction = residual = ratio(wanted, scale, np.isfinite(scale))
+    error = in_group(residual**2)
+    for _ in range(_STEPS_PER_ZONE * len(groups)):
+        unsolved = ~(error <= _TOLERANCE**2)
+        if not unsolved.any():
+            return effects * np.where(np.isfinite(scale), scale, np.nan)
         response = above_day_means(_of_zone(direction))
-        step = error / (direction @ response)
+        step = ratio(error, in_group(direction * response), unsolved)
         effects, residual = effects + step * direction, residual - step * response
-        error, previous_error = residual @ residual, error
-        direction = residual + error / previous_error * direction
-    return effects
+        error, previous_error = in_group(residual**2), error
+        direction = residual + ratio(error, previous_error, unsolved) * direction
+    raise ArithmeticError("the least-squares fit of the zone effects does not converge")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -15,7 +16,6 @@ from gasalloc.operators.intervals import active_in_period
 from gasalloc.periods import Period
 
 _MONTHS = range(12)
-_MOST_ITERATIONS = 100
 _SEED = 1
 
 
@@ -40,7 +40,7 @@ def portfolio_shapes(points: DataFrame, profiles: DataFrame, day: date) -> DataF
     )
 
 
-def assign_clusters(shapes: DataFrame, clusters: int) -> DataFrame:
+def assign_clusters(shapes: DataFrame, clusters: int, most_iterations: int = 100) -> DataFrame:
     """Add a k-means ``cluster_id``, counted from 1. ``shapes`` is read repeatedly, so it should be stored."""
     # MLlib fails if it is asked for more clusters than there are distinct shapes.
     clusters = shapes.selectExpr(_monthly("rint(shape[{m}] * 1e9)")).distinct().limit(clusters).count()
@@ -48,7 +48,9 @@ def assign_clusters(shapes: DataFrame, clusters: int) -> DataFrame:
         return shapes.withColumn("cluster_id", F.lit(1))
     vectors = shapes.withColumn("features", array_to_vector("shape"))
     # One seeding step per cluster finds enough distinct centres even among nearly equal shapes.
-    model = KMeans(k=clusters, initSteps=clusters, maxIter=_MOST_ITERATIONS, seed=_SEED).fit(vectors)
+    model = KMeans(k=clusters, initSteps=clusters, maxIter=most_iterations, seed=_SEED).fit(vectors)
+    if model.summary.numIter >= most_iterations:
+        warnings.warn(f"k-means may not have converged in its {most_iterations} iterations", stacklevel=2)
     occupied = [index for index, size in enumerate(model.summary.clusterSizes) if size]
     cluster_id = F.array_position(F.lit(occupied), F.col("prediction")).cast("int")
     return model.transform(vectors).select(*shapes.columns, cluster_id.alias("cluster_id"))

@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from gasalloc.models.shapes import assign_clusters
 from gasalloc.plans import common_sql as sql
 from gasalloc.plans import learning
 from tests.compare import assert_same_rows, run_sql
@@ -174,3 +175,16 @@ def test_the_demand_forecast_uses_nothing_published_from_its_day_on(spark, make_
     )
     assert [row[2] for row in changed] != pytest.approx([row[2] for row in plain])
     assert [row[4] for row in changed] == pytest.approx([row[4] for row in plain])
+
+
+def test_an_infinite_factor_spoils_only_the_zones_that_it_is_connected_with(spark, make_dir):
+    values = [("01", 1, 1.0), ("02", 1, 1.5), ("02", 2, 2.0), ("08", 3, 1.0), ("09", 3, float("inf")), ("09", 4, 1.0)]
+    feed = [(zone, f"2024010{day}", "C", "WKR_18", "1", wkr) for zone, day, wkr in values]
+    estimates = learning.estimate_missing_factors(spark, make_dir(weather_feed=feed)).dropna()
+    assert tuples(estimates, "zone", "day(gas_day)", "round(estimated_wkr, 9)") == [("01", 2, 1.5)]
+
+
+def test_clustering_warns_if_it_is_stopped_early(spark):
+    shapes = spark.range(200).selectExpr("transform(sequence(1, 12), month -> sin(id * month)) AS shape")
+    with pytest.warns(UserWarning, match="converged"):
+        assign_clusters(shapes, 5, most_iterations=1)
