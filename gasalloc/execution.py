@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,12 +24,13 @@ from gasalloc import filesystem
 
 BROADCAST_LIMIT_SETTING = "spark.gasalloc.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+ROWS_PER_TASK_SETTING = "spark.gasalloc.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 4_000_000
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TINY_BYTES = 2 * 1024 * 1024
-_SPLIT_BYTES = 128 * 1024 * 1024
-_TASKS_PER_CORE = 4
-_COPIES_PER_CHUNK = 100_000
+_BYTES_PER_DISTINCT_ROW = 16
+_CHUNKS_PER_TASK = 40
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -118,42 +119,52 @@ def lookup(rows: DataFrame) -> DataFrame:
     return pin(rows).for_join()
 
 
-def _input_splits(rows: DataFrame) -> float:
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-    return min(sum(sizes), 2**63) / _SPLIT_BYTES
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def _tasks_for(rows: DataFrame, yields: Column | int) -> int:
+    """Enough tasks that each makes about the configured number of rows, and at least one per core."""
+    [(made,)] = rows.agg(F.zeroifnull(F.sum(F.lit(yields)))).collect()
+    spark = rows.sparkSession
+    return max(math.ceil(made / _rows_per_task(spark)), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, fan_out: int) -> DataFrame:
-    """Give every core a share of rows that are about to be multiplied by ``fan_out``.
+def spread(rows: DataFrame, yields: Column | int) -> DataFrame:
+    """Deal out rows that are about to be expanded, each into ``yields`` rows.
 
-    Spark sizes tasks by the bytes they read, so a compact registry would be expanded by
-    a handful of tasks. An input with enough splits to fill the cluster is not shuffled.
+    Spark sizes a task by the bytes it reads, and one split of a registry makes billions of point-days.
+    Here the output is counted first, so the tasks follow it and not the present size of the cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = _input_splits(rows)
-    if splits >= cores * _TASKS_PER_CORE:
-        return rows
-    waves = min(max(math.ceil(splits * fan_out / cores), 1), _TASKS_PER_CORE)
-    return rows.repartition(cores * waves)
+    return rows.repartition(_tasks_for(rows, yields))
 
 
-def spread_by(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Partition by ``keys`` at a width that adaptive execution keeps, ahead of a fan-out.
+def spread_by(rows: DataFrame, keys: list[str], yields: int) -> DataFrame:
+    """Like :func:`spread` for the result of an aggregate, keeping the rows of each key in one task.
 
-    The rows of one key end up in one task, so the caller must have bounded their number.
+    The caller must have bounded their number. Rows whose sources are too small to overfill the cores
+    are not counted; others are checkpointed for it, so that the aggregate runs once.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = min(max(math.ceil(_input_splits(rows)), 1), _TASKS_PER_CORE)
-    return rows.repartition(cores * waves, *keys)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    source_bytes = sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    if source_bytes * yields <= cores * _rows_per_task(spark) * _BYTES_PER_DISTINCT_ROW:
+        return rows.repartition(cores, *keys)
+    rows = checkpoint(rows)
+    return rows.repartition(_tasks_for(rows, yields), *keys)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Each row as many times as its column ``count`` says. A huge count is shared out among the tasks."""
-    chunks = rows.selectExpr("*", f"explode(sequence({count}, 1, -{_COPIES_PER_CHUNK})) AS remaining")
-    shared = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    copies = shared.selectExpr("*", f"explode(sequence(1, least(remaining, {_COPIES_PER_CHUNK}))) AS copy")
-    return copies.drop(count, "remaining", "copy")
+    """Each row as many times as its column ``count`` says. A huge count is shared out among the tasks.
+
+    The rows are read twice, so they should be stored or cheap to compute.
+    """
+    size = math.ceil(_rows_per_task(rows.sparkSession) / _CHUNKS_PER_TASK)
+    chunks = rows.selectExpr("*", f"explode(sequence({count}, 1, -{size})) AS remaining")
+    copies = F.least("remaining", F.lit(size))
+    repeated = spread(chunks, copies).select("*", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+    return repeated.drop(count, "remaining", "copy")
 
 
 @contextmanager

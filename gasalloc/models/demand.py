@@ -57,19 +57,13 @@ def fit(feed: DataFrame, forecasts: DataFrame, first_test_day: date) -> DataFram
 def backtest(allocation: Allocation, feed: DataFrame, forecasts: DataFrame, model: DataFrame) -> DataFrame:
     """Per zone and day with a final value: the actual, the neutral and the predicted volume."""
     finals = series_values(feed, FINAL_SERIES).select(*ZONE_DAY, "wkr")
-    days = allocation.loads().where("weather_load IS NOT NULL").join(finals, ZONE_DAY)
+    predicted = F.expr(f"coalesce(sum((forecast - bias) * weight) / sum(weight), {NEUTRAL_FACTOR}) AS predicted_wkr")
+    factors = _each_forecast(finals, forecasts).join(model, ["zone", "priority"], "left")
+    volumes = {"actual_smc": "wkr", "neutral_smc": NEUTRAL_FACTOR, "predicted_smc": "predicted_wkr"}
     return (
-        _each_forecast(days, forecasts)
-        .join(model, ["zone", "priority"], "left")
+        allocation.loads()
+        .where("weather_load IS NOT NULL")
+        .join(factors.groupBy(*ZONE_DAY).agg(predicted, F.max("wkr").alias("wkr")), ZONE_DAY)
         .groupBy(*ZONE_DAY)
-        .agg(
-            F.expr(f"coalesce(sum((forecast - bias) * weight) / sum(weight), {NEUTRAL_FACTOR}) AS predicted_wkr"),
-            *(F.max(name).alias(name) for name in ("wkr", "weather_load", "constant_load")),
-        )
-        .select(
-            *ZONE_DAY,
-            volume_under("wkr").alias("actual_smc"),
-            volume_under(NEUTRAL_FACTOR).alias("neutral_smc"),
-            volume_under("predicted_wkr").alias("predicted_smc"),
-        )
+        .agg(*(F.sum(volume_under(wkr)).alias(name) for name, wkr in volumes.items()))
     )

@@ -17,10 +17,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, pin, spread, spread_by
+from gasalloc.execution import Pinned, checkpoint, pin, repeat_rows, spread, spread_by
 from gasalloc.functions.codes import treatment_bucket
-from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share, daily_volume
-from gasalloc.operators.basis import NO_WEATHER, Basis, mean_factors
+from gasalloc.functions.days import day_count
+from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share, daily_volume, is_finite
+from gasalloc.operators.basis import FEW_TIES, NO_WEATHER, Basis, mean_factors
 from gasalloc.operators.intervals import clip_to, split_by_month
 from gasalloc.operators.registry import attach_zone
 from gasalloc.operators.skew import skew_join
@@ -60,9 +61,16 @@ def attach_weather(days: DataFrame, factors: DataFrame) -> DataFrame:
     return days.join(factors, ZONE_DAY, "left").fillna({"factor_rows": 1})
 
 
-def repeat_ties(days: DataFrame) -> DataFrame:
-    """Write out a row that stands for several tied factors once for each of them."""
-    return days.selectExpr("*", "explode(sequence(1, factor_rows)) AS tie").drop("factor_rows", "tie")
+def repeat_ties(days: DataFrame, basis: Basis) -> DataFrame:
+    """Write out a row that stands for several tied factors once for each; a great many are shared among the tasks."""
+
+    def in_place(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "explode(sequence(1, factor_rows)) AS tie").drop("factor_rows", "tie")
+
+    if basis.ties.most <= FEW_TIES:
+        return in_place(days)
+    few = F.col("factor_rows") <= FEW_TIES
+    return in_place(days.where(few)).unionByName(repeat_rows(checkpoint(days.where(~few)), "factor_rows"))
 
 
 def attach_observatory_weather(days: DataFrame, weather: Pinned) -> DataFrame:
@@ -78,6 +86,13 @@ def with_volumes(days: DataFrame) -> DataFrame:
     )
 
 
+def pool(points: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Sum up the rows or pools that agree in ``keys`` and validity into one that stands for ``point_rows``."""
+    rows = F.expr("sum(point_rows)" if "point_rows" in points.columns else "count(*)").alias("point_rows")
+    volume = F.expr("sum(annual_volume) AS annual_volume")
+    return points.groupBy(*keys, "valid_from", "valid_to").agg(rows, volume, *further)
+
+
 def counted_days(points: DataFrame, basis: Basis) -> DataFrame:
     """The point-days of the rows, made where they are. Each stands for ``factor_rows`` equal rows."""
     days = expand_valid_days(attach_zone(points, basis.zones), basis.profiles)
@@ -86,7 +101,7 @@ def counted_days(points: DataFrame, basis: Basis) -> DataFrame:
 
 def volume_under(wkr: str | float, factor_rows: str | int = 1) -> Column:
     """The volume of a row of :meth:`Allocation.loads` under ``factor_rows`` factors with mean ``wkr``."""
-    return F.expr(f"(weather_load * {wkr} + constant_load) * {factor_rows}")
+    return F.expr(f"(weather_load * {wkr} + constant_load) * load_scale * {factor_rows}")
 
 
 def treatment_split(rows: DataFrame) -> DataFrame:
@@ -135,11 +150,14 @@ class Allocation:
 
     def counted_days(self) -> DataFrame:
         """The rows of :meth:`days`, with those that only repeat a tied factor held as a count, ``factor_rows``."""
-        return counted_days(spread(clip_to(self.points, self.window), self.window.days), self.basis)
+        return counted_days(self._spread(clip_to(self.points, self.window)), self.basis)
+
+    def _spread(self, points: DataFrame) -> DataFrame:
+        return spread(points, day_count("valid_from", "valid_to") * self.basis.ties.usual)
 
     def days(self) -> DataFrame:
         """One row per registry row and valid day."""
-        return repeat_ties(self.counted_days())
+        return repeat_ties(self.counted_days(), self.basis)
 
     def anomalous_days(self) -> DataFrame:
         """The rows of :meth:`days` that have no volume, without producing the others first.
@@ -153,9 +171,9 @@ class Allocation:
         points = self.zoned_points().withColumn(
             "always_fails", F.expr(f"annual_volume IS NULL OR rate_zone = '{NO_WEATHER}'")
         )
-        affected = spread(points.join(failing.for_join(lambda rows: rows.select(*case).distinct()), case), 1)
+        affected = self._spread(points.join(failing.for_join(lambda rows: rows.select(*case).distinct()), case))
         days = attach_weather(expand_valid_days(affected, failing, case), self.basis.factors.for_join())
-        return repeat_ties(with_volumes(days))
+        return repeat_ties(with_volumes(days), self.basis)
 
     def _pooled_days(self, *by: str) -> DataFrame:
         """The days of pools of registry rows, before any weather is applied.
@@ -168,12 +186,8 @@ class Allocation:
         points = clip_to(self.points, self.window)
         by_station = "station" in by
         keys = list(dict.fromkeys([*by, "station" if by_station else "zone", "profile"]))
-        pools = (
-            (points if by_station else attach_zone(points, self.basis.zones))
-            .groupBy(*keys, "valid_from", "valid_to")
-            .agg(F.expr("count(*) AS point_rows"), F.expr("sum(annual_volume) AS annual_volume"))
-        )
-        pools = spread_by(pools, keys)
+        pools = pool(points if by_station else attach_zone(points, self.basis.zones), keys)
+        pools = spread_by(pools, keys, self.window.days)
         return expand_valid_days(attach_zone(pools, self.basis.zones) if by_station else pools, self.basis.profiles)
 
     def pooled(self, *by: str, per_factor: bool = False) -> DataFrame:
@@ -192,17 +206,25 @@ class Allocation:
         """Per ``by``, zone and day, the volume as a function of the factor; see :func:`volume_under`.
 
         One pass over the registry thus serves any number of weather scenarios. The two loads are
-        null where no row has a volume and both coefficients; ``row_count`` counts all rows.
+        null where no row has a volume and both coefficients; ``row_count`` counts all rows. An infinite
+        volume cannot be multiplied in beforehand, so it gets a further row, as the ``load_scale`` of its shares.
         """
-        complete = F.expr("c_wkr IS NOT NULL AND c_const IS NOT NULL")
+        complete, infinite = F.expr("c_wkr IS NOT NULL AND c_const IS NOT NULL"), ~is_finite("annual_volume")
+        apart = {
+            "load_scale": F.when(infinite, F.col("annual_volume")).otherwise(1.0),
+            "shares": F.when(infinite, F.struct("c_wkr", "c_const")),
+            "annual_volume": F.when(infinite, 1.0).otherwise(F.col("annual_volume")),
+        }
         return (
             self._pooled_days(*by)
-            .groupBy(*by, *ZONE_DAY)
+            .withColumns(apart)
+            .groupBy(*by, *ZONE_DAY, "load_scale", "shares")
             .agg(
                 F.sum(F.when(complete, daily_volume(F.col("c_wkr")))).alias("weather_load"),
                 F.sum(F.when(complete, daily_volume(F.col("c_const")))).alias("constant_load"),
                 F.sum("point_rows").alias("row_count"),
             )
+            .drop("shares")
         )
 
     def months(self) -> DataFrame:

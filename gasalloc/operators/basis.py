@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gasalloc.execution import Pinned, pin, spread_by
@@ -18,6 +18,9 @@ from gasalloc.periods import Period
 # The rate zone of all rows that get no weather factor; no real code is empty.
 NO_WEATHER = ""
 
+# Up to this many tied factors are written out in the task that holds the point-day.
+FEW_TIES = 32
+
 # What the rate table holds for a stretch of days, and how each value adds up.
 RATE_FOLDS = {
     "row_count": "sum",
@@ -42,12 +45,22 @@ def profile_coverage(profiles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Basis:
-    """Zones of the physical stations, profile days and counted daily factors, computed once for a window."""
+    """Zones of the physical stations, profile days and counted daily factors, computed once for a window.
+
+    ``publications`` are the counted feed rows behind the factors, without the days that were only filled in.
+    """
 
     window: Period
     zones: Pinned
     profiles: Pinned
-    factors: Pinned | None
+    factors: Pinned | None = None
+    publications: DataFrame | None = None
+
+    @cached_property
+    def ties(self) -> Row:
+        """The ``most`` tied factors of any day, and the ``usual`` rows that a point-day becomes in its task."""
+        usual = f"try_divide(sum(least(factor_rows, {FEW_TIES})), approx_count_distinct(zone)) / {self.window.days}"
+        return self.factors.rows.selectExpr("greatest(max(factor_rows), 1) most", f"greatest({usual}, 1) usual").first()
 
     def attach_rate_zone(self, zoned: DataFrame) -> DataFrame:
         """Add the ``rate_zone`` under which a row finds its rates: its zone if that has factors."""
@@ -74,8 +87,9 @@ class Basis:
         )
         # Each profile day is taken twice: once to meet every zone of that day, once to meet none.
         factors = self.factors.for_join(lambda rows: mean_factors(rows).selectExpr("*", "true AS has_weather"))
+        zones = self.factors.count // self.window.days + 1
         return (
-            fill_days(spread_by(profile_days, ["profile"]), ["profile"], self.window)
+            fill_days(spread_by(profile_days, ["profile"], zones), ["profile"], self.window)
             .selectExpr("*", "explode(array(true, false)) AS has_weather")
             .join(factors, ["gas_day", "has_weather"], "left")
             .where("zone IS NOT NULL OR NOT has_weather")

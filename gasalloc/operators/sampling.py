@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import checkpoint, lookup, pin, stage
+from gasalloc.execution import lookup, pin, stage
 from gasalloc.functions.codes import has_point_id
 from gasalloc.functions.days import day_count
 from gasalloc.functions.volumes import is_finite, total
@@ -17,7 +17,8 @@ from gasalloc.operators.intervals import clip_to
 _BUDGET_MARGIN = 0.9
 # The part of a stratum's sample that is drawn evenly, so that rows without volume can be drawn too.
 _EVEN_SHARE = 0.1
-_UNIT = ["company", "station", "profile", "annual_volume", "valid_from", "valid_to"]
+_LOT_RANGES = 1024
+_UNIT = ["point_id", "company", "station", "profile", "annual_volume", "valid_from", "valid_to"]
 _STRATUM = ["company", "first_month", "last_month"]
 
 
@@ -40,61 +41,74 @@ def estimate_company_volumes(allocation: Allocation, budget: int) -> DataFrame:
     and the largest are always taken. Companies share the budget equally, because each is judged
     by its own relative error. Weights are scaled so that a stratum's sample reproduces its known
     volume-days; what is left to chance is only the mix of profiles and weather.
+
+    One pass adds up totals map-side, and a second draws at the scan. Equal rows have the same lot and are
+    allocated once. A mass of them would stand or fall together, so the totals are kept by range of lots:
+    a crowded range is passed on whole, and its rows get the chance of all their copies.
     """
-    units = stage(_sampling_units(allocation), "units")
-    by_size = "coalesce(try_divide(size, stratum_size), 1 / units)"
-    share = f"{1 - _EVEN_SHARE} * {by_size} + {_EVEN_SHARE}D / units"
-    chance = F.expr(f"IF(draws >= units OR size IS NULL, 1, least(1, draws * ({share})))")
-    lot = F.xxhash64(*_UNIT) / 2.0**64 + 0.5
-    candidates = units.join(lookup(_plan_strata(units, budget)), _STRATUM).withColumn("chance", chance)
-    sample = pin(candidates.where(lot <= F.col("chance")))
-    calibration = sample.rows.groupBy(*_STRATUM).agg(
-        F.expr(
-            """try_divide(max(stratum_size) - sum(IF(chance = 1, coalesce(size, 0), 0)),
-                          sum(IF(chance < 1, size / chance, 0))) AS scale"""
-        )
+    rows = _candidates(allocation)
+    ranges = rows.groupBy(*_STRATUM, "lot_range").agg(F.expr("count(*) AS rows"), total("size"))
+    planned = rows.join(lookup(_plan_draws(ranges, budget)), [*_STRATUM, "lot_range"])
+    passed = planned.where(F.col("crowded") | (F.col("lot") <= _chance("1")))
+    units = passed.groupBy(*passed.columns).agg(F.expr("count(*) AS copies"))
+    sample = pin(units.withColumn("chance", _chance("IF(crowded, copies, 1)")).where("lot <= chance"))
+
+    scale = F.expr(
+        """try_divide(max(stratum_size) - sum(IF(chance = 1, coalesce(size * copies, 0), 0)),
+                      sum(IF(chance < 1, size * copies / chance, 0))) AS scale"""
     )
-    weighted = sample.rows.join(lookup(calibration), _STRATUM).withColumn(
+    calibration = sample.for_join(lambda drawn: drawn.groupBy(*_STRATUM).agg(scale))
+    weighted = sample.rows.join(calibration, _STRATUM).withColumn(
         "annual_volume", F.expr("annual_volume * copies * IF(chance = 1, 1, coalesce(scale, 1) / chance)")
     )
-    months = allocation.of(weighted).months().where("priced_rows > 0")
-    return months.groupBy("company", "month").agg(
+    days = allocation.of(weighted).pooled("company").where("smc IS NOT NULL")
+    return days.groupBy("company", "month").agg(
         F.sum("smc").alias("estimated_smc"), F.lit(sample.count).cast("long").alias("sampled_rows")
     )
 
 
-def _sampling_units(allocation: Allocation) -> DataFrame:
-    """The rows that can yield a volume. Rows that allocate alike are one unit, drawn once for all ``copies``."""
+def _candidates(allocation: Allocation) -> DataFrame:
+    """The rows that can yield a volume, with their stratum, their ``size`` and a ``lot`` between 0 and 1."""
     basis = allocation.basis
-    with_weather = basis.zones.rows.join(basis.factors.rows.select("zone").distinct(), "zone").select("station")
-    coverage = profile_coverage(basis.profiles.rows.dropna(subset=["c_wkr", "c_const"]))
+    with_weather = basis.zones.for_join(lambda zones: zones.join(basis.factors.for_join(), "zone", "left_semi"))
+    coverage = basis.profiles.for_join(lambda days: profile_coverage(days.dropna(subset=["c_wkr", "c_const"])))
     covered = F.expr("profile = covered_profile AND first_day <= valid_to AND last_day >= valid_from")
-    size = F.abs("annual_volume") * F.col("copies") * day_count("valid_from", "valid_to")
+    size, lot = F.abs("annual_volume") * day_count("valid_from", "valid_to"), F.xxhash64(*_UNIT) / 2.0**64 + 0.5
     return (
         clip_to(allocation.points, allocation.window)
         .where("annual_volume IS NOT NULL")
-        .join(lookup(with_weather), "station", "left_semi")
-        .join(lookup(coverage), covered, "left_semi")
-        .groupBy(*_UNIT)
-        .agg(F.expr("count(*) AS copies"))
-        .withColumns(
-            {
-                "first_month": F.trunc("valid_from", "month"),
-                "last_month": F.trunc("valid_to", "month"),
-                "size": F.when(is_finite("annual_volume"), size),
-            }
+        .join(with_weather, "station", "left_semi")
+        .join(coverage, covered, "left_semi")
+        .select(
+            *_UNIT,
+            F.trunc("valid_from", "month").alias("first_month"),
+            F.trunc("valid_to", "month").alias("last_month"),
+            F.when(is_finite("annual_volume"), size).alias("size"),
+            lot.alias("lot"),
+            F.floor(lot * _LOT_RANGES).alias("lot_range"),
         )
     )
 
 
-def _plan_strata(units: DataFrame, budget: int) -> DataFrame:
-    """How many ``draws`` each stratum gets: all units if they fit, else by size with a floor for small strata."""
-    strata = units.groupBy(*_STRATUM).agg(F.expr("count(*) AS units"), F.expr("coalesce(sum(size), 0) AS stratum_size"))
-    strata = checkpoint(strata)
-    all_units, companies = strata.agg(total("units"), F.count_distinct("company")).first()
-    if all_units <= budget:
-        return strata.withColumn("draws", F.col("units"))
-    company = "OVER (PARTITION BY company)"
+def _chance(copies: str) -> Column:
+    share = f"{1 - _EVEN_SHARE} * coalesce(try_divide(size, stratum_size), 1 / rows) + {_EVEN_SHARE}D / rows"
+    return F.expr(f"IF(draws >= rows OR size IS NULL, 1, least(1, {copies} * draws * ({share})))")
+
+
+def _plan_draws(ranges: DataFrame, budget: int) -> DataFrame:
+    """For each range, whether it is ``crowded``, and its stratum's ``rows``, size and ``draws``.
+
+    All rows are drawn if they fit; else a stratum's draws follow its size, with a floor for small strata.
+    The windows see one row per company and pair of months.
+    """
+    strata = ranges.groupBy(*_STRATUM).agg(
+        total("rows"), F.sum("size").alias("stratum_size"), F.expr("collect_list(struct(lot_range, rows)) AS ranges")
+    )
+    company, overall = "OVER (PARTITION BY company)", "OVER (PARTITION BY rows > 0)"
     by_size = f"coalesce(try_divide(stratum_size, sum(stratum_size) {company}), 0)"
     share = f"{1 - 2 * _EVEN_SHARE} * {by_size} + {2 * _EVEN_SHARE}D / count(*) {company}"
-    return strata.withColumn("draws", F.expr(share) * (_BUDGET_MARGIN * budget / companies))
+    per_company = f"{_BUDGET_MARGIN * budget} / cardinality(collect_set(company) {overall})"
+    draws = F.expr(f"IF(sum(rows) {overall} <= {budget}, rows, ({share}) * {per_company})")
+    planned = strata.withColumn("draws", draws).selectExpr("*", "inline(ranges) AS (lot_range, range_rows)")
+    crowded = f"range_rows > 2 * rows / {_LOT_RANGES} + 10 AS crowded"
+    return planned.selectExpr(*_STRATUM, "lot_range", "rows", "stratum_size", "draws", crowded)

@@ -1,8 +1,7 @@
-"""Select, combine and cap the company and treatment segments of a table."""
+"""Select and combine the company and treatment segments of a table."""
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,15 +28,3 @@ def side_by_side(key: list[str], *parts: DataFrame) -> DataFrame:
     """
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return rows.groupBy(*key).agg(*(total(name) for name in rows.columns if name not in key))
-
-
-def cap_rows(rows: DataFrame, available: int, cap: int) -> DataFrame:
-    """Exactly ``cap`` of the ``available`` rows, or all of them if there are no more.
-
-    A plain limit would shuffle up to ``cap`` rows from every task. The rows are first thinned to
-    ten standard deviations above the cap, which also draws them from all over the table.
-    """
-    if available <= cap:
-        return rows
-    wanted = cap + 10 * math.sqrt(cap) + 100
-    return rows.sample(min(wanted / available, 1.0), seed=0).limit(cap)

@@ -1,13 +1,13 @@
-"""Join a large table, in which one key may hold much of the rows, to a table that grows with it."""
+"""Join and expand a large table in which one key may hold much of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, pin
+from gasalloc.execution import Pinned, pin, spread, spread_by, stage
 
 HOT_KEY_SETTING = "spark.gasalloc.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -47,3 +47,18 @@ def skew_join(rows: DataFrame, table: Pinned, keys: Sequence[str], how: str = "i
     salted = with_pieces(rows, keys, hot).withColumn("salt", F.expr("spark_partition_id() % pieces"))
     replicated = with_pieces(table.rows, keys, hot).withColumn("salt", F.expr("explode(sequence(0, pieces - 1))"))
     return salted.drop("pieces").join(replicated.drop("pieces"), [*keys, "salt"], how).drop("salt")
+
+
+def expand_by_key(rows: DataFrame, key: str, yields: int, expand: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``expand``, which turns each row into up to ``yields`` rows and then aggregates those within their ``key``.
+
+    The rows of an ordinary key meet in one task first, so that what they expand to is never shuffled.
+    Those of a hot key are scattered instead; so few keys collapse to almost nothing in each task.
+    """
+    rows = stage(rows, "keyed")
+    hot = hot_keys(rows, [key])
+    if hot.count == 0:
+        return expand(spread_by(rows, [key], yields))
+    marked = with_pieces(rows, [key], hot)
+    ordinary = expand(spread_by(marked.where("pieces = 1").drop("pieces"), [key], yields))
+    return ordinary.unionByName(expand(spread(marked.where("pieces > 1").drop("pieces"), yields)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import repeat_rows
+from gasalloc.execution import checkpoint, repeat_rows
 from gasalloc.functions.volumes import NEUTRAL_FACTOR, total
 from gasalloc.modes import FINAL_SERIES, FORECAST_SERIES, Series, series_of
 from gasalloc.operators.intervals import fill_days, filter_window, on_every_day
@@ -91,7 +91,7 @@ def counted_revisions(feed: DataFrame) -> DataFrame:
 
 def latest_revision(feed: DataFrame) -> DataFrame:
     """Like :func:`counted_revisions`, with one row per feed row."""
-    return repeat_rows(counted_revisions(feed), "factor_rows")
+    return repeat_rows(checkpoint(counted_revisions(feed)), "factor_rows")
 
 
 def current_values(feed: DataFrame) -> DataFrame:
@@ -176,4 +176,5 @@ def counted_factors(feed: DataFrame, window: Period, mode: str) -> DataFrame:
 
 def daily_weather_factors(feed: DataFrame, window: Period, mode: str) -> DataFrame:
     """A factor for every zone seen in the window on every one of its days, one row per tie."""
-    return repeat_rows(counted_factors(feed, window, mode).select(*ZONE_DAY, "wkr", "factor_rows"), "factor_rows")
+    factors = counted_factors(feed, window, mode).select(*ZONE_DAY, "wkr", "factor_rows")
+    return repeat_rows(checkpoint(factors), "factor_rows")

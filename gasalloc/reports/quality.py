@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import lookup, pin, spread, spread_by
+from gasalloc.execution import lookup, pin, spread_by
 from gasalloc.functions.codes import ALL, has_point_id, treatment_group
 from gasalloc.functions.days import day_count, day_mask
-from gasalloc.functions.volumes import settled, total
+from gasalloc.functions.volumes import daily_volume, settled, total
 from gasalloc.operators import aggregates
-from gasalloc.operators.allocation import DETAIL_SEGMENT, Allocation, counted_days, treatment_split
+from gasalloc.operators.allocation import DETAIL_SEGMENT, Allocation, counted_days, pool, treatment_split
 from gasalloc.operators.anomalies import anomalous_months
 from gasalloc.operators.intervals import clip_to, merge_days, merge_intervals, split_by_month
+from gasalloc.operators.registry import FALLBACK, PRIMARY
 from gasalloc.operators.segments import side_by_side
-from gasalloc.operators.skew import skew_join
+from gasalloc.operators.skew import expand_by_key, skew_join
+from gasalloc.periods import Period
 
 
 def segment_counts(allocation: Allocation) -> DataFrame:
@@ -40,6 +44,37 @@ def null_counts(allocation: Allocation) -> DataFrame:
     )
 
 
+def control_totals(allocation: Allocation, fallback_months: Collection[Period] = ()) -> DataFrame:
+    """The figures of every detail file, and those of each month's files together under company and bucket ``ALL``.
+
+    ``source`` names the month's registry. A point counts once among a row's anomalies, with the mean annual
+    volume of its anomalous days. Only anomalous points are told apart; all other rows collapse map-side.
+    """
+    overall = f"'{ALL}' AS company, '{ALL}' AS bucket"
+    rows = treatment_split(allocation.months()).selectExpr(
+        "month",
+        f"inline(array(struct(company, bucket), struct({overall})))",
+        "IF(anomaly_rows > 0, point_id, NULL) AS point_id",
+        "row_count",
+        "null_wkr_rows AS null_wkr",
+        "anomaly_rows AS null_smc",
+        "smc",
+        "IF(anomaly_rows > 0, annual_volume, NULL) AS annual_volume",
+    )
+    every_month = ", ".join(f"struct('{period.month}' AS month, {overall})" for period in allocation.window.months())
+    blanks = allocation.points.sparkSession.range(1, numPartitions=1).selectExpr(f"inline(array({every_month}))")
+    sums = [total(name) for name in ("row_count", "null_wkr", "null_smc", "smc")]
+    mean_volume = "sum(annual_volume * null_smc) / sum(IF(annual_volume IS NULL, NULL, null_smc)) AS anomalous_volume"
+    source = F.when(F.col("month").isin([period.month for period in fallback_months]), FALLBACK).otherwise(PRIMARY)
+    return (
+        rows.unionByName(blanks, allowMissingColumns=True)
+        .groupBy(*DETAIL_SEGMENT, "point_id")
+        .agg(*sums, F.expr(mean_volume))
+        .groupBy(*DETAIL_SEGMENT)
+        .agg(source.alias("source"), *sums, F.expr("count(point_id) AS anomalous_points"), total("anomalous_volume"))
+    )
+
+
 def anomaly_causes(allocation: Allocation, stations: DataFrame) -> DataFrame:
     """By month, the anomalies that each kind of input defect causes; the first defect on the way counts."""
     listed = stations.groupBy("station").agg(F.expr("bool_or(station <=> physical_station) AS physical"))
@@ -111,26 +146,25 @@ def multiplied_allocations(allocation: Allocation) -> DataFrame:
     )
     overlapping = pin(overlapping.select("point_id").distinct())
 
-    def by_day(rows: DataFrame, unit: list[str]) -> DataFrame:
-        priced = counted_days(rows, allocation.basis).where("smc IS NOT NULL")
-        counted = priced.groupBy(*unit, "points", "gas_day").agg(
-            F.expr("sum(factor_rows) AS copies"),
-            F.expr("IF(sum(factor_rows) > 1, sum(smc * factor_rows) - max(smc), 0) AS excess_smc"),
-        )
+    def by_day(pools: DataFrame, unit: list[str]) -> DataFrame:
+        priced = counted_days(pools, allocation.basis).where("smc IS NOT NULL")
+        greatest = F.max(F.greatest(daily_volume(F.col("k"), "lowest"), daily_volume(F.col("k"), "highest")))
+        copies = F.expr("sum(factor_rows * (point_rows DIV points))")
+        excess = F.when(copies > 1, F.expr("sum(smc * factor_rows)") - greatest).otherwise(0)
+        counted = priced.groupBy(*unit, "points", "gas_day").agg(copies.alias("copies"), excess.alias("excess_smc"))
         return counted.drop(*unit)
 
     # Within one sign of the volume, the same copy is the greatest for all points of a pool.
-    pool = ["station", "profile", "valid_from", "valid_to", "negative"]
-    pools = (
-        skew_join(points, overlapping, ["point_id"], "left_anti")
-        .withColumn("negative", F.expr("annual_volume < 0"))
-        .groupBy(*pool)
-        .agg(F.expr("count(*) AS points"), total("annual_volume"))
-    )
-    singles = skew_join(points, overlapping, ["point_id"], "left_semi").withColumn("points", F.expr("1L"))
+    alike, days = ["station", "profile"], allocation.window.days
+    apart = skew_join(points, overlapping, ["point_id"], "left_anti").selectExpr("*", "annual_volume < 0 AS negative")
+    across_points = pool(apart, [*alike, "negative"]).selectExpr(
+        "*", "point_rows AS points", "annual_volume AS lowest", "annual_volume AS highest"
+    )
+    extremes = F.expr("min(annual_volume) AS lowest"), F.expr("max(annual_volume) AS highest"), F.expr("1L AS points")
+    within_points = pool(skew_join(points, overlapping, ["point_id"], "left_semi"), ["point_id", *alike], *extremes)
     return (
-        by_day(spread_by(pools, ["station", "profile"]), pool)
-        .unionByName(by_day(spread(singles, allocation.window.days), ["point_id"]))
+        by_day(spread_by(across_points, alike, days), [*alike, "negative", "valid_from", "valid_to"])
+        .unionByName(expand_by_key(within_points, "point_id", days, lambda pools: by_day(pools, ["point_id"])))
         .groupBy("gas_day")
         .agg(
             F.expr("sum(points) AS point_days"),

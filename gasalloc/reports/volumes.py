@@ -166,7 +166,7 @@ def weather_effect(allocation: Allocation) -> DataFrame:
         .agg(
             F.sum(volume_under("wkr", "factor_rows")).alias("smc"),
             F.sum(volume_under(NEUTRAL_FACTOR, "factor_rows")).alias("smc_no_wkr"),
-            F.expr("sum(weather_load * factor_rows) AS sensitivity"),
+            F.expr("sum(weather_load * load_scale * factor_rows) AS sensitivity"),
         )
         .withColumn("weather_effect", settled(F.expr("smc - smc_no_wkr")))
         .select("zone", "usage_type", "month", "smc", "smc_no_wkr", "weather_effect", "sensitivity")

@@ -6,6 +6,7 @@ import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gasalloc.execution import concurrently, lookup, pin, spread
 from gasalloc.filesystem import child
@@ -30,18 +31,18 @@ _COLUMNS = (
     "k",
     "smc",
 )
-_USUAL_PROFILE_DAYS = 366
 
 
 def allocate_by_observatory(inputs: Inputs) -> DataFrame:
     """Point-day rows without a window or validity. Alias stations count too: each names an observatory."""
-    points, stations, profiles, weather = concurrently(
+    stations, profiles, weather = concurrently(
         inputs.spark,
-        lambda: spread(inputs.snapshot(), _USUAL_PROFILE_DAYS),
         lambda: lookup(inputs.stations(with_observatory=True)),
         lambda: pin(inputs.profiles()),
         lambda: pin(inputs.observatory_weather()),
     )
+    lengths = profiles.for_join(lambda rows: rows.groupBy("profile").agg(F.count("*").alias("days")))
+    points = spread(inputs.snapshot().join(lengths, "profile"), F.col("days"))
     days = expand_by_profile(points.join(stations, "station", "left"), profiles)
     return with_volumes(attach_observatory_weather(days, weather)).selectExpr(*_COLUMNS)
 

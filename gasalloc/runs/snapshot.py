@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gasalloc.execution import concurrently
+from gasalloc.execution import concurrently, stage
 from gasalloc.filesystem import child
 from gasalloc.functions.codes import COMPANIES, TREATMENT_GROUPS
-from gasalloc.functions.volumes import total
 from gasalloc.modes import STANDARD_MODES
 from gasalloc.operators.aggregates import aggregate_snapshot
 from gasalloc.operators.allocation import DETAIL_COLUMNS, Allocation
-from gasalloc.operators.segments import cap_rows, filter_segment, union_segments
+from gasalloc.operators.extracts import cap_rows, rows_per_lot
+from gasalloc.operators.segments import filter_segment, union_segments
 from gasalloc.operators.weather import require_series
 from gasalloc.periods import Period
 from gasalloc.runs.loading import load_snapshot_allocation
@@ -49,24 +50,24 @@ def write_segment_extracts(allocation: Allocation, output: str, cap: int = EXTRA
     Each goes to a folder under ``output/extracts``. The result has one row per extract, with
     the rows that were available and the rows that its files hold.
     """
-    spark = allocation.points.sparkSession
-    days = allocation.days().selectExpr(*_EXTRACT_COLUMNS)
-    sizes = allocation.pooled(*_SEGMENT).groupBy(*_SEGMENT).agg(total("row_count"))
-    available = {(row.company, row.treatment_group): row.row_count for row in sizes.collect()}
+    allocation = allocation.of(stage(allocation.points, "snapshot"))
+    lots: dict[tuple[str, str], dict[int, int]] = defaultdict(dict)
+    for company, group, lot, row_count in rows_per_lot(allocation, *_SEGMENT).collect():
+        lots[company, group][lot] = row_count
 
     def write(name: str, rows: DataFrame, available_rows: int) -> DataFrame:
-        written = publish_csv(rows, child(output, "extracts", name))
+        written = publish_csv(rows.selectExpr(*_EXTRACT_COLUMNS), child(output, "extracts", name))
         return written.selectExpr(
             f"'{name}' AS extract_name", f"{available_rows}L AS available_rows", "count(*) AS written_rows"
         )
 
     def write_segment(name: str, segment: tuple[str, str]) -> DataFrame:
-        available_rows = available.get(segment, 0)
-        return write(name, cap_rows(filter_segment(days, *segment), available_rows, cap), available_rows)
+        own = allocation.of(filter_segment(allocation.points, *segment))
+        return write(name, cap_rows(own, lots[segment], cap), sum(lots[segment].values()))
 
     counts = concurrently(
-        spark,
-        partial(write, FULL_EXTRACT, days, sum(available.values())),
+        allocation.points.sparkSession,
+        partial(write, FULL_EXTRACT, allocation.days(), sum(sum(own.values()) for own in lots.values())),
         *(partial(write_segment, name, segment) for name, segment in _SEGMENTS.items()),
     )
     return union_segments(*counts)

@@ -64,11 +64,10 @@ class ZoneVolumes(DailyFactors):
         changed, previous = self.factors.read(), self.factors.read(before=batch_id)
         if previous is not None:
             changed = changed.join(changed.subtract(previous), ZONE_DAY, "left_semi")
-        repriced = mean_factors(changed).join(self.loads, ZONE_DAY).select(
-            *ZONE_DAY,
-            F.zeroifnull(volume_under("wkr", "factor_rows")).alias("smc"),
-            F.zeroifnull(volume_under(NEUTRAL_FACTOR, "factor_rows")).alias("smc_no_wkr"),
-            F.expr("row_count * factor_rows AS row_count"),
+        repriced = mean_factors(changed).join(self.loads, ZONE_DAY).groupBy(*ZONE_DAY).agg(
+            F.zeroifnull(F.sum(volume_under("wkr", "factor_rows"))).alias("smc"),
+            F.zeroifnull(F.sum(volume_under(NEUTRAL_FACTOR, "factor_rows"))).alias("smc_no_wkr"),
+            F.expr("sum(row_count * factor_rows) AS row_count"),
             F.expr(f"{batch_id}L AS batch_id"),
         )
         self.volumes.upsert(repriced, batch_id)
