@@ -19,11 +19,12 @@ from gasalloc.runs.snapshot import allocate_snapshot, run_snapshot, write_segmen
 from gasalloc.session import build_session
 from gasalloc.sources.inputs import TABLE_NAMES, Inputs
 from gasalloc.sources.sinks import write_csv
+from gasalloc.sources.tables import superseded_folders
 
 
 def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:
     found = Inputs.in_folder(spark, arguments.data) if arguments.data else Inputs(spark)
-    given = {name: getattr(arguments, name) for name in (*TABLE_NAMES, "weather_before", "multi_line")}
+    given = {name: getattr(arguments, name) for name in (*TABLE_NAMES, "weather_before")}
     return replace(found, **{name: value for name, value in given.items() if value})
 
 
@@ -54,26 +55,32 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise ValueError(f"{arguments.name} does not take {', '.join(unknown)}")
     if arguments.window:
         options["window"] = Period.parse(*arguments.window)
-    result = job(spark, arguments.data, **options)
+    result = job(spark, _inputs(spark, arguments), **options)
     if arguments.result:
         write_csv(result, arguments.result)
     else:
         result.show(truncate=False)
 
 
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in superseded_folders(spark, arguments.folder):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     window = {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "the first and last gas day, as yyyy-MM-dd or yyyyMMdd"}
 
     located = argparse.ArgumentParser(add_help=False)
-    located.add_argument("--output", required=True, help="the folder to publish into")
     located.add_argument("--data", help="a folder that holds the input tables under their usual names")
     for role, table in TABLE_NAMES.items():
         flag = "--" + role.removesuffix("_path").replace("_", "-")
         located.add_argument(flag, dest=role, metavar="PATH", help=f"where {table} is, if not in the data folder")
     located.add_argument("--weather-before", metavar="STAMP", help="ignore the weather issued from this stamp on")
-    located.add_argument("--multi-line", action="store_true", help="CSV cells may hold line breaks inside quotes")
 
-    windowed = argparse.ArgumentParser(add_help=False, parents=[located])
+    publishing = argparse.ArgumentParser(add_help=False, parents=[located])
+    publishing.add_argument("--output", required=True, help="the folder to publish into")
+
+    windowed = argparse.ArgumentParser(add_help=False, parents=[publishing])
     windowed.add_argument("--window", required=True, **window)
     windowed.add_argument("--mode", default=BEST, help="best, cons, prev, or a series such as p1_11")
 
@@ -88,13 +95,12 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--extracts", action="store_true", help="also write the detail and its capped extracts")
     snapshot.set_defaults(action=_snapshot)
 
-    observatory = commands.add_parser("observatory", parents=[located], help="allocate on measured weather")
+    observatory = commands.add_parser("observatory", parents=[publishing], help="allocate on measured weather")
     observatory.add_argument("--stamp", help="the name of this run's folder; by default the current time")
     observatory.set_defaults(action=_observatory)
 
-    job = commands.add_parser("job", help="run one of the ready-made jobs")
+    job = commands.add_parser("job", parents=[located], help="run one of the ready-made jobs")
     job.add_argument("name", choices=JOBS, metavar="NAME")
-    job.add_argument("--data", required=True, help="a folder that holds the input tables under their usual names")
     job.add_argument("--window", **window)
     job.add_argument("--mode", help="the weather to use, for the jobs that have a choice")
     job.add_argument("--inbox", help="the folder in which a stream's Parquet files arrive")
@@ -102,6 +108,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--result", metavar="PATH", help="write the returned rows here as CSV instead of printing some")
     job.set_defaults(action=_job)
 
+    superseded = commands.add_parser("superseded", help="list the folders of stored tables that are no longer needed")
+    superseded.add_argument("folder", help="the output folder of one or more jobs")
+    superseded.set_defaults(action=_superseded)
+
     commands.add_parser("jobs", help="list the ready-made jobs")
     return parser
 

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gasalloc.execution import stage
 from gasalloc.functions.volumes import total
-from gasalloc.operators.allocation import Allocation
+from gasalloc.operators.allocation import Allocation, pool
+from gasalloc.operators.intervals import clip_to
 
 SNAPSHOT_MEASURES = ("smc", "smc_no_wkr", "k", "k_no_wkr", "annual_volume")
 MEASURES = (*SNAPSHOT_MEASURES, "c_const", "c_wkr")
@@ -27,6 +29,12 @@ def sum_measures(rows: DataFrame, key: Sequence[str], measures: Sequence[str] =
     return rows.groupBy(*key).agg(*map(total, measures))
 
 
+def shared_pools(allocation: Allocation) -> Allocation:
+    """The registry summed up once and stored, as far as all three aggregates allow; each can start from the result."""
+    keys = ["company", "vat_id", "treatment", "treatment_group", "station", "profile"]
+    return allocation.of(stage(pool(clip_to(allocation.points, allocation.window), keys), "pools"))
+
+
 def aggregate_by_company(allocation: Allocation) -> DataFrame:
     """Daily sums by company class, treatment group and usage type.
 

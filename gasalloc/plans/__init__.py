@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of input tables.
 
-Each takes a session and the folder, has defaults for everything else, and returns a DataFrame.
+Each takes a session and the folder, or ``Inputs`` that locate the tables one by one, has defaults for
+everything else, and returns a DataFrame.
 A job that stores something does so under ``output``; without one it uses a folder that lasts as
 long as the Spark application. A ``*_sql`` module states the results of its neighbour's jobs in
 plain DuckDB SQL, row by row and without any shortcut, and the tests hold the jobs to it.

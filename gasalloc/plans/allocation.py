@@ -9,12 +9,12 @@ from gasalloc.periods import Period
 from gasalloc.plans.defaults import WINDOW, destination
 from gasalloc.runs.allocation import OUTPUTS
 from gasalloc.runs.loading import load_allocation, load_company_allocation
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.sinks import read_csv, write_csv
 
 
-def _publish(spark: SparkSession, data_dir: str, window: Period, output: str | None, name: str) -> DataFrame:
-    rows = OUTPUTS[name].rows(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+def _publish(spark: SparkSession, data: Data, window: Period, output: str | None, name: str) -> DataFrame:
+    rows = OUTPUTS[name].rows(load_company_allocation(Inputs.of(spark, data), window))
     path = destination(spark, output, name)
     write_csv(rows, path, OUTPUTS[name].split_by)
     # Expanding the registry again is several times cheaper than parsing the detail's files.
@@ -22,39 +22,39 @@ def _publish(spark: SparkSession, data_dir: str, window: Period, output: str | N
 
 
 def allocation_detail(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """Each point's volume on each of its valid days, written by month, company and bucket."""
-    return _publish(spark, data_dir, window, output, "detail")
+    return _publish(spark, data, window, output, "detail")
 
 
 def aggregate_by_company(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """Daily volume by company class, treatment group and usage type, written by month."""
-    return _publish(spark, data_dir, window, output, "by_company").drop("month")
+    return _publish(spark, data, window, output, "by_company").drop("month")
 
 
 def aggregate_by_station(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """Daily volume by station, treatment and usage type within each company class, written by month."""
-    return _publish(spark, data_dir, window, output, "by_station").drop("month")
+    return _publish(spark, data, window, output, "by_station").drop("month")
 
 
-def aggregate_by_station_merged(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def aggregate_by_station_merged(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Daily volume by station, treatment and usage type over all company classes, as the network sees it."""
-    allocation = load_allocation(Inputs.in_folder(spark, data_dir), window)
+    allocation = load_allocation(Inputs.of(spark, data), window)
     return aggregates.aggregate_by_station(allocation, per_company=False)
 
 
 def aggregate_by_seller_profile(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """Daily volume by seller, station, profile and treatment, written by month."""
-    return _publish(spark, data_dir, window, output, "by_seller_profile").drop("month")
+    return _publish(spark, data, window, output, "by_seller_profile").drop("month")
 
 
-def anomaly_detail(spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None) -> DataFrame:
+def anomaly_detail(spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None) -> DataFrame:
     """The point-days whose volume could not be computed, written by month."""
-    return _publish(spark, data_dir, window, output, "anomalies").drop("month")
+    return _publish(spark, data, window, output, "anomalies").drop("month")

@@ -12,6 +12,7 @@ from gasalloc.plans import (
     corrections,
     estimates,
     learning,
+    meters,
     quality,
     reading,
     registry,
@@ -21,7 +22,9 @@ from gasalloc.plans import (
     weather,
 )
 
-_MODULES = (runs, allocation, reading, weather, quality, volumes, registry, corrections, streams, estimates, learning)
+_MODULES = (
+    runs, allocation, reading, weather, quality, volumes, meters, registry, corrections, streams, estimates, learning
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

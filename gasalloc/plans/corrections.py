@@ -14,38 +14,38 @@ from gasalloc.periods import Period
 from gasalloc.plans.defaults import PROVISIONAL_RUN_DAY, PROVISIONAL_RUN_STAMP, WINDOW, destination
 from gasalloc.reports.scenarios import explain_change
 from gasalloc.runs.loading import classified, load_allocation, load_company_allocation, load_factors
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.sinks import publish_table
 from gasalloc.stores.registry import RegistryStore
 from gasalloc.stores.settlement import SettlementStore
 
 
-def registry_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def registry_upsert(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the registry, merge the correction messages into it and return the result."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     store = RegistryStore(spark, destination(spark, output, "registry_store"))
     store.initialise(inputs.points())
     store.merge(inputs.updates())
     return store.read()
 
 
-def registry_as_of(spark: SparkSession, data_dir: str, day: date = PROVISIONAL_RUN_DAY) -> DataFrame:
+def registry_as_of(spark: SparkSession, data: Data, day: date = PROVISIONAL_RUN_DAY) -> DataFrame:
     """The registry with the corrections received before ``day``: what a run on that day could have known."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return apply_corrections(inputs.points(), inputs.updates().where(f"received_at < TIMESTAMP_NTZ '{day}'"))
 
 
-def registry_update_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def registry_update_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store what each corrected registry row said and when, so that past runs can be explained."""
-    history = update_history(Inputs.in_folder(spark, data_dir).updates())
+    history = update_history(Inputs.of(spark, data).updates())
     return publish_table(history, destination(spark, output, "update_history"))
 
 
 def reallocation_after_updates(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """Restate the stored monthly seller volumes after the corrections and list the adjustments to settle."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     allocation, corrected = concurrently(
         spark,
         lambda: load_allocation(inputs, window),
@@ -58,10 +58,10 @@ def reallocation_after_updates(
 
 
 def explain_volume_change(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, first_run_stamp: str = PROVISIONAL_RUN_STAMP
+    spark: SparkSession, data: Data, window: Period = WINDOW, first_run_stamp: str = PROVISIONAL_RUN_STAMP
 ) -> DataFrame:
     """How much of the change since an early run is due to weather revisions, and how much to corrections."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     revised, early_factors, corrected = concurrently(
         spark,
         lambda: load_company_allocation(inputs, window),

@@ -9,35 +9,35 @@ from gasalloc.periods import Period
 from gasalloc.plans.defaults import WINDOW, destination
 from gasalloc.reports import sketches
 from gasalloc.runs.loading import load_allocation, load_company_allocation
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.sinks import publish_table
 
 
 def approx_points_by_seller(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """Each seller's distinct allocated points by month and overall, estimated from stored sketches."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     monthly = sketches.point_sketches(inputs.points(window), inputs.profiles(window), window)
     return sketches.estimate_points(publish_table(monthly, destination(spark, output, "point_sketches")))
 
 
-def approx_daily_volume_quantiles(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def approx_daily_volume_quantiles(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The typical and the high daily volume of a point, for each load profile and month."""
-    return sketches.daily_volume_quantiles(load_allocation(Inputs.in_folder(spark, data_dir), window))
+    return sketches.daily_volume_quantiles(load_allocation(Inputs.of(spark, data), window))
 
 
 def sampled_volume_estimate(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, share: float = 0.1, smallest_budget: int = 10_000
+    spark: SparkSession, data: Data, window: Period = WINDOW, share: float = 0.1, smallest_budget: int = 10_000
 ) -> DataFrame:
     """A preview of each company's monthly volume from at most ``share`` of the registry's rows."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     allocation = load_company_allocation(inputs, window)
     return sampling.estimate_company_volumes(allocation, max(int(inputs.raw_points().count() * share), smallest_budget))
 
 
 def audit_sample(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, points_per_segment: int = 25
+    spark: SparkSession, data: Data, window: Period = WINDOW, points_per_segment: int = 25
 ) -> DataFrame:
     """A repeatable sample of points from every output segment, for checking a run by hand."""
-    return sampling.audit_sample(load_company_allocation(Inputs.in_folder(spark, data_dir), window), points_per_segment)
+    return sampling.audit_sample(load_company_allocation(Inputs.of(spark, data), window), points_per_segment)

@@ -16,38 +16,38 @@ from gasalloc.operators.weather import series_values
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import PROVISIONAL_RUN_DAY, WINDOW, destination
 from gasalloc.runs.loading import load_allocation
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.sinks import publish_table
 
 _TEST_DAYS = Period(PROVISIONAL_RUN_DAY, WINDOW.end)
 _MID_WINTER = date(2024, 2, 1)
 
 
-def estimate_missing_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_missing_factors(spark: SparkSession, data: Data) -> DataFrame:
     """Estimates of the missing final factors from other zones and days: a better fill than the neutral one."""
-    return missing_factors.estimate_missing(series_values(Inputs.in_folder(spark, data_dir).feed(), FINAL_SERIES))
+    return missing_factors.estimate_missing(series_values(Inputs.of(spark, data).feed(), FINAL_SERIES))
 
 
 def forecast_correction_model(
-    spark: SparkSession, data_dir: str, test_from: date = PROVISIONAL_RUN_DAY, output: str | None = None
+    spark: SparkSession, data: Data, test_from: date = PROVISIONAL_RUN_DAY, output: str | None = None
 ) -> DataFrame:
     """Each zone's linear correction of the same-day forecast, with its error on later days."""
-    pairs = checkpoint(forecast_correction.training_pairs(Inputs.in_folder(spark, data_dir).feed(), test_from))
+    pairs = checkpoint(forecast_correction.training_pairs(Inputs.of(spark, data).feed(), test_from))
     lines = publish_table(forecast_correction.fit(pairs), destination(spark, output, "forecast_correction_model"))
     return forecast_correction.evaluate(pairs, lines)
 
 
-def impute_annual_volume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def impute_annual_volume(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Estimated annual volumes for the rows that lack one, and for held-out rows that show the error."""
-    points = Inputs.in_folder(spark, data_dir).points()
+    points = Inputs.of(spark, data).points()
     training, to_score = split_by_role(points, labelled=is_usable_volume(), missing=F.isnull("annual_volume"))
     model = publish_table(annual_volume.fit(training), destination(spark, output, "annual_volume_model"))
     return annual_volume.predict(to_score, model)
 
 
-def infer_missing_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def infer_missing_profile(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Proposed profiles for the rows without a known one, and for held-out rows that show the accuracy."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     known = lookup(inputs.profiles().selectExpr("profile", "true AS known").distinct())
     points = inputs.points().join(known, "profile", "left")
     training, to_score = split_by_role(points, labelled=F.isnotnull("known"), missing=F.isnull("known"))
@@ -56,10 +56,10 @@ def infer_missing_profile(spark: SparkSession, data_dir: str, output: str | None
 
 
 def cluster_portfolio_shapes(
-    spark: SparkSession, data_dir: str, day: date = _MID_WINTER, clusters: int = 4, output: str | None = None
+    spark: SparkSession, data: Data, day: date = _MID_WINTER, clusters: int = 4, output: str | None = None
 ) -> DataFrame:
     """The sellers' portfolios at each station, grouped from flat industrial to heating-driven demand."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     portfolios = stage(shapes.portfolio_shapes(inputs.points(Period(day, day)), inputs.profiles(), day), "shapes")
     assigned = shapes.assign_clusters(portfolios, clusters)
     means = publish_table(shapes.cluster_means(assigned), destination(spark, output, "cluster_means"))
@@ -67,10 +67,10 @@ def cluster_portfolio_shapes(
 
 
 def zone_demand_forecast(
-    spark: SparkSession, data_dir: str, window: Period = _TEST_DAYS, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = _TEST_DAYS, output: str | None = None
 ) -> DataFrame:
     """Day-ahead predictions of each zone's volume next to the actual one, by a model trained before the window."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     feed = inputs.feed()
     forecasts, allocation = concurrently(
         spark, lambda: checkpoint(demand.day_ahead_forecasts(feed)), lambda: load_allocation(inputs, window, mode=None)

@@ -1,58 +1,59 @@
-"""Jobs that check an allocation on the best available weather."""
+"""Jobs that check an allocation, on the best available weather unless they are given another mode."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gasalloc.execution import concurrently
+from gasalloc.modes import BEST
 from gasalloc.operators.aliases import resolve_aliases
 from gasalloc.operators.anomalies import anomalous_months, anomaly_kpis
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import WINDOW
 from gasalloc.reports import quality
-from gasalloc.runs.loading import load_allocation, load_company_allocation
-from gasalloc.sources.inputs import Inputs
+from gasalloc.runs.loading import load_allocation, load_company_allocation, load_run_allocation
+from gasalloc.sources.inputs import Data, Inputs
 
 
-def anomaly_kpis_by_month(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def anomaly_kpis_by_month(spark: SparkSession, data: Data, window: Period = WINDOW, mode: str = BEST) -> DataFrame:
     """Each month's anomalous rows and points, and the annual volume at stake."""
-    return anomaly_kpis(anomalous_months(load_allocation(Inputs.in_folder(spark, data_dir), window)))
+    return anomaly_kpis(anomalous_months(load_run_allocation(Inputs.of(spark, data), window, mode, with_company=False)))
 
 
-def anomaly_causes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def anomaly_causes(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Each month's anomalies by the input that has to be fixed."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return quality.anomaly_causes(load_allocation(inputs, window), inputs.stations())
 
 
-def anomaly_episodes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def anomaly_episodes(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The anomalies as a work list: one case per point and unbroken stretch of days."""
-    return quality.anomaly_episodes(load_allocation(Inputs.in_folder(spark, data_dir), window))
+    return quality.anomaly_episodes(load_allocation(Inputs.of(spark, data), window))
 
 
-def segment_counts(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def segment_counts(spark: SparkSession, data: Data, window: Period = WINDOW, mode: str = BEST) -> DataFrame:
     """Row and point counts per detail file, against which the receivers check their copies."""
-    return quality.segment_counts(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+    return quality.segment_counts(load_run_allocation(Inputs.of(spark, data), window, mode))
 
 
-def null_counts(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def null_counts(spark: SparkSession, data: Data, window: Period = WINDOW, mode: str = BEST) -> DataFrame:
     """The point-days without a factor and without a volume, by month and company class."""
-    return quality.null_counts(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+    return quality.null_counts(load_run_allocation(Inputs.of(spark, data), window, mode))
 
 
-def multiplied_allocations(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def multiplied_allocations(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The daily volume that is counted more than once, through overlaps, repeated lookups or tied factors."""
-    return quality.multiplied_allocations(load_allocation(Inputs.in_folder(spark, data_dir), window))
+    return quality.multiplied_allocations(load_allocation(Inputs.of(spark, data), window))
 
 
-def reconcile_outputs(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def reconcile_outputs(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Whether the three aggregates add up to the detail, for each company and day."""
-    return quality.reconcile_allocation(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+    return quality.reconcile_allocation(load_company_allocation(Inputs.of(spark, data), window))
 
 
-def recover_alias_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def recover_alias_volumes(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The volume that runs lose because points name an alias instead of the physical station."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     allocation, aliases = concurrently(
         spark, lambda: load_company_allocation(inputs, window), lambda: resolve_aliases(inputs.stations())
     )

@@ -9,7 +9,7 @@ from gasalloc.operators import registry
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import FINAL_WINDOW, WINDOW, destination
 from gasalloc.runs.loading import classified
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.readers import POINT_ATTRIBUTES, REGISTRY_COLUMNS, unreadable_validity
 from gasalloc.sources.registry_files import audit_files
 from gasalloc.sources.sinks import write_csv, write_profile_years
@@ -18,12 +18,12 @@ from gasalloc.stores.deliveries import DeliveryStore
 _CLASSES = ("company", "treatment_group")
 
 
-def read_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_points(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """The registry with padded ids, real dates, company class and treatment group.
 
     A row with an unreadable date stays, with a null in its place; a copy goes to the quarantine.
     """
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     unreadable = unreadable_validity(inputs.raw_points())
     points, _ = concurrently(
         spark,
@@ -33,53 +33,53 @@ def read_points(spark: SparkSession, data_dir: str, output: str | None = None) -
     return points.selectExpr(*REGISTRY_COLUMNS, *_CLASSES)
 
 
-def read_snapshot_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_snapshot_points(spark: SparkSession, data: Data) -> DataFrame:
     """The registry extract without validity dates, with company class and treatment group."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return classified(inputs, inputs.snapshot()).selectExpr("point_id", *POINT_ATTRIBUTES, *_CLASSES)
 
 
-def read_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_profiles(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Lay the load profiles out as one CSV folder per year, as runs expect them, and read them from there."""
     root = destination(spark, output, "profile_years")
-    write_profile_years(Inputs.in_folder(spark, data_dir).raw_profiles_with_year(), root)
+    write_profile_years(Inputs.of(spark, data).raw_profiles_with_year(), root)
     return Inputs(spark, profiles_path=root).profiles()
 
 
-def read_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_weather_feed(spark: SparkSession, data: Data) -> DataFrame:
     """The weather publications with their zone code and the priority of their series."""
-    return Inputs.in_folder(spark, data_dir).feed()
+    return Inputs.of(spark, data).feed()
 
 
-def active_in_period(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def active_in_period(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The registry rows whose validity touches the window, which are all that a run over it reads."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return classified(inputs, inputs.points(window)).selectExpr(*REGISTRY_COLUMNS, *_CLASSES)
 
 
-def points_with_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_with_zone(spark: SparkSession, data: Data) -> DataFrame:
     """Every registry row with the climate zone of its station; null for an alias or unknown station."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     points, zones = concurrently(
         spark, lambda: classified(inputs, inputs.points()), lambda: pin(registry.physical_stations(inputs.stations()))
     )
     return registry.attach_zone(points, zones).selectExpr(*REGISTRY_COLUMNS, *_CLASSES, "zone")
 
 
-def registry_with_fallback(spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW) -> DataFrame:
+def registry_with_fallback(spark: SparkSession, data: Data, window: Period = FINAL_WINDOW) -> DataFrame:
     """The registry rows that a final run uses in each month, and which registry they come from."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     chosen = registry.registry_with_fallback(inputs.points(window), inputs.fallback(window), window)
     return classified(inputs, chosen).selectExpr("month", "source", *REGISTRY_COLUMNS, *_CLASSES)
 
 
-def ingest_registry_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_registry_csv(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load delivered registry files, whatever their headers, into one typed table with a quarantine."""
     store = DeliveryStore(spark, destination(spark, output, "deliveries"))
-    store.load(Inputs.in_folder(spark, data_dir).registry_lines())
+    store.load(Inputs.of(spark, data).registry_lines())
     return store.read()
 
 
-def registry_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_csv_audit(spark: SparkSession, data: Data) -> DataFrame:
     """For each delivered registry file, how many lines can be loaded and why the others cannot."""
-    return audit_files(Inputs.in_folder(spark, data_dir).registry_lines())
+    return audit_files(Inputs.of(spark, data).registry_lines())

@@ -17,7 +17,7 @@ _HEADER_OK = " AND ".join(f"len(list_filter(names, lambda name: name = '{name}')
 _VALUES = ", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in _REQUIRED)
 _UNREADABLE = " OR ".join(f"({sql.text(name)} IS NOT NULL AND {sql.day(name)} IS NULL)" for name in _REQUIRED[-2:])
 
-_JUDGED_LINES = f"""
+JUDGED_LINES = f"""
     WITH parsed AS (
         SELECT *, CASE WHEN line_no = 1 AND starts_with(line_text, chr(65279)) THEN substr(line_text, 2)
                        ELSE line_text END AS body,
@@ -41,7 +41,7 @@ _JUDGED_LINES = f"""
 
 INGEST_REGISTRY_CSV = sql.typed_registry(
     f"""(SELECT * REPLACE (try_cast(consumo_annuo AS DOUBLE) AS consumo_annuo)
-         FROM ({_JUDGED_LINES}) WHERE outcome = 'accepted')""",
+         FROM ({JUDGED_LINES}) WHERE outcome = 'accepted')""",
     "file_name, line_no,",
 )
 
@@ -50,4 +50,4 @@ REGISTRY_CSV_AUDIT = f"""
            count(*) FILTER (outcome = 'accepted') AS accepted, count(*) FILTER (outcome = 'header') AS bad_header,
            count(*) FILTER (outcome = 'blank') AS blank, count(*) FILTER (outcome = 'shape') AS bad_shape,
            count(*) FILTER (outcome = 'number') AS bad_number, count(*) FILTER (outcome = 'date') AS bad_date
-    FROM ({_JUDGED_LINES}) GROUP BY ALL"""
+    FROM ({JUDGED_LINES}) GROUP BY ALL"""

@@ -16,55 +16,55 @@ from gasalloc.plans.defaults import ACCOUNTING_YEAR, CUT_OVER, GAS_YEAR, WINDOW,
 from gasalloc.reports import portfolios, registry
 from gasalloc.reports.scenarios import repair_impact
 from gasalloc.runs.loading import classified, load_company_allocation
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.sinks import publish_table
 
 _SINCE_CUT_OVER = Period(CUT_OVER, GAS_YEAR.end)
 
 
-def registry_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_field_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Missing and implausible fields of both registries by seller, so that each can be asked to correct them."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return registry.field_audit(inputs.points(), inputs.fallback())
 
 
-def profile_year_check(spark: SparkSession, data_dir: str, window: Period = GAS_YEAR) -> DataFrame:
+def profile_year_check(spark: SparkSession, data: Data, window: Period = GAS_YEAR) -> DataFrame:
     """Whether each load profile is complete and adds up to 100 percent, and how many rows depend on it."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return registry.profile_year_check(inputs.profiles(window), inputs.points(), window)
 
 
-def unallocated_points(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def unallocated_points(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The registry rows that a run drops without reporting them as anomalies."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return registry.unallocated_points(inputs.points(), inputs.profiles(), window)
 
 
-def annual_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_volume_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """Registry rows whose annual volume is implausible for their profile, as after a unit error."""
-    return registry.volume_outliers(Inputs.in_folder(spark, data_dir).points())
+    return registry.volume_outliers(Inputs.of(spark, data).points())
 
 
-def registry_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_overlaps(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a point would be allocated more than once."""
-    return registry.overlaps(Inputs.in_folder(spark, data_dir).points())
+    return registry.overlaps(Inputs.of(spark, data).points())
 
 
-def registry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The periods between a point's rows in which its gas is allocated to nobody."""
-    return registry.gaps(Inputs.in_folder(spark, data_dir).points())
+    return registry.gaps(Inputs.of(spark, data).points())
 
 
-def registry_reconciliation(spark: SparkSession, data_dir: str, cut_over: date = CUT_OVER) -> DataFrame:
+def registry_reconciliation(spark: SparkSession, data: Data, cut_over: date = CUT_OVER) -> DataFrame:
     """How each point differs between the fallback and the primary registry at the cut-over."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     both_days = Period(cut_over - timedelta(days=1), cut_over)
     return registry.reconcile(inputs.points(both_days), inputs.fallback(both_days), cut_over)
 
 
-def registry_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def registry_compaction(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the registry with its redundant rows merged; rows without an id or interval go to a quarantine."""
-    points, folder = Inputs.in_folder(spark, data_dir).points(), destination(spark, output, "compaction")
+    points, folder = Inputs.of(spark, data).points(), destination(spark, output, "compaction")
     compacted, _ = concurrently(
         spark,
         lambda: publish_table(registry.compact(points), child(folder, "registry")),
@@ -77,48 +77,48 @@ def _repaired(inputs: Inputs) -> DataFrame:
     return repair_registry(inputs.points(), inputs.snapshot(), inputs.fallback(), inputs.stations(), inputs.profiles())
 
 
-def registry_auto_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def registry_auto_repair(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the registry with overlaps settled, gaps closed and unusable values filled from other records."""
-    return publish_table(_repaired(Inputs.in_folder(spark, data_dir)), destination(spark, output, "repaired_registry"))
+    return publish_table(_repaired(Inputs.of(spark, data)), destination(spark, output, "repaired_registry"))
 
 
-def registry_repair_impact(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def registry_repair_impact(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """What the automatic repair would do to each company's volume and anomalies, before it is adopted."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     delivered, repaired = concurrently(
         spark, lambda: load_company_allocation(inputs, window), lambda: classified(inputs, _repaired(inputs))
     )
     return repair_impact(delivered, delivered.of(repaired))
 
 
-def resolve_station_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_station_aliases(spark: SparkSession, data: Data) -> DataFrame:
     """The physical station behind every station code, and the registry rows that use the code."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return registry.with_registry_rows(resolve_aliases(inputs.stations()), inputs.points(), "station")
 
 
-def linked_point_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_point_codes(spark: SparkSession, data: Data) -> DataFrame:
     """The site of every point code in either registry, found through shared meters."""
-    return link_point_codes(Inputs.in_folder(spark, data_dir).meters())
+    return link_point_codes(Inputs.of(spark, data).meters())
 
 
-def split_validity_by_month(spark: SparkSession, data_dir: str, window: Period = ACCOUNTING_YEAR) -> DataFrame:
+def split_validity_by_month(spark: SparkSession, data: Data, window: Period = ACCOUNTING_YEAR) -> DataFrame:
     """Every validity interval cut at month ends, for month-by-month accounting."""
-    return registry.monthly_pieces(Inputs.in_folder(spark, data_dir).points(window), window)
+    return registry.monthly_pieces(Inputs.of(spark, data).points(window), window)
 
 
-def seller_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def seller_switches(spark: SparkSession, data: Data) -> DataFrame:
     """The points and annual volume that move from one seller to another each month."""
-    return portfolios.seller_switches(Inputs.in_folder(spark, data_dir).points())
+    return portfolios.seller_switches(Inputs.of(spark, data).points())
 
 
-def portfolio_by_day(spark: SparkSession, data_dir: str, window: Period = ACCOUNTING_YEAR) -> DataFrame:
+def portfolio_by_day(spark: SparkSession, data: Data, window: Period = ACCOUNTING_YEAR) -> DataFrame:
     """Each seller's number of points, with gains and losses, on every day."""
-    return portfolios.portfolio_by_day(Inputs.in_folder(spark, data_dir).points(), window)
+    return portfolios.portfolio_by_day(Inputs.of(spark, data).points(), window)
 
 
 def portfolio_projection(
-    spark: SparkSession, data_dir: str, window: Period = _SINCE_CUT_OVER, months_ahead: int = 12
+    spark: SparkSession, data: Data, window: Period = _SINCE_CUT_OVER, months_ahead: int = 12
 ) -> DataFrame:
     """Each seller's expected points in the coming months, at the switching rates seen in the window."""
-    return portfolios.project_portfolios(Inputs.in_folder(spark, data_dir).points(window), window, months_ahead)
+    return portfolios.project_portfolios(Inputs.of(spark, data).points(window), window, months_ahead)

@@ -25,21 +25,26 @@ PROFILE_YEAR_CHECK = f"""
           WHERE profile IS NOT NULL AND gas_day BETWEEN {sql.GAS_YEAR[0]} AND {sql.GAS_YEAR[1]}
           GROUP BY ALL) checked"""
 
-UNALLOCATED_POINTS = f"""
-    WITH profiles AS ({sql.PROFILES})
-    SELECT * FROM (
-        SELECT {sql.REGISTRY_COLUMNS},
-               CASE WHEN valid_from IS NULL OR valid_to IS NULL THEN 'no_validity'
-                    WHEN valid_from > valid_to THEN 'reversed'
-                    WHEN valid_to < {sql.WINDOW[0]} OR valid_from > {sql.WINDOW[1]} THEN NULL
-                    WHEN profile IS NULL THEN 'no_profile'
-                    WHEN NOT EXISTS (FROM profiles f WHERE f.profile = p.profile) THEN 'unknown_profile'
-                    WHEN NOT EXISTS (FROM profiles f WHERE f.profile = p.profile
-                                     AND gas_day BETWEEN valid_from AND valid_to
-                                     AND gas_day BETWEEN {sql.WINDOW[0]} AND {sql.WINDOW[1]})
-                         THEN 'no_profile_days' END AS reason
-        FROM ({sql.POINTS}) p)
-    WHERE reason IS NOT NULL"""
+
+def unallocated(points: str, columns: str) -> str:
+    return f"""
+        WITH profiles AS ({sql.PROFILES})
+        SELECT * FROM (
+            SELECT {columns},
+                   CASE WHEN valid_from IS NULL OR valid_to IS NULL THEN 'no_validity'
+                        WHEN valid_from > valid_to THEN 'reversed'
+                        WHEN valid_to < {sql.WINDOW[0]} OR valid_from > {sql.WINDOW[1]} THEN NULL
+                        WHEN profile IS NULL THEN 'no_profile'
+                        WHEN NOT EXISTS (FROM profiles f WHERE f.profile = p.profile) THEN 'unknown_profile'
+                        WHEN NOT EXISTS (FROM profiles f WHERE f.profile = p.profile
+                                         AND gas_day BETWEEN valid_from AND valid_to
+                                         AND gas_day BETWEEN {sql.WINDOW[0]} AND {sql.WINDOW[1]})
+                             THEN 'no_profile_days' END AS reason
+            FROM ({points}) p)
+        WHERE reason IS NOT NULL"""
+
+
+UNALLOCATED_POINTS = unallocated(sql.POINTS, sql.REGISTRY_COLUMNS)
 
 ANNUAL_VOLUME_OUTLIERS = f"""
     WITH centred AS (

@@ -18,42 +18,61 @@ from gasalloc.periods import Period
 from gasalloc.plans.defaults import FINAL_WINDOW, PROVISIONAL_RUN_STAMP, WINDOW, destination
 from gasalloc.reports.scenarios import daily_revisions
 from gasalloc.runs import allocation, observatory, snapshot
-from gasalloc.runs.allocation import AllocationRun
-from gasalloc.runs.loading import load_final_allocation
+from gasalloc.runs.allocation import CONTROL_TOTALS, AllocationRun
+from gasalloc.runs.delivered import DeliveredFilesRun
+from gasalloc.runs.loading import load_run_allocation
 from gasalloc.runs.preflight import preflight
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.sinks import publish_csv
 
 
 def allocation_run_final(
-    spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = FINAL_WINDOW, output: str | None = None
 ) -> DataFrame:
     """The settlement run, on final weather and with the fallback registry; returns its control totals."""
-    run = AllocationRun(Inputs.in_folder(spark, data_dir), window, FINAL, destination(spark, output, "final_run"))
+    run = AllocationRun(Inputs.of(spark, data), window, FINAL, destination(spark, output, "final_run"))
     run.publish()
     return run.summary()
 
 
 def allocation_run_forecast(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """The provisional run, on the same-day forecast; returns the company aggregate that it published."""
-    run = AllocationRun(Inputs.in_folder(spark, data_dir), window, FORECAST, destination(spark, output, "forecast_run"))
+    run = AllocationRun(Inputs.of(spark, data), window, FORECAST, destination(spark, output, "forecast_run"))
     run.publish()
     return run.read("by_company").drop("month")
 
 
+def run_control_totals(
+    spark: SparkSession, data: Data, window: Period = FINAL_WINDOW, mode: str = FINAL, output: str | None = None
+) -> DataFrame:
+    """Make a run in any mode and return the control figures that it published beside its files."""
+    run = AllocationRun(Inputs.of(spark, data), window, mode, destination(spark, output, "controlled_run"))
+    run.publish()
+    return run.read(CONTROL_TOTALS)
+
+
+def allocate_delivered_files(
+    spark: SparkSession, data: Data, window: Period = WINDOW, mode: str = BEST, output: str | None = None
+) -> DataFrame:
+    """Make a run straight from the delivered registry files and return what became of each of their lines."""
+    run = DeliveredFilesRun(Inputs.of(spark, data), window, mode, destination(spark, output, "delivered_run"))
+    run.publish()
+    return run.outcomes
+
+
 def allocation_run_resume(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """A recovery drill: abandon a run in its second month, restart it, and account for the files.
 
     Returns the rows and volume written per month and company, and the attempt that wrote them.
     """
-    arguments = (Inputs.in_folder(spark, data_dir), window, BEST, destination(spark, output, "resumed_run"))
+    arguments = (Inputs.of(spark, data), window, BEST, destination(spark, output, "resumed_run"))
     abandoned = AllocationRun(*arguments)
     first_month, *later_months = window.months()
-    progress = abandoned.begin_attempt()
+    progress = abandoned.start_over()
     abandoned.complete_month(progress, first_month)
     if later_months:
         abandoned.write_month(progress, later_months[0], ["detail"])
@@ -71,18 +90,18 @@ def allocation_run_resume(
 
 def allocation_rerun_late_weather(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     window: Period = WINDOW,
     first_run_stamp: str = PROVISIONAL_RUN_STAMP,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish a run on the weather known before ``first_run_stamp``, replace it by one on the whole feed.
+    """Publish aggregates on the weather known before ``first_run_stamp``, replace them by a run on the whole feed.
 
     Returns how each company's daily volume moved.
     """
-    inputs, folder = Inputs.in_folder(spark, data_dir), destination(spark, output, "rerun")
+    inputs, folder = Inputs.of(spark, data), destination(spark, output, "rerun")
     first = AllocationRun(replace(inputs, weather_before=first_run_stamp), window, BEST, folder)
-    first.publish()
+    first.publish_preview()
     first_volumes = checkpoint(first.read("by_company").select("company", "gas_day", "smc"))
     rerun = AllocationRun(inputs, window, BEST, folder)
     rerun.publish()
@@ -90,46 +109,46 @@ def allocation_rerun_late_weather(
 
 
 def snapshot_run(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, mode: str = BEST, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, mode: str = BEST, output: str | None = None
 ) -> DataFrame:
     """Allocate the registry without validity dates and publish its daily aggregate."""
     folder = destination(spark, output, "snapshot_run")
-    return snapshot.run_snapshot(Inputs.in_folder(spark, data_dir), window, mode, folder)
+    return snapshot.run_snapshot(Inputs.of(spark, data), window, mode, folder)
 
 
 def segment_extracts(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """Export the snapshot's allocation in full and as spreadsheet-sized extracts; returns their row counts."""
-    allocated = snapshot.allocate_snapshot(Inputs.in_folder(spark, data_dir), window, BEST)
+    allocated = snapshot.allocate_snapshot(Inputs.of(spark, data), window, BEST)
     return snapshot.write_segment_extracts(allocated, destination(spark, output, "snapshot_run"))
 
 
 def observatory_run(
-    spark: SparkSession, data_dir: str, run_stamp: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, run_stamp: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Allocate the snapshot on the weather measured at observatories and publish it under a run stamp."""
     folder = destination(spark, output, "observatory_runs")
-    return observatory.run_by_observatory(Inputs.in_folder(spark, data_dir), folder, run_stamp)
+    return observatory.run_by_observatory(Inputs.of(spark, data), folder, run_stamp)
 
 
 def run_preflight(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     window: Period = FINAL_WINDOW,
     modes: Sequence[str] = (BEST, FINAL, FORECAST, "p1_11"),
 ) -> DataFrame:
     """For each mode and month, whether the weather series, the profiles and a registry are there."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     publications = counted_revisions(inputs.feed(window))
     primary, fallback = inputs.points(window), inputs.fallback(window)
     return preflight(publications, inputs.profiles(window), primary, fallback, window, modes)
 
 
 def run_manifest(
-    spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = FINAL_WINDOW, output: str | None = None
 ) -> DataFrame:
     """The manifest of the final run, computed without writing its detail."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    kpis = anomaly_kpis(anomalous_months(load_final_allocation(inputs, window)))
+    inputs = Inputs.of(spark, data)
+    kpis = anomaly_kpis(anomalous_months(load_run_allocation(inputs, window, FINAL, with_company=False)))
     return publish_csv(allocation.run_manifest(kpis, inputs, window, FINAL), destination(spark, output, "manifest"))

@@ -3,6 +3,8 @@
 from gasalloc.plans import common_sql as sql
 from gasalloc.plans.allocation_sql import AGGREGATE_BY_COMPANY, outputs
 from gasalloc.plans.quality_sql import anomaly_kpis
+from gasalloc.plans.reading_sql import INGEST_REGISTRY_CSV, JUDGED_LINES
+from gasalloc.plans.registry_sql import unallocated
 
 _FINAL_POINT_DAYS = sql.final_point_days(sql.FINAL_WINDOW)
 
@@ -16,6 +18,35 @@ ALLOCATION_RUN_FINAL = f"WITH point_days AS ({_FINAL_POINT_DAYS})" + " UNION ALL
 
 ALLOCATION_RUN_FORECAST = outputs(sql.point_days(daily=sql.factors(sql.FORECAST_SERIES)))["by_company"]
 
+RUN_CONTROL_TOTALS = f"""
+    WITH point_days AS ({_FINAL_POINT_DAYS}),
+    described AS (FROM point_days UNION ALL SELECT * REPLACE ('ALL' AS company, 'ALL' AS bucket) FROM point_days),
+    parts AS (
+        SELECT month, company, bucket, 1 AS one, wkr, smc FROM described
+        UNION ALL BY NAME
+        SELECT month, company, bucket, point_id, avg(annual_volume) AS anomalous_volume
+        FROM described WHERE smc IS NULL OR wkr IS NULL GROUP BY ALL
+        UNION ALL BY NAME SELECT month, 'ALL' AS company, 'ALL' AS bucket FROM ({sql.periods(sql.FINAL_WINDOW)}))
+    SELECT month, company, bucket, source, count(one) AS row_count, count(one) - count(wkr) AS null_wkr,
+           count(one) - count(smc) AS null_smc, {sql.sums("smc")}, count(point_id) AS anomalous_points,
+           {sql.sums("anomalous_volume")}
+    FROM parts JOIN (SELECT DISTINCT month, source FROM ({sql.chosen_registry(sql.FINAL_WINDOW)})) USING (month)
+    GROUP BY ALL"""
+
+ALLOCATE_DELIVERED_FILES = f"""
+    WITH accepted AS ({sql.classified(INGEST_REGISTRY_CSV)})
+    SELECT file_name, line_no,
+           CASE WHEN lines.outcome <> 'accepted' THEN lines.outcome WHEN reason IS NOT NULL THEN reason
+                WHEN valid_to < {sql.WINDOW[0]} OR valid_from > {sql.WINDOW[1]} THEN 'outside_window'
+                WHEN priced < made THEN 'anomalous' ELSE 'allocated' END AS outcome,
+           coalesce(made, 0) AS detail_rows, coalesce(made - priced, 0) AS anomaly_rows, coalesce(volume, 0) AS smc
+    FROM ({JUDGED_LINES}) lines
+    LEFT JOIN accepted USING (file_name, line_no)
+    LEFT JOIN ({unallocated("FROM accepted", "file_name, line_no")}) USING (file_name, line_no)
+    LEFT JOIN (SELECT file_name, line_no, count(*) AS made, count(smc) AS priced, sum(smc) AS volume
+               FROM ({sql.point_days("FROM accepted")}) GROUP BY ALL) USING (file_name, line_no)
+    WHERE line_no <> 1"""
+
 ALLOCATION_RUN_RESUME = f"""
     SELECT month, company, count(*) AS detail_rows, count(*) - count(smc) AS anomaly_rows, {sql.sums("smc")},
            CASE WHEN month = '202401' THEN 1 ELSE 2 END AS attempt

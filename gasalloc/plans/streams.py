@@ -11,74 +11,74 @@ from pyspark.sql import DataFrame, SparkSession
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import WINDOW, destination
 from gasalloc.runs.loading import load_allocation, load_basis
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.streaming.corrections import CorrectionBursts, HourlyCounts, RegistryState, UpdateAlerts
 from gasalloc.streaming.registry import CompanyVolumes
 from gasalloc.streaming.weather import DailyFactors, ForecastDeviations, ZoneVolumes
 
 
 def stream_best_factors(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, inbox: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The best factor of every zone and day, kept current as publications and revisions arrive."""
     job = DailyFactors(spark, destination(spark, output, "best_factors"), window)
-    return job.catch_up(inbox) if inbox else job.replay(Inputs.in_folder(spark, data_dir).raw_feed())
+    return job.catch_up(inbox) if inbox else job.replay(Inputs.of(spark, data).raw_feed())
 
 
 def stream_zone_volumes(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, inbox: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Each zone's daily volume, kept current as the weather is revised."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     job = ZoneVolumes(spark, destination(spark, output, "zone_volumes"), load_allocation(inputs, window, mode=None))
     return job.catch_up(inbox) if inbox else job.replay(inputs.raw_feed())
 
 
 def stream_forecast_deviations(
-    spark: SparkSession, data_dir: str, inbox: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The zone-days that need reallocating because the final weather departs from the forecast."""
     job = ForecastDeviations(spark, destination(spark, output, "forecast_deviations"))
-    return job.catch_up(inbox) if inbox else job.replay(Inputs.in_folder(spark, data_dir).raw_feed())
+    return job.catch_up(inbox) if inbox else job.replay(Inputs.of(spark, data).raw_feed())
 
 
 def stream_company_volumes(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, inbox: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The daily company aggregate, kept current as registry rows are delivered."""
-    inputs, folder = Inputs.in_folder(spark, data_dir), destination(spark, output, "company_volumes")
+    inputs, folder = Inputs.of(spark, data), destination(spark, output, "company_volumes")
     job = CompanyVolumes(spark, folder, load_basis(inputs, window), inputs.companies())
     return job.catch_up(inbox) if inbox else job.replay(inputs.raw_points())
 
 
 def stream_registry_state(
-    spark: SparkSession, data_dir: str, inbox: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The latest state of every corrected registry row, kept current as messages arrive."""
     job = RegistryState(spark, destination(spark, output, "registry_state"))
-    return job.catch_up(inbox) if inbox else job.replay(Inputs.in_folder(spark, data_dir).raw_updates())
+    return job.catch_up(inbox) if inbox else job.replay(Inputs.of(spark, data).raw_updates())
 
 
 def stream_update_counts(
-    spark: SparkSession, data_dir: str, inbox: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Hourly counts of the correction messages, for monitoring their flow."""
     job = HourlyCounts(spark, destination(spark, output, "update_counts"))
-    return job.catch_up(inbox) if inbox else job.replay(Inputs.in_folder(spark, data_dir).raw_updates())
+    return job.catch_up(inbox) if inbox else job.replay(Inputs.of(spark, data).raw_updates())
 
 
 def stream_update_alerts(
-    spark: SparkSession, data_dir: str, inbox: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
     """An alert for each correction that would leave its point unallocated or anomalous."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     job = UpdateAlerts(spark, destination(spark, output, "update_alerts"), inputs.stations(), inputs.profiles())
     return job.catch_up(inbox) if inbox else job.replay(inputs.raw_updates())
 
 
 def stream_correction_bursts(
-    spark: SparkSession, data_dir: str, inbox: str | None = None, output: str | None = None
+    spark: SparkSession, data: Data, inbox: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Each point's bursts of corrections, so that it is reallocated once per burst."""
     job = CorrectionBursts(spark, destination(spark, output, "correction_bursts"))
-    return job.catch_up(inbox) if inbox else job.replay(Inputs.in_folder(spark, data_dir).raw_updates())
+    return job.catch_up(inbox) if inbox else job.replay(Inputs.of(spark, data).raw_updates())

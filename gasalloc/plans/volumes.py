@@ -14,63 +14,63 @@ from gasalloc.runs.loading import (
     load_allocation,
     load_company_allocation,
     load_factors,
-    load_final_allocation,
+    load_run_allocation,
 )
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.sinks import publish_table
 
 
 def point_monthly_volumes(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, output: str | None = None
+    spark: SparkSession, data: Data, window: Period = WINDOW, output: str | None = None
 ) -> DataFrame:
     """The billing table: each point's volume and days per seller and month, stored by month."""
-    rows = volumes.point_monthly_volumes(load_allocation(Inputs.in_folder(spark, data_dir), window))
+    rows = volumes.point_monthly_volumes(load_allocation(Inputs.of(spark, data), window))
     return publish_table(rows, destination(spark, output, "point_monthly_volumes"), ["month"])
 
 
-def top_points_per_zone(spark: SparkSession, data_dir: str, window: Period = WINDOW, places: int = 10) -> DataFrame:
+def top_points_per_zone(spark: SparkSession, data: Data, window: Period = WINDOW, places: int = 10) -> DataFrame:
     """The largest consumers of each zone and month."""
-    return volumes.top_points(load_allocation(Inputs.in_folder(spark, data_dir), window), places)
+    return volumes.top_points(load_allocation(Inputs.of(spark, data), window), places)
 
 
-def seller_monthly_statement(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def seller_monthly_statement(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Each seller's monthly points, volume, market share and rank."""
-    return volumes.seller_statement(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+    return volumes.seller_statement(load_company_allocation(Inputs.of(spark, data), window))
 
 
-def distributor_monthly_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def distributor_monthly_volumes(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Each seller's monthly volume on each distribution network, to check the distributors' invoices."""
-    return volumes.distributor_volumes(load_allocation(Inputs.in_folder(spark, data_dir), window))
+    return volumes.distributor_volumes(load_allocation(Inputs.of(spark, data), window))
 
 
-def seller_running_volume(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def seller_running_volume(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Each seller's daily volume with its month-to-date total and seven-day mean."""
-    return volumes.seller_running_volume(load_allocation(Inputs.in_folder(spark, data_dir), window))
+    return volumes.seller_running_volume(load_allocation(Inputs.of(spark, data), window))
 
 
-def volume_subtotals(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def volume_subtotals(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Dashboard totals for every combination of month, company, treatment group and usage type."""
-    return volumes.subtotals(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+    return volumes.subtotals(load_company_allocation(Inputs.of(spark, data), window))
 
 
-def station_peak_days(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def station_peak_days(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Each station's peak day and the companies' parts in it, for booking transport capacity."""
-    return volumes.station_peaks(load_company_allocation(Inputs.in_folder(spark, data_dir), window))
+    return volumes.station_peaks(load_company_allocation(Inputs.of(spark, data), window))
 
 
-def weather_effect_by_zone(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def weather_effect_by_zone(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The volume that the weather added or removed, by zone, usage type and month."""
-    return volumes.weather_effect(load_allocation(Inputs.in_folder(spark, data_dir), window))
+    return volumes.weather_effect(load_allocation(Inputs.of(spark, data), window))
 
 
-def gas_year_volumes(spark: SparkSession, data_dir: str, window: Period = GAS_YEAR) -> DataFrame:
+def gas_year_volumes(spark: SparkSession, data: Data, window: Period = GAS_YEAR) -> DataFrame:
     """Each seller's quarterly volumes over a gas year, on final weather and across both registries."""
-    return volumes.quarterly_volumes(load_final_allocation(Inputs.in_folder(spark, data_dir), window))
+    return volumes.quarterly_volumes(load_run_allocation(Inputs.of(spark, data), window, FINAL, with_company=False))
 
 
-def forecast_final_imbalance(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def forecast_final_imbalance(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """How far each seller was short or long because the final weather differed from the forecast."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     allocation, forecast, final = concurrently(
         spark,
         lambda: load_allocation(inputs, window, mode=None),
@@ -80,20 +80,20 @@ def forecast_final_imbalance(spark: SparkSession, data_dir: str, window: Period
     return scenarios.forecast_imbalance(allocation, forecast, final)
 
 
-def volumes_by_series(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def volumes_by_series(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Each company's daily volume under all sixteen series, to show how much the mode matters."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return scenarios.volumes_by_series(load_company_allocation(inputs, window, mode=None), inputs.feed(window))
 
 
-def measured_vs_published_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def measured_vs_published_volumes(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """Each station's volume under its zone's weather and its observatory's, to spot stations in the wrong zone."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    stations = inputs.stations(with_observatory=True)
-    return scenarios.measured_against_published(load_allocation(inputs, window), stations, inputs.observatory_weather())
+    inputs = Inputs.of(spark, data)
+    allocation, stations = load_allocation(inputs, window, mode=None), inputs.stations(with_observatory=True)
+    return scenarios.measured_against_published(allocation, stations, inputs.feed(window), inputs.observatory_weather())
 
 
-def snapshot_vs_interval_volumes(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def snapshot_vs_interval_volumes(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """What ignoring validity dates does to each seller's volume, for the points in both registries."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.of(spark, data)
     return scenarios.snapshot_against_intervals(assemble(inputs, window, BEST, inputs.points), inputs.snapshot())

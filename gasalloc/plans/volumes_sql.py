@@ -96,12 +96,13 @@ VOLUMES_BY_SERIES = f"""
     SELECT kind, slot, company, gas_day, sum(d.smc) AS smc, coalesce(sum(d.smc) FILTER (defaulted), 0) AS defaulted_smc
     FROM ({sql.point_days(daily=_FACTORS_OF_EVERY_SERIES)}) d WHERE d.smc IS NOT NULL GROUP BY ALL"""
 
-_MEAN_FACTORS = f"SELECT zone, gas_day, avg(wkr) AS wkr FROM ({sql.factors()}) GROUP BY ALL"
+_PUBLISHED = f"SELECT zone, gas_day, avg(wkr) AS wkr FROM ({sql.latest()}) WHERE {sql.BEST_SERIES} GROUP BY ALL"
+_DISTINCT_ZONES = f"SELECT DISTINCT * FROM ({sql.ZONES})"
 
 MEASURED_VS_PUBLISHED_VOLUMES = f"""
-    SELECT station, month, count(DISTINCT gas_day) AS days, sum(smc) AS smc_published,
+    SELECT station, zone, month, count(DISTINCT gas_day) AS days, sum(smc) AS smc_published,
            sum((c_wkr * measured + c_const) * annual_volume / 100) AS smc_measured
-    FROM ({sql.point_days(daily=_MEAN_FACTORS)})
+    FROM ({sql.point_days(daily=_PUBLISHED, zones=_DISTINCT_ZONES)})
     JOIN (SELECT station, gas_day, avg(measured) AS measured
           FROM (SELECT DISTINCT station, observatory FROM ({sql.STATIONS}) WHERE station = physical_station)
           JOIN ({sql.MEASUREMENTS}) USING (observatory) GROUP BY ALL) USING (station, gas_day)

@@ -10,100 +10,100 @@ from gasalloc.operators import weather
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import FINAL_WINDOW, PROVISIONAL_RUN_STAMP, WINDOW, destination
 from gasalloc.reports import weather as reports
-from gasalloc.sources.inputs import Inputs
+from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.stores.factors import FactorStore
 
 
-def _feed(spark: SparkSession, data_dir: str, window: Period | None = None) -> DataFrame:
-    return Inputs.in_folder(spark, data_dir).feed(window)
+def _feed(spark: SparkSession, data: Data, window: Period | None = None) -> DataFrame:
+    return Inputs.of(spark, data).feed(window)
 
 
-def _daily_factors(spark: SparkSession, data_dir: str, window: Period, mode: str) -> DataFrame:
-    feed = _feed(spark, data_dir, window)
+def _daily_factors(spark: SparkSession, data: Data, window: Period, mode: str) -> DataFrame:
+    feed = _feed(spark, data, window)
     weather.require_series(feed, window, mode)
     return weather.daily_weather_factors(feed, window, mode)
 
 
-def daily_factors_best(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def daily_factors_best(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """A factor for every zone and day, from the most trusted series published for that day."""
-    return _daily_factors(spark, data_dir, window, BEST)
+    return _daily_factors(spark, data, window, BEST)
 
 
-def daily_factors_final(spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW) -> DataFrame:
+def daily_factors_final(spark: SparkSession, data: Data, window: Period = FINAL_WINDOW) -> DataFrame:
     """A factor for every zone and day, from the final series alone."""
-    return _daily_factors(spark, data_dir, window, FINAL)
+    return _daily_factors(spark, data, window, FINAL)
 
 
-def daily_factors_forecast(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def daily_factors_forecast(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """A factor for every zone and day, from the same-day morning forecast alone."""
-    return _daily_factors(spark, data_dir, window, FORECAST)
+    return _daily_factors(spark, data, window, FORECAST)
 
 
 def daily_factors_named_series(
-    spark: SparkSession, data_dir: str, window: Period = WINDOW, mode: str = "p1_11"
+    spark: SparkSession, data: Data, window: Period = WINDOW, mode: str = "p1_11"
 ) -> DataFrame:
     """A factor for every zone and day, from the one series that ``mode`` names."""
-    return _daily_factors(spark, data_dir, window, mode)
+    return _daily_factors(spark, data, window, mode)
 
 
-def zone_day_grid(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def zone_day_grid(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The zones and days for which a run has a factor in any mode; a point in another zone is an anomaly."""
-    return weather.zone_day_grid(_feed(spark, data_dir, window), window)
+    return weather.zone_day_grid(_feed(spark, data, window), window)
 
 
-def select_best(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def select_best(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The publications behind the best factors, to trace a volume back to its series and revision."""
-    return weather.select_best(_feed(spark, data_dir, window))
+    return weather.select_best(_feed(spark, data, window))
 
 
-def select_final(spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW) -> DataFrame:
+def select_final(spark: SparkSession, data: Data, window: Period = FINAL_WINDOW) -> DataFrame:
     """The publications behind the factors of a final run."""
-    return weather.select_final(_feed(spark, data_dir, window))
+    return weather.select_final(_feed(spark, data, window))
 
 
-def select_forecast(spark: SparkSession, data_dir: str, window: Period = WINDOW) -> DataFrame:
+def select_forecast(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
     """The publications behind the factors of a forecast run."""
-    return weather.select_forecast(_feed(spark, data_dir, window))
+    return weather.select_forecast(_feed(spark, data, window))
 
 
-def select_series(spark: SparkSession, data_dir: str, window: Period = WINDOW, mode: str = "p1_11") -> DataFrame:
+def select_series(spark: SparkSession, data: Data, window: Period = WINDOW, mode: str = "p1_11") -> DataFrame:
     """The publications behind the factors of a run on the series that ``mode`` names."""
-    return weather.select_series(_feed(spark, data_dir, window), series_of(mode))
+    return weather.select_series(_feed(spark, data, window), series_of(mode))
 
 
-def latest_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_revisions(spark: SparkSession, data: Data) -> DataFrame:
     """The latest revision of every series for each zone and day, next to that day's top priority."""
-    return weather.latest_revision(_feed(spark, data_dir))
+    return weather.latest_revision(_feed(spark, data))
 
 
-def series_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_horizon(spark: SparkSession, data: Data) -> DataFrame:
     """How far each series reaches in each zone, which tells up to which day a run makes sense."""
-    return reports.series_horizon(_feed(spark, data_dir))
+    return reports.series_horizon(_feed(spark, data))
 
 
-def tied_factor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def tied_factor_audit(spark: SparkSession, data: Data) -> DataFrame:
     """Publications that share the latest stamp; every extra one makes a run allocate its zone-day again."""
-    return reports.tied_factors(_feed(spark, data_dir))
+    return reports.tied_factors(_feed(spark, data))
 
 
-def weather_gap_runs(spark: SparkSession, data_dir: str, window: Period = FINAL_WINDOW) -> DataFrame:
+def weather_gap_runs(spark: SparkSession, data: Data, window: Period = FINAL_WINDOW) -> DataFrame:
     """The stretches of days on which a final run falls back on the neutral factor."""
-    return reports.gap_runs(_feed(spark, data_dir, window), window)
+    return reports.gap_runs(_feed(spark, data, window), window)
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data: Data) -> DataFrame:
     """Bias and error of every provisional series against the final one, by zone."""
-    return reports.forecast_accuracy(_feed(spark, data_dir))
+    return reports.forecast_accuracy(_feed(spark, data))
 
 
-def weather_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_revision_stats(spark: SparkSession, data: Data) -> DataFrame:
     """How often and how strongly each published factor was revised."""
-    return reports.revision_stats(_feed(spark, data_dir))
+    return reports.revision_stats(_feed(spark, data))
 
 
 def factor_table_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     late_stamps: tuple[str, str] = (f"{WINDOW.start:%Y%m%d}", PROVISIONAL_RUN_STAMP),
     output: str | None = None,
 ) -> DataFrame:
@@ -111,7 +111,7 @@ def factor_table_upsert(
 
     The publications stamped within ``late_stamps`` come last, after newer ones, as a backfill would.
     """
-    raw = Inputs.in_folder(spark, data_dir).raw_feed()
+    raw = Inputs.of(spark, data).raw_feed()
     stamp = F.col("data_wkr")
     older, newer = stamp.isNull() | (stamp < late_stamps[0]), stamp >= late_stamps[1]
     store = FactorStore(spark, destination(spark, output, "factor_store"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,8 +81,10 @@ def profile_year_check(profiles: DataFrame, points: DataFrame, year: Period, tol
     return with_registry_rows(checks.withColumn("sound", sound), points, "profile")
 
 
-def unallocated_points(points: DataFrame, profiles: DataFrame, window: Period) -> DataFrame:
-    """The registry rows that a run drops without a trace, each with its ``reason``."""
+def unallocated_points(
+    points: DataFrame, profiles: DataFrame, window: Period, columns: Sequence[str] = REGISTRY_COLUMNS
+) -> DataFrame:
+    """The ``columns`` of the registry rows that a run drops without a trace, each with its ``reason``."""
     allocated = F.expr(
         "profile = covered_profile AND valid_from <= valid_to AND first_day <= valid_to AND last_day >= valid_from"
     )
@@ -95,7 +99,7 @@ def unallocated_points(points: DataFrame, profiles: DataFrame, window: Period) -
         points.where(F.expr("(valid_from <= valid_to) IS NOT TRUE") | window.touched_by("valid_from", "valid_to"))
         .join(lookup(profile_coverage(filter_window(profiles, window))), allocated, "left_anti")
         .join(lookup(profiles.selectExpr("profile", "true AS known").distinct()), "profile", "left")
-        .select(*REGISTRY_COLUMNS, reason)
+        .select(*columns, reason)
     )
 
 

@@ -16,7 +16,7 @@ from gasalloc.operators.intervals import filter_window
 from gasalloc.operators.registry import valid_throughout
 from gasalloc.operators.segments import side_by_side
 from gasalloc.operators.skew import skew_join
-from gasalloc.operators.weather import SERIES_DAY, ZONE_DAY, counted_revisions, distinct_zones
+from gasalloc.operators.weather import SERIES_DAY, ZONE_DAY, counted_revisions, distinct_zones, select_best
 
 
 def forecast_imbalance(allocation: Allocation, forecast: Pinned, final: Pinned) -> DataFrame:
@@ -69,24 +69,29 @@ def volumes_by_series(allocation: Allocation, feed: DataFrame) -> DataFrame:
     )
 
 
-def measured_against_published(allocation: Allocation, stations: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Per station and month, the volume under its zone's factor and under its own observatory's.
+def measured_against_published(
+    allocation: Allocation, stations: DataFrame, feed: DataFrame, measurements: DataFrame
+) -> DataFrame:
+    """Per station, zone and month, the volume under the zone's best factor and under the station's observatory's.
 
-    Only days that have both count, and each counts once: several factors for a day act as their mean.
+    Only days with a published and a measured value count, so the neutral fill never passes for a deviation.
+    Each counts once: a repeated station row is ignored, and several factors for a day act as their mean.
     """
-    observatories = stations.where("station = physical_station").select("station", "observatory").distinct()
+    physical = stations.where("station = physical_station")
     measured = (
         measurements.where("wkr IS NOT NULL")
-        .join(observatories, "observatory")
+        .join(physical.select("station", "observatory").distinct(), "observatory")
         .groupBy("station", "gas_day")
         .agg(F.avg("wkr").alias("measured_wkr"))
     )
+    published = mean_factors(select_best(filter_window(feed, allocation.window)).where("wkr IS NOT NULL"))
     return (
-        allocation.loads("station")
+        allocation.on_basis(zones=pin(physical.select("station", "zone").distinct()))
+        .loads("station")
         .where("weather_load IS NOT NULL")
-        .join(allocation.basis.factors.for_join(mean_factors), ZONE_DAY)
+        .join(published, ZONE_DAY)
         .join(measured, ["station", "gas_day"])
-        .groupBy("station", month_label().alias("month"))
+        .groupBy("station", "zone", month_label().alias("month"))
         .agg(
             F.count_distinct("gas_day").alias("days"),
             F.sum(volume_under("wkr")).alias("smc_published"),

@@ -7,6 +7,7 @@ Layout of the output folder, all CSV with a header::
     by_station/month=
     by_seller_profile/month=
     anomalies/month=                    point-days without a volume
+    control_totals/month=               rows, nulls, volume and anomalies of each detail file
     quarantine                          registry rows with unreadable dates
     manifest                            one row, written last
     _progress.json                      the months that are complete
@@ -16,31 +17,33 @@ The output is complete exactly when the manifest holds its row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gasalloc import filesystem
 from gasalloc.execution import concurrently, stage
+from gasalloc.functions.codes import ALL
 from gasalloc.functions.days import month_label
 from gasalloc.functions.volumes import total
-from gasalloc.modes import FINAL, series_of
+from gasalloc.modes import series_of
 from gasalloc.operators import aggregates
 from gasalloc.operators.allocation import DETAIL_SEGMENT, Allocation, allocation_detail
-from gasalloc.operators.anomalies import anomaly_kpis, find_anomalies, run_anomaly_total
-from gasalloc.operators.registry import FALLBACK, PRIMARY, splice_registries
+from gasalloc.operators.anomalies import find_anomalies, run_anomaly_total
+from gasalloc.operators.registry import FALLBACK, PRIMARY
 from gasalloc.operators.segments import union_segments
-from gasalloc.operators.weather import usable
 from gasalloc.periods import Period
-from gasalloc.runs.loading import assemble, classified
-from gasalloc.runs.preflight import preflight, require_ready
+from gasalloc.reports.quality import control_totals
+from gasalloc.runs.loading import choose_registry, classified, load_basis, load_run_allocation, uses_fallback
 from gasalloc.runs.progress import Progress
 from gasalloc.sources import sinks
 from gasalloc.sources.inputs import Inputs
-from gasalloc.sources.readers import unreadable_validity
+from gasalloc.sources.readers import screen_points
 
 
 @dataclass(frozen=True)
@@ -62,26 +65,13 @@ OUTPUTS = {
     "by_seller_profile": Output(aggregates.aggregate_by_seller_profile),
     "anomalies": Output(lambda allocation: find_anomalies(allocation.anomalous_days())),
 }
-
-
-def _uses_fallback(inputs: Inputs, mode: str) -> bool:
-    """A fallback registry serves final runs only."""
-    return mode == FINAL and inputs.fallback_path is not None
+AGGREGATES = ("by_company", "by_station", "by_seller_profile")
+CONTROL_TOTALS = "control_totals"
 
 
 def allocate(inputs: Inputs, window: Period, mode: str) -> Allocation:
     """The allocation that a run makes, once its inputs have passed the preflight checks."""
-    series_of(mode)
-
-    def checked_registry() -> DataFrame:
-        primary = inputs.points(window)
-        fallback = inputs.fallback(window) if _uses_fallback(inputs, mode) else None
-        report = preflight(usable(inputs.feed(window)), inputs.profiles(window), primary, fallback, window, [mode])
-        lacking = {row.month for row in require_ready(report) if row.primary_rows == 0}
-        fallback_months = [period for period in window.months() if period.month in lacking]
-        return classified(inputs, splice_registries(primary, fallback, window, fallback_months))
-
-    return assemble(inputs, window, mode, checked_registry)
+    return load_run_allocation(inputs, window, mode, strict=True)
 
 
 def run_manifest(kpis: DataFrame, inputs: Inputs, window: Period, mode: str) -> DataFrame:
@@ -95,7 +85,7 @@ def run_manifest(kpis: DataFrame, inputs: Inputs, window: Period, mode: str) ->
         F.lit(inputs.stations_path).alias("stations_path"),
         F.lit(inputs.weather_path).alias("weather_path"),
         "anomalous_volume_row_weighted",
-        F.lit(inputs.fallback_path if _uses_fallback(inputs, mode) else "none").alias("secondary_points_path"),
+        F.lit(inputs.fallback_path if uses_fallback(inputs, mode) else "none").alias("secondary_points_path"),
     )
 
 
@@ -108,28 +98,57 @@ class AllocationRun:
     """
 
     def __init__(self, inputs: Inputs, window: Period, mode: str, output: str) -> None:
+        series_of(mode)
         self.spark = inputs.spark
         self.inputs = inputs
         self.window = window
         self.mode = mode
         self.output = output
-        allocation = allocate(inputs, window, mode)
-        # All outputs start from one cleaned copy of the registry. Point-days are cheaper to make again than to store.
-        self.allocation = allocation.of(stage(allocation.points, "registry"))
-        self._rows: dict[str, DataFrame] = {}
-
-    def rows(self, name: str) -> DataFrame:
-        """The rows of one of the :data:`OUTPUTS` over the whole window."""
-        if name not in self._rows:
-            self._rows[name] = OUTPUTS[name].rows(self.allocation)
-        return self._rows[name]
+        self.allocation, fallback_months = self._load()
+        self._monthly = {**OUTPUTS, CONTROL_TOTALS: Output(partial(control_totals, fallback_months=fallback_months))}
+        self._schemas: dict[str, T.StructType] = {}
+        self._pools: Allocation | None = None
+        self._pooling = Lock()
+
+    def _load(self) -> tuple[Allocation, list[Period]]:
+        """Parse each input once. All outputs start from a cleaned copy of the registry; point-days are not stored."""
+        raw = {PRIMARY: self.inputs.raw_points}
+        if uses_fallback(self.inputs, self.mode):
+            raw[FALLBACK] = self.inputs.raw_fallback
+
+        def screen() -> DataFrame:
+            parts = (screen_points(rows(), self.window).withColumn("source", F.lit(name)) for name, rows in raw.items())
+            return stage(classified(self.inputs, union_segments(*parts)), "registry")
+
+        resolve = partial(load_basis, self.inputs, self.window, self.mode)
+        self._screened, basis = concurrently(self.spark, screen, resolve)
+        points = {name: self._screened.where(F.col("source") == name).drop("source", "unreadable") for name in raw}
+        return choose_registry(points[PRIMARY], points.get(FALLBACK), basis, self.mode, strict=True)
+
+    def _account_for_input(self) -> None:
+        """Write what became of the registry rows that are in no month."""
+        unreadable = self._screened.where("unreadable IS NOT NULL").select("unreadable.*", "source")
+        sinks.write_csv(unreadable, self.path("quarantine"))
+
+    def _pooled(self) -> Allocation:
+        """The pools that the three aggregates share; the first to ask makes them while the others wait."""
+        with self._pooling:
+            self._pools = self._pools or aggregates.shared_pools(self.allocation)
+            return self._pools
+
+    def rows(self, name: str, period: Period | None = None) -> DataFrame:
+        """The rows of one of the :data:`OUTPUTS` or of the control totals, over the window or one of its months."""
+        allocation = self._pooled() if name in AGGREGATES else self.allocation
+        rows = self._monthly[name].rows(allocation.during(period) if period else allocation)
+        self._schemas[name] = rows.schema
+        return rows.where(F.col("month") == period.month) if period else rows
 
     def path(self, *names: str) -> str:
         return filesystem.child(self.output, *names)
 
     def read(self, name: str) -> DataFrame:
-        """What the files of one of the :data:`OUTPUTS` hold, with their ``month``."""
-        return sinks.read_csv(self.spark, self.path(name), self.rows(name).schema)
+        """What the files of one of the datasets of :meth:`rows` hold, with their ``month``."""
+        return sinks.read_csv(self.spark, self.path(name), self._schemas.get(name) or self.rows(name).schema)
 
     def summary(self) -> DataFrame:
         """Control totals of the written files, by output and month."""
@@ -141,11 +160,16 @@ class AllocationRun:
 
     def publish(self) -> None:
         """Replace whatever an earlier run left in the folder with this run's results."""
-        progress = self._start_over()
-        concurrently(self.spark, *(partial(self._replace, name) for name in OUTPUTS), self._write_quarantine)
+        progress = self.start_over()
+        concurrently(self.spark, partial(self._for_each, self._monthly, self._replace), self._account_for_input)
         self._record(progress, self.window.months())
         self._write_manifest()
 
+    def publish_preview(self) -> None:
+        """Replace only the aggregates and anomalies. No manifest vouches for the folder until a whole run follows."""
+        self.start_over()
+        self._for_each([*AGGREGATES, "anomalies"], self._replace)
+
     def resume(self) -> Progress:
         """Write the months that are not complete yet, then the manifest.
 
@@ -155,7 +179,7 @@ class AllocationRun:
         for period in self.window.months():
             if period.month not in progress.completed:
                 self.complete_month(progress, period)
-        self._write_quarantine()
+        self._account_for_input()
         self._write_manifest()
         return progress
 
@@ -163,26 +187,25 @@ class AllocationRun:
         """Continue the folder's run if it has the same arguments, else start a new one."""
         progress = Progress.load(self.spark, self.output)
         if progress is None or progress.arguments != self._arguments():
-            return self._start_over()
+            return self.start_over()
         progress.attempt += 1
         progress.save(self.spark, self.output)
         return progress
 
-    def write_month(self, progress: Progress, period: Period, names: Iterable[str] = OUTPUTS) -> None:
-        """Write one month of the named outputs, without recording it as complete.
+    def write_month(self, progress: Progress, period: Period, names: Collection[str] | None = None) -> None:
+        """Write one month of all outputs or of the named ones, without recording it as complete.
 
         A run's first month replaces each output whole, so that no month of another run survives.
         """
-        allocation = self.allocation.during(period)
 
         def write(name: str) -> None:
-            output = OUTPUTS[name]
+            rows, split_by = self.rows(name, period), self._monthly[name].split_by
             if progress.completed:
-                sinks.write_csv_part(output.rows(allocation), self.path(name), output.split_by, period.month)
+                sinks.write_csv_part(rows, self.path(name), split_by, period.month)
             else:
-                sinks.write_csv(output.rows(allocation), self.path(name), output.split_by)
+                sinks.write_csv(rows, self.path(name), split_by)
 
-        concurrently(self.spark, *(partial(write, name) for name in names))
+        self._for_each(names or self._monthly, write)
 
     def complete_month(self, progress: Progress, period: Period) -> None:
         self.write_month(progress, period)
@@ -191,10 +214,11 @@ class AllocationRun:
     def _arguments(self) -> dict[str, str]:
         return {"window": str(self.window), "mode": self.mode, **self.inputs.description()}
 
-    def _start_over(self) -> Progress:
+    def start_over(self) -> Progress:
         """Stop vouching for the folder's content: no month is complete and the manifest is blank."""
         if filesystem.exists(self.spark, self.path("manifest")):
-            sinks.write_csv(self._manifest(self.rows("anomalies")).limit(0), self.path("manifest"))
+            no_figures = self.spark.sql("SELECT 0D AS anomalous_volume, 0L AS null_smc")
+            sinks.write_csv(self._manifest(no_figures).limit(0), self.path("manifest"))
         progress = Progress(self._arguments())
         progress.save(self.spark, self.output)
         return progress
@@ -203,19 +227,16 @@ class AllocationRun:
         progress.completed.update({period.month: progress.attempt for period in periods})
         progress.save(self.spark, self.output)
 
-    def _replace(self, name: str) -> None:
-        sinks.write_csv(self.rows(name), self.path(name), OUTPUTS[name].split_by)
+    def _for_each(self, names: Collection[str], write: Callable[[str], None]) -> None:
+        concurrently(self.spark, *(partial(write, name) for name in names))
 
-    def _write_quarantine(self) -> None:
-        registries = {PRIMARY: self.inputs.raw_points()}
-        if _uses_fallback(self.inputs, self.mode):
-            registries[FALLBACK] = self.inputs.raw_fallback()
-        parts = (unreadable_validity(raw).withColumn("source", F.lit(source)) for source, raw in registries.items())
-        sinks.write_csv(union_segments(*parts), self.path("quarantine"))
+    def _replace(self, name: str) -> None:
+        sinks.write_csv(self.rows(name), self.path(name), self._monthly[name].split_by)
 
-    def _manifest(self, anomalies: DataFrame) -> DataFrame:
-        return run_manifest(anomaly_kpis(anomalies), self.inputs, self.window, self.mode)
+    def _manifest(self, months: DataFrame) -> DataFrame:
+        return run_manifest(months.withColumnRenamed("null_smc", "anomaly_rows"), self.inputs, self.window, self.mode)
 
     def _write_manifest(self) -> None:
-        """The figures come from the written anomalies, so they cover the months of all attempts."""
-        sinks.write_csv(self._manifest(self.read("anomalies")), self.path("manifest"))
+        """The figures come from the written control totals, so they cover the months of all attempts."""
+        months = self.read(CONTROL_TOTALS).where(F.col("bucket") == ALL)
+        sinks.write_csv(self._manifest(months), self.path("manifest"))

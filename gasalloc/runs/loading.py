@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from gasalloc.execution import Pinned, concurrently, pin
-from gasalloc.modes import BEST, FINAL
+from gasalloc.execution import Pinned, concurrently, measure, pin
+from gasalloc.modes import BEST, FINAL, series_of
 from gasalloc.operators.allocation import Allocation
 from gasalloc.operators.basis import Basis
-from gasalloc.operators.registry import (
-    attach_company,
-    months_without_rows,
-    physical_stations,
-    splice_registries,
-    valid_throughout,
-)
-from gasalloc.operators.weather import counted_factors
+from gasalloc.operators.registry import attach_company, physical_stations, splice_registries, valid_throughout
+from gasalloc.operators.weather import counted_factors, usable
 from gasalloc.periods import Period
+from gasalloc.runs.preflight import preflight, review
 from gasalloc.sources.inputs import Inputs
 
 
+def _load_weather(inputs: Inputs, window: Period, mode: str) -> tuple[Pinned, DataFrame]:
+    """The counted factors and the publications among them, from one pass over the feed."""
+    resolved = pin(counted_factors(inputs.feed(window), window, mode))
+    return replace(resolved, rows=resolved.rows.drop("priority", "issued_at")), usable(resolved.rows)
+
+
 def load_factors(inputs: Inputs, window: Period, mode: str) -> Pinned:
     """The window's daily factors in the given mode, in counted form."""
-    return pin(counted_factors(inputs.feed(window), window, mode).drop("priority", "issued_at"))
+    return _load_weather(inputs, window, mode)[0]
 
 
 def load_basis(inputs: Inputs, window: Period, mode: str | None = BEST) -> Basis:
@@ -32,18 +34,18 @@ def load_basis(inputs: Inputs, window: Period, mode: str | None = BEST) -> Basis
 
     Without a mode the feed is not read; that suits jobs which bring their own factors.
     """
-    factors, zones, profiles = concurrently(
+    weather, zones, profiles = concurrently(
         inputs.spark,
-        lambda: load_factors(inputs, window, mode) if mode is not None else None,
-        lambda: pin(physical_stations(inputs.stations())),
+        lambda: _load_weather(inputs, window, mode) if mode is not None else (),
+        lambda: measure(physical_stations(inputs.stations())),
         lambda: pin(inputs.profiles(window)),
     )
-    return Basis(window, zones, profiles, factors)
+    return Basis(window, zones, profiles, *weather)
 
 
 def classified(inputs: Inputs, points: DataFrame) -> DataFrame:
     """Registry rows with the company class of their seller."""
-    return attach_company(points, pin(inputs.companies()))
+    return attach_company(points, measure(inputs.companies()))
 
 
 def assemble(inputs: Inputs, window: Period, mode: str | None, points: Callable[[], DataFrame]) -> Allocation:
@@ -61,15 +63,37 @@ def load_company_allocation(inputs: Inputs, window: Period, mode: str | None = B
     return assemble(inputs, window, mode, lambda: classified(inputs, inputs.points(window)))
 
 
-def load_final_allocation(inputs: Inputs, window: Period) -> Allocation:
-    """The allocation on final weather, from the fallback registry in months that the primary lacks."""
+def uses_fallback(inputs: Inputs, mode: str) -> bool:
+    """A fallback registry serves final runs only."""
+    return mode == FINAL and inputs.fallback_path is not None
+
+
+def choose_registry(
+    primary: DataFrame, fallback: DataFrame | None, basis: Basis, mode: str, strict: bool
+) -> tuple[Allocation, list[Period]]:
+    """Make the preflight checks; return the allocation and the months in which the fallback stands in."""
+    report = preflight(basis.publications, basis.profiles.rows, primary, fallback, basis.window, [mode])
+    lacking = {row.month for row in review(report, strict) if row.primary_rows == 0 and fallback is not None}
+    fallback_months = [period for period in basis.window.months() if period.month in lacking]
+    return Allocation(splice_registries(primary, fallback, basis.window, fallback_months), basis), fallback_months
 
-    def registry() -> DataFrame:
-        primary = inputs.points(window)
-        lacking = months_without_rows(primary, window.months())
-        return splice_registries(primary, inputs.fallback(window), window, lacking)
 
-    return assemble(inputs, window, FINAL, registry)
+def load_run_allocation(
+    inputs: Inputs, window: Period, mode: str, with_company: bool = True, strict: bool = False
+) -> Allocation:
+    """The allocation that a run in this mode makes, fallback months included.
+
+    Inputs that the run would refuse give a warning or, if ``strict``, the run's error.
+    """
+    series_of(mode)
+    basis, companies = concurrently(
+        inputs.spark,
+        lambda: load_basis(inputs, window, mode),
+        lambda: measure(inputs.companies()) if with_company else None,
+    )
+    fallback = inputs.fallback(window) if uses_fallback(inputs, mode) else None
+    allocation, _ = choose_registry(inputs.points(window), fallback, basis, mode, strict)
+    return allocation.of(attach_company(allocation.points, companies)) if with_company else allocation
 
 
 def load_snapshot_allocation(inputs: Inputs, window: Period, mode: str = BEST) -> Allocation:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -27,6 +28,10 @@ class PreflightError(ValueError):
     """The inputs cannot support the run."""
 
 
+class IncompleteInputsWarning(UserWarning):
+    """A result was computed from inputs that a run would refuse."""
+
+
 def preflight(
     publications: DataFrame,
     profiles: DataFrame,
@@ -73,18 +78,19 @@ def _if_read_by(mode: str) -> Column:
     return F.when(F.col("priority") == series.priority, mode) if series else F.lit(mode)
 
 
-def require_ready(report: DataFrame) -> list[Row]:
-    """The rows of a :func:`preflight` report; raises if any of them has a problem."""
+def review(report: DataFrame, strict: bool = True) -> list[Row]:
+    """The rows of a :func:`preflight` report. A problem among them raises or, unless ``strict``, warns."""
     rows = sorted(report.collect())
     months: dict[tuple[str, str], list[str]] = {}
     for row in rows:
         if row.problem:
             months.setdefault((row.mode, row.problem), []).append(row.month)
-    if months:
-        raise PreflightError(
-            "; ".join(
-                f"mode {mode!r} cannot run for {', '.join(affected)}: {_EXPLANATIONS[problem]} ({problem})"
-                for (mode, problem), affected in months.items()
-            )
-        )
+    problems = "; ".join(
+        f"mode {mode!r} cannot run for {', '.join(affected)}: {_EXPLANATIONS[problem]} ({problem})"
+        for (mode, problem), affected in months.items()
+    )
+    if problems and strict:
+        raise PreflightError(problems)
+    if problems:
+        warnings.warn(f"the figures are incomplete, since {problems}", IncompleteInputsWarning, stacklevel=2)
     return rows

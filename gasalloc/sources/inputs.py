@@ -19,6 +19,7 @@ TABLE_NAMES = {
     "snapshot_path": "snapshot_points",
     "updates_path": "point_updates",
     "registry_lines_path": "registry_lines",
+    "readings_path": "meter_readings",
     "weather_path": "weather_feed",
     "profiles_path": "load_profiles",
     "stations_path": "stations",
@@ -32,8 +33,7 @@ class Inputs:
     """The locations of the input tables, as CSV or Parquet. A job opens only those it needs.
 
     ``weather_before`` is a revision stamp or a yyyyMMdd day. It hides the publications issued
-    from then on, which reproduces a past run. ``multi_line`` is for CSV files with line breaks
-    inside quoted cells, which cannot be split between tasks.
+    from then on, which reproduces a past run.
     """
 
     spark: SparkSession
@@ -42,13 +42,13 @@ class Inputs:
     snapshot_path: str | None = None
     updates_path: str | None = None
     registry_lines_path: str | None = None
+    readings_path: str | None = None
     weather_path: str | None = None
     profiles_path: str | None = None
     stations_path: str | None = None
     observatory_weather_path: str | None = None
     companies_path: str | None = None
     weather_before: str | None = None
-    multi_line: bool = False
     _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
@@ -63,6 +63,11 @@ class Inputs:
         }
         return cls(spark, **paths)
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> Inputs:
+        """The inputs that a ready-made job was given, as a folder or one by one."""
+        return data if isinstance(data, Inputs) else cls.in_folder(spark, data)
+
     def description(self) -> dict[str, str]:
         """The settings that were given, for a run's records."""
         return {name: getattr(self, name) for name in (*TABLE_NAMES, "weather_before") if getattr(self, name)}
@@ -76,7 +81,7 @@ class Inputs:
         """Open a table once, so that all steps of a job see the same files."""
         key = (role, *schema.names)
         if key not in self._scans:
-            self._scans[key] = scan_table(self.spark, self._location(role), schema, self.multi_line)
+            self._scans[key] = scan_table(self.spark, self._location(role), schema)
         return self._scans[key]
 
     def raw_points(self) -> DataFrame:
@@ -111,6 +116,9 @@ class Inputs:
         primary, fallback = (self._scan(role, schemas.METERS) for role in ("points_path", "fallback_path"))
         return readers.read_meters(primary.unionByName(fallback))
 
+    def readings(self) -> DataFrame:
+        return readers.read_meter_readings(self._scan("readings_path", schemas.READINGS))
+
     def updates(self) -> DataFrame:
         return readers.read_updates(self.raw_updates())
 
@@ -130,3 +138,6 @@ class Inputs:
 
     def companies(self) -> DataFrame:
         return readers.read_companies(self._scan("companies_path", schemas.COMPANIES))
+
+
+Data = str | Inputs

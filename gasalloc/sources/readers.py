@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gasalloc.functions import cleaning, codes
 from gasalloc.functions.cleaning import code_as_text, measure, pad_identifier, parse_days
 from gasalloc.functions.days import year_month_label
+from gasalloc.functions.volumes import is_finite
 from gasalloc.periods import Period
 from gasalloc.sources import schemas
 from gasalloc.sources.scans import conform
@@ -63,13 +64,44 @@ def read_points_snapshot(raw: DataFrame) -> DataFrame:
     return points.withColumn("treatment_group", codes.snapshot_treatment_group())
 
 
+def _screened(raw: DataFrame) -> DataFrame:
+    """The typed registry rows. One with a date that is filled in but unreadable holds its raw row in ``unreadable``."""
+    raw = conform(raw, schemas.REGISTRY, "the point registry")
+    filled = (cleaning.is_filled(name).alias(f"has_{name}") for name in ("data_inizio", "data_fine"))
+    typed = clean_registry_columns(raw, F.struct(*raw.columns).alias("raw"), *filled)
+    unreadable = "IF(has_data_inizio AND valid_from IS NULL OR has_data_fine AND valid_to IS NULL, raw, NULL)"
+    return typed.selectExpr(*REGISTRY_COLUMNS, f"{unreadable} AS unreadable")
+
+
 def unreadable_validity(raw: DataFrame) -> DataFrame:
     """The registry rows, as delivered, in which a validity date is filled in but unreadable."""
-    raw = conform(raw, schemas.REGISTRY, "the point registry")
-    copies = raw.selectExpr("*", "data_inizio AS valid_from", "data_fine AS valid_to")
-    bad_from = cleaning.is_filled("data_inizio") & F.isnull("valid_from")
-    bad_to = cleaning.is_filled("data_fine") & F.isnull("valid_to")
-    return parse_days(copies, "valid_from", "valid_to").where(bad_from | bad_to).selectExpr(*raw.columns)
+    return _screened(raw).where("unreadable IS NOT NULL").select("unreadable.*")
+
+
+def screen_points(raw: DataFrame, window: Period) -> DataFrame:
+    """In one pass, the rows of :func:`read_points` and, marked by ``unreadable``, of :func:`unreadable_validity`."""
+    wanted = F.isnotnull("unreadable") | window.touched_by("valid_from", "valid_to")
+    return _screened(raw).where(wanted).withColumn("treatment_group", codes.treatment_group())
+
+
+def read_meter_readings(raw: DataFrame) -> DataFrame:
+    """Meter readings as ``delivered`` and typed; ``rejection`` says why one is unusable and is null if it is not."""
+    raw = conform(raw, schemas.READINGS, "the meter readings")
+    readings = raw.select(
+        "reading_id",
+        pad_identifier("pdr", cleaning.POINT_ID_WIDTH).alias("point_id"),
+        code_as_text("matricola").alias("meter"),
+        F.col("giorno").alias("gas_day"),
+        measure("lettura").alias("total_smc"),
+        F.struct(*raw.columns).alias("delivered"),
+    )
+    rejection = (
+        F.when(~codes.has_point_id(), "no_point_id")
+        .when(F.isnull("gas_day"), "no_day")
+        .when(F.isnull("total_smc") | ~is_finite("total_smc"), "no_total")
+        .when(F.col("total_smc") < 0, "negative_total")
+    )
+    return parse_days(readings, "gas_day").withColumn("rejection", rejection)
 
 
 def read_meters(raw: DataFrame) -> DataFrame:

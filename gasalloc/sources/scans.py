@@ -9,6 +9,7 @@ from gasalloc import filesystem
 from gasalloc.operators.segments import union_segments
 from gasalloc.periods import Period
 from gasalloc.sources import schemas
+from gasalloc.sources.csv_checks import CSV_INPUT, spans_lines
 
 _YEAR_FOLDERS = "{[0-9][0-9][0-9][0-9],anno=*[0-9]}"
 
@@ -39,23 +40,25 @@ def _convert(source: T.StructField, target: T.DataType) -> str:
     return converted
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
-    """Read CSV files with a header.
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header, or refuse them if a record is cut, overlong or badly quoted.
 
-    Every cell is read as text, which keeps the leading zeros of codes. The files of one
-    folder must share a header; a differing one fails the read rather than shifting columns.
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    Every cell is read as text, which keeps the leading zeros of codes. The files of one folder
+    must share a header; a differing one fails the read rather than shifting columns. Files are
+    split between tasks unless they turn out to have line breaks inside quotes.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    header = spark.read.csv(path, **CSV_INPUT)
+    conform(header, schema, path)
+    raw = spark.read.csv(path, header.schema, multiLine=spans_lines(spark, path, header.schema), **CSV_INPUT)
     return conform(raw, schema, path)
 
 
-def scan_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a file or folder as Parquet if it or its files are named so, otherwise as CSV."""
     name = path if path.endswith((".parquet", ".csv")) else filesystem.first_data_file(spark, path) or path
     if name.endswith(".parquet"):
         return conform(spark.read.parquet(path), schema, path)
-    return scan_csv(spark, path, schema, multi_line)
+    return scan_csv(spark, path, schema)
 
 
 def scan_profile_years(spark: SparkSession, root: str, window: Period | None = None) -> DataFrame:
@@ -66,7 +69,7 @@ def scan_profile_years(spark: SparkSession, root: str, window: Period | None = N
     """
 
     def scan(*names: str) -> DataFrame:
-        return scan_table(spark, filesystem.child(root, *names), schemas.PROFILES, multi_line=True)
+        return scan_table(spark, filesystem.child(root, *names), schemas.PROFILES)
 
     folders = filesystem.list_names(spark, root, _YEAR_FOLDERS)
     if not folders:

@@ -27,6 +27,7 @@ UPDATES = _schema(
     **_VALIDITY,
 )
 REGISTRY_LINES = _schema(file_name=_TEXT, line_no=T.LongType(), line_text=_TEXT)
+READINGS = _schema(reading_id=T.LongType(), pdr=_TEXT, matricola=_TEXT, giorno=_TEXT, lettura=_NUMBER)
 WEATHER_FEED = _schema(zona_climatica=_TEXT, giorno=_TEXT, tipo=_TEXT, v_wkr=_TEXT, data_wkr=_TEXT, wkr=_NUMBER)
 PROFILES = _schema(profilo=_TEXT, giorno=_TEXT, c_wkr=_NUMBER, c_const=_NUMBER)
 PROFILES_WITH_YEAR = T.StructType([*PROFILES, T.StructField("anno", T.IntegerType())])

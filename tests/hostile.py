@@ -93,6 +93,16 @@ class _Maker:
         received = changed + timedelta(hours=self.random.choice([-1, 0, 24, 24.001, 400]))
         return (update_id, changed, received, self.pick("UUUD", "uX"), *self.point(date(2024, 1, 1), 4)[:8])
 
+    def reading(self, reading_id: int) -> tuple:
+        number, age = self.random.choice([7, *self.random.choices(range(60), k=2)]), self.random.random()
+        return (
+            reading_id,
+            self.pick([str(number), f"{number:014d}", f"{number}.0"], ["00", *AWKWARD], 0.1),
+            self.pick(["M1"], ["M2", "m1", "M1 "]),
+            self.pick([self.day(date(2023, 9, 25) + timedelta(days=380 * age))], ["00010101", "99991231"], 0.05),
+            self.number(round(1000 * age, -1), 0.0, -0.0, -5.0, float("inf"), 9e4),
+        )
+
     def lines(self) -> list[tuple]:
         good = "7,101,11.0,Y,C1,1.5e3,2024-01-01,20241231"
         bodies = [
@@ -164,4 +174,5 @@ def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "stations": STATIONS,
         "observatory_weather": maker.repeated(measured),
         "company_classes": [("00000000011", "parent"), ("00000000022", "affiliate"), ("00000000033", "affiliate")],
+        "meter_readings": maker.repeated([maker.reading(number) for number in range(900)]),
     }

@@ -21,6 +21,7 @@ SCHEMAS = {
     "snapshot_points": to_arrow_schema(schemas.SNAPSHOT),
     "point_updates": to_arrow_schema(schemas.UPDATES),
     "registry_lines": to_arrow_schema(schemas.REGISTRY_LINES),
+    "meter_readings": to_arrow_schema(schemas.READINGS),
     "weather_feed": to_arrow_schema(schemas.WEATHER_FEED),
     "load_profiles": to_arrow_schema(schemas.PROFILES_WITH_YEAR),
     "stations": to_arrow_schema(schemas.STATIONS_WITH_OBSERVATORY),

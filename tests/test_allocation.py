@@ -10,7 +10,8 @@ from gasalloc.operators.anomalies import anomalous_months, anomaly_kpis, find_an
 from gasalloc.operators.registry import UncoveredMonthError, registry_with_fallback
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import WINDOW
-from gasalloc.runs.loading import load_allocation, load_company_allocation, load_final_allocation
+from gasalloc.runs.loading import load_allocation, load_company_allocation, load_run_allocation
+from gasalloc.runs.preflight import IncompleteInputsWarning
 from gasalloc.sources.inputs import Inputs
 from tests.compare import assert_same_rows
 from tests.tables import EXAMPLE, EXAMPLE_WINDOW, point, tuples, write_tables
@@ -108,7 +109,9 @@ def test_the_fallback_serves_only_months_without_any_primary_row(make_inputs):
         ("202402", "fallback", date(2024, 2, 1), date(2024, 2, 29)),
         ("202403", "primary", date(2024, 3, 20), date(2024, 3, 10)),
     ]
-    assert tuples(load_final_allocation(inputs, QUARTER).days(), "int(point_id)", "month") == [(3, "202402")]
+    with pytest.warns(IncompleteInputsWarning):
+        allocation = load_run_allocation(inputs, QUARTER, "cons")
+    assert tuples(allocation.days(), "int(point_id)", "month") == [(3, "202402")]
 
 
 def test_months_that_no_registry_covers_are_named(make_inputs):

@@ -9,12 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from gasalloc import AllocationRun, cli, run_by_observatory, run_snapshot
-from gasalloc.plans import runs, runs_sql
+from gasalloc.operators.extracts import cap_rows, rows_per_lot
+from gasalloc.plans import quality, runs, runs_sql, volumes
 from gasalloc.reports.quality import reconcile_outputs
-from gasalloc.runs.preflight import PreflightError
+from gasalloc.runs.preflight import IncompleteInputsWarning, PreflightError
 from gasalloc.runs.snapshot import allocate_snapshot, write_segment_extracts
 from gasalloc.sources.sinks import ForeignPathError
 from tests.compare import assert_same_rows, run_sql
+from tests.hostile import HEADER
 from tests.tables import EXAMPLE, EXAMPLE_WINDOW, SCHEMAS, point, tuples, write_csv_file
 
 JANUARY = EXAMPLE_WINDOW.months()[0]
@@ -202,3 +204,91 @@ def test_a_ready_made_job_runs_from_the_command_line(spark, make_dir, tmp_path,
     with pytest.raises(SystemExit):
         cli.main([*command, "--inbox", str(tmp_path)])
     assert "does not take --inbox" in capsys.readouterr().err
+
+
+def test_a_ready_made_job_takes_single_inputs_and_a_mode(spark, make_dir, tmp_path):
+    points = write_csv_file(tmp_path / "other.csv", SCHEMAS["delivery_points"].names, [point(first="20200101")])
+    command = ["job", "null_counts", "--data", make_dir(**EXAMPLE), "--points", points, "--mode", "prev"]
+    cli.main([*command, "--window", "20200130", "20200131", "--result", str(tmp_path / "counts")])
+    assert [(row["company"], row["row_count"]) for row in written(tmp_path / "counts")] == [("parent", "2")]
+
+
+def test_a_line_break_in_a_note_loses_no_point_and_a_cut_line_stops_the_run(spark, make_dir, tmp_path, capsys):
+    header, first, second = ["note", *SCHEMAS["delivery_points"].names[:8]], *EXAMPLE["delivery_points"][:1] * 2
+    points = Path(write_csv_file(tmp_path / "points.csv", header, [("two\nlines", *first), ("", *second)]))
+    command = ["run", "--data", make_dir(**EXAMPLE), "--points", str(points), "--window", "20200130", "20200130"]
+    cli.main([*command, "--output", str(tmp_path / "whole")])
+    assert [row["smc"] for row in written(tmp_path / "whole" / "by_company")] == ["20.0"]
+
+    points.write_text(points.read_text() + ",3,101,11,Y,C1\n")
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--output", str(tmp_path / "cut")])
+    assert ",3,101,11,Y,C1" in capsys.readouterr().err and not (tmp_path / "cut").exists()
+
+
+def test_the_control_figures_of_a_final_run_describe_its_files_fallback_month_included(spark, make_dir, tmp_path):
+    registries = {"delivery_points": EXAMPLE["delivery_points"][3::2], "fallback_points": EXAMPLE["delivery_points"]}
+    folder = make_dir(**EXAMPLE | registries)
+    totals = runs.run_control_totals(spark, folder, EXAMPLE_WINDOW, "cons", str(tmp_path))
+    assert tuples(totals.where("company = 'ALL'").drop("company", "bucket")) == [
+        ("202001", "fallback", 6, 2, 2, 29.5, 1, 400.0),
+        ("202002", "primary", 2, 1, 2, 0.0, 2, 800.0),
+    ]
+    files = sorted(
+        (*(part.partition("=")[2] for part in leaf.split("/")), rows.total())
+        for leaf, rows in contents(tmp_path / "controlled_run" / "detail").items()
+    )
+    counts = quality.segment_counts(spark, folder, EXAMPLE_WINDOW, "cons")
+    for figures in (totals, counts):
+        assert tuples(figures.where("company != 'ALL'"), "month", "company", "bucket", "row_count") == files
+    assert tuples(quality.null_counts(spark, folder, EXAMPLE_WINDOW, "cons"), "sum(null_smc)") == [(4,)]
+    assert tuples(quality.anomaly_kpis_by_month(spark, folder, EXAMPLE_WINDOW, "cons")) == [
+        ("202001", 2, 1, 400.0),
+        ("202002", 2, 2, 800.0),
+    ]
+    assert len(written(tmp_path / "controlled_run" / "anomalies")) == 4
+    assert written(tmp_path / "controlled_run" / "manifest")[0]["anomalous_volume"] == "1200.0"
+
+
+@pytest.mark.parametrize("job", [runs.run_manifest, volumes.gas_year_volumes])
+def test_figures_from_inputs_that_a_run_would_refuse_come_with_a_warning(spark, make_dir, job):
+    with pytest.warns(IncompleteInputsWarning, match="202001.*no_registry"):
+        job(spark, make_dir(**EXAMPLE | {"delivery_points": EXAMPLE["delivery_points"][3:4]}), EXAMPLE_WINDOW)
+
+
+def test_the_recovery_drill_can_be_repeated_in_one_folder(spark, make_dir, tmp_path):
+    folder = make_dir(**EXAMPLE)
+    for _ in range(2):
+        drill = runs.allocation_run_resume(spark, folder, EXAMPLE_WINDOW, str(tmp_path))
+        assert tuples(drill.select("month", "attempt").distinct()) == [("202001", 1), ("202002", 2)]
+
+
+def test_every_delivered_line_is_accounted_for(spark, make_dir, tmp_path):
+    outcomes = {
+        "1,101,11,Y,C1,1000,20200101,20201231": ("allocated", 4, 0, 38.75),
+        "2,103,11,Y,C1,1000,20200202,20201231": ("anomalous", 1, 1, 0.0),
+        "3,101,11,Y,ZZ,1000,20190101,20191231": ("outside_window", 0, 0, 0.0),
+        "4,101,11,Y,ZZ,1000,20200101,20201231": ("unknown_profile", 0, 0, 0.0),
+        "5,101,11,Y,C1,1000,20200101,": ("no_validity", 0, 0, 0.0),
+        "6,101,11,Y,C1": ("shape", 0, 0, 0.0),
+    }
+    lines = [("a.csv", number, text) for number, text in enumerate([HEADER, *outcomes], 1)]
+    folder = make_dir(**EXAMPLE, registry_lines=lines)
+    accounted = runs.allocate_delivered_files(spark, folder, EXAMPLE_WINDOW, output=str(tmp_path))
+    assert [row[2:] for row in tuples(accounted)] == list(outcomes.values())
+    assert len(written(tmp_path / "delivered_run" / "detail")) == 5
+    assert [row["line_no"] for row in written(tmp_path / "delivered_run" / "quarantine")] == ["7"]
+    assert written(tmp_path / "delivered_run" / "manifest")[0]["points_path"].endswith("registry_lines.parquet")
+
+
+@pytest.mark.parametrize("cap", [0, 7, 1500])
+def test_a_capped_extract_has_the_same_rows_under_any_partitioning(make_inputs, cap):
+    points = [point(str(number))[:6] for number in range(100, 300)] + [point()[:6]] * 100
+    tied = EXAMPLE["weather_feed"] + [EXAMPLE["weather_feed"][1]] * 2
+    inputs = make_inputs(**EXAMPLE | {"weather_feed": tied}, snapshot_points=points)
+    allocation = allocate_snapshot(inputs, EXAMPLE_WINDOW, "best")
+    lots = dict(tuples(rows_per_lot(allocation)))
+    first, second = (
+        tuples(cap_rows(allocation.of(allocation.points.repartition(tasks)), lots, cap)) for tasks in (1, 7)
+    )
+    assert len(first) == cap and first == second and Counter(first) <= Counter(tuples(allocation.days()))

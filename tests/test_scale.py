@@ -3,13 +3,15 @@
 import random
 import re
 import statistics
+from dataclasses import replace
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from gasalloc import execution
-from gasalloc.operators import aggregates
+from gasalloc.operators import aggregates, readings
 from gasalloc.operators.aliases import resolve_aliases
 from gasalloc.operators.components import connected_components
 from gasalloc.operators.medians import exact_medians
@@ -18,16 +20,19 @@ from gasalloc.operators.skew import HOT_KEY_SETTING, skew_join
 from gasalloc.operators.weather import counted_factors
 from gasalloc.plans.catalog import JOBS
 from gasalloc.plans.defaults import WINDOW
+from gasalloc.reports.quality import multiplied_allocations
 from gasalloc.reports.volumes import top_points
 from gasalloc.runs.loading import load_company_allocation
+from gasalloc.runs.observatory import allocate_by_observatory
 from gasalloc.sources.inputs import Inputs
 from tests.compare import STATEMENTS, assert_same_rows, run_sql
-from tests.tables import EXAMPLE, EXAMPLE_WINDOW, tuples
+from tests.tables import EXAMPLE, EXAMPLE_WINDOW, point, tuples
 
 JOBS_WITH_LARGE_SCALE_PATHS = [
     "aggregate_by_station",
     "anomaly_detail",
     "linked_point_codes",
+    "meter_reading_adjustments",
     "multiplied_allocations",
     "registry_as_of",
     "registry_csv_audit",
@@ -183,3 +188,45 @@ def test_rankings_are_cut_down_before_their_shuffle(inputs, allocation, plan):
     assert factors.count("FileScan") == 1
     assert re.search(r"WindowGroupLimit .*Partial", factors.rpartition("Exchange")[2])
     assert re.search(r"WindowGroupLimit .*Partial", plan(top_points(allocation, 10)))
+
+
+def test_overlaps_and_meters_are_followed_without_shuffling_point_days(inputs, allocation, plan):
+    intervals = execution.stage(readings.reading_intervals(inputs.readings()), "intervals")
+    for rows in (
+        multiplied_allocations(allocation),
+        readings.daily_adjustments(allocation, intervals),
+        readings.metered_annual_volumes(allocation, intervals),
+    ):
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan(rows)))
+        assert [keys for keys in shuffles if "point_id" in keys] == ["point_id"]
+
+
+def rows_per_task(rows):
+    return [count for (count,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+
+
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(execution.ROWS_PER_TASK_SETTING, "20000")
+    return session
+
+
+def test_tasks_are_sized_by_the_point_days_they_make(small_tasks, make_dir):
+    year = [("C1", str(date(2024, 1, 1) + timedelta(days=day)), 0.1, 0.1, 2024) for day in range(366)]
+    points = [point(str(number)) for number in range(2000)]
+    tables = {"load_profiles": year, "delivery_points": points * 4, "snapshot_points": [row[:6] for row in points]}
+    inputs = Inputs.in_folder(small_tasks, make_dir(**EXAMPLE | tables))
+    allocation = load_company_allocation(inputs, WINDOW)
+    in_many_splits = allocation.of(execution.stage(allocation.points.repartition(100), "splits"))
+    for days, total in ((in_many_splits.days(), 8000 * WINDOW.days), (allocate_by_observatory(inputs), 2000 * 366)):
+        made = rows_per_task(days)
+        assert sum(made) == total and 15_000 < min(made) and max(made) < 25_000
+
+
+def test_half_a_million_tied_factors_are_written_out_by_many_tasks(small_tasks, make_inputs):
+    inputs = make_inputs(**EXAMPLE | {"delivery_points": EXAMPLE["delivery_points"][:1]})
+    allocation = load_company_allocation(replace(inputs, spark=small_tasks), EXAMPLE_WINDOW)
+    tied = allocation.basis.factors.rows.withColumn("factor_rows", F.expr("IF(day(gas_day) = 1, 500000L, 1L)"))
+    made = rows_per_task(allocation.on_basis(factors=execution.pin(tied)).days())
+    assert sum(made) == 500_003 and max(made) < 25_000

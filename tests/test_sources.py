@@ -1,16 +1,19 @@
+import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gasalloc.periods import Period
 from gasalloc.sources import readers, schemas
+from gasalloc.sources.csv_checks import MalformedCsvError
 from gasalloc.sources.inputs import Inputs
 from gasalloc.sources.scans import MissingColumnsError, scan_csv, scan_table
 from gasalloc.sources.sinks import publish_csv
-from gasalloc.sources.tables import BatchLog, KeyedTable, VersionedTable
+from gasalloc.sources.tables import BatchLog, DamagedTableError, KeyedTable, VersionedTable, superseded_folders
 from tests.hostile import AWKWARD
 from tests.tables import point, tuples, write_csv_file
 
@@ -21,9 +24,44 @@ def test_csv_columns_are_found_by_name_and_keep_their_zeros(spark, tmp_path):
     assert tuples(Inputs(spark, stations_path=path).stations()) == [("007", None, "05")]
 
 
-def test_csv_cells_may_span_lines_on_request(spark, tmp_path):
-    path = write_csv_file(tmp_path / "companies.csv", ["note", "vat_id", "company"], [("two\nlines", "11", "parent")])
-    assert tuples(Inputs(spark, companies_path=path, multi_line=True).companies()) == [("00000000011", "parent")]
+@pytest.mark.parametrize("note", ["two\nlines", "\n", "a\r\n\r\nb", 'x\n1,""2,3\n"', "ends with a break\n"])
+@pytest.mark.parametrize("position", [0, 1, 2])
+def test_csv_cells_may_span_lines(spark, tmp_path, note, position):
+    header, *rows = (
+        [*row[:position], extra, *row[position:]]
+        for row, extra in [(["vat_id", "company"], "note"), (["11", "parent"], note), (["22", "affiliate"], "")]
+    )
+    companies = Inputs(spark, companies_path=write_csv_file(tmp_path / "companies.csv", header, rows)).companies()
+    assert tuples(companies, "company") == [("affiliate",), ("parent",)]
+
+
+# These records are made up and broken on purpose.
+@pytest.mark.parametrize(
+    "broken",
+    [
+        "2,affiliate",
+        "2,affiliate,x,y",
+        '2,affiliate,"open',
+        '2,affiliate,"',
+        '2,"open,x\n3,"open,x',
+        '2,"affiliate"x,y',
+        '2,affiliate,"two\nlines"\n3,affiliate',
+    ],
+)
+def test_a_broken_csv_record_is_refused_whatever_columns_are_used(spark, tmp_path, broken):
+    (tmp_path / "companies.csv").write_text(f"vat_id,company,note\n1,parent,\n{broken}\n4,affiliate,\n")
+    with pytest.raises(MalformedCsvError, match="companies.csv"):
+        scan_csv(spark, str(tmp_path / "companies.csv"), schemas.COMPANIES).select("vat_id").count()
+
+
+def test_an_ordinary_csv_file_is_still_split_between_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "batch=1").mkdir()
+    lines = '1,parent,"a, ""b"""\r\n\r\n2,affiliate,5" pipe\r\n' * 100
+    (tmp_path / "batch=1" / "companies.csv").write_text(f'\ufeff"vat_id",company,note\r\n{lines}')
+    companies = scan_csv(session, str(tmp_path), schemas.COMPANIES)
+    assert companies.count() == 200 and companies.select(F.spark_partition_id()).distinct().count() > 3
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -105,3 +143,39 @@ def test_a_keyed_table_reads_the_same_before_and_after_compaction(spark, tmp_pat
         table.upsert(spark.range(2).selectExpr("id", "1L AS n"), batch_id)
         assert tuples(table.read()) == [(0, batch_id + 1), (1, batch_id + 1)]
     assert VersionedTable(spark, str(tmp_path / "base")).numbers() == [1, 3]
+
+
+def test_the_writes_of_many_batches_grow_linearly(spark, tmp_path):
+    table, batches, size = KeyedTable(spark, str(tmp_path), compact_every=2, sort_by=["id"]), 24, 5000
+    for batch_id in range(batches):
+        table.upsert(spark.range(batch_id * size, (batch_id + 1) * size, numPartitions=1), batch_id)
+    assert table.read().count() == batches * size
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() <= 3 * batches * size
+
+
+@pytest.mark.parametrize("lost", [0, 1])
+def test_a_log_that_has_lost_a_folder_refuses_to_be_read(spark, tmp_path, lost):
+    for number in {0, 1, 2} - {lost}:
+        BatchLog(spark, str(tmp_path)).commit(spark.range(1), number)
+    with pytest.raises(DamagedTableError, match=f"000000000{lost}"):
+        BatchLog(spark, str(tmp_path)).read()
+
+
+def test_tables_read_the_same_without_their_superseded_folders(spark, tmp_path):
+    def tables(root):
+        keyed = KeyedTable(spark, f"{root}/job/keyed", compact_every=2)
+        return VersionedTable(spark, f"{root}/job/versions"), BatchLog(spark, f"{root}/job/log"), keyed
+
+    versions, log, keyed = tables(tmp_path / "whole")
+    for number in range(3):
+        for store in (versions.commit, log.commit, keyed.upsert):
+            store(spark.range(number, number + 1, numPartitions=1))
+    superseded = superseded_folders(spark, str(tmp_path / "whole"))
+    assert [path.partition("/job/")[2] for path in superseded] == ["keyed/changes/0000000000", "versions/0000000000"]
+
+    def left_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in superseded]
+
+    shutil.copytree(tmp_path / "whole", tmp_path / "pruned", ignore=left_out)
+    for whole, pruned in zip(tables(tmp_path / "whole"), tables(tmp_path / "pruned")):
+        assert tuples(pruned.read()) == tuples(whole.read())

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from gasalloc.operators import weather
-from gasalloc.operators.intervals import day_calendar
+from gasalloc.operators.intervals import on_every_day
 from gasalloc.periods import Period
 from gasalloc.plans.defaults import WINDOW
 from gasalloc.sources.inputs import Inputs
@@ -28,7 +28,7 @@ def publication(kind, stamp, wkr):
     ],
 )
 def test_factors_of_the_worked_example(spark, make_inputs, mode, factors):
-    days = [day for (day,) in tuples(day_calendar(spark, EXAMPLE_WINDOW))]
+    days = [day for (day,) in tuples(on_every_day(spark.range(1), EXAMPLE_WINDOW), "gas_day")]
     assert tuples(weather.daily_weather_factors(make_inputs(**EXAMPLE).feed(), EXAMPLE_WINDOW, mode)) == [
         *(("11", day, wkr) for day, wkr in zip(days, factors, strict=True)),
         *(("12", day, 1.0) for day in days),
