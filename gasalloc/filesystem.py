@@ -30,6 +30,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, located = _locate(spark, path)
+    return system.isFile(located)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names of a folder's entries that match a glob; none for a file or a missing folder."""
     system, located = _locate(spark, folder)
