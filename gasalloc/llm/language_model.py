@@ -47,10 +47,11 @@ _NGRAMS_PER_PASS = 1_000_000
 class Settings:
     """What shapes a model.
 
-    N-grams tell apart as many of the most frequent words as ids of ``word_bits`` bits allow, two million by
-    default. Rarer words form one class there and share its probability by their own exact counts, so only
-    the list of ids is ever broadcast. A shard covers about ``shard_tokens`` tokens, at some 80 bytes of
-    task memory each; that changes no score beyond the rounding of probabilities to one byte.
+    N-grams tell apart the words that occur more than once, the most frequent first, as far as ids of
+    ``word_bits`` bits reach: two million by default. All other words form one class there, from which a
+    corpus of any size learns where new words turn up. They share its probability by their own exact counts,
+    so only the list of ids is ever broadcast. A shard covers about ``shard_tokens`` tokens, at some 80 bytes
+    of task memory each; that changes no score beyond the rounding of probabilities to one byte.
     """
 
     order: int = 3
@@ -109,13 +110,13 @@ class LanguageModel:
 
     @classmethod
     def _open(cls, spark: SparkSession, folder: str, settings: Settings) -> LanguageModel:
-        """Give ids to the words above the lowest count at which they all fit."""
+        """Give ids to the repeated words, from the lowest count on at which they all fit."""
         table = spark.read.schema("word long, count long").parquet(filesystem.child(folder, "words"))
         words = table.dropna()
         # N tokens have fewer than sqrt(2N) different counts.
         histogram = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
         counts, sizes = histogram["count"].to_numpy(), histogram["words"].to_numpy()
-        unlisted = np.cumsum(sizes) > 2**settings.word_bits - FIRST_WORD_ID
+        unlisted = (counts == 1) | (np.cumsum(sizes) > 2**settings.word_bits - FIRST_WORD_ID)
         is_listed = F.col("count") > int(counts[unlisted].max(initial=0))
 
         listed = table.where(is_listed | F.isnull("word")).toArrow()

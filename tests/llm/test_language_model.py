@@ -53,7 +53,7 @@ class PlainModel:
         self.counts = Counter(token for text in texts for token in [*folded_words(text), END])
         self.mass = self.counts.total() + len(self.counts) + 1
         ranked = sorted((count for word, count in self.counts.items() if word != END), reverse=True)
-        floor = max(ranked[2**settings.word_bits - 2 :], default=0)
+        floor = max(ranked[2**settings.word_bits - 2 :], default=1)
         self.listed = {END, *(word for word, count in self.counts.items() if count > floor)}
         self.rare_mass = self.mass - sum(self.counts[word] + 1 for word in self.listed)
         self.followers = defaultdict(Counter)
