@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasalloc import filesystem
-from gasalloc.execution import Pinned, releasing_shuffles, repeat_rows, stage
+from gasalloc.execution import Pinned, pin, releasing_shuffles, repeat_rows, stage
 from gasalloc.llm import storage
 from gasalloc.llm.documents import row_key, text_of
 from gasalloc.llm.ngram_blocks import (
@@ -41,6 +41,9 @@ from gasalloc.operators.skew import skew_join
 
 _BLOCKS = "shard long, block binary"
 _NGRAMS_PER_PASS = 1_000_000
+# A shard is overloaded if it is sent this many times as many counts as it covers tokens.
+_OVERLOAD = 8
+_BYTES_PER_COUNT = 4
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,10 @@ class LanguageModel:
             model = cls._open(spark, folder, settings)
             blocks = map_batches(texts, partial(_count_ngrams, model.lexicon), _BLOCKS)
             # Every shard gets its files, even without n-grams, so that a missing file is always an error.
-            nothing = F.lit(pack(*add_up(np.zeros(0, np.int64))))
+            nothing = F.lit(*pack(np.zeros(0), np.zeros(0), np.array([0, 0])))
             every_shard = spark.range(model.lexicon.value.n_shards, numPartitions=1).select("id", nothing)
             for order in range(settings.order, 1, -1):
+                blocks = _relieve_shards(blocks, model.lexicon.value)
                 gathered = blocks.union(every_shard).repartition("shard").sortWithinPartitions("shard")
                 build = partial(_build_tries, model.lexicon, folder, order, settings.discount)
                 blocks = map_batches(gathered, build, _BLOCKS)
@@ -208,9 +212,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_blocks(lexicon: Lexicon, keys: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
     distinct, counts = add_up(keys)
-    blocks = {shard: pack(distinct[own], counts[own]) for shard, own in lexicon.by_shard(distinct, order)}
-    if blocks:
-        yield pa.record_batch({"shard": list(blocks), "block": list(blocks.values())})
+    shards, grouped, bounds = lexicon.by_shard(distinct, order)
+    if len(shards):
+        yield pa.record_batch({"shard": shards, "block": pack(distinct[grouped], counts[grouped], bounds)})
 
 
 def _count_ngrams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,24 +222,50 @@ def _count_ngrams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         yield from _count_blocks(shared.value, shared.value.ngrams(rows["text"])[0], shared.value.order)
 
 
-def _merge_counts(rows: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _merge_counts(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Add up a shard's blocks as they come, so that memory follows its distinct n-grams."""
     held, size, limit = [], 0, _NGRAMS_PER_PASS
-    for row in rows:
-        held.append(unpack(row["block"][0].as_py()))
+    for rows in parts:
+        held.append(unpack(rows["block"]))
         if (size := size + len(held[-1][0])) > 2 * limit:
             held = [add_up(*map(np.concatenate, zip(*held)))]
             size = limit = len(held[0][0])
     return add_up(*map(np.concatenate, zip(*held)))
 
 
+def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, parts in shard_runs(batches):
+        keys, counts = _merge_counts(parts)
+        yield pa.record_batch({"shard": [shard], "block": pack(keys, counts, np.array([0, len(keys)]))})
+
+
+def _relieve_shards(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add up the blocks of overloaded shards in salted rounds, until one task can take in what is left.
+
+    A very frequent context gets counts from every batch. No context is more frequent than the most
+    frequent word, so the loads need measuring only if that word alone could overload a shard.
+    """
+    if lexicon.counts.max() <= _OVERLOAD * lexicon.shard_tokens:
+        return blocks
+    most_bytes = _OVERLOAD * lexicon.shard_tokens * _BYTES_PER_COUNT
+    salts = F.expr(f"ceil(least(sum(length(block)) / {most_bytes}, count(*) / {_OVERLOAD})) AS salts")
+    blocks = stage(blocks, "counts")
+    overloaded = pin(blocks.groupBy("shard").agg(salts).where("salts > 1"))
+    if overloaded.count == 0:
+        return blocks
+    salted = skew_join(blocks.withColumn("place", F.monotonically_increasing_id()), overloaded, ["shard"])
+    gathered = salted.repartition("shard", F.pmod(F.xxhash64("place"), "salts")).sortWithinPartitions("shard")
+    merged = _relieve_shards(map_batches(gathered, _merge_blocks, _BLOCKS), lexicon)
+    return skew_join(blocks, overloaded, ["shard"], "left_anti").union(merged)
+
+
 def _build_tries(
     shared: Broadcast, folder: str, order: int, discount: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write the trie of each shard, and pass on the continuation counts of the next lower order."""
-    for shard, rows in shard_runs(batches):
+    for shard, parts in shard_runs(batches):
         lexicon = shared.value
-        keys, counts = _merge_counts(rows)
+        keys, counts = _merge_counts(parts)
         contexts = run_bounds(keys >> lexicon.word_bits)
         totals, followers = run_sums(counts, contexts), np.diff(contexts)
         probabilities = (counts - discount) / np.repeat(totals, followers)
@@ -260,40 +290,36 @@ def _summarise(lexicon: Lexicon, texts: pa.Array) -> dict:
 
 
 def _route_ngrams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each shard, a block of n-grams that point into the ``keys`` of the texts they come from."""
+    """For each shard, the ``keys`` of the texts that have n-grams for it, and those with each text's first marked."""
     for rows in _slices(batches):
         ngrams, owners = shared.value.ngrams(rows["text"])
-        shards, blocks, senders = [], [], []
-        for shard, own in shared.value.by_shard(ngrams, shared.value.order):
-            runs = run_bounds(owners[own])
-            shards.append(shard)
-            blocks.append(pack(ngrams[own], np.diff(owners[own], prepend=owners[own[0]]) > 0))
-            senders.append(owners[own[runs[:-1]]])
-        offsets = offsets_of(np.array([len(texts) for texts in senders]))
-        keys = pa.ListArray.from_arrays(offsets, rows["key"].take(np.concatenate(senders)))
-        yield pa.record_batch({"shard": shards, "block": blocks, "keys": keys})
+        shards, grouped, bounds = shared.value.by_shard(ngrams, shared.value.order)
+        owners = owners[grouped]
+        starts_text = np.diff(owners, prepend=-1) != 0
+        starts_text[bounds[:-1]] = True
+        keys = pa.ListArray.from_arrays(offsets_of(starts_text)[bounds], rows["key"].take(owners[starts_text]))
+        yield pa.record_batch({"shard": shards, "block": pack(ngrams[grouped], starts_text, bounds), "keys": keys})
 
 
 def _score_ngrams(
     shared: Broadcast, folder: str, rare_mass: int, all_mass: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The log10 probability of the n-grams that each text sent to a shard."""
-    for _, rows in shard_runs(batches):
-        while passed := list(_one_pass(rows)):
-            keys, ngrams, owners = zip(*passed)
+    for _, parts in shard_runs(batches):
+        while passed := list(_one_pass(parts)):
+            keys, ngrams, starts_text = zip(*passed)
             probabilities = _interpolate(shared.value, folder, np.concatenate(ngrams), rare_mass, all_mass)
-            scores = np.bincount(np.concatenate(owners), np.log10(probabilities))
+            scores = np.add.reduceat(np.log10(probabilities), np.flatnonzero(np.concatenate(starts_text)))
             yield pa.record_batch({"key": pa.concat_arrays(keys), "score": scores})
 
 
-def _one_pass(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Unpack as many blocks as are looked up together, numbering their texts throughout."""
-    n_texts = n_ngrams = 0
-    for row in rows:
-        keys, (ngrams, starts_text) = row["keys"].flatten(), unpack(row["block"][0].as_py())
-        yield keys, ngrams, n_texts + np.cumsum(starts_text)
-        n_texts, n_ngrams = n_texts + len(keys), n_ngrams + len(ngrams)
-        if n_ngrams >= _NGRAMS_PER_PASS:
+def _one_pass(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Unpack as many blocks as are looked up together."""
+    unpacked = 0
+    for rows in parts:
+        ngrams, starts_text = unpack(rows["block"])
+        yield rows["keys"].flatten(), ngrams, starts_text
+        if (unpacked := unpacked + len(ngrams)) >= _NGRAMS_PER_PASS:
             return
 
 
@@ -301,7 +327,8 @@ def _interpolate(lexicon: Lexicon, folder: str, keys: np.ndarray, rare_mass: int
     """Each n-gram's probability: every order adds its own, weighted by the backoffs of the longer contexts."""
     probabilities, weights = np.zeros(len(keys)), np.ones(len(keys))
     for order in range(lexicon.order, 1, -1):
-        for shard, own in lexicon.by_shard(keys, order):
+        shards, grouped, bounds = lexicon.by_shard(keys, order)
+        for shard, own in zip(shards, np.split(grouped, bounds[1:-1])):
             own = own[np.argsort(keys[own])]
             found, backoffs = Trie(storage.map_file(_trie_path(folder, order, shard))).look_up(keys[own])
             probabilities[own] += weights[own] * found

@@ -1,7 +1,7 @@
 """Turn texts into packed n-grams, and send each to the shard of the model that is in charge of it.
 
 An n-gram is one integer: the ids of its context, nearest word first, and then the id of the predicted word.
-A shard gets the n-grams of a batch as one compressed block, at a fraction of the cost of a row for each.
+A shard gets the n-grams of a batch as one block, at a fraction of the cost of a row for each.
 """
 
 from __future__ import annotations
@@ -10,19 +10,24 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from gasalloc.llm.words import Words, extend_hash, hash_strings, offsets_of, run_bounds
+from gasalloc.llm.tasks import slice_bounds
+from gasalloc.llm.words import Words, as_list, extend_hash, hash_strings, offsets_of, run_bounds
 
 # The id of the mark that ends a text and pads the context at its start, and the id that all unlisted words share.
 BOUNDARY, RARE = 0, 1
 FIRST_WORD_ID = 2
 
+_RECORD_BYTES = 16
+_SMALLEST_COMPRESSED = 256 * _RECORD_BYTES
+_PLAIN = b"="
+_BYTES_PER_UNPACKING = 1024 * 1024
+
 
 def fold_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words with A to Z in lower case, and the 64-bit hash that stands for each entry of their dictionary."""
@@ -75,8 +80,8 @@ class Lexicon:
         """The n-grams without the farthest word of their contexts."""
         return keys >> 2 * self.word_bits << self.word_bits | self.predicted(keys)
 
-    def by_shard(self, keys: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard with the positions of its keys, which keep their order.
+    def by_shard(self, keys: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shards that the keys fall on, the keys' positions in stable order of shard, and each shard's bounds.
 
         All training tokens are lined up by word and the line is cut into equal shards. An n-gram falls on the
         stretch of its nearest context word, at a spot chosen by the next one. A context thus stays whole,
@@ -90,28 +95,44 @@ class Lexicon:
             spots += (fractions * self.counts[nearest]).astype(np.int64)
         shards = (spots // self.shard_tokens).astype(np.min_scalar_type(self._starts[-1] // self.shard_tokens))
         grouped = np.argsort(shards, stable=True)
-        for start, end in pairwise(run_bounds(shards[grouped])):
-            yield int(shards[grouped[start]]), grouped[start:end]
+        bounds = run_bounds(shards[grouped])
+        return shards[grouped[bounds[:-1]]].astype(np.int64), grouped, bounds
+
+
+def pack(keys: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """A block for each run of two equally long columns of integers.
+
+    With very many shards the runs are short. Those are left plain, so a block never costs much more than a row.
+    """
+    records = np.column_stack((keys, values)).astype("<i8", copy=False).tobytes()
+    runs = (records[start:end] for start, end in pairwise((bounds * _RECORD_BYTES).tolist()))
+    return [_PLAIN + run if len(run) < _SMALLEST_COMPRESSED else _compress(run) for run in runs]
+
+
+def unpack(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns of some blocks, one block after the other."""
+    records = b"".join(block[1:] if block.startswith(_PLAIN) else _expand(block) for block in as_list(blocks))
+    numbers = np.frombuffer(records, "<i8")
+    return numbers[::2], numbers[1::2]
 
 
-def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Two equally long columns of integers, byte plane by byte plane, compressed."""
-    planes = np.column_stack((keys, values)).astype("<i8", copy=False).view(np.uint8).T
+def _compress(records: bytes) -> bytes:
+    """Code each byte position of the records on its own, since their statistics differ widely."""
+    planes = np.frombuffer(records, np.uint8).reshape(-1, _RECORD_BYTES).T.copy()
     packer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, packer.flush()])
+    parts = [packer.compress(plane) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*parts, packer.flush()])
 
 
-def unpack(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    columns = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(16, -1).T.copy().view("<i8")
-    return columns[:, 0], columns[:, 1]
+def _expand(block: bytes) -> bytes:
+    return np.frombuffer(zstandard.decompress(block), np.uint8).reshape(_RECORD_BYTES, -1).T.copy().tobytes()
 
 
 def shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """The rows of a partition that is sorted by ``shard``, one shard after the other."""
-    rows = ((shard, batch[row : row + 1]) for batch in batches for row, shard in enumerate(batch["shard"].to_pylist()))
-    for shard, run in groupby(rows, itemgetter(0)):
-        yield shard, map(itemgetter(1), run)
+    """The rows of a partition that is sorted by ``shard``, one shard after the other and a few at a time."""
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch["shard"].to_numpy())))
+    parts = (run[part] for run in runs for part in slice_bounds(run["block"], _BYTES_PER_UNPACKING))
+    return groupby(parts, lambda rows: rows["shard"][0].as_py())
 
 
 def add_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

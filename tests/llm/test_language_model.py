@@ -35,7 +35,8 @@ def test_a_trie_finds_exactly_its_ngrams_in_a_few_bytes_each():
     asked = ids[0] << 32 | ids[1] << 16 | ids[2]
     keys = np.unique(asked[:200_000])
     contexts = np.unique(keys >> 16)
-    probabilities, backoffs, stored = 10 ** -rng.uniform(0, 5, len(keys)), rng.uniform(0.1, 1, len(contexts)), io.BytesIO()
+    probabilities, backoffs = 10 ** -rng.uniform(0, 5, len(keys)), rng.uniform(0.1, 1, len(contexts))
+    stored = io.BytesIO()
     write_trie(stored, keys, 3, 16, probabilities, backoffs)
 
     found, weights = Trie(stored.getvalue()).look_up(asked)
@@ -64,7 +65,8 @@ class PlainModel:
             ngrams = [ngram[1:] for ngram in set(ngrams)]
 
     def ngrams(self, text):
-        tokens = [END] * (self.order - 1) + [word if word in self.listed else RARE for word in folded_words(text)] + [END]
+        words = [word if word in self.listed else RARE for word in folded_words(text)]
+        tokens = [*[END] * (self.order - 1), *words, END]
         return list(zip(*(tokens[skipped:] for skipped in range(self.order))))
 
     def probability(self, ngram):
@@ -121,6 +123,19 @@ def test_a_word_with_a_third_of_all_tokens_is_spread_over_many_shards(spark, tmp
     assert len(sizes) >= 15 and max(sizes) < 1.5 * sum(sizes) / len(sizes)
 
 
+def test_a_hot_context_is_added_up_in_rounds_without_changing_any_score(spark, huge, tmp_path):
+    rng = random.Random(1)
+    rows = [(number, " of the ".join(prose(rng, 1) for _ in range(12))) for number in range(150)]
+    whole, salted = (
+        dict(tuples(LanguageModel.train(docs, str(tmp_path / name), shape).score(docs), "doc_id", "score / n_tokens"))
+        for name, docs, shape in [
+            ("whole", documents(spark, rows), Settings()),
+            ("salted", documents(huge, rows), Settings(shard_tokens=100)),
+        ]
+    )
+    assert salted == pytest.approx(whole, abs=0.005)
+
+
 def test_a_lost_shard_is_an_error(spark, tmp_path):
     docs = documents(spark, [(1, "a b")])
     model = LanguageModel.train(docs, str(tmp_path))
