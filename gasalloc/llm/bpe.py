@@ -15,7 +15,7 @@ import struct
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, cached_property
-from itertools import chain, pairwise
+from itertools import chain, pairwise, permutations
 from pathlib import Path
 
 import numpy as np
@@ -84,6 +84,8 @@ class MergeList:
             if left not in made or right not in made or joined in made:
                 raise ValueError("no lookahead is known unless each merge makes a new token from earlier ones")
             made.add(joined)
+        if any(inner in outer for inner, outer in permutations(self.special, 2)):
+            raise ValueError("a special token must not be part of another")
 
     @classmethod
     def from_file(cls, path: str) -> MergeList:

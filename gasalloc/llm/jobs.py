@@ -22,9 +22,16 @@ from gasalloc.llm.toxicity import ToxicityModel
 
 MIXTURE = mixing.Mixture(weights=(5, 2, 1), share=1.0, max_repeats=3)
 
+_ONE_SLOW_TASK_BYTES = range(8 * 1024**2, 128 * 1024**2)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(filesystem.child(data_dir, f"{name}.parquet"))
+    """A table of the folder. A lone file of moderate size may be one row group, so it is dealt out to all cores."""
+    path = filesystem.child(data_dir, f"{name}.parquet")
+    table = spark.read.parquet(path)
+    if filesystem.is_file(spark, path) and filesystem.total_bytes(spark, path) in _ONE_SLOW_TASK_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -124,3 +131,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share four fifths of their word pairs, directly or through others."""
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"), minhash.MinHash(shingle_words=2))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        fertility_rules,
+        archive_pages,
+        language_model_scores,
+        predicted_languages,
+        token_round_trip,
+        quality_scores,
+        exact_copies,
+        toxicity_scores,
+        source_mix,
+        near_copies,
+    )
+}

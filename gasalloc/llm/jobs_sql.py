@@ -26,7 +26,8 @@ ARCHIVE_PAGES = """
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
            CASE WHEN payload_bytes >= 1000 AND page_id < response THEN 'revisit' ELSE 'response' END AS record_type,
            CASE WHEN record_type = 'revisit' THEN response END AS refers_to
-    FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS response FROM pages)"""
+    FROM (SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY html) AS response
+          FROM pages)"""
 
 # The language model's counts and its unigram score. DuckDB has no CRC-32, so the fold is a table of ids, held_out.
 UNIGRAM_SCORES = f"""
@@ -46,9 +47,10 @@ NEAR_COPIES = f"""
     WITH RECURSIVE shingles AS (
         SELECT DISTINCT doc_id,
                unnest(CASE WHEN len(words) < 2 THEN words
-                           ELSE list_transform(words[2:], lambda word, place: words[place] || ' ' || word) END) AS shingle
+                           ELSE list_transform(words[2:], lambda word, i: words[i] || ' ' || word) END) AS shingle
         FROM (SELECT doc_id, {_WORDS.format(_FOLDED)} AS words FROM documents)),
-    sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     links AS (
         SELECT a, b
         FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gasalloc.llm import jobs, jobs_sql
+from gasalloc.llm.__main__ import main
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows
 from tests.tables import tuples
@@ -120,3 +121,9 @@ def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_table(spark, folder, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line_and_keeps_its_files(spark, folder, tmp_path):
+    main(["archive_pages", "--data", folder, "--result", str(tmp_path / "rows"), "--output", str(tmp_path / "warc")])
+    indexed = sum(len(path.read_text().splitlines()) for path in (tmp_path / "warc").glob("*.index.jsonl"))
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == indexed > 0

@@ -78,7 +78,8 @@ def test_estimates_are_corrected_for_chance_collisions(bits, shared):
     texts = [numbered(start + shift, start + shift + 200) for start in starts for shift in (0, 200 - shared)]
     signatures = np.array([np.frombuffer(packed, "<u8") for packed in minhash.sign(pa.array(texts))["signature"]])
     assert signatures[0].nbytes == -(-160 * bits // 64) * 8
-    assert minhash.estimate(signatures[::2], signatures[1::2]).mean() == pytest.approx(shared / (400 - shared), abs=0.04)
+    estimates = minhash.estimate(signatures[::2], signatures[1::2])
+    assert estimates.mean() == pytest.approx(shared / (400 - shared), abs=0.04)
 
 
 def test_pairs_exactly_at_the_threshold_share_a_band_and_pass_the_signatures():

@@ -64,7 +64,8 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
 
 def test_the_same_word_weighs_less_in_a_longer_text(spark, model):
     texts = [f"snarf {prose(random.Random(4), length)}" for length in (3, 300, 30_000)]
-    short, middling, long = (row[1] for row in tuples(model.score(documents(spark, [*enumerate(texts)])), "doc_id", "score"))
+    scored = model.score(documents(spark, list(enumerate(texts))))
+    short, middling, long = (score for _, score in tuples(scored, "doc_id", "score"))
     assert short > 0.7 and short > middling > long
 
 

@@ -28,8 +28,11 @@ def pages(spark, rows):
 
 
 def record(number, block):
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:n:{number}>\r\nContent-Length: {len(block)}\r\n"
-    return head.encode() + b"\r\n" + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:n:{number}>\r\nContent-Length: {len(block)}"
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+SOUND = record(1, b"x" * 500)
 
 
 def test_pages_come_back_as_responses_and_revisits(session, tmp_path):
@@ -84,7 +87,7 @@ def test_foreign_archives_keep_their_bytes_and_become_seekable(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    [gzip.compress(record(1, b"x" * 500))[:-20], record(1, b"x" * 500)[:-20], record(1, b"") + b"junk", b"WARC/1.0\r\n\r\n"],
+    [gzip.compress(SOUND)[:-20], SOUND[:-20], SOUND + b"junk", b"WARC/1.0\r\n\r\n"],
     ids=["cut stream", "cut record", "junk", "no length"],
 )
 def test_a_damaged_archive_fails_by_name_and_leaves_no_index(spark, tmp_path, content):
