@@ -19,10 +19,13 @@ MOST_CLASSES = 1000
 _LOTS = 2**40
 
 
-def attach_labels(docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id") -> DataFrame:
-    """The documents that have a label, with it as ``label``. Null labels and contradicting ones count as none."""
+def attach_labels(
+    docs: DataFrame, labels: DataFrame, label_column: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """The id, text and ``label`` of the documents that have one. Null labels and contradicting ones count as none."""
     by_id = labels.groupBy(id_column).agg(F.min(label_column).alias("label"), F.max(label_column).alias("highest"))
-    return skew_join(docs.drop("label"), pin(by_id.where("label = highest").drop("highest")), [id_column])
+    agreed = pin(by_id.where("label = highest").drop("highest"))
+    return skew_join(docs.select(id_column, text_column), agreed, [id_column])
 
 
 @dataclass(frozen=True)

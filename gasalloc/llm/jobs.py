@@ -49,7 +49,7 @@ def _held_out(folds: int = 3, fold: int = 1) -> Column:
 
 def _examples(docs: DataFrame, data_dir: str, label_column: str) -> DataFrame:
     labels = read_table(docs.sparkSession, data_dir, "labels").where(~_held_out())
-    return attach_labels(docs.select("doc_id", "text"), labels, label_column)
+    return attach_labels(docs, labels, label_column)
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
