@@ -50,6 +50,11 @@ def _reason_to_leave_out(window: Period) -> Column:
     return F.when(F.col("status") != "ok", F.col("status")).when(~inside, "outside_window")
 
 
+def comparable_intervals(intervals: DataFrame, window: Period) -> DataFrame:
+    """The intervals that have a measured volume and lie wholly inside a window."""
+    return intervals.where(_reason_to_leave_out(window).isNull())
+
+
 def intervals_left_out(intervals: DataFrame, window: Period) -> DataFrame:
     """The intervals that cannot be compared with the allocation of a window, each with its ``reason``."""
     return intervals.withColumn("reason", _reason_to_leave_out(window)).where("reason IS NOT NULL")
@@ -65,7 +70,7 @@ def _over_metered_days(
     point's task as they are and are expanded there together, so no day is shuffled or joined with another.
     """
     basis = allocation.basis
-    used = intervals.where(_reason_to_leave_out(allocation.window).isNull()).selectExpr(
+    used = comparable_intervals(intervals, allocation.window).selectExpr(
         "point_id", *_INTERVAL, "interval_from AS valid_from", "interval_to AS valid_to"
     )
     spans = used.groupBy("point_id").agg(F.expr("min(valid_from) AS first_day"), F.expr("max(valid_to) AS last_day"))

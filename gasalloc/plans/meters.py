@@ -11,7 +11,8 @@ from gasalloc.modes import FINAL
 from gasalloc.operators import readings
 from gasalloc.operators.allocation import Allocation
 from gasalloc.periods import Period
-from gasalloc.plans.defaults import GAS_YEAR, destination
+from gasalloc.plans.defaults import GAS_YEAR, WINDOW, destination
+from gasalloc.reports import meters as reports
 from gasalloc.runs.loading import load_run_allocation
 from gasalloc.sources.inputs import Data, Inputs
 from gasalloc.sources.sinks import publish_table
@@ -49,3 +50,14 @@ def annual_volume_from_readings(
     """Each point's annual volume at neutral weather as its meter shows it, to renew the registry's figure."""
     volumes = readings.metered_annual_volumes(*_allocation_and_intervals(Inputs.of(spark, data), window))
     return publish_table(volumes, destination(spark, output, "metered_annual_volumes"))
+
+
+def profile_fit_from_readings(spark: SparkSession, data: Data, window: Period = GAS_YEAR) -> DataFrame:
+    """The load profile that best explains each often-read point's meter, to find points on the wrong profile."""
+    return reports.profile_fits(*_allocation_and_intervals(Inputs.of(spark, data), window))
+
+
+def overdue_meter_readings(spark: SparkSession, data: Data, window: Period = WINDOW) -> DataFrame:
+    """The supplied points whose meter should have been read by the end of the window, to chase the distributors."""
+    inputs = Inputs.of(spark, data)
+    return reports.overdue_readings(inputs.points(), inputs.readings(), window.end)

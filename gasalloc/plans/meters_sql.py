@@ -2,12 +2,13 @@
 
 from gasalloc.plans import common_sql as sql
 
+_USABLE = f"""
+    SELECT * FROM (SELECT reading_id, {sql.identifier("pdr", 14)} AS point_id, {sql.text("matricola")} AS meter,
+                          {sql.day("giorno")} AS gas_day, {sql.number("lettura")} AS total FROM meter_readings)
+    WHERE {sql.HAS_ID} AND gas_day IS NOT NULL AND isfinite(total) AND total >= 0"""
+
 METER_READING_INTERVALS = f"""
-    WITH daily AS (
-        SELECT * FROM (SELECT reading_id, {sql.identifier("pdr", 14)} AS point_id, {sql.text("matricola")} AS meter,
-                              {sql.day("giorno")} AS gas_day, {sql.number("lettura")} AS total FROM meter_readings)
-        WHERE {sql.HAS_ID} AND gas_day IS NOT NULL AND isfinite(total) AND total >= 0
-        QUALIFY row_number() OVER (PARTITION BY point_id, gas_day ORDER BY reading_id DESC) = 1)
+    WITH daily AS ({_USABLE} QUALIFY row_number() OVER (PARTITION BY point_id, gas_day ORDER BY reading_id DESC) = 1)
     SELECT b.point_id, a.gas_day + 1 AS interval_from, b.gas_day AS interval_to, (b.gas_day - a.gas_day)::INT AS days,
            CASE WHEN a.meter <> b.meter THEN 'meter_change' WHEN b.total < a.total THEN 'backwards'
                 ELSE 'ok' END AS status,
@@ -37,3 +38,14 @@ ANNUAL_VOLUME_FROM_READINGS = f"""
                  arg_max_null(volume, gas_day) AS registry_volume
           FROM (FROM ({_METERED_DAYS}) QUALIFY count(share) OVER (PARTITION BY point_id, interval_from) = days)
           GROUP BY point_id)"""
+
+OVERDUE_METER_READINGS = f"""
+    SELECT point_id, vat_id, treatment, last_read,
+           ({sql.WINDOW[1]} - coalesce(last_read, since) - term)::INT AS days_overdue
+    FROM (SELECT * FROM ({sql.TIMELINES}) JOIN (VALUES ('G', 7), ('M', 45), ('Y', 400)) terms(treatment, term)
+          USING (treatment) WHERE {sql.WINDOW[1]} BETWEEN valid_from AND valid_to
+          QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY term, vat_id) = 1)
+    JOIN (SELECT point_id, min(valid_from) AS since FROM ({sql.TIMELINES}) GROUP BY ALL) USING (point_id)
+    LEFT JOIN (SELECT point_id, max(gas_day) AS last_read FROM ({_USABLE}) WHERE gas_day <= {sql.WINDOW[1]}
+               GROUP BY ALL) USING (point_id)
+    WHERE days_overdue > 0"""

@@ -145,3 +145,23 @@ def test_what_a_meter_measured_beyond_the_allocation_follows_its_shape(spark, ex
     assert tuples(meters.annual_volume_from_readings(spark, folder, EXAMPLE_WINDOW).drop("point_id")) == [
         (2, date(2020, 1, 31), 45.0, 1.75, pytest.approx(4500 / 1.75), 1000.0)
     ]
+
+
+def test_a_meter_that_ignores_the_weather_points_to_the_flat_profile(spark, example):
+    days = ["20200129", "20200130", "20200131", "20200201", "20200202"]
+    totals = {"1": [0, 20, 35, 50, 65], "2": [0, 3, 6, 9, 12], "3": [0, 3, 6]}
+    readings = [(0, pdr, "M", day, float(total)) for pdr in totals for day, total in zip(days, totals[pdr])]
+    folder = example(*map(supplied, totals), meter_readings=readings)
+    # Final weather gives C1 the shares 1, 0.75, 0.75 and 0.75.
+    misfit = round(math.sqrt(1 - 3.25**2 / (4 * 2.6875)), 6)
+    assert [row[1:] for row in tuples(meters.profile_fit_from_readings(spark, folder, EXAMPLE_WINDOW))] == [
+        (4, "C1", 0.0, "C1", 0.0),
+        (4, "C1", misfit, "T1", 0.0),
+    ]
+
+
+def test_a_reading_is_overdue_by_the_term_of_the_metering_class(spark, example):
+    points = [(pdr, "101", "11", kind, "C1", 1.0, "20200101", "20201231") for pdr, kind in zip("1234", "GGGM")]
+    readings = [(1, "1", "M", "20200126", 1.0), (2, "2", "M", "20200125", 1.0), (3, "2", "M", "20200201", -1.0)]
+    overdue = meters.overdue_meter_readings(spark, example(*points, meter_readings=readings), EXAMPLE_WINDOW)
+    assert tuples(overdue, "int(point_id)", "last_read", "days_overdue") == [(2, date(2020, 1, 25), 1), (3, None, 25)]
