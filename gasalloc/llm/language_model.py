@@ -155,17 +155,11 @@ class LanguageModel:
 
         text = text_of(text_column)
         keyed = docs.select(row_key(id_column, text).alias("key"), text.alias("text"))
-        key_type = keyed.schema["key"].dataType.simpleString()
         summary = "n_tokens long, n_known long, log_counts double, rare array<long>"
         texts = annotate(keyed, F.col("text"), lambda batch: _summarise(shared.value, batch), summary)
         texts = stage(texts.drop("text"), "tokens")
 
-        routed = map_batches(keyed, partial(_route_ngrams, shared), f"{_BLOCKS}, keys array<{key_type}>")
-        # Any task can map a shard, so one that is asked for too often is simply split.
-        gathered = routed.hint("rebalance", "shard").sortWithinPartitions("shard")
-        look_up = partial(_score_ngrams, shared, self.folder, rare_mass, all_mass)
-        from_tries = map_batches(gathered, look_up, f"key {key_type}, score double")
-
+        from_tries = self._ask_shards(keyed, rare_mass, all_mass)
         rare = skew_join(texts.select("key", F.explode("rare").alias("word")), self.rare_words, ["word"])
         from_rare = rare.selectExpr("key", "1L AS n_known", "log10(count + 1) AS log_counts", "log_counts AS score")
         from_texts = texts.withColumns({"rows": F.lit(1), "score": -math.log10(rare_mass) * F.size("rare")})
@@ -188,6 +182,17 @@ class LanguageModel:
             F.expr("pow(10, -score / n_tokens) AS perplexity"),
         )
 
+    def _ask_shards(self, keyed: DataFrame, rare_mass: int, all_mass: int) -> DataFrame:
+        """The ``score`` of each ``key``'s n-grams. A batch of texts sends each shard one block and gets one back."""
+        key = keyed.schema["key"].dataType.simpleString()
+        routed = map_batches(keyed, partial(_route_ngrams, self.lexicon), f"{_BLOCKS}, sender long, keys array<{key}>")
+        # Any task can map a shard, so one that is asked for too often is simply split.
+        questions = routed.hint("rebalance", "shard").sortWithinPartitions("shard")
+        look_up = partial(_score_ngrams, self.lexicon, self.folder, rare_mass, all_mass)
+        answers = map_batches(questions, look_up, f"sender long, keys array<{key}>, scores array<float>")
+        gathered = answers.hint("rebalance", "sender").sortWithinPartitions("sender")
+        return map_batches(gathered, _add_answers, f"key {key}, score double")
+
 
 def _exact_sum(name: str) -> Column:
     """A sum of multiples of 2 ** -32, which comes out the same in any order."""
@@ -298,7 +303,8 @@ def _route_ngrams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         starts_text = np.diff(owners, prepend=-1) != 0
         starts_text[bounds[:-1]] = True
         keys = pa.ListArray.from_arrays(offsets_of(starts_text)[bounds], rows["key"].take(owners[starts_text]))
-        yield pa.record_batch({"shard": shards, "block": pack(ngrams[grouped], starts_text, bounds), "keys": keys})
+        blocks, sender = pack(ngrams[grouped], starts_text, bounds), np.full(len(shards), ngrams.sum())
+        yield pa.record_batch({"shard": shards, "block": blocks, "sender": sender, "keys": keys})
 
 
 def _score_ngrams(
@@ -307,22 +313,33 @@ def _score_ngrams(
     """The log10 probability of the n-grams that each text sent to a shard."""
     for _, parts in shard_runs(batches):
         while passed := list(_one_pass(parts)):
-            keys, ngrams, starts_text = zip(*passed)
+            rows, ngrams, starts_text = zip(*passed)
             probabilities = _interpolate(shared.value, folder, np.concatenate(ngrams), rare_mass, all_mass)
             scores = np.add.reduceat(np.log10(probabilities), np.flatnonzero(np.concatenate(starts_text)))
-            yield pa.record_batch({"key": pa.concat_arrays(keys), "score": scores})
+            asked = pa.concat_batches(rows)
+            bounds = offsets_of(asked["keys"].value_lengths().to_numpy())
+            yield asked.append_column("scores", pa.ListArray.from_arrays(bounds, scores.astype(np.float32)))
 
 
-def _one_pass(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _one_pass(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Unpack as many blocks as are looked up together."""
     unpacked = 0
     for rows in parts:
         ngrams, starts_text = unpack(rows["block"])
-        yield rows["keys"].flatten(), ngrams, starts_text
+        yield rows.select(["sender", "keys"]), ngrams, starts_text
         if (unpacked := unpacked + len(ngrams)) >= _NGRAMS_PER_PASS:
             return
 
 
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what the shards answered for each text. Answers name their texts, so any grouping of them is right."""
+    for batch in batches:
+        keys = batch["keys"].flatten()
+        answers = pa.Table.from_struct_array(keys).append_column("score", batch["scores"].flatten())
+        for sums in answers.group_by(keys.type.names, use_threads=False).aggregate([("score", "sum")]).to_batches():
+            yield pa.record_batch({"key": sums.select(keys.type.names).to_struct_array(), "score": sums["score_sum"]})
+
+
 def _interpolate(lexicon: Lexicon, folder: str, keys: np.ndarray, rare_mass: int, all_mass: int) -> np.ndarray:
     """Each n-gram's probability: every order adds its own, weighted by the backoffs of the longer contexts."""
     probabilities, weights = np.zeros(len(keys)), np.ones(len(keys))
