@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -37,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = filesystem.child(scratch_folder(spark, "code"), f"{package.name}-tasks.zip")
+        path = filesystem.child(scratch_folder(spark, "code"), f"{package.name}-{uuid.uuid4().hex}.zip")
         filesystem.write_bytes(spark, path, packed.getvalue())
         spark.sparkContext.addPyFile(filesystem.qualified(spark, path))
         _shipped_to.add(spark.sparkContext)

@@ -18,7 +18,7 @@ SENTENCES = {
     "Cyrillic": "Утром дети пошли в школу через старый парк, а вечером вся семья собралась за большим столом у окна.",
     "Greek": "Το πρωί τα παιδιά πήγαν στο σχολείο μέσα από το παλιό πάρκο και το βράδυ όλη η οικογένεια έφαγε μαζί.",
     "Arabic": "في الصباح ذهب الأطفال إلى المدرسة عبر الحديقة القديمة وفي المساء اجتمعت العائلة حول مائدة كبيرة",
-    "Devanagari": "सुबह बच्चे पुराने बगीचे से होकर स्कूल गए और शाम को पूरा परिवार खिड़की के पास बड़ी मेज़ पर इकट्ठा हुआ",
+    "Devanagari": "सुबह बच्चे बगीचे से होकर स्कूल गए और शाम को पूरा परिवार खिड़की के पास बड़ी मेज़ पर इकट्ठा हुआ",
     "Han": "早上孩子们穿过古老的公园去上学，晚上全家人围坐在窗边的大桌子旁吃饭，谈论这一天发生的事情。",
     "Hangul": "아침에 아이들은 오래된 공원을 지나 학교에 갔고 저녁에는 온 가족이 창가의 큰 식탁에 모였다",
     "Other": "დილით ბავშვები ძველი პარკის გავლით სკოლაში წავიდნენ, საღამოს კი მთელი ოჯახი დიდ მაგიდასთან შეიკრიბა",
