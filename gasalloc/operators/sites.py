@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import pin, stage
+from gasalloc.execution import measure, pin, stage
 from gasalloc.functions.codes import has_point_id
 from gasalloc.operators.components import connected_components
 from gasalloc.operators.skew import skew_join
@@ -24,7 +24,7 @@ def link_point_codes(readings: DataFrame) -> DataFrame:
         .agg(F.expr("min(point_id) AS anchor"), F.expr("min(point_id) != max(point_id) AS shared")),
         "meters",
     )
-    links = skew_join(readings, pin(meters.where("shared")), ["meter"]).selectExpr("point_id AS a", "anchor AS b")
+    links = skew_join(readings, measure(meters.where("shared")), ["meter"]).selectExpr("point_id AS a", "anchor AS b")
     linked = pin(connected_components(links).selectExpr("node AS point_id", "component"))
 
     # Counting a meter for its smallest code only counts it once per site.
