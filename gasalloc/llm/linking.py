@@ -9,16 +9,18 @@ strays outside it then meet every block, so no link is lost and no task holds mo
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasalloc.execution import Pinned, pin, stage
 from gasalloc.llm.tasks import map_batches
 from gasalloc.llm.words import run_bounds
+from gasalloc.operators.components import connected_components
 from gasalloc.operators.skew import skew_join
 
 # Given some members, a function that tells for one row which of several others are similar to it.
@@ -50,6 +52,29 @@ def spanning_links(members: DataFrame, groups: Pinned, compare: Comparison) -> D
     return links.select("a", "b")
 
 
+def links_to_hubs(members: DataFrame, number: str) -> DataFrame:
+    """Connect all nodes that have the same ``number``, by a link from each to a further node that stands for it."""
+    return members.selectExpr("node AS a", f"binary(string({number})) AS b")
+
+
+def split_by_rare_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give each ``node`` a ``component`` that it shares with all whose ``items`` may reach a Jaccard similarity.
+
+    This is the prefix filter (Xiao et al., 2008), and it loses no pair. Two sets can share no more than their
+    rarest common item and those that are more frequent, so that item must be among the rarest of both. Sets
+    that have only a popular part in common are thereby parted without a comparison; most get no row at all.
+    """
+    parts, whole = threshold.as_integer_ratio()
+    uses = stage(sets.selectExpr("node", "bigint(size(items)) AS size", "explode(items) AS item"), "items")
+    shared = pin(uses.groupBy("item").count().where("count > 1"))
+    most_shared = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "item")).cast("long")
+    ranked = skew_join(uses, shared, ["item"]).withColumn("most_shared", most_shared)
+    prefixes = stage(ranked.where(f"most_shared * {whole} >= size * {parts}"), "prefixes")
+    # The smaller set of a pair must share a greater part of itself.
+    of_smaller = prefixes.where(f"most_shared * {whole + parts} >= size * {2 * parts}").select("item").distinct()
+    return connected_components(links_to_hubs(skew_join(prefixes, pin(of_smaller), ["item"], "left_semi"), "item"))
+
+
 def _link_strays(members: DataFrame, columns: list[str], compare: Comparison) -> DataFrame:
     """Lay each group out as a grid, with its strays along the rows and all its blocks along the columns."""
     heights = members.groupBy("group").agg(F.expr("ceil(count_if(settled IS NULL) * max(blocks / size)) AS height"))
@@ -62,8 +87,11 @@ def _link_strays(members: DataFrame, columns: list[str], compare: Comparison) ->
 
 def _search_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
     """Link each node ``a`` to the first node ``b`` of its component in a tile; anchors come first."""
-    numbered = tiles.withColumn("tile", F.xxhash64("group", "tile"))
-    gathered = numbered.repartition("tile").sortWithinPartitions("tile", F.desc("anchor"), "node").drop("anchor")
+    # The tiles of a group go to successive tasks, so that no task gets two while another gets none.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = tiles.repartitionById(tasks, F.expr(f"int(pmod(hash(group) + tile, {tasks}))"))
+    numbered = dealt.withColumn("tile", F.xxhash64("group", "tile"))
+    gathered = numbered.sortWithinPartitions("tile", F.desc("anchor"), "node").drop("anchor")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):

@@ -2,14 +2,15 @@
 
 Documents with the same shingles are one node. Nodes that agree on a band of minima are candidates, and are
 compared by signatures that keep only a few low bits of each minimum. Those that may be similar form clusters.
-Only then do texts move, each once, to have the links within their cluster confirmed on the full sets.
+Only then do texts move, to have the links within their cluster confirmed on the full sets. A crowd that
+merely shares a passage is first taken apart by an exact filter, so its members are never compared in pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import cached_property, reduce
 from itertools import accumulate, pairwise
@@ -21,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import pin, releasing_shuffles, stage
+from gasalloc.execution import Pinned, measure, pin, releasing_shuffles, stage
 from gasalloc.llm.documents import keep_once, row_key, text_of
-from gasalloc.llm.linking import spanning_links
+from gasalloc.llm.linking import links_to_hubs, spanning_links, split_by_rare_items
 from gasalloc.llm.tasks import annotate, slice_bounds
 from gasalloc.llm.words import Words, as_list, extend_hash, hash_strings, offsets_of, run_bounds, run_sums
 from gasalloc.operators.components import connected_components
@@ -64,7 +65,7 @@ class MinHash:
         return self.bands * self.band_rows
 
     @property
-    def _ratio(self) -> Fraction:
+    def ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -125,7 +126,7 @@ class MinHash:
     @cached_property
     def lowest_estimate(self) -> float:
         """A pair at the threshold is estimated below this no more often than ``miss_rate``."""
-        n, p = self.minima, self._ratio
+        n, p = self.minima, self.ratio
         tails = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return self._corrected(next(k for k, tail in enumerate(tails) if tail > self.miss_rate))
 
@@ -137,7 +138,7 @@ class MinHash:
         may_be_similar = self.by_signature(rows)
         sets = [shingles for texts in rows["text"].chunks for shingles in self.shingle_sets(texts)]
         sizes = np.array([len(shingles) for shingles in sets])
-        parts, whole = self._ratio.as_integer_ratio()
+        parts, whole = self.ratio.as_integer_ratio()
 
         def similar(row: int, others: np.ndarray) -> np.ndarray:
             verdicts = may_be_similar(row, others)
@@ -186,8 +187,9 @@ def _group(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str)
         alike = signed.where("node IS NOT NULL").groupBy("node", "n_shingles", "band_keys", "signature")
         nodes = stage(alike.agg(F.expr(f"{_FIRST_KEY} AS key"), F.count("*").alias("copies")), "nodes")
 
-        clusters = connected_components(_candidate_links(nodes, minhash))
-        components = connected_components(_confirmed_links(texts, nodes, clusters, minhash))
+        clusters = connected_components(_candidate_links(nodes, minhash)).withColumnRenamed("component", "group")
+        candidates = _split_crowds(texts, pin(nodes.drop("band_keys", "copies").join(clusters, "node")), minhash)
+        components = connected_components(_confirmed_links(texts, candidates, minhash))
 
         labelled = nodes.select("node", "key", "copies").join(components, "node", "left")
         labelled = labelled.where("copies > 1 OR component IS NOT NULL")
@@ -199,17 +201,42 @@ def _group(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str)
 
 
 def _candidate_links(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Connect the nodes that share a band and whose signatures allow them to be similar."""
+    """Connect the nodes that share a band and whose signatures allow them to be similar.
+
+    A bucket with too many nodes to compare each with each is connected whole, and taken apart as a cluster.
+    """
     members = nodes.select(F.explode("band_keys").alias("group"), "node", "signature")
-    buckets = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / minhash.block_members)
-    return spanning_links(members, pin(buckets.withColumn("blocks", blocks)), minhash.by_signature)
+    buckets = pin(members.groupBy("group").agg(F.expr("count(*) AS size"), F.expr("1L AS blocks")).where("size > 1"))
+    fits = F.col("size") <= minhash.block_members
+    links = spanning_links(members, replace(buckets, rows=buckets.rows.where(fits)), minhash.by_signature)
+    if (crowded := measure(buckets.rows.where(~fits))).count == 0:
+        return links
+    return links.unionByName(links_to_hubs(skew_join(members, crowded, ["group"], "left_semi"), "group"))
+
+
+def _members(texts: DataFrame, candidates: Pinned) -> DataFrame:
+    return skew_join(texts, candidates, ["key"]).select("group", "node", "signature", "text").distinct()
+
+
+def _split_crowds(texts: DataFrame, candidates: Pinned, minhash: MinHash) -> Pinned:
+    """Regroup the clusters that exceed a block, as those do that a widespread passage has drawn together."""
+    crowds = pin(candidates.rows.groupBy("group").count().where(F.col("count") > minhash.block_members))
+    if crowds.count == 0:
+        return candidates
+
+    def list_shingles(batch: pa.Array) -> dict:
+        return {"items": [shingles.view(np.int64) for shingles in minhash.shingle_sets(batch)]}
+
+    crowded = pin(skew_join(candidates.rows, crowds, ["group"], "left_semi"))
+    sets = annotate(_members(texts, crowded), F.col("text"), list_shingles, "items array<long>")
+    parts = split_by_rare_items(sets, minhash.ratio).withColumnRenamed("component", "group")
+    others = skew_join(candidates.rows, crowds, ["group"], "left_anti")
+    return pin(others.unionByName(crowded.rows.drop("group").join(parts, "node")))
 
 
-def _confirmed_links(texts: DataFrame, nodes: DataFrame, clusters: DataFrame, minhash: MinHash) -> DataFrame:
+def _confirmed_links(texts: DataFrame, candidates: Pinned, minhash: MinHash) -> DataFrame:
     """Connect the nodes of each cluster whose full sets are similar."""
-    candidates = pin(nodes.drop("band_keys").join(clusters.withColumnRenamed("component", "group"), "node"))
-    load = F.greatest(F.count("*") / minhash.block_members, F.sum("n_shingles") / minhash.block_shingles)
-    groups = pin(candidates.rows.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks")))
-    members = skew_join(texts, candidates, ["key"]).select("group", "node", "signature", "text").distinct()
-    return spanning_links(members, groups, minhash.by_full_set)
+    size = F.count("*")
+    blocks = F.ceil(F.greatest(size / minhash.block_members, F.sum("n_shingles") / minhash.block_shingles))
+    groups = candidates.rows.groupBy("group").agg(size.alias("size"), blocks.alias("blocks")).where("size > 1")
+    return spanning_links(_members(texts, candidates), pin(groups), minhash.by_full_set)

@@ -1,12 +1,14 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from gasalloc.execution import pin
-from gasalloc.llm.linking import spanning_links
+from gasalloc.llm.linking import spanning_links, split_by_rare_items
 from gasalloc.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import documents, folded_words, in_order, odd_rows, prose
 from tests.tables import tuples
@@ -99,5 +101,25 @@ def test_a_mass_of_similar_members_gives_about_one_link_each(spark):
     assert 4999 == links.distinct().count() <= links.count() < 5500
 
 
+def test_a_crowd_that_shares_only_a_passage_falls_apart_into_its_true_pairs(spark):
+    passage = list(range(-85, 0))
+    sets = [(b"%d" % number, [*passage, *range(100 * number, 100 * number + 15)]) for number in range(500)]
+    sets += [(b"copy", [*passage, *range(700, 714)])]
+    table = spark.createDataFrame(sets, "node binary, items array<long>")
+    parts = split_by_rare_items(table, Fraction(4, 5)).join(table, "node").groupBy("component")
+    assert tuples(parts.agg(F.expr("sort_array(collect_list(string(node))) AS nodes")), "nodes") == [(["7", "copy"],)]
+
+
+def test_the_split_by_rare_items_never_parts_a_similar_pair(spark):
+    rng = random.Random(3)
+    sets = [{100 * (number // 3) + item for item in rng.sample(range(10), rng.randint(7, 10))} for number in range(600)]
+    rows = [(b"n%d" % number, list(own)) for number, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node binary, items array<long>")
+    part = dict(tuples(split_by_rare_items(table, Fraction(4, 5)), "string(node)", "string(component)"))
+    pairs = combinations(range(len(sets)), 2)
+    similar = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(similar) > 100 and all(part[f"n{a}"] == part[f"n{b}"] for a, b in similar)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
