@@ -29,7 +29,7 @@ DEFAULT_ROWS_PER_TASK = 4_000_000
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TINY_BYTES = 2 * 1024 * 1024
-_BYTES_PER_DISTINCT_ROW = 16
+_FEWEST_BYTES_PER_ROW = 10
 _CHUNKS_PER_TASK = 40
 
 
@@ -130,27 +130,37 @@ def _tasks_for(rows: DataFrame, yields: Column | int) -> int:
     return max(math.ceil(made / _rows_per_task(spark)), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, yields: Column | int) -> DataFrame:
+def _cannot_overfill_cores(rows: DataFrame, most_yield: float) -> bool:
+    """Whether the sources of the rows are so small that counting them would cost more than it could save.
+
+    Lookups that were checkpointed and joined on are no such source.
+    """
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    first, *others = (plan.apply(index) for index in range(plan.size()))
+    sources = [first, *(leaf for leaf in others if leaf.nodeName() != "LogicalRDD")]
+    source_rows = sum(int(leaf.computeStats().sizeInBytes()) for leaf in sources) // _FEWEST_BYTES_PER_ROW
+    return source_rows <= spark.sparkContext.defaultParallelism * _rows_per_task(spark) / max(most_yield, 1)
+
+
+def spread(rows: DataFrame, yields: Column | int, most_yield: float | None = None) -> DataFrame:
     """Deal out rows that are about to be expanded, each into ``yields`` rows.
 
     Spark sizes a task by the bytes it reads, and one split of a registry makes billions of point-days.
     Here the output is counted first, so the tasks follow it and not the present size of the cluster.
+    Given the ``most_yield`` of any row, a small input is spared the count.
     """
+    if most_yield is not None and _cannot_overfill_cores(rows, most_yield):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(_tasks_for(rows, yields))
 
 
 def spread_by(rows: DataFrame, keys: list[str], yields: int) -> DataFrame:
     """Like :func:`spread` for the result of an aggregate, keeping the rows of each key in one task.
 
-    The caller must have bounded their number. Rows whose sources are too small to overfill the cores
-    are not counted; others are checkpointed for it, so that the aggregate runs once.
+    The caller must have bounded their number. To be counted they are checkpointed, so the aggregate runs once.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    source_bytes = sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-    if source_bytes * yields <= cores * _rows_per_task(spark) * _BYTES_PER_DISTINCT_ROW:
-        return rows.repartition(cores, *keys)
+    if _cannot_overfill_cores(rows, yields):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     rows = checkpoint(rows)
     return rows.repartition(_tasks_for(rows, yields), *keys)
 

@@ -153,7 +153,8 @@ class Allocation:
         return counted_days(self._spread(clip_to(self.points, self.window)), self.basis)
 
     def _spread(self, points: DataFrame) -> DataFrame:
-        return spread(points, day_count("valid_from", "valid_to") * self.basis.ties.usual)
+        ties = self.basis.ties.usual
+        return spread(points, day_count("valid_from", "valid_to") * ties, self.window.days * ties)
 
     def days(self) -> DataFrame:
         """One row per registry row and valid day."""
