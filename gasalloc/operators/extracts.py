@@ -18,9 +18,10 @@ def lot_of(allocation: Allocation) -> Column:
     """A hash of the registry row, rounded down to a few leading bits.
 
     That leaves under 4,000 lots however large the registry is, and each holds about a hundredth as many
-    rows as all lower ones together.
+    rows as all lower ones together. The validity is left out, since it changes when it is cut to the window.
     """
-    hashed = f"shiftrightunsigned(xxhash64({', '.join(sorted(allocation.points.columns))}), 1)"
+    columns = sorted(set(allocation.points.columns) - {"valid_from", "valid_to"})
+    hashed = f"shiftrightunsigned(xxhash64({', '.join(columns)}), 1)"
     dropped = f"greatest(length(bin({hashed})) - {_LOT_BITS}, 0)"
     return F.expr(f"shiftleft(shiftright({hashed}, {dropped}), {dropped})")
 
