@@ -35,6 +35,7 @@ from gasalloc.llm.words import (
 _BUCKET_BITS = 19
 _LONGEST_NGRAM = 3
 _SLICE_BYTES = 2 * 1024 * 1024
+_TRAINING_SLICE_BYTES = 256 * 1024
 # Two rows follow the hashed ones. All pairs of a word with itself share the first, so that stammering is
 # recognised in words that training never saw. The second stays zero and pads n-grams that overrun their word.
 _SAME_PAIR = 2**_BUCKET_BITS
@@ -123,7 +124,7 @@ class QualityClassifier:
         output = random.standard_normal((dimensions, 2), np.float32)
         bias = np.zeros(2, np.float32)
         labels = np.array(sample.classes, np.int64)[sample.targets]
-        parts = slice_bounds(sample.texts, _SLICE_BYTES)
+        parts = slice_bounds(sample.texts, _TRAINING_SLICE_BYTES)
         bags = [bag for part in parts for bag in _Features(sample.texts[part]).bags()]
 
         for step, chosen in enumerate(random.permutation(steps) % len(bags) if bags else []):
