@@ -28,6 +28,7 @@ ROWS_PER_TASK_SETTING = "spark.gasalloc.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 4_000_000
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SIZE_METRICS = "gasalloc_size"
 _TINY_BYTES = 2 * 1024 * 1024
 _FEWEST_BYTES_PER_ROW = 10
 _CHUNKS_PER_TASK = 40
@@ -100,20 +101,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin(rows: DataFrame) -> Pinned:
-    """Checkpoint a table and hold its size in memory against the broadcast limit."""
-    return measure(checkpoint(rows))
+def _size_figures(rows: DataFrame) -> list[Column]:
+    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum(16 + {width}), 0) AS bytes")]
 
 
-def measure(rows: DataFrame) -> Pinned:
-    """Like :func:`pin`, for a table that already lies in files and so needs no checkpoint."""
-    width = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    [(count, size)] = rows.selectExpr("count(*)", f"coalesce(sum(16 + {width}), 0)").collect()
+def _sized(rows: DataFrame, count: int, size: int) -> Pinned:
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     # A tiny table is grouped in one partition, which saves a shuffle each time.
     return Pinned(rows.coalesce(1) if size <= _TINY_BYTES else rows, count, size <= limit)
 
 
+def pin(rows: DataFrame) -> Pinned:
+    """Checkpoint a table and, in the same pass, hold its size in memory against the broadcast limit.
+
+    The figures are taken in the stage that writes, where Spark counts each partition once even if its task is retried.
+    """
+    observed = rows.observe(_SIZE_METRICS, *_size_figures(rows))
+    stored = checkpoint(observed)
+    # An Observation would wait for a listener event, which a busy application may drop.
+    figures = observed._jdf.queryExecution().observedMetrics().apply(_SIZE_METRICS)
+    return _sized(stored, figures.getLong(0), figures.getLong(1))
+
+
+def measure(rows: DataFrame) -> Pinned:
+    """Like :func:`pin`, for a table that already lies in files and so needs no checkpoint."""
+    [(count, size)] = rows.agg(*_size_figures(rows)).collect()
+    return _sized(rows, count, size)
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join; see :meth:`Pinned.for_join`."""
     return pin(rows).for_join()

@@ -230,3 +230,25 @@ def test_half_a_million_tied_factors_are_written_out_by_many_tasks(small_tasks,
     tied = allocation.basis.factors.rows.withColumn("factor_rows", F.expr("IF(day(gas_day) = 1, 500000L, 1L)"))
     made = rows_per_task(allocation.on_basis(factors=execution.pin(tied)).days())
     assert sum(made) == 500_003 and max(made) < 25_000
+
+
+@pytest.mark.parametrize("condition", ["true", "id < 0", "false"])
+def test_a_table_is_measured_by_the_job_that_checkpoints_it(spark, condition):
+    columns = ["id", "repeat('é', id) AS text", "struct(nullif('a', 'a'), id) AS pair", "sequence(0, id) AS items"]
+    rows = spark.range(50, numPartitions=3).selectExpr(*columns).where(condition)
+
+    def pin_in_own_group():
+        spark.sparkContext.setJobGroup(condition, "pinning")
+        return execution.pin(rows)
+
+    [pinned] = execution.concurrently(spark, pin_in_own_group)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(condition)) <= 1
+    assert pinned.count == execution.pin(rows.distinct()).count == rows.count()
+
+
+@pytest.mark.parametrize("size_up", [execution.pin, execution.measure])
+def test_the_broadcast_limit_holds_to_the_byte(spark, size_up):
+    session = spark.newSession()
+    session.conf.set(execution.BROADCAST_LIMIT_SETTING, str(10 * (16 + 16 + 100)))
+    tables = (session.range(10).selectExpr(f"repeat('x', 100 + int(id < {longer})) AS text") for longer in (0, 1))
+    assert [size_up(rows).is_small for rows in tables] == [True, False]
