@@ -87,15 +87,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a small file."""
     system, located = _locate(spark, path)
     stream = system.open(located)
     try:
-        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode("utf-8")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new, random name in ``parent``. That folder alone goes away when the application ends."""
     path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
