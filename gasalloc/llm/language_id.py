@@ -7,6 +7,7 @@ few n-grams that tell two close relatives apart; the language that wins most of
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 from collections.abc import Mapping
@@ -16,10 +17,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gasalloc.llm.documents import text_of
 from gasalloc.llm.examples import draw_sample
+from gasalloc.llm.model_files import load_arrays, save_arrays
 from gasalloc.llm.tasks import annotate
 from gasalloc.llm.words import as_list, bucket_of, code_points, extend_hash, run_bounds
 
@@ -44,6 +46,7 @@ _MEMBERS = {
 }
 FAMILIES = {code: family for family, codes in _MEMBERS.items() for code in codes.split()}
 
+_KIND = "language identifier"
 _BUCKET_BITS = 16
 _LONGEST_NGRAM = 4
 _EXCERPT_WORDS = (2, 8)
@@ -183,6 +186,18 @@ class LanguageIdentifier:
         ]
         return cls(_as_columns([machine(group, targets) for group in members.values()]), families)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the identifier in a new file."""
+        members = json.dumps([(family.name, family.languages) for family in self.families])
+        duels = {f"duels_{number}": family.duels for number, family in enumerate(self.families)}
+        save_arrays(spark, path, _KIND, gates=self.gates, members=members, **duels)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        arrays = load_arrays(spark, path, _KIND)
+        members = enumerate(json.loads(arrays["members"].item()))
+        return cls(arrays["gates"], [_Family(*family, arrays[f"duels_{number}"]) for number, family in members])
+
     def identify(self, text: str) -> tuple[str, float, str | None]:
         """The language of one text, its probability and its family."""
         vector = _vector(text)

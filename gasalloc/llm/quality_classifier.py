@@ -14,11 +14,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasalloc.llm.documents import text_of
 from gasalloc.llm.examples import Sample, draw_sample
+from gasalloc.llm.model_files import load_arrays, save_arrays
 from gasalloc.llm.tasks import annotate, slice_bounds
 from gasalloc.llm.words import (
     Words,
@@ -32,6 +33,7 @@ from gasalloc.llm.words import (
     run_sums,
 )
 
+_KIND = "quality classifier"
 _BUCKET_BITS = 19
 _LONGEST_NGRAM = 3
 _SLICE_BYTES = 2 * 1024 * 1024
@@ -142,6 +144,14 @@ class QualityClassifier:
         population = np.bincount(np.array(sample.classes, np.int64), sample.population, minlength=2)
         return cls(embeddings, output, bias + np.log((population + 1) / (np.bincount(labels, minlength=2) + 1)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the classifier in a new file."""
+        save_arrays(spark, path, _KIND, embeddings=self.embeddings, output=self.output, bias=self.bias)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        return cls(**load_arrays(spark, path, _KIND))
+
     def score(self, docs: DataFrame, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
         """Add ``score``, the probability of class 1, and ``predicted``, which is 1 from ``threshold`` on.
 

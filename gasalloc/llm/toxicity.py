@@ -8,11 +8,12 @@ which makes a short insult in a long text comparable with one that stands alone.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,15 +21,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasalloc.execution import pin, releasing_shuffles, stage
 from gasalloc.llm.documents import text_of
+from gasalloc.llm.model_files import load_arrays, save_arrays
 from gasalloc.llm.tasks import annotate, map_batches, slice_bounds
 from gasalloc.llm.words import Words, as_list, extend_hash, hash_strings, run_bounds
 from gasalloc.operators.skew import skew_join
 
+_KIND = "toxicity model"
 _SEPARATORS = string.punctuation + string.whitespace
 _TO_SPACES = bytes.maketrans(_SEPARATORS.encode(), b" " * len(_SEPARATORS))
 _TOKEN = re.compile(f"[^{re.escape(_SEPARATORS)}]+")
@@ -124,6 +127,14 @@ class ToxicityModel:
             markers, neutral = _choose_markers(votes, prior, min_evidence, min_log_odds, max_markers)
             return cls(markers, neutral, toxic_share)._calibrated(rows.where(calibrates), clean_words or 0)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a new file."""
+        save_arrays(spark, path, _KIND, fields=json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        return cls(**json.loads(load_arrays(spark, path, _KIND)["fields"].item()))
+
     def _calibrated(self, clean: DataFrame, n_words: int) -> ToxicityModel:
         """Fit the law to the highest segments of clean texts.
 
