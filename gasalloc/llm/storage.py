@@ -48,6 +48,12 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=1024 * 1024) as file:
-        yield file
+    file = system.open_output_stream(draft, compression=None, buffer_size=1024 * 1024)
+    try:
+        with file:
+            yield file
+    except Exception:
+        # Only this call knows the draft that it has just made, so nothing else could clear it away.
+        system.delete_file(draft)
+        raise
     system.move(draft, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import math
 import re
 import uuid
 import zlib
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasalloc import filesystem
-from gasalloc.execution import measure, pin, stage
+from gasalloc.execution import pin, stage
 from gasalloc.llm import storage
 from gasalloc.llm.documents import text_of
 from gasalloc.llm.tasks import SLICE_BYTES, map_batches, slice_bounds
@@ -41,6 +42,7 @@ from gasalloc.operators.skew import skew_join
 
 ARCHIVE_BYTES = 1024**3
 INDEX_SUFFIX = ".index.jsonl"
+DAMAGE_SUFFIX = ".damage.jsonl"
 
 # The columns of the index that come from a record's header.
 _INDEXED_FIELDS = {
@@ -51,6 +53,7 @@ _INDEXED_FIELDS = {
     "stated_digest": "warc-payload-digest",
 }
 _INDEX_SCHEMA = f"name string, offset long, length long, {', '.join(f'{name} string' for name in _INDEXED_FIELDS)}"
+_DAMAGE_SCHEMA = "source string, salvaged_records long, problem string"
 _RECORD_SCHEMA = "archive string, offset long, fields map<string, string>, http_head string, payload binary"
 _RECORD_TYPES = (pa.string(), pa.int64(), pa.map_(pa.string(), pa.string()), pa.string(), pa.binary())
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -141,12 +144,16 @@ def find_archives(spark: SparkSession, folder: str, pattern: str = "*.{warc,warc
     return files.selectExpr("path AS archive")
 
 
-def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
+def normalise_archives(archives: DataFrame, folder: str, level: int = 6, salvage: bool = False) -> DataFrame:
     """Rewrite each ``archive`` into the empty ``folder`` with one gzip member per record; return their index.
 
     An input may be one gzip stream, any number of members, or not compressed. It is read once, by one
     task, in constant memory, and its headers and blocks keep their bytes. Null paths are skipped and a
     repeated one is taken once. A damaged archive fails the job by its name rather than losing records.
+
+    With ``salvage`` the job goes on, and :func:`read_damage` lists such archives. One that is cut off or
+    badly framed is read a second time, for the whole records before the damage. One whose compressed data
+    are found to be corrupt gives no record, since any of them may have been altered.
     """
     spark = archives.sparkSession
     folder = storage.empty_folder(spark, folder)
@@ -154,18 +161,31 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for source in batch["archive"].to_pylist():
-                yield pa.record_batch({"records": [_normalise_file(source, folder, level)]})
+                yield pa.record_batch({"records": [_normalise_file(source, folder, level, salvage)]})
 
-    paths = measure(archives.select("archive").dropna().distinct())
+    paths = pin(archives.select("archive").dropna().distinct())
     map_batches(paths.rows.repartition(max(paths.count, 1)), normalise, "records long").agg(F.sum("records")).collect()
     filesystem.write_text(spark, filesystem.child(folder, "_SUCCESS"), "")
     return read_index(spark, folder)
 
 
-def _normalise_file(source: str, folder: str, level: int) -> int:
+def _normalise_file(source: str, folder: str, level: int, salvage: bool) -> int:
     stem = source.rpartition("/")[2].removesuffix(".gz").removesuffix(".warc").lstrip("._")
-    name = f"{stem}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:16]}.warc.gz"
-    target = filesystem.child(folder, name)
+    target = filesystem.child(folder, f"{stem}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:16]}.warc.gz")
+    try:
+        return _rewrite(source, target, level)
+    except DamagedArchive as damage:
+        if not salvage:
+            raise
+        report = {"source": source, "salvaged_records": damage.sound_records, "problem": str(damage.__cause__)}
+        with storage.create_file(target + DAMAGE_SUFFIX) as file:
+            file.write(_json_line(report))
+        return _rewrite(source, target, level, damage.sound_records)
+
+
+def _rewrite(source: str, target: str, level: int, most_records: float = math.inf) -> int:
+    """Copy records into members of their own, with a sidecar that lists them; return their number."""
+    name = target.rpartition("/")[2]
     offset = records = 0
     with (
         storage.open_file(source) as file,
@@ -175,25 +195,39 @@ def _normalise_file(source: str, folder: str, level: int) -> int:
         buffered = io.BufferedReader(file, SLICE_BYTES)
         stream = gzip.GzipFile(fileobj=buffered) if buffered.peek().startswith(_GZIP_MAGIC) else buffered
         try:
-            while head := read_head(stream):
+            while records < most_records and (head := read_head(stream)):
                 length = write_member(archive, chain([head.raw], read_block(stream, head), [RECORD_END]), level)
                 entry = {column: head.fields.get(field) for column, field in _INDEXED_FIELDS.items()}
-                index.write(json.dumps({"name": name, "offset": offset, "length": length} | entry).encode() + b"\n")
+                index.write(_json_line({"name": name, "offset": offset, "length": length} | entry))
                 offset, records = offset + length, records + 1
         except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise DamagedArchive(f"{source}, after {records} records: {error}") from error
+            sound = records if isinstance(error, (DamagedArchive, EOFError)) else 0
+            raise DamagedArchive(f"{source}, after {records} records: {error}", sound) from error
     return records
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The sidecars of a normalised folder: each record's ``archive``, ``offset``, ``length`` and main fields."""
+def _json_line(entry: dict) -> bytes:
+    return json.dumps(entry).encode() + b"\n"
+
+
+def _read_sidecars(spark: SparkSession, folder: str, suffix: str, schema: str) -> DataFrame:
     if not filesystem.exists(spark, filesystem.child(folder, "_SUCCESS")):
         raise FileNotFoundError(f"{folder} holds no completely normalised archives")
-    entries = spark.read.json(folder, _INDEX_SCHEMA, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
+    return spark.read.json(folder, schema, pathGlobFilter=f"*{suffix}", mode="FAILFAST")
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The sidecars of a normalised folder: each record's ``archive``, ``offset``, ``length`` and main fields."""
+    entries = _read_sidecars(spark, folder, INDEX_SUFFIX, _INDEX_SCHEMA)
     archive = F.concat_ws("/", F.lit(filesystem.qualified(spark, folder)), "name")
     return entries.select(archive.alias("archive"), "*").drop("name")
 
 
+def read_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """The damaged inputs of a normalised folder: each ``source``, its ``salvaged_records`` and its ``problem``."""
+    return _read_sidecars(spark, folder, DAMAGE_SUFFIX, _DAMAGE_SCHEMA)
+
+
 def read_records(index: DataFrame) -> DataFrame:
     """Fetch the records that some rows of an index point to; filter the index to read less.
 

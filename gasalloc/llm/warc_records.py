@@ -15,7 +15,11 @@ _LONGEST_HEAD = 16 * 1024 * 1024
 
 
 class DamagedArchive(ValueError):
-    """The bytes are not a sequence of whole WARC records."""
+    """The bytes are not a sequence of whole WARC records, though the first ``sound_records`` are usable."""
+
+    def __init__(self, message: str, sound_records: int = 0) -> None:
+        super().__init__(message)
+        self.sound_records = sound_records
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 from pathlib import Path
 
@@ -98,6 +99,31 @@ def test_a_damaged_archive_fails_by_name_and_leaves_no_index(spark, tmp_path, co
         warc.read_index(spark, str(tmp_path / "out"))
 
 
+def test_salvage_keeps_the_records_before_the_damage_and_reports_it(spark, tmp_path):
+    whole = b"".join(record(number, random.Random(number).randbytes(50_000)) for number in range(3))
+    packed = gzip.compress(whole)
+    inputs = {
+        "sound": (packed, 3),
+        "cut_stream": (packed[:-20_000], 2),
+        "cut_record": (whole[:70_000], 1),
+        "junk": (whole + b"junk", 3),
+        "altered": (packed[:9000] + bytes([packed[9000] ^ 1]) + packed[9001:], 0),
+    }
+    (tmp_path / "in").mkdir()
+    for name, (content, _) in inputs.items():
+        (tmp_path / "in" / f"{name}.warc.gz").write_bytes(content)
+    found, folder = warc.find_archives(spark, str(tmp_path / "in")), tmp_path / "out"
+    assert warc.normalise_archives(found, str(folder), salvage=True).count() == 9
+
+    for name, (_, kept) in inputs.items():
+        [archive] = folder.glob(f"{name}-*.warc.gz")
+        assert gzip.decompress(archive.read_bytes()) == whole[: kept * len(whole) // 3]
+    damage = warc.read_damage(spark, str(folder)).collect()
+    reported = {Path(row.source).name: row.salvaged_records for row in damage if row.problem}
+    assert reported == {f"{name}.warc.gz": kept for name, (_, kept) in inputs.items() if name != "sound"}
+    assert not list(folder.glob(".draft-*"))
+
+
 def test_a_folder_in_use_is_refused(spark, tmp_path):
     (tmp_path / "theirs.txt").write_text("precious")
     with pytest.raises(FileExistsError):
