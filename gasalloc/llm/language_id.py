@@ -10,9 +10,9 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -49,6 +49,7 @@ FAMILIES = {code: family for family, codes in _MEMBERS.items() for code in codes
 _KIND = "language identifier"
 _BUCKET_BITS = 16
 _LONGEST_NGRAM = 4
+_STRETCH_CHARACTERS = 2**19
 _EXCERPT_WORDS = (2, 8)
 _MOST_EPOCHS = 20
 _TOLERANCE = 0.1
@@ -64,19 +65,34 @@ def _letters() -> np.ndarray:
     return np.where(is_letter, np.arange(len(is_letter), dtype=np.uint32), _SPACE)
 
 
-def _vector(text: str) -> Vector | None:
+def _count_ngrams(text: str, stretch: int) -> Iterator[Vector]:
+    """For each ``stretch`` of characters, the buckets of the n-grams that end in it, with their counts."""
+    before = np.zeros(0, np.uint32)
+    for start in range(0, len(text), stretch):
+        points = np.concatenate((before, _letters().take(code_points(text[start : start + stretch]), mode="clip")))
+        points = points[np.concatenate(([True], (points[1:] != _SPACE) | (points[:-1] != _SPACE)))]
+        hashes, buckets = np.zeros(len(points) + 1, np.uint64), []
+        for extra in range(_LONGEST_NGRAM):
+            hashes = extend_hash(hashes[:-1], points[extra:])
+            buckets.append(bucket_of(hashes[max(len(before) - extra, 0) :], _BUCKET_BITS).astype(np.int32))
+        ordered = np.sort(np.concatenate(buckets))
+        bounds = run_bounds(ordered)
+        yield ordered[bounds[:-1]], np.diff(bounds)
+        before = points[1 - _LONGEST_NGRAM :]
+
+
+def _add_counts(first: Vector, second: Vector) -> Vector:
+    buckets, counts = map(np.concatenate, zip(first, second))
+    distinct, slots = np.unique(buckets, return_inverse=True)
+    return distinct, np.bincount(slots, counts)
+
+
+def _vector(text: str, stretch: int = _STRETCH_CHARACTERS) -> Vector | None:
     """The buckets of a text's n-grams with the square roots of their shares, a unit vector; None without a letter."""
     if not any(map(str.isalpha, text)):
         return None
-    points = _letters().take(code_points(f" {text.lower()} "), mode="clip")
-    points = points[np.concatenate(([True], (points[1:] != _SPACE) | (points[:-1] != _SPACE)))]
-    hashes, buckets = np.zeros(len(points) + 1, np.uint64), []
-    for extra in range(_LONGEST_NGRAM):
-        hashes = extend_hash(hashes[:-1], points[extra:])
-        buckets.append(bucket_of(hashes, _BUCKET_BITS).astype(np.int32))
-    ordered = np.sort(np.concatenate(buckets))
-    bounds = run_bounds(ordered)
-    return ordered[bounds[:-1]], np.sqrt(np.diff(bounds).astype(np.float32) / len(ordered))
+    buckets, counts = reduce(_add_counts, _count_ngrams(f" {text.lower()} ", stretch))
+    return buckets, np.sqrt(counts.astype(np.float32) / int(counts.sum()))
 
 
 def _fit_machine(vectors: list[Vector], signs: np.ndarray, cost: float, random: np.random.Generator) -> np.ndarray:
@@ -212,8 +228,8 @@ class LanguageIdentifier:
         """Add ``lang_pred``, its ``score`` from 0 to 1 and its ``family``, judged by the whole text alone.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
-        learned. Of languages that tie, the first by code wins. Rows are independent of each other, so
-        repeated rows repeat and an empty table stays empty.
+        learned. A very long one is counted stretch by stretch, with the same result. Of languages that tie, the
+        first by code wins. Rows are independent of each other, so repeated rows repeat and an empty table stays empty.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 

@@ -7,6 +7,7 @@ its words, and a softmax layer turns that into class probabilities.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -38,6 +39,7 @@ _BUCKET_BITS = 19
 _LONGEST_NGRAM = 3
 _SLICE_BYTES = 2 * 1024 * 1024
 _TRAINING_SLICE_BYTES = 256 * 1024
+_NEXT_WORD = re.compile(rb"\s(\S+)")
 # Two rows follow the hashed ones. All pairs of a word with itself share the first, so that stammering is
 # recognised in words that training never saw. The second stays zero and pads n-grams that overrun their word.
 _SAME_PAIR = 2**_BUCKET_BITS
@@ -89,6 +91,27 @@ class _Features:
             yield rows[rows != _PADDING], (weights[rows != _PADDING] / max(end - start, 1)).astype(np.float32)
 
 
+def _averages(texts: pa.Array, table: np.ndarray, limit: int = _SLICE_BYTES) -> np.ndarray:
+    """Each text's average. The features of a text of more than ``limit`` bytes are never all held at once."""
+    is_long = pc.greater(pc.binary_length(texts), limit)
+    averages = _Features(pc.if_else(is_long, "", texts) if is_long.true_count else texts).averages(table)
+    for row in pc.indices_nonzero(is_long).to_pylist():
+        averages[row] = _average_by_pieces(memoryview(texts[row].as_buffer()), table, limit)
+    return averages
+
+
+def _average_by_pieces(text: memoryview, table: np.ndarray, limit: int) -> float:
+    """Successive pieces share a word, so that no pair is lost; what that word adds alone is taken off again."""
+    total = n_words = start = 0
+    while start < len(text):
+        found = _NEXT_WORD.search(text, start + limit)
+        shared, end = found.span(1) if found else (len(text), len(text))
+        features = _Features(pa.array([bytes(text[start:end]), bytes(text[shared:end])], pa.string()))
+        signed_counts = features.words.counts * (1, -1)
+        total, n_words, start = total + features.averages(table) @ signed_counts, n_words + signed_counts.sum(), shared
+    return total / max(n_words, 1)
+
+
 @dataclass(frozen=True)
 class QualityClassifier:
     """The embedding table, and the weights and bias of the softmax over the classes 0 and 1."""
@@ -163,7 +186,7 @@ class QualityClassifier:
         bias = self.bias[1] - self.bias[0]
 
         def score_texts(texts: pa.Array) -> dict:
-            return {"score": np.exp(-np.logaddexp(0, -bias - _Features(texts).averages(table.value)))}
+            return {"score": np.exp(-np.logaddexp(0, -bias - _averages(texts, table.value)))}
 
         scored = annotate(docs, text_of(text_column), score_texts, "score double", _SLICE_BYTES)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -175,7 +175,9 @@ class ToxicityModel:
             return 0.0, []
         surprises = [self.decay * segment.score - self.log_rate - math.log(n_words) for segment in segments]
         significant = [pair for pair in zip(segments, surprises) if pair[1] >= -math.log(max_e_value)]
-        spans = [token.span() for token in _TOKEN.finditer(text.as_py())] if significant else []
+        ends = {word for segment, _ in significant for word in (segment.first, segment.last)}
+        tokens = _TOKEN.finditer(text.as_py()) if ends else ()
+        spans = {word: token.span() for word, token in enumerate(tokens) if word in ends}
         passages = [
             (spans[first][0], spans[last][1], score, math.exp(-surprise))
             for (first, last, score), surprise in significant

@@ -1,15 +1,18 @@
 """Samples, the quality classifier and the language identifier, on made-up languages and made-up junk."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gasalloc.llm.examples import attach_labels, draw_sample
-from gasalloc.llm.language_id import LanguageIdentifier
-from gasalloc.llm.quality_classifier import QualityClassifier, _Features
+from gasalloc.llm.language_id import LanguageIdentifier, _vector
+from gasalloc.llm.quality_classifier import QualityClassifier, _averages, _Features
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, odd_rows, prose
 from tests.tables import tuples
 
@@ -22,6 +25,8 @@ LANGUAGES = {
     "uk": ["на", "ро", "ст", "ви", "ко", "ї"],
     "zz": ["qu", "xi", "zho", "wa"],
 }
+TABLE = np.append(np.random.default_rng(1).normal(size=2**19 + 1), 0)
+SCRAPS = st.text("aabÉΣж\U0001d11e1.   \n\x0b\x1c\xa0", max_size=40)
 
 
 def test_a_sample_is_bounded_balanced_and_independent_of_ids_and_partitions(spark):
@@ -73,9 +78,28 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, classifier):
 
 def test_training_and_scoring_see_the_same_average():
     features = _Features(pa.array([text or "" for text in [*ODD_TEXTS, "a a b a"]]))
-    table = np.append(np.random.default_rng(1).normal(size=2**19 + 1), 0)
-    by_bag = [weights @ table[rows] for rows, weights in features.bags()]
-    np.testing.assert_allclose(features.averages(table), by_bag, atol=1e-5)
+    by_bag = [weights @ TABLE[rows] for rows, weights in features.bags()]
+    np.testing.assert_allclose(features.averages(TABLE), by_bag, atol=1e-5)
+
+
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(st.lists(SCRAPS, min_size=1, max_size=3), st.integers(1, 12))
+def test_cutting_long_texts_changes_neither_their_averages_nor_their_ngrams(texts, limit):
+    column = pa.array(texts)
+    np.testing.assert_allclose(_averages(column, TABLE, limit), _Features(column).averages(TABLE), atol=1e-9)
+    np.testing.assert_equal([_vector(text, limit) for text in texts], list(map(_vector, texts)))
+
+
+def test_the_features_of_a_long_text_take_less_than_thrice_its_memory():
+    text = f"{prose(random.Random(6), 10_000)} " * 100
+    column = pa.array([text])
+    tracemalloc.start()
+    try:
+        _vector(text, 2**16)
+        _averages(column, TABLE, 2**16)
+        assert tracemalloc.get_traced_memory()[1] < 3 * len(text)
+    finally:
+        tracemalloc.stop()
 
 
 def test_odd_rows_get_scores_that_do_not_depend_on_their_neighbours(spark, huge, classifier):
