@@ -6,10 +6,15 @@ tables. All but the last return the columns of the documents, so a stage can be
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gasalloc.execution import stage
 from gasalloc.llm import bpe, exact_dedup, jobs, minhash, mixing
+from gasalloc.llm.stages import run_stages
+from gasalloc.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages into a lasting folder. After a failure, the same command keeps those that are complete."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents and labels")
+    parser.add_argument("--output", required=True, help="the folder in which each stage's result is kept")
+    options = parser.parse_args(argv)
+    for result in run_stages(SparkSession.getActiveSession() or build_session(), STAGES, options.data, options.output):
+        print(f"{result.name}: {result.rows.count()} rows in {result.path}", flush=True)
+
+
+if __name__ == "__main__":
+    main()
