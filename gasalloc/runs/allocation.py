@@ -35,6 +35,7 @@ from gasalloc.modes import series_of
 from gasalloc.operators import aggregates
 from gasalloc.operators.allocation import DETAIL_SEGMENT, Allocation, allocation_detail
 from gasalloc.operators.anomalies import find_anomalies, run_anomaly_total
+from gasalloc.operators.basis import Basis
 from gasalloc.operators.registry import FALLBACK, PRIMARY
 from gasalloc.operators.segments import union_segments
 from gasalloc.periods import Period
@@ -120,7 +121,12 @@ class AllocationRun:
             parts = (screen_points(rows(), self.window).withColumn("source", F.lit(name)) for name, rows in raw.items())
             return stage(classified(self.inputs, union_segments(*parts)), "registry")
 
-        resolve = partial(load_basis, self.inputs, self.window, self.mode)
+        def resolve() -> Basis:
+            """What the outputs derive from the small tables is made while the registry is still being read."""
+            basis = load_basis(self.inputs, self.window, self.mode)
+            concurrently(self.spark, lambda: basis.ties, lambda: basis.rate_table)
+            return basis
+
         self._screened, basis = concurrently(self.spark, screen, resolve)
         points = {name: self._screened.where(F.col("source") == name).drop("source", "unreadable") for name in raw}
         return choose_registry(points[PRIMARY], points.get(FALLBACK), basis, self.mode, strict=True)
