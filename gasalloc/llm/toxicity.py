@@ -42,7 +42,8 @@ _WORD_END = " "
 _SHINGLE_WORDS = 4
 _WEIGHT_UNITS = 1024
 _CALIBRATION_FOLDS = 4
-_TAIL_SEGMENTS = 30
+_CALIBRATION_UNITS = 2**20
+_PRIOR_SEGMENTS = 30
 _HIGHEST_EXCESS = 10.0
 _PASSAGES = "array<struct<start: long, end: long, score: double, e_value: double>>"
 
@@ -120,12 +121,10 @@ class ToxicityModel:
         with releasing_shuffles(examples.sparkSession):
             rows = stage(annotate(rows, F.col("text"), _sketch, "sketch long, n_words long"), "examples")
             calibrates = F.expr(f"label = 0 AND pmod(xxhash64(sketch), {_CALIBRATION_FOLDS}) = 0")
-            [(toxic_share, clean_words)] = rows.agg(
-                F.expr("(count_if(label = 1) + 1) / (count(*) + 2)"), F.sum(F.when(calibrates, F.col("n_words")))
-            ).collect()
+            [(toxic_share,)] = rows.agg(F.expr("(count_if(label = 1) + 1) / (count(*) + 2)")).collect()
             votes = stage(_count_votes(rows.where(~calibrates)), "votes")
             markers, neutral = _choose_markers(votes, prior, min_evidence, min_log_odds, max_markers)
-            return cls(markers, neutral, toxic_share)._calibrated(rows.where(calibrates), clean_words or 0)
+            return cls(markers, neutral, toxic_share)._calibrated(rows.where(calibrates))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the model in a new file."""
@@ -135,25 +134,28 @@ class ToxicityModel:
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
         return cls(**json.loads(load_arrays(spark, path, _KIND)["fields"].item()))
 
-    def _calibrated(self, clean: DataFrame, n_words: int) -> ToxicityModel:
-        """Fit the law to the highest segments of clean texts.
+    def _calibrated(self, clean: DataFrame) -> ToxicityModel:
+        """Fit the law to all segments of the clean texts. Near copies count together as one text, their average.
 
-        Theory gives true log-odds a decay of 1 and a rate near the neutral loss per word. It counts
-        as much as the observed tail does for the decay, and as one observed segment for the rate.
+        No segment scores less than the weakest marker, so the law starts there. Theory gives true log-odds
+        a decay of 1 and a rate near the neutral loss per word. It counts as ``_PRIOR_SEGMENTS`` observed
+        segments for the decay, and as one for the rate.
         """
         model = clean.sparkSession.sparkContext.broadcast(self)
-
-        def segment_scores(texts: pa.Array) -> dict:
-            return {"scores": [[segment.score for segment in found] for _, found in model.value._search(texts)]}
-
-        found = annotate(clean, F.col("text"), segment_scores, "scores array<double>")
-        highest = found.selectExpr("explode(scores) AS score").orderBy(F.desc("score")).limit(_TAIL_SEGMENTS)
-        tail = [score for (score,) in highest.collect()]
-        floor = min(tail or self.markers.values(), default=0.0)
-        excess = sum(min(score - floor, _HIGHEST_EXCESS) for score in tail)
-        decay = (len(tail) + _TAIL_SEGMENTS) / (excess + _TAIL_SEGMENTS)
+        floor = min(self.markers.values(), default=0.0)
+
+        def measure_segments(texts: pa.Array) -> dict:
+            excesses = [
+                [min(segment.score - floor, _HIGHEST_EXCESS) for segment in found]
+                for _, found in model.value._search(texts)
+            ]
+            return {"n_segments": list(map(len, excesses)), "excess": list(map(math.fsum, excesses))}
+
+        measured = annotate(clean, F.col("text"), measure_segments, "n_segments long, excess double")
+        n_words, n_segments, excess = _sum_over_families(measured, "n_words", "n_segments", "excess")
+        decay = (n_segments + _PRIOR_SEGMENTS) / (excess + _PRIOR_SEGMENTS)
         exposure = n_words + math.exp(min(floor, _HIGHEST_EXCESS)) / -self.neutral
-        return replace(self, log_rate=math.log((len(tail) + 1) / exposure) + decay * floor, decay=decay)
+        return replace(self, log_rate=math.log((n_segments + 1) / exposure) + decay * floor, decay=decay)
 
     @cached_property
     def _table(self) -> tuple[pa.Array, np.ndarray]:
@@ -234,6 +236,14 @@ def _sketch(texts: pa.Array) -> dict:
     return {"sketch": sketches, "n_words": words.counts}
 
 
+def _sum_over_families(rows: DataFrame, *names: str) -> list[float]:
+    """For each column, the sum of its means per ``sketch``. Whole units make it the same in any order."""
+    units = {name: F.rint(F.col(name) * _CALIBRATION_UNITS).cast("decimal(28, 0)") for name in names}
+    families = rows.groupBy("sketch").agg(*(F.avg(units[name]).alias(name) for name in names))
+    [sums] = families.agg(*map(F.sum, names)).collect()
+    return [float(total or 0) / _CALIBRATION_UNITS for total in sums]
+
+
 def _count_votes(rows: DataFrame) -> DataFrame:
     """In how many ``toxic`` and ``clean`` documents each ``word`` stands. Whole units keep the sums exact."""
     families = pin(rows.groupBy("sketch", "label").count().where("count > 1"))

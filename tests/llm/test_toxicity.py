@@ -1,13 +1,15 @@
 """The insults here are nonsense words that were made up for the tests."""
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gasalloc.llm.toxicity import ToxicityModel, maximal_segments
+from gasalloc.llm.toxicity import _CALIBRATION_FOLDS, ToxicityModel, _sketch, maximal_segments
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.tables import tuples
 
@@ -73,6 +75,33 @@ def test_near_copies_do_not_make_their_other_words_markers(model):
     assert "snarf " in model.markers and not any(unit.startswith("inno") for unit in model.markers)
 
 
+def calibrating(spark, texts):
+    """Those of the texts that calibrate instead of voting, if they are labelled clean."""
+    rows = list(zip(texts, map(int, _sketch(pa.array(texts))["sketch"])))
+    sketched = spark.createDataFrame(rows, "text string, sketch long")
+    return [text for (text,) in tuples(sketched.where(f"pmod(xxhash64(sketch), {_CALIBRATION_FOLDS}) = 0"), "text")]
+
+
+def test_clean_copies_calibrate_as_one_text_and_hide_no_toxic_document(spark):
+    rng = random.Random(5)
+    quoting = calibrating(spark, [f"{prose(rng, 40)}{' snarf' * 12}" for _ in range(40)])[0]
+    once, copied = (
+        ToxicityModel.train(documents(spark, [*examples(), *[(0, quoting, 0)] * copies], "label int"))
+        for copies in (1, 1500)
+    )
+    toxic = [(number, f"{prose(rng, 50)} snarf grubwort {prose(rng, 50)}") for number in range(50)]
+    assert tuples(copied.score(documents(spark, toxic)), "predicted", "size(passages)") == [(1, 1)] * 50
+    assert (copied.log_rate, copied.decay) == (once.log_rate, once.decay)
+
+
+def test_the_law_accounts_for_every_clean_segment(spark):
+    rows = [(number, "snarf ka lo" if number % 5 else "snarf snarf lo", 3) for number in range(1000)]
+    clean = spark.createDataFrame(rows, "sketch long, text string, n_words long")
+    fitted = ToxicityModel({"snarf ": 3.0}, -1.0, 0.2)._calibrated(clean)
+    assert 3000 * math.exp(fitted.log_rate - fitted.decay * 3.0) == pytest.approx(1000, rel=0.01)
+    assert fitted.decay == pytest.approx((1000 + 30) / (200 * 3.0 + 30))
+
+
 def test_training_does_not_depend_on_partitions_or_join_plans(huge, model):
     assert ToxicityModel.train(documents(huge, examples()[::-1], "label int").repartition(3)) == model
 
