@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +26,23 @@ from gasalloc.llm import storage
 from gasalloc.llm.documents import row_key, text_of
 from gasalloc.llm.ngram_blocks import (
     BOUNDARY,
+    FIRST_HASH,
     FIRST_WORD_ID,
+    MOST_ID_BITS,
     RARE,
     Lexicon,
     add_up,
     fold_words,
     pack,
+    prefix_bounds,
     shard_runs,
+    shortened,
+    sort_keys,
     unpack,
 )
 from gasalloc.llm.tasks import annotate, map_batches, slice_bounds
 from gasalloc.llm.trie import Trie, write_trie
-from gasalloc.llm.words import offsets_of, run_bounds, run_sums
+from gasalloc.llm.words import offsets_of, run_sums
 from gasalloc.operators.skew import skew_join
 
 _BLOCKS = "shard long, block binary"
@@ -50,11 +56,10 @@ _BYTES_PER_COUNT = 4
 class Settings:
     """What shapes a model.
 
-    N-grams tell apart the words that occur more than once, the most frequent first, as far as ids of
-    ``word_bits`` bits reach: two million by default. All other words form one class there, from which a
-    corpus of any size learns where new words turn up. They share its probability by their own exact counts,
-    so only the list of ids is ever broadcast. A shard covers about ``shard_tokens`` tokens, at some 80 bytes
-    of task memory each; that changes no score beyond the rounding of probabilities to one byte.
+    N-grams tell all words apart. The most frequent repeated ones are listed under ids of ``word_bits`` bits,
+    which are broadcast and make n-grams short. Every other word travels as its 64-bit hash and is numbered
+    inside each trie that holds it. A shard covers about ``shard_tokens`` tokens, which sets a task's memory.
+    Neither setting changes a score beyond the rounding of probabilities to one byte.
     """
 
     order: int = 3
@@ -63,8 +68,8 @@ class Settings:
     shard_tokens: int = 2_500_000
 
     def __post_init__(self) -> None:
-        if self.order < 2 or not 1 <= self.word_bits <= min(63 // self.order, 24):
-            raise ValueError("the order must be at least 2, an id at most 24 bits and an n-gram at most 63")
+        if self.order < 2 or not 1 <= self.word_bits <= MOST_ID_BITS:
+            raise ValueError(f"the order must be at least 2, and an id must have 1 to {MOST_ID_BITS} bits")
         if not 0 < self.discount < 1 or self.shard_tokens < 1:
             raise ValueError("the discount must lie between 0 and 1, and a shard must hold a token")
 
@@ -94,15 +99,16 @@ class LanguageModel:
             words.agg(F.sum("count").alias("count")).write.parquet(filesystem.child(folder, "words"))
             model = cls._open(spark, folder, settings)
             blocks = map_batches(texts, partial(_count_ngrams, model.lexicon), _BLOCKS)
-            # Every shard gets its files, even without n-grams, so that a missing file is always an error.
-            nothing = F.lit(*pack(np.zeros(0), np.zeros(0), np.array([0, 0])))
-            every_shard = spark.range(model.lexicon.value.n_shards, numPartitions=1).select("id", nothing)
+            shards = spark.range(model.lexicon.value.n_shards, numPartitions=1)
             for order in range(settings.order, 1, -1):
-                blocks = _relieve_shards(blocks, model.lexicon.value)
-                gathered = blocks.union(every_shard).repartition("shard").sortWithinPartitions("shard")
+                # Every shard gets its tries, even without n-grams, so that a missing file is always an error.
+                nothing = F.lit(*pack(np.zeros((0, order), np.uint64), np.zeros(0), np.array([0, 0])))
+                blocks = _relieve_shards(blocks, model.lexicon.value, order).union(shards.select("id", nothing))
+                gathered = blocks.repartition("shard").sortWithinPartitions("shard")
                 build = partial(_build_tries, model.lexicon, folder, order, settings.discount)
-                blocks = map_batches(gathered, build, _BLOCKS)
-            blocks.count()
+                blocks = map_batches(gathered, build, _BLOCKS if order > 2 else "shard long, word long")
+            predicted = stage(blocks, "predicted").join(model.rare_words.for_join(), "word")
+            predicted.groupBy("shard").applyInArrow(lambda rows: _write_counts(folder, rows), "shard long").count()
         filesystem.write_text(spark, filesystem.child(folder, "settings.json"), json.dumps(asdict(settings)))
         return model
 
@@ -114,7 +120,7 @@ class LanguageModel:
 
     @classmethod
     def _open(cls, spark: SparkSession, folder: str, settings: Settings) -> LanguageModel:
-        """Give ids to the repeated words, from the lowest count on at which they all fit."""
+        """Give short ids to the repeated words, from the lowest count on at which they all fit."""
         table = spark.read.schema("word long, count long").parquet(filesystem.child(folder, "words"))
         words = table.dropna()
         # N tokens have fewer than sqrt(2N) different counts.
@@ -133,7 +139,6 @@ class LanguageModel:
             ascending + FIRST_WORD_ID,
             np.concatenate(([n_texts, (counts * sizes)[unlisted].sum()], listed["count"].to_numpy())),
             settings.order,
-            settings.word_bits,
             settings.shard_tokens,
         )
         rare_words = Pinned(words.where(~is_listed), int(sizes[unlisted].sum()), is_small=False)
@@ -150,19 +155,19 @@ class LanguageModel:
         counts, shared = self.lexicon.value.counts, self.lexicon
         train_tokens = int(counts.sum())
         # Add-one smoothing gives each token of the training one more count, and one to all unknown ones together.
-        rare_mass = int(counts[RARE]) + self.rare_words.count + 1
         all_mass = train_tokens + len(counts) - FIRST_WORD_ID + (train_tokens > 0) + self.rare_words.count + 1
 
         text = text_of(text_column)
         keyed = docs.select(row_key(id_column, text).alias("key"), text.alias("text"))
+        with releasing_shuffles(docs.sparkSession):
+            from_tries = stage(self._ask_shards(keyed, all_mass), "answers")
         summary = "n_tokens long, n_known long, log_counts double, rare array<long>"
         texts = annotate(keyed, F.col("text"), lambda batch: _summarise(shared.value, batch), summary)
         texts = stage(texts.drop("text"), "tokens")
 
-        from_tries = self._ask_shards(keyed, rare_mass, all_mass)
         rare = skew_join(texts.select("key", F.explode("rare").alias("word")), self.rare_words, ["word"])
         from_rare = rare.selectExpr("key", "1L AS n_known", "log10(count + 1) AS log_counts", "log_counts AS score")
-        from_texts = texts.withColumns({"rows": F.lit(1), "score": -math.log10(rare_mass) * F.size("rare")})
+        from_texts = texts.withColumn("rows", F.lit(1))
         parts = from_texts.drop("rare").unionByName(from_rare, True).unionByName(from_tries, True)
         totals = parts.groupBy("key").agg(
             F.sum("rows").alias("rows"),
@@ -182,13 +187,13 @@ class LanguageModel:
             F.expr("pow(10, -score / n_tokens) AS perplexity"),
         )
 
-    def _ask_shards(self, keyed: DataFrame, rare_mass: int, all_mass: int) -> DataFrame:
+    def _ask_shards(self, keyed: DataFrame, all_mass: int) -> DataFrame:
         """The ``score`` of each ``key``'s n-grams. A batch of texts sends each shard one block and gets one back."""
         key = keyed.schema["key"].dataType.simpleString()
         routed = map_batches(keyed, partial(_route_ngrams, self.lexicon), f"{_BLOCKS}, sender long, keys array<{key}>")
         # Any task can map a shard, so one that is asked for too often is simply split.
         questions = routed.hint("rebalance", "shard").sortWithinPartitions("shard")
-        look_up = partial(_score_ngrams, self.lexicon, self.folder, rare_mass, all_mass)
+        look_up = partial(_score_ngrams, self.lexicon, self.folder, all_mass)
         answers = map_batches(questions, look_up, f"sender long, keys array<{key}>, scores array<float>")
         gathered = answers.hint("rebalance", "sender").sortWithinPartitions("sender")
         return map_batches(gathered, _add_answers, f"key {key}, score double")
@@ -207,6 +212,10 @@ def _trie_path(folder: str, order: int, shard: int) -> str:
     return filesystem.child(folder, f"order-{order}", f"shard-{shard:08d}.trie")
 
 
+def _counts_path(folder: str, shard: int) -> str:
+    return filesystem.child(folder, "order-1", f"shard-{shard:08d}.counts")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by word hash; those of the end mark go under null."""
     for rows in _slices(batches):
@@ -215,36 +224,43 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(rows)]})
 
 
-def _count_blocks(lexicon: Lexicon, keys: np.ndarray, order: int) -> Iterator[pa.RecordBatch]:
-    distinct, counts = add_up(keys)
-    shards, grouped, bounds = lexicon.by_shard(distinct, order)
+def _count_blocks(lexicon: Lexicon, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    keys, counts = add_up(keys)
+    shards, grouped, bounds = lexicon.by_shard(keys)
     if len(shards):
-        yield pa.record_batch({"shard": shards, "block": pack(distinct[grouped], counts[grouped], bounds)})
+        yield pa.record_batch({"shard": shards, "block": pack(keys.take(grouped, axis=0), counts[grouped], bounds)})
 
 
 def _count_ngrams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _slices(batches):
-        yield from _count_blocks(shared.value, shared.value.ngrams(rows["text"])[0], shared.value.order)
+        yield from _count_blocks(shared.value, shared.value.ngrams(rows["text"])[0])
+
 
+def _drain(held: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Join the keys and the counts of the parts, and free those."""
+    joined = list(map(np.concatenate, zip(*held)))
+    held.clear()
+    return joined
 
-def _merge_counts(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+
+def _merge_counts(parts: Iterator[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Add up a shard's blocks as they come, so that memory follows its distinct n-grams."""
     held, size, limit = [], 0, _NGRAMS_PER_PASS
     for rows in parts:
-        held.append(unpack(rows["block"]))
+        held.append(unpack(rows["block"], order))
         if (size := size + len(held[-1][0])) > 2 * limit:
-            held = [add_up(*map(np.concatenate, zip(*held)))]
+            held = [add_up(*_drain(held))]
             size = limit = len(held[0][0])
-    return add_up(*map(np.concatenate, zip(*held)))
+    return add_up(*_drain(held))
 
 
-def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_blocks(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, parts in shard_runs(batches):
-        keys, counts = _merge_counts(parts)
+        keys, counts = _merge_counts(parts, order)
         yield pa.record_batch({"shard": [shard], "block": pack(keys, counts, np.array([0, len(keys)]))})
 
 
-def _relieve_shards(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _relieve_shards(blocks: DataFrame, lexicon: Lexicon, order: int) -> DataFrame:
     """Add up the blocks of overloaded shards in salted rounds, until one task can take in what is left.
 
     A very frequent context gets counts from every batch. No context is more frequent than the most
@@ -260,24 +276,43 @@ def _relieve_shards(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
         return blocks
     salted = skew_join(blocks.withColumn("place", F.monotonically_increasing_id()), overloaded, ["shard"])
     gathered = salted.repartition("shard", F.pmod(F.xxhash64("place"), "salts")).sortWithinPartitions("shard")
-    merged = _relieve_shards(map_batches(gathered, _merge_blocks, _BLOCKS), lexicon)
+    merged = _relieve_shards(map_batches(gathered, partial(_merge_blocks, order), _BLOCKS), lexicon, order)
     return skew_join(blocks, overloaded, ["shard"], "left_anti").union(merged)
 
 
 def _build_tries(
     shared: Broadcast, folder: str, order: int, discount: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write the trie of each shard, and pass on the continuation counts of the next lower order."""
+    """Write the trie of each shard, and pass on the continuation counts of the next lower order.
+
+    Bigrams pass on the unlisted words that they predict instead, since the lexicon lacks the counts of those.
+    """
     for shard, parts in shard_runs(batches):
-        lexicon = shared.value
-        keys, counts = _merge_counts(parts)
-        contexts = run_bounds(keys >> lexicon.word_bits)
-        totals, followers = run_sums(counts, contexts), np.diff(contexts)
-        probabilities = (counts - discount) / np.repeat(totals, followers)
-        with storage.create_file(_trie_path(folder, order, shard)) as file:
-            write_trie(file, keys, order, lexicon.word_bits, probabilities, discount * followers / totals)
+        keys = _write_shard(_trie_path(folder, order, shard), discount, *_merge_counts(parts, order))
         if order > 2:
-            yield from _count_blocks(lexicon, lexicon.shortened(keys), order - 1)
+            keys = shortened(keys)
+            yield from _count_blocks(shared.value, keys)
+        else:
+            words = np.unique(keys[keys[:, -1] >= FIRST_HASH, -1]).view(np.int64)
+            yield pa.record_batch({"shard": np.full(len(words), shard), "word": words})
+        del keys
+
+
+def _write_shard(path: str, discount: float, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Store the discounted probabilities of counted n-grams, and give the n-grams back."""
+    contexts = prefix_bounds(keys, keys.shape[1] - 1)
+    totals, followers = run_sums(counts, contexts), np.diff(contexts)
+    with storage.create_file(path) as file:
+        write_trie(file, keys, (counts - discount) / np.repeat(totals, followers), discount * followers / totals)
+    return keys
+
+
+def _write_counts(folder: str, rows: pa.Table) -> pa.Table:
+    """Store the counts of the unlisted words that a shard's bigrams predict, in the order of their hashes."""
+    counts = rows["count"].to_numpy()[np.argsort(rows["word"].to_numpy().view(np.uint64))]
+    with storage.create_file(_counts_path(folder, rows["shard"][0].as_py())) as file:
+        file.write(zstandard.compress(counts.astype("<i8").tobytes()))
+    return rows.select(["shard"])[:1]
 
 
 def _summarise(lexicon: Lexicon, texts: pa.Array) -> dict:
@@ -298,34 +333,35 @@ def _route_ngrams(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
     """For each shard, the ``keys`` of the texts that have n-grams for it, and those with each text's first marked."""
     for rows in _slices(batches):
         ngrams, owners = shared.value.ngrams(rows["text"])
-        shards, grouped, bounds = shared.value.by_shard(ngrams, shared.value.order)
+        shards, grouped, bounds = shared.value.by_shard(ngrams)
         owners = owners[grouped]
         starts_text = np.diff(owners, prepend=-1) != 0
         starts_text[bounds[:-1]] = True
         keys = pa.ListArray.from_arrays(offsets_of(starts_text)[bounds], rows["key"].take(owners[starts_text]))
-        blocks, sender = pack(ngrams[grouped], starts_text, bounds), np.full(len(shards), ngrams.sum())
+        blocks = pack(ngrams.take(grouped, axis=0), starts_text, bounds)
+        sender = np.full(len(shards), ngrams.view(np.int64).sum())
         yield pa.record_batch({"shard": shards, "block": blocks, "sender": sender, "keys": keys})
 
 
 def _score_ngrams(
-    shared: Broadcast, folder: str, rare_mass: int, all_mass: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, folder: str, all_mass: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The log10 probability of the n-grams that each text sent to a shard."""
     for _, parts in shard_runs(batches):
-        while passed := list(_one_pass(parts)):
+        while passed := list(_one_pass(parts, shared.value.order)):
             rows, ngrams, starts_text = zip(*passed)
-            probabilities = _interpolate(shared.value, folder, np.concatenate(ngrams), rare_mass, all_mass)
+            probabilities = _interpolate(shared.value, folder, np.concatenate(ngrams), all_mass)
             scores = np.add.reduceat(np.log10(probabilities), np.flatnonzero(np.concatenate(starts_text)))
             asked = pa.concat_batches(rows)
             bounds = offsets_of(asked["keys"].value_lengths().to_numpy())
             yield asked.append_column("scores", pa.ListArray.from_arrays(bounds, scores.astype(np.float32)))
 
 
-def _one_pass(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _one_pass(parts: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Unpack as many blocks as are looked up together."""
     unpacked = 0
     for rows in parts:
-        ngrams, starts_text = unpack(rows["block"])
+        ngrams, starts_text = unpack(rows["block"], order)
         yield rows.select(["sender", "keys"]), ngrams, starts_text
         if (unpacked := unpacked + len(ngrams)) >= _NGRAMS_PER_PASS:
             return
@@ -340,15 +376,29 @@ def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"key": sums.select(keys.type.names).to_struct_array(), "score": sums["score_sum"]})
 
 
-def _interpolate(lexicon: Lexicon, folder: str, keys: np.ndarray, rare_mass: int, all_mass: int) -> np.ndarray:
-    """Each n-gram's probability: every order adds its own, weighted by the backoffs of the longer contexts."""
+def _interpolate(lexicon: Lexicon, folder: str, keys: np.ndarray, all_mass: int) -> np.ndarray:
+    """Each n-gram's probability: every order adds its own, weighted by the backoffs of the longer contexts.
+
+    That of an unlisted word is divided by its count plus one, a factor which the join with the words restores.
+    A shard thus needs the count only of a word that one of its own bigrams predicts.
+    """
+    ascending = np.argsort(sort_keys(keys))
+    keys = keys.take(ascending, axis=0)
     probabilities, weights = np.zeros(len(keys)), np.ones(len(keys))
+    is_hash = keys[:, -1] >= FIRST_HASH
+    unigrams = np.where(is_hash, 1, lexicon.counts[np.where(is_hash, RARE, keys[:, -1])] + 1) / all_mass
     for order in range(lexicon.order, 1, -1):
-        shards, grouped, bounds = lexicon.by_shard(keys, order)
+        shards, grouped, bounds = lexicon.by_shard(keys)
         for shard, own in zip(shards, np.split(grouped, bounds[1:-1])):
-            own = own[np.argsort(keys[own])]
-            found, backoffs = Trie(storage.map_file(_trie_path(folder, order, shard))).look_up(keys[own])
+            if order < lexicon.order:
+                own = own[np.argsort(sort_keys(keys.take(own, axis=0)))]
+            trie = Trie(storage.map_file(_trie_path(folder, order, shard)))
+            found, backoffs = trie.look_up(keys.take(own, axis=0))
             probabilities[own] += weights[own] * found
             weights[own] *= backoffs
-        keys = lexicon.shortened(keys)
-    return probabilities + weights * np.where(keys == RARE, rare_mass, lexicon.counts[keys] + 1) / all_mass
+            if order == 2 and len(seen := own[is_hash[own] & (found > 0)]):
+                counts = np.frombuffer(zstandard.decompress(storage.map_file(_counts_path(folder, shard))), "<i8")
+                probabilities[seen] /= counts[np.searchsorted(trie.predicted_hashes, keys[seen, -1])] + 1
+        keys = shortened(keys)
+    probabilities[ascending] = probabilities + weights * unigrams
+    return probabilities

@@ -1,6 +1,7 @@
-"""Turn texts into packed n-grams, and send each to the shard of the model that is in charge of it.
+"""Turn texts into n-grams, and send each to the shard of the model that is in charge of it.
 
-An n-gram is one integer: the ids of its context, nearest word first, and then the id of the predicted word.
+An n-gram is a row of unsigned 64-bit codes: those of its context, nearest word first, and then that of the
+predicted word. A word's code is its short id if the lexicon lists it, and otherwise its own hash.
 A shard gets the n-grams of a batch as one block, at a fraction of the cost of a row for each.
 """
 
@@ -19,12 +20,14 @@ import zstandard
 from gasalloc.llm.tasks import slice_bounds
 from gasalloc.llm.words import Words, as_list, extend_hash, hash_strings, offsets_of, run_bounds
 
-# The id of the mark that ends a text and pads the context at its start, and the id that all unlisted words share.
+# The id of the mark that ends a text and pads the context at its start, and the id that holds the place of a hash.
 BOUNDARY, RARE = 0, 1
 FIRST_WORD_ID = 2
+MOST_ID_BITS = 24
+FIRST_HASH = 2**MOST_ID_BITS
 
-_RECORD_BYTES = 16
-_SMALLEST_COMPRESSED = 256 * _RECORD_BYTES
+_HEADER_BYTES = 4
+_FEWEST_COMPRESSED = 256
 _PLAIN = b"="
 _BYTES_PER_UNPACKING = 1024 * 1024
 
@@ -32,7 +35,40 @@ _BYTES_PER_UNPACKING = 1024 * 1024
 def fold_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words with A to Z in lower case, and the 64-bit hash that stands for each entry of their dictionary."""
     words = Words.of(pc.ascii_lower(texts))
-    return words, hash_strings(words.dictionary).view(np.int64)
+    hashes = hash_strings(words.dictionary)
+    hashes[hashes < FIRST_HASH] += FIRST_HASH
+    return words, hashes.view(np.int64)
+
+
+@dataclass(frozen=True)
+class Numbering:
+    """Small numbers for some codes, in their order: ids stay, and the sorted ``hashes`` follow from ``first`` on."""
+
+    first: int
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray) -> tuple[Numbering, np.ndarray]:
+        """The numbering of these codes, and the number of each."""
+        is_hash = codes >= FIRST_HASH
+        numbers = np.where(is_hash, 0, codes).view(np.int64)
+        first = int(numbers.max(initial=0)) + 1
+        hashes, ranks = np.unique(codes[is_hash], return_inverse=True)
+        numbers[is_hash] = first + ranks
+        return cls(first, hashes), numbers
+
+    @property
+    def size(self) -> int:
+        return self.first + len(self.hashes)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The number of each code, or ``size`` if it has none."""
+        numbers = np.where(codes < self.first, codes, self.size).view(np.int64)
+        if len(self.hashes):
+            hashed = np.flatnonzero(codes >= FIRST_HASH)
+            at = np.minimum(np.searchsorted(self.hashes, codes[hashed]), len(self.hashes) - 1)
+            numbers[hashed] = np.where(self.hashes[at] == codes[hashed], self.first + at, self.size)
+        return numbers
 
 
 @dataclass(frozen=True)
@@ -43,7 +79,6 @@ class Lexicon:
     ids: np.ndarray
     counts: np.ndarray
     order: int
-    word_bits: int
     shard_tokens: int
 
     @cached_property
@@ -65,67 +100,84 @@ class Lexicon:
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token of the texts, and the number of its text."""
         words, hashes = fold_words(texts)
+        ids = self.ids_of(hashes)
         tokens = np.full(len(words.codes) + len(texts), BOUNDARY)
-        tokens[np.arange(len(words.codes)) + words.owners] = self.ids_of(hashes)[words.codes]
-        keys = earlier = np.roll(tokens, 1)
+        tokens[np.arange(len(words.codes)) + words.owners] = np.where(ids == RARE, hashes, ids)[words.codes]
+        context = [np.roll(tokens, 1)]
         for distance in range(2, self.order):
-            earlier = np.where(earlier == BOUNDARY, BOUNDARY, np.roll(tokens, distance))
-            keys = keys << self.word_bits | earlier
-        return keys << self.word_bits | tokens, np.repeat(np.arange(len(texts)), words.counts + 1)
+            context.append(np.where(context[-1] == BOUNDARY, BOUNDARY, np.roll(tokens, distance)))
+        return np.column_stack((*context, tokens)).view(np.uint64), np.repeat(np.arange(len(texts)), words.counts + 1)
 
-    def predicted(self, keys: np.ndarray) -> np.ndarray:
-        return keys & (1 << self.word_bits) - 1
-
-    def shortened(self, keys: np.ndarray) -> np.ndarray:
-        """The n-grams without the farthest word of their contexts."""
-        return keys >> 2 * self.word_bits << self.word_bits | self.predicted(keys)
-
-    def by_shard(self, keys: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The shards that the keys fall on, the keys' positions in stable order of shard, and each shard's bounds.
 
         All training tokens are lined up by word and the line is cut into equal shards. An n-gram falls on the
         stretch of its nearest context word, at a spot chosen by the next one. A context thus stays whole,
-        while a frequent word is spread over as many shards as it fills.
+        while a frequent word is spread over as many shards as it fills. The unlisted words have one stretch
+        together, in which each has the spot that its hash chooses.
         """
-        nearest = keys >> (order - 1) * self.word_bits
-        spots = self._starts[nearest]
-        if order > 2:
-            pairs = (keys >> (order - 2) * self.word_bits).view(np.uint64)
-            fractions = (extend_hash(pairs, pairs) >> np.uint64(32)).view(np.int64) / 2**32
-            spots += (fractions * self.counts[nearest]).astype(np.int64)
+        is_hash = keys[:, 0] >= FIRST_HASH
+        nearest = np.where(is_hash, RARE, keys[:, 0]).view(np.int64)
+        draws = extend_hash(extend_hash(keys[:, 0], keys[:, 1]), keys[:, 1]) if keys.shape[1] > 2 else 0
+        fractions = (np.where(is_hash, keys[:, 0], draws) >> np.uint64(32)).view(np.int64) / 2**32
+        spots = self._starts[nearest] + (fractions * self.counts[nearest]).astype(np.int64)
         shards = (spots // self.shard_tokens).astype(np.min_scalar_type(self._starts[-1] // self.shard_tokens))
         grouped = np.argsort(shards, stable=True)
         bounds = run_bounds(shards[grouped])
         return shards[grouped[bounds[:-1]]].astype(np.int64), grouped, bounds
 
 
+def shortened(keys: np.ndarray) -> np.ndarray:
+    """The n-grams without the farthest word of their contexts."""
+    return np.column_stack((*keys.T[:-2], keys[:, -1]))
+
+
 def pack(keys: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """A block for each run of two equally long columns of integers.
+    """A block for each run of n-grams with an integer each: how many hashes it has, those, and then ids and values.
 
     With very many shards the runs are short. Those are left plain, so a block never costs much more than a row.
     """
-    records = np.column_stack((keys, values)).astype("<i8", copy=False).tobytes()
-    runs = (records[start:end] for start, end in pairwise((bounds * _RECORD_BYTES).tolist()))
-    return [_PLAIN + run if len(run) < _SMALLEST_COMPRESSED else _compress(run) for run in runs]
-
-
-def unpack(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two columns of some blocks, one block after the other."""
-    records = b"".join(block[1:] if block.startswith(_PLAIN) else _expand(block) for block in as_list(blocks))
-    numbers = np.frombuffer(records, "<i8")
-    return numbers[::2], numbers[1::2]
-
-
-def _compress(records: bytes) -> bytes:
+    order = keys.shape[1]
+    rows, places = np.divmod(np.flatnonzero(keys >= FIRST_HASH), order)
+    hashes = keys[rows, places].astype("<u8", copy=False)
+    records = np.empty((len(keys), order + 2), "<u4")
+    for place, column in enumerate((*keys.T, *values.astype("<i8").view("<u4").reshape(-1, 2).T)):
+        records[:, place] = column
+    records[rows, places] = RARE
+    runs = zip(pairwise(bounds.tolist()), pairwise(np.searchsorted(rows, bounds).tolist()))
+    return [
+        (last - first).to_bytes(_HEADER_BYTES) + hashes[first:last].tobytes() + _compress(records[start:end])
+        for (start, end), (first, last) in runs
+    ]
+
+
+def unpack(blocks: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and the values of some blocks, one block after the other."""
+    hashes, runs = [], []
+    for block in as_list(blocks):
+        end = _HEADER_BYTES + 8 * int.from_bytes(block[:_HEADER_BYTES])
+        hashes.append(block[_HEADER_BYTES:end])
+        runs.append(_expand(block[end:], 4 * (order + 2)))
+    records = np.frombuffer(b"".join(runs), [("ids", "<u4", order), ("value", "<i8")])
+    keys = records["ids"].astype(np.uint64)
+    keys[keys == RARE] = np.frombuffer(b"".join(hashes), "<u8")
+    return keys, records["value"].copy()
+
+
+def _compress(records: np.ndarray) -> bytes:
     """Code each byte position of the records on its own, since their statistics differ widely."""
-    planes = np.frombuffer(records, np.uint8).reshape(-1, _RECORD_BYTES).T.copy()
+    if len(records) < _FEWEST_COMPRESSED:
+        return _PLAIN + records.tobytes()
+    planes = records.view(np.uint8).T.copy()
     packer = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
     parts = [packer.compress(plane) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*parts, packer.flush()])
 
 
-def _expand(block: bytes) -> bytes:
-    return np.frombuffer(zstandard.decompress(block), np.uint8).reshape(_RECORD_BYTES, -1).T.copy().tobytes()
+def _expand(packed: bytes, record_bytes: int) -> bytes:
+    if packed.startswith(_PLAIN):
+        return packed[1:]
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(record_bytes, -1).T.copy().tobytes()
 
 
 def shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
@@ -135,12 +187,32 @@ def shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterato
     return groupby(parts, lambda rows: rows["shard"][0].as_py())
 
 
+def sort_keys(keys: np.ndarray) -> np.ndarray:
+    """An integer for each n-gram that compares with the others as the n-grams do, word by word."""
+    packed = np.zeros(len(keys), np.uint64)
+    for codes in keys.T:
+        numbering, numbers = Numbering.of(codes)
+        # Where another word would not fit, the ranks of the words so far take their place.
+        if (int(packed.max(initial=0)) + 1) * numbering.size > 2**64:
+            packed = np.unique(packed, return_inverse=True)[1].view(np.uint64)
+        packed *= numbering.size
+        packed += numbers.view(np.uint64)
+    return packed
+
+
 def add_up(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, with the sums of their counts, each of which is 1 unless given."""
-    ordered = np.sort(keys)
-    runs = run_bounds(ordered)
-    distinct, sums = ordered[runs[:-1]], np.diff(runs)
-    if counts is not None:
-        several = np.flatnonzero(counts > 1)
-        np.add.at(sums, np.searchsorted(distinct, keys[several]), counts[several] - 1)
-    return distinct, sums
+    packed = sort_keys(keys)
+    ascending = np.argsort(packed)
+    runs = run_bounds(packed[ascending])
+    sums = np.diff(runs) if counts is None else np.diff(offsets_of(counts[ascending])[runs])
+    return keys.take(ascending[runs[:-1]], axis=0), sums
+
+
+def prefix_bounds(keys: np.ndarray, length: int) -> np.ndarray:
+    """Where each run of n-grams with the same first ``length`` words starts, and where the last one ends."""
+    starts = np.zeros(len(keys) + 1, bool)
+    starts[[0, -1]] = True
+    for codes in keys.T[:length]:
+        starts[1:-1] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(starts)

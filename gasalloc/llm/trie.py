@@ -3,6 +3,7 @@
 Each level lists its nodes in order of their parents. One monotone sequence points to every parent's first
 child, and another holds the children's word ids, each added to the last value of the previous family. A
 child is therefore found by a successor search relative to its context. All searches run on whole arrays.
+Words that come as hashes get their ids from the level itself, so a trie can hold any vocabulary.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 
+from gasalloc.llm.ngram_blocks import Numbering, prefix_bounds
 from gasalloc.llm.words import offsets_of, run_bounds
 
+_LAYOUT = int.from_bytes(b"ef-trie2", "little")
 _CODES = 256
 _KEYS_PER_SEARCH = 2**15
 # For each byte, the positions of its set bits, lowest first.
@@ -111,22 +114,23 @@ def _quantise(probabilities: np.ndarray) -> list[np.ndarray]:
     return [means.astype("<f8"), codes]
 
 
-def write_trie(
-    file: BinaryIO, keys: np.ndarray, order: int, word_bits: int, probabilities: np.ndarray, backoffs: np.ndarray
-) -> None:
-    """Store n-grams, given as sorted distinct ``keys`` of ``order`` packed word ids, the context first.
+def write_trie(file: BinaryIO, keys: np.ndarray, probabilities: np.ndarray, backoffs: np.ndarray) -> None:
+    """Store n-grams, given as sorted distinct ``keys``, each a row of word codes with the context first.
 
     ``probabilities`` has a value for each n-gram and ``backoffs`` one for each distinct context.
     """
     sections = [*_quantise(probabilities), *_quantise(backoffs)]
-    for _ in range(order):
-        parents, steps = keys >> word_bits, (keys & (1 << word_bits) - 1) + 1
-        pointers = run_bounds(parents)
+    order = keys.shape[1]
+    for depth in reversed(range(order)):
+        numbering, steps = Numbering.of(keys[:, depth])
+        steps += 1
+        pointers = prefix_bounds(keys, depth)
+        sections += [np.array([numbering.first], "<i8"), numbering.hashes.astype("<u8")]
         bases = offsets_of(steps[pointers[1:] - 1])[:-1]
         sections += EliasFano.encode(pointers)
         sections += EliasFano.encode(np.concatenate(([0], np.repeat(bases, np.diff(pointers)) + steps)))
-        keys = parents[pointers[:-1]]
-    file.write(np.array([order, word_bits, len(sections), *(part.nbytes for part in sections)], "<i8").tobytes())
+        keys = keys[pointers[:-1], :depth]
+    file.write(np.array([_LAYOUT, order, len(sections), *(part.nbytes for part in sections)], "<i8").tobytes())
     for part in sections:
         file.write(part.tobytes() + bytes(-part.nbytes % 8))
 
@@ -135,13 +139,23 @@ class Trie:
     """A view of what :func:`write_trie` stored. Nothing is unpacked, so only the pages searched are read."""
 
     def __init__(self, stored: pa.Buffer | bytes) -> None:
-        order, self._word_bits, count = np.frombuffer(stored, "<i8", 3).tolist()
+        layout, order, count = np.frombuffer(stored, "<i8", 3).tolist()
+        if layout != _LAYOUT:
+            raise ValueError("this trie has another layout; train the model again")
         sizes = np.frombuffer(stored, "<i8", count, 24)
         starts = 8 * (3 + count) + offsets_of(sizes + -sizes % 8)
         sections = (np.frombuffer(stored, np.uint8, size, start) for size, start in zip(sizes, starts))
         self._probabilities = next(sections).view("<f8"), next(sections)
         self._backoffs = next(sections).view("<f8"), next(sections)
-        self._levels = [(EliasFano.view(sections), EliasFano.view(sections)) for _ in range(order)][::-1]
+        self._levels = []
+        for _ in range(order):
+            numbering = Numbering(next(sections).view("<i8").item(), next(sections).view("<u8"))
+            self._levels.insert(0, (numbering, EliasFano.view(sections), EliasFano.view(sections)))
+
+    @property
+    def predicted_hashes(self) -> np.ndarray:
+        """The hashes that end an n-gram, in order."""
+        return self._levels[-1][0].hashes
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's probability, 0 if it is absent, and its context's backoff, 1 if that is absent.
@@ -162,10 +176,9 @@ class Trie:
     def _descend(self, keys: np.ndarray) -> Iterator[np.ndarray]:
         """The node of each key on one level after the other, or -1."""
         nodes = np.zeros(len(keys), np.int64)
-        for depth, level in enumerate(self._levels, 1):
-            paths = keys >> self._word_bits * (len(self._levels) - depth)
-            runs = run_bounds(paths)
-            words = paths[runs[:-1]] & (1 << self._word_bits) - 1
+        for depth, (numbering, *level) in enumerate(self._levels):
+            runs = prefix_bounds(keys, depth + 1)
+            words = numbering.find(keys[:, depth][runs[:-1]])
             nodes = np.repeat(_children(level, nodes[runs[:-1]], words), np.diff(runs))
             yield nodes
 

@@ -10,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from gasalloc.llm.language_model import LanguageModel, Settings
+from gasalloc.llm.ngram_blocks import add_up
 from gasalloc.llm.trie import EliasFano, Trie, write_trie
 from tests.llm.corpus import documents, folded_words, in_order, odd_rows, prose
 from tests.tables import tuples
 
-END, RARE = " end", " rare"
+END = " end"
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -29,6 +30,10 @@ def test_a_compressed_sequence_answers_like_the_plain_one(numbers):
     assert equal.tolist() == np.isin(targets, values).tolist()
 
 
+def as_rows(packed):
+    return np.column_stack([packed >> shift & 0xFFFF for shift in (32, 16, 0)]).astype(np.uint64)
+
+
 def test_a_trie_finds_exactly_its_ngrams_in_a_few_bytes_each():
     rng = np.random.default_rng(1)
     ids = rng.zipf(1.2, (3, 300_000)) % 2**16
@@ -37,15 +42,22 @@ def test_a_trie_finds_exactly_its_ngrams_in_a_few_bytes_each():
     contexts = np.unique(keys >> 16)
     probabilities, backoffs = 10 ** -rng.uniform(0, 5, len(keys)), rng.uniform(0.1, 1, len(contexts))
     stored = io.BytesIO()
-    write_trie(stored, keys, 3, 16, probabilities, backoffs)
+    write_trie(stored, as_rows(keys), probabilities, backoffs)
 
-    found, weights = Trie(stored.getvalue()).look_up(asked)
+    found, weights = Trie(stored.getvalue()).look_up(as_rows(asked))
     by_key, by_context = dict(zip(keys, probabilities)), dict(zip(contexts, backoffs))
     np.testing.assert_allclose(found, [by_key.get(key, 0) for key in asked], rtol=0.05)
     np.testing.assert_allclose(weights, [by_context.get(key >> 16, 1) for key in asked], rtol=0.05)
     assert len(stored.getvalue()) < 6 * len(keys)
 
 
+def test_ngrams_too_wide_for_one_integer_are_counted_apart():
+    rng = np.random.default_rng(2)
+    codes = np.array([0, 2, 2**23, 2**24 - 1, 2**24, 2**63, 2**64 - 1], np.uint64)
+    ngrams = rng.choice(codes, (20_000, 5))
+    np.testing.assert_equal(add_up(ngrams), np.unique(ngrams, axis=0, return_counts=True))
+
+
 class PlainModel:
     """Interpolated Kneser-Ney in dictionaries."""
 
@@ -53,10 +65,6 @@ class PlainModel:
         self.order, self.discount = settings.order, settings.discount
         self.counts = Counter(token for text in texts for token in [*folded_words(text), END])
         self.mass = self.counts.total() + len(self.counts) + 1
-        ranked = sorted((count for word, count in self.counts.items() if word != END), reverse=True)
-        floor = max(ranked[2**settings.word_bits - 2 :], default=1)
-        self.listed = {END, *(word for word, count in self.counts.items() if count > floor)}
-        self.rare_mass = self.mass - sum(self.counts[word] + 1 for word in self.listed)
         self.followers = defaultdict(Counter)
         ngrams = [ngram for text in texts for ngram in self.ngrams(text)]
         for _ in range(1, self.order):
@@ -65,26 +73,24 @@ class PlainModel:
             ngrams = [ngram[1:] for ngram in set(ngrams)]
 
     def ngrams(self, text):
-        words = [word if word in self.listed else RARE for word in folded_words(text)]
-        tokens = [*[END] * (self.order - 1), *words, END]
+        tokens = [*[END] * (self.order - 1), *folded_words(text), END]
         return list(zip(*(tokens[skipped:] for skipped in range(self.order))))
 
     def probability(self, ngram):
         if len(ngram) == 1:
-            return (self.rare_mass if ngram[0] == RARE else self.counts[ngram[0]] + 1) / self.mass
+            return (self.counts[ngram[0]] + 1) / self.mass
         lower, seen = self.probability(ngram[1:]), self.followers[ngram[:-1]]
         own = max(seen[ngram[-1]] - self.discount, 0)
         return (own + self.discount * len(seen) * lower) / seen.total() if seen else lower
 
     def score(self, text):
         tokens = [*folded_words(text), END]
-        shares = [(self.counts[token] + 1) / self.rare_mass for token in tokens if token not in self.listed]
         return (
             len(tokens),
             sum(token in self.counts for token in tokens),
             self.counts.total(),
             sum(math.log10((self.counts[token] + 1) / self.mass) for token in tokens),
-            sum(map(math.log10, [*shares, *map(self.probability, self.ngrams(text))])),
+            sum(map(math.log10, map(self.probability, self.ngrams(text)))),
         )
 
 
@@ -115,6 +121,17 @@ def test_scores_match_a_plain_model_up_to_quantisation(spark, huge, tmp_path, is
         assert score == pytest.approx(plain_score, abs=0.005 * n_tokens)
 
 
+def test_words_without_a_short_id_keep_their_own_ngrams(spark, tmp_path):
+    training = [*["the red fox", "a blue owl"] * 5, *["the a"] * 10, "one lone word", "some other thing"]
+    shape = Settings(word_bits=2)
+    model = LanguageModel.train(documents(spark, list(enumerate(training))), str(tmp_path), shape)
+    texts = ["the red fox", "the blue fox", "one lone word", "one other word"]
+    scores = [score for _, score in tuples(model.score(documents(spark, list(enumerate(texts)))), "doc_id", "score")]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+    plain = PlainModel(training, shape)
+    assert scores == pytest.approx([plain.score(text)[-1] for text in texts], abs=0.02)
+
+
 def test_a_word_with_a_third_of_all_tokens_is_spread_over_many_shards(spark, tmp_path):
     rng = random.Random(1)
     texts = [" the ".join(prose(rng, 2) for _ in range(100)) for _ in range(100)]
