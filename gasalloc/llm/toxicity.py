@@ -12,7 +12,7 @@ import json
 import math
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from itertools import pairwise
@@ -23,8 +23,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gasalloc.execution import pin, releasing_shuffles, stage
+from gasalloc import filesystem
+from gasalloc.execution import Pinned, measure, pin, releasing_shuffles, stage
 from gasalloc.llm.documents import text_of
 from gasalloc.llm.model_files import load_arrays, save_arrays
 from gasalloc.llm.tasks import annotate, map_batches, slice_bounds
@@ -45,6 +47,7 @@ _CALIBRATION_FOLDS = 4
 _CALIBRATION_UNITS = 2**20
 _PRIOR_SEGMENTS = 30
 _HIGHEST_EXCESS = 10.0
+_MARKERS = "unit string, log_odds double"
 _PASSAGES = "array<struct<start: long, end: long, score: double, e_value: double>>"
 
 
@@ -84,11 +87,18 @@ def _tokens(texts: pa.Array) -> Words:
     return replace(words, dictionary=folded.dictionary, codes=folded.indices.to_numpy().astype(np.int64)[words.codes])
 
 
+def _forms(words: pa.Array) -> list[pa.Array]:
+    """The units under which each word may be a marker: the whole word, and its stems."""
+    whole = pc.binary_replace_slice(words, 2**31, 2**31, _WORD_END)
+    return [whole, *(pc.utf8_slice_codeunits(words, 0, length) for length in _STEM_LENGTHS)]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The log-odds of the ``markers`` and of all other words, and the law of chance segments in clean text.
 
     A clean text of n words is expected to have ``n * exp(log_rate - decay * s)`` segments that score s or more.
+    The markers that are too many to broadcast lie in the table ``overflow``, and count just like the others.
     """
 
     markers: dict[str, float]
@@ -96,6 +106,7 @@ class ToxicityModel:
     toxic_share: float
     log_rate: float = 0.0
     decay: float = 1.0
+    overflow: Pinned | None = None
 
     @classmethod
     def train(
@@ -111,8 +122,8 @@ class ToxicityModel:
         """Learn from all rows labelled 0 or 1, with Spark doing the counting.
 
         ``prior`` is the Dirichlet weight of each word, in documents. A word or stem is a marker if its
-        log-odds and its log-likelihood ratio reach the two minimums; the model holds the ``max_markers``
-        best attested and pools the rest with the neutral words. Near copies share one vote, or their
+        log-odds and its log-likelihood ratio reach the two minimums; the ``max_markers`` best attested are
+        broadcast and the rest are joined to the texts, which changes no score. Near copies share one vote, or their
         incidental words would pass for markers. A quarter of the clean texts calibrates instead of voting.
         Unless both labels occur, there is no marker and every text scores 0.
         """
@@ -123,16 +134,24 @@ class ToxicityModel:
             calibrates = F.expr(f"label = 0 AND pmod(xxhash64(sketch), {_CALIBRATION_FOLDS}) = 0")
             [(toxic_share,)] = rows.agg(F.expr("(count_if(label = 1) + 1) / (count(*) + 2)")).collect()
             votes = stage(_count_votes(rows.where(~calibrates)), "votes")
-            markers, neutral = _choose_markers(votes, prior, min_evidence, min_log_odds, max_markers)
-            return cls(markers, neutral, toxic_share)._calibrated(rows.where(calibrates))
+            markers, neutral, overflow = _choose_markers(votes, prior, min_evidence, min_log_odds, max_markers)
+            return cls(markers, neutral, toxic_share, overflow=overflow)._calibrated(rows.where(calibrates))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Keep the model in a new file."""
-        save_arrays(spark, path, _KIND, fields=json.dumps(asdict(self)))
+        """Keep the model in a new file, and its ``overflow``, if any, in the new folder ``<path>.markers``."""
+        if filesystem.exists(spark, path):
+            raise FileExistsError(f"{path} exists already")
+        if self.overflow:
+            self.overflow.rows.write.parquet(f"{path}.markers")
+        fields = asdict(replace(self, overflow=None)) | {"overflow": bool(self.overflow)}
+        save_arrays(spark, path, _KIND, fields=json.dumps(fields))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
-        return cls(**json.loads(load_arrays(spark, path, _KIND)["fields"].item()))
+        fields = json.loads(load_arrays(spark, path, _KIND)["fields"].item())
+        if fields.pop("overflow", False):
+            fields["overflow"] = measure(spark.read.schema(_MARKERS).parquet(f"{path}.markers"))
+        return cls(**fields)
 
     def _calibrated(self, clean: DataFrame) -> ToxicityModel:
         """Fit the law to all segments of the clean texts. Near copies count together as one text, their average.
@@ -141,22 +160,41 @@ class ToxicityModel:
         a decay of 1 and a rate near the neutral loss per word. It counts as ``_PRIOR_SEGMENTS`` observed
         segments for the decay, and as one for the rate.
         """
-        model = clean.sparkSession.sparkContext.broadcast(self)
-        floor = min(self.markers.values(), default=0.0)
+        weakest = self.overflow.rows.agg(F.min("log_odds")).first() if self.overflow else ()
+        floor = min([*self.markers.values(), *weakest], default=0.0)
 
-        def measure_segments(texts: pa.Array) -> dict:
+        def measure_segments(model: ToxicityModel, texts: pa.Array) -> dict:
             excesses = [
-                [min(segment.score - floor, _HIGHEST_EXCESS) for segment in found]
-                for _, found in model.value._search(texts)
+                [min(segment.score - floor, _HIGHEST_EXCESS) for segment in found] for _, found in model._search(texts)
             ]
             return {"n_segments": list(map(len, excesses)), "excess": list(map(math.fsum, excesses))}
 
-        measured = annotate(clean, F.col("text"), measure_segments, "n_segments long, excess double")
+        measured = self._annotate(clean, F.col("text"), measure_segments, "n_segments long, excess double")
         n_words, n_segments, excess = _sum_over_families(measured, "n_words", "n_segments", "excess")
         decay = (n_segments + _PRIOR_SEGMENTS) / (excess + _PRIOR_SEGMENTS)
         exposure = n_words + math.exp(min(floor, _HIGHEST_EXCESS)) / -self.neutral
         return replace(self, log_rate=math.log((n_segments + 1) / exposure) + decay * floor, decay=decay)
 
+    def _annotate(
+        self, rows: DataFrame, text: Column, compute: Callable[[ToxicityModel, pa.Array], dict], schema: str
+    ) -> DataFrame:
+        """Add the columns that ``compute`` makes of each slice of texts, given a model with all their markers."""
+        shared = rows.sparkSession.sparkContext.broadcast(replace(self, overflow=None))
+        if not self.overflow:
+            return annotate(rows, text, lambda texts: compute(shared.value, texts), schema)
+
+        def compute_joined(parcels: pa.Array) -> dict:
+            opened = list(map(json.loads, as_list(parcels)))
+            joined = {unit: odds for parcel in opened for unit, odds in (parcel.get("markers") or {}).items()}
+            model = replace(shared.value, markers=shared.value.markers | joined)
+            return compute(model, pa.array([parcel["text"] for parcel in opened], pa.large_string()))
+
+        parcels = F.to_json(F.struct("text", "markers"))
+        found = annotate(_join_markers(rows, text, self.overflow), parcels, compute_joined, schema)
+        added = {name: found[name] for name in T.StructType.fromDDL(schema).names}
+        columns = {name: found["row"][name] for name in rows.columns} | added
+        return found.select(*(column.alias(name) for name, column in columns.items()))
+
     @cached_property
     def _table(self) -> tuple[pa.Array, np.ndarray]:
         return pa.array(self.markers.keys(), pa.large_string()), np.array([*self.markers.values(), self.neutral])
@@ -164,8 +202,7 @@ class ToxicityModel:
     def _search(self, texts: pa.Array) -> Iterator[tuple[int, list[Segment]]]:
         """For each text, its number of words and its maximal segments. A word scores as its best marker."""
         words, (units, log_odds) = _tokens(texts), self._table
-        whole = pc.binary_replace_slice(words.dictionary, 2**31, 2**31, _WORD_END)
-        forms = [whole, *(pc.utf8_slice_codeunits(words.dictionary, 0, length) for length in _STEM_LENGTHS)]
+        forms = _forms(words.dictionary)
         best = np.max([log_odds[pc.index_in(form, units).fill_null(-1).to_numpy()] for form in forms], axis=0)
         scores, hits = best[words.codes], words.total(best > 0)
         for (start, end), has_marker in zip(pairwise(words.bounds.tolist()), hits):
@@ -199,17 +236,36 @@ class ToxicityModel:
         in a text of any length. A null or empty text, like any without a marker, scores 0. Rows are
         independent of each other, so equal texts tie and an empty table stays empty.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
 
-        def judge_texts(texts: pa.Array) -> dict:
-            model = shared.value
+        def judge_texts(model: ToxicityModel, texts: pa.Array) -> dict:
             verdicts = [model._judge(text, *found, max_e_value) for text, found in zip(texts, model._search(texts))]
             return dict(zip(("score", "passages"), zip(*verdicts)))
 
-        scored = annotate(docs, text_of(text_column), judge_texts, f"score double, passages {_PASSAGES}")
+        scored = self._annotate(docs, text_of(text_column), judge_texts, f"score double, passages {_PASSAGES}")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def _join_markers(rows: DataFrame, text: Column, table: Pinned) -> DataFrame:
+    """Each ``row`` with its ``text`` and a map of the table's ``markers`` in it, which is null if it has none.
+
+    Texts with equal hashes get each other's markers too, which does no harm.
+    """
+
+    def list_units(texts: pa.Array) -> dict:
+        words = _tokens(texts)
+        forms, codes = list(zip(*map(as_list, _forms(words.dictionary)))), words.codes.tolist()
+        distinct = (set(codes[start:end]) for start, end in pairwise(words.bounds.tolist()))
+        return {"units": [list({unit for code in own for unit in forms[code]}) for own in distinct]}
+
+    keyed = rows.select(F.xxhash64(text).alias("key"), text.alias("text"), F.struct("*").alias("row"))
+    listed = annotate(keyed, F.col("text"), list_units, "units array<string>")
+    hits = skew_join(listed.select("key", F.explode("units").alias("unit")), table, ["unit"])
+    found = hits.groupBy("key").agg(F.expr("map_from_entries(collect_set(struct(unit, log_odds))) AS markers"))
+    with releasing_shuffles(rows.sparkSession):
+        found = measure(stage(found, "hits"))
+    return skew_join(keyed, found, ["key"], "left")
+
+
 def _log_p_value(surprises: list[float]) -> float:
     """The log of the chance that clean text has segments this surprising, by the best number of them.
 
@@ -267,11 +323,11 @@ def _count_votes(rows: DataFrame) -> DataFrame:
 
 def _choose_markers(
     votes: DataFrame, prior: float, min_evidence: float, min_log_odds: float, max_markers: int
-) -> tuple[dict[str, float], float]:
-    """The log-odds of each marker, and of all other words together."""
+) -> tuple[dict[str, float], float, Pinned | None]:
+    """The log-odds of the best attested markers, that of all neutral words together, and any further markers."""
     [(all_toxic, all_clean)] = votes.agg(F.sum("toxic"), F.sum("clean")).collect()
     if not all_toxic or not all_clean:
-        return {}, -1.0
+        return {}, -1.0, None
     stems = (F.when(F.length("word") >= length, F.left("word", F.lit(length))) for length in _STEM_LENGTHS)
     forms = votes.withColumn("unit", F.explode(F.array(F.concat("word", F.lit(_WORD_END)), *stems))).dropna()
     units = forms.groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -287,9 +343,11 @@ def _choose_markers(
             "evidence": gain(toxic, share) + gain(clean, 1 - share),
         }
     )
-    attested = rated.where((rated.log_odds >= min_log_odds) & (rated.evidence >= min_evidence))
-    markers = attested.orderBy(F.desc("evidence"), "unit").limit(max_markers).collect()
-    whole = [marker for marker in markers if marker.unit.endswith(_WORD_END)]
-    other_toxic, other_clean = all_toxic - sum(m.toxic for m in whole), all_clean - sum(m.clean for m in whole)
+    attested = stage(rated.where((rated.log_odds >= min_log_odds) & (rated.evidence >= min_evidence)), "markers")
+    of_whole_words = (F.sum(F.when(F.col("unit").endswith(_WORD_END), count)) for count in (toxic, clean))
+    [(n_markers, marked_toxic, marked_clean)] = attested.agg(F.count("*"), *map(F.zeroifnull, of_whole_words)).collect()
+    other_toxic, other_clean = all_toxic - marked_toxic, all_clean - marked_clean
     neutral = math.log((other_toxic / share + prior) / (other_clean / (1 - share) + prior))
-    return {marker.unit: marker.log_odds for marker in markers}, min(neutral, -0.001)
+    best = attested.orderBy(F.desc("evidence"), "unit").limit(max_markers).select("unit", "log_odds")
+    further = attested.join(best.select("unit"), "unit", "left_anti").select("unit", "log_odds")
+    return dict(best.collect()), min(neutral, -0.001), pin(further) if n_markers > max_markers else None

@@ -102,6 +102,16 @@ def test_the_law_accounts_for_every_clean_segment(spark):
     assert fitted.decay == pytest.approx((1000 + 30) / (200 * 3.0 + 30))
 
 
+def test_markers_beyond_the_broadcast_bound_count_like_the_others(spark, session, model, tmp_path):
+    path = str(tmp_path / "model.npz")
+    ToxicityModel.train(documents(session, examples(), "label int"), max_markers=2).save(session, path)
+    bounded = ToxicityModel.load(session, path)
+    rows = [*(row[:2] for row in labelled(random.Random(6), 40)), *enumerate(INSULTS * 20), *odd_rows()]
+    scored, expected = bounded.score(documents(session, rows)), model.score(documents(spark, rows))
+    assert len(bounded.markers) == 2 and scored.columns == expected.columns
+    assert sorted(scored.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
 def test_training_does_not_depend_on_partitions_or_join_plans(huge, model):
     assert ToxicityModel.train(documents(huge, examples()[::-1], "label int").repartition(3)) == model
 
