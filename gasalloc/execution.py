@@ -181,6 +181,14 @@ def spread_by(rows: DataFrame, keys: list[str], yields: int) -> DataFrame:
     return rows.repartition(_tasks_for(rows, yields), *keys)
 
 
+def alike_together(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sort each task's rows before they are expanded, so that the lines they become compress well.
+
+    The rows come out of a one-row generator, because Catalyst drops a sort that stands right below a join.
+    """
+    return rows.sortWithinPartitions(*keys).selectExpr("inline(array(struct(*)))")
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as many times as its column ``count`` says. A huge count is shared out among the tasks.
 

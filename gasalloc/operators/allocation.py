@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, checkpoint, pin, repeat_rows, spread, spread_by
+from gasalloc.execution import Pinned, alike_together, checkpoint, pin, repeat_rows, spread, spread_by
 from gasalloc.functions.codes import treatment_bucket
 from gasalloc.functions.days import day_count
 from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share, daily_volume, is_finite
@@ -156,10 +156,20 @@ class Allocation:
         ties = self.basis.ties.usual
         return spread(points, day_count("valid_from", "valid_to") * ties, self.window.days * ties)
 
+    def expected_rows(self) -> int:
+        """About how many rows :meth:`days` has, without making them."""
+        valid_days = F.zeroifnull(F.sum(day_count("valid_from", "valid_to")))
+        return round(clip_to(self.points, self.window).agg(valid_days).first()[0] * self.basis.ties.usual)
+
     def days(self) -> DataFrame:
         """One row per registry row and valid day."""
         return repeat_ties(self.counted_days(), self.basis)
 
+    def days_for_files(self) -> DataFrame:
+        """The rows of :meth:`days`, with points that share their weather and profile next to each other."""
+        points = alike_together(self._spread(clip_to(self.points, self.window)), "station", "profile")
+        return repeat_ties(counted_days(points, self.basis), self.basis)
+
     def anomalous_days(self) -> DataFrame:
         """The rows of :meth:`days` that have no volume, without producing the others first.
 

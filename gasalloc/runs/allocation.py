@@ -12,7 +12,8 @@ Layout of the output folder, all CSV with a header::
     manifest                            one row, written last
     _progress.json                      the months that are complete
 
-The output is complete exactly when the manifest holds its row.
+The output is complete exactly when the manifest holds its row. A run with very many point-days
+compresses the files of ``detail``, ``by_seller_profile`` and ``anomalies``; see :mod:`gasalloc.sources.sinks`.
 """
 
 from __future__ import annotations
@@ -49,10 +50,14 @@ from gasalloc.sources.readers import screen_points
 
 @dataclass(frozen=True)
 class Output:
-    """One dataset of a run: how its rows are computed and by which columns its folders are split."""
+    """One dataset of a run: how its rows are computed and by which columns its folders are split.
+
+    A ``bulky`` one may have as many rows as the allocation has point-days.
+    """
 
     compute: Callable[[Allocation], DataFrame]
     split_by: tuple[str, ...] = ("month",)
+    bulky: bool = False
 
     def rows(self, allocation: Allocation) -> DataFrame:
         rows = self.compute(allocation)
@@ -60,11 +65,11 @@ class Output:
 
 
 OUTPUTS = {
-    "detail": Output(lambda allocation: allocation_detail(allocation.days()), DETAIL_SEGMENT),
+    "detail": Output(lambda allocation: allocation_detail(allocation.days_for_files()), DETAIL_SEGMENT, bulky=True),
     "by_company": Output(aggregates.aggregate_by_company),
     "by_station": Output(aggregates.aggregate_by_station),
-    "by_seller_profile": Output(aggregates.aggregate_by_seller_profile),
-    "anomalies": Output(lambda allocation: find_anomalies(allocation.anomalous_days())),
+    "by_seller_profile": Output(aggregates.aggregate_by_seller_profile, bulky=True),
+    "anomalies": Output(lambda allocation: find_anomalies(allocation.anomalous_days()), bulky=True),
 }
 AGGREGATES = ("by_company", "by_station", "by_seller_profile")
 CONTROL_TOTALS = "control_totals"
@@ -107,6 +112,8 @@ class AllocationRun:
         self.output = output
         self.allocation, fallback_months = self._load()
         self._monthly = {**OUTPUTS, CONTROL_TOTALS: Output(partial(control_totals, fallback_months=fallback_months))}
+        point_days = self.allocation.expected_rows()
+        self._expected_rows = {name: point_days if dataset.bulky else 0 for name, dataset in self._monthly.items()}
         self._schemas: dict[str, T.StructType] = {}
         self._pools: Allocation | None = None
         self._pooling = Lock()
@@ -207,9 +214,9 @@ class AllocationRun:
         def write(name: str) -> None:
             rows, split_by = self.rows(name, period), self._monthly[name].split_by
             if progress.completed:
-                sinks.write_csv_part(rows, self.path(name), split_by, period.month)
+                sinks.write_csv_part(rows, self.path(name), split_by, period.month, self._expected_rows[name])
             else:
-                sinks.write_csv(rows, self.path(name), split_by)
+                sinks.write_csv(rows, self.path(name), split_by, expected_rows=self._expected_rows[name])
 
         self._for_each(names or self._monthly, write)
 
@@ -237,7 +244,8 @@ class AllocationRun:
         concurrently(self.spark, *(partial(write, name) for name in names))
 
     def _replace(self, name: str) -> None:
-        sinks.write_csv(self.rows(name), self.path(name), self._monthly[name].split_by)
+        split_by = self._monthly[name].split_by
+        sinks.write_csv(self.rows(name), self.path(name), split_by, expected_rows=self._expected_rows[name])
 
     def _manifest(self, months: DataFrame) -> DataFrame:
         return run_manifest(months.withColumnRenamed("null_smc", "anomaly_rows"), self.inputs, self.window, self.mode)

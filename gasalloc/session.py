@@ -6,12 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# One open file per output folder spares each task from sorting its point-days by folder.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+DEFAULT_OPEN_FILES = "80"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     # A run makes many small plans; they share much of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # One open file per output folder spares each task from sorting its point-days by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "80",
+    OPEN_FILES_SETTING: DEFAULT_OPEN_FILES,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

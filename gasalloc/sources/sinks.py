@@ -3,6 +3,9 @@
 A write supersedes the dataset at its path, through Spark's overwrite mode, but only one that
 this library wrote there: a hidden marker next to each dataset says so. Any other existing
 path is refused, so a mistyped output folder cannot cost anyone their files.
+
+Point-days repeat most of their text from line to line, so a CSV dataset that is expected to be
+too long for a spreadsheet is written as ``.csv.gz``. Shorter ones stay plain.
 """
 
 from __future__ import annotations
@@ -14,6 +17,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from gasalloc import filesystem
+from gasalloc.session import DEFAULT_OPEN_FILES, OPEN_FILES_SETTING
+
+PLAIN_CSV_ROWS_SETTING = "spark.gasalloc.plainCsvRows"
+DEFAULT_PLAIN_CSV_ROWS = 1_000_000
 
 # Standard quoting and no trimming, so that every code comes back exactly as it was written.
 _CSV_DIALECT = {
@@ -25,6 +32,7 @@ _CSV_DIALECT = {
 }
 # A file with quoted line breaks is read by one task, so its size must stay moderate.
 _CSV_OUTPUT = {**_CSV_DIALECT, "maxRecordsPerFile": 2_000_000}
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 class ForeignPathError(ValueError):
@@ -41,6 +49,9 @@ def _claim(spark: SparkSession, path: str) -> None:
 
 
 def _writer(rows: DataFrame, path: str, split_by: Sequence[str], replace: bool = True) -> DataFrameWriter:
+    # The setting is not taken back: a write in another thread may already have been planned without its sort.
+    if split_by and rows.sparkSession.conf.get(OPEN_FILES_SETTING, None) is None:
+        rows.sparkSession.conf.set(OPEN_FILES_SETTING, DEFAULT_OPEN_FILES)
     writer = rows.write.partitionBy(*split_by)
     if not replace:
         return writer
@@ -49,18 +60,27 @@ def _writer(rows: DataFrame, path: str, split_by: Sequence[str], replace: bool =
     return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def write_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), replace: bool = True) -> None:
+def _csv_options(spark: SparkSession, expected_rows: int) -> dict[str, str | int | bool]:
+    most_plain = int(spark.conf.get(PLAIN_CSV_ROWS_SETTING, str(DEFAULT_PLAIN_CSV_ROWS)))
+    return _CSV_OUTPUT | _GZIP if expected_rows > most_plain else _CSV_OUTPUT
+
+
+def write_csv(
+    rows: DataFrame, path: str, split_by: Sequence[str] = (), replace: bool = True, expected_rows: int = 0
+) -> None:
     """Write a CSV dataset with one folder level per ``split_by`` column.
 
     Without ``replace``, a dataset that is already there is an error.
+    ``expected_rows`` may be rough; it only decides whether the files are compressed.
     """
-    _writer(rows, path, split_by, replace).options(**_CSV_OUTPUT).csv(path)
+    _writer(rows, path, split_by, replace).options(**_csv_options(rows.sparkSession, expected_rows)).csv(path)
 
 
-def write_csv_part(rows: DataFrame, path: str, split_by: Sequence[str], value: str) -> None:
+def write_csv_part(rows: DataFrame, path: str, split_by: Sequence[str], value: str, expected_rows: int = 0) -> None:
     """Replace only the folder of a CSV dataset in which the first ``split_by`` column has ``value``."""
     first, *further = split_by
-    _writer(rows.drop(first), path, further).options(**_CSV_OUTPUT).csv(filesystem.child(path, f"{first}={value}"))
+    options = _csv_options(rows.sparkSession, expected_rows)
+    _writer(rows.drop(first), path, further).options(**options).csv(filesystem.child(path, f"{first}={value}"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -72,9 +92,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return rows.selectExpr(*(f"date({name}) AS {name}" if name in days else name for name in schema.names))
 
 
-def publish_csv(rows: DataFrame, path: str, split_by: Sequence[str] = (), replace: bool = True) -> DataFrame:
+def publish_csv(
+    rows: DataFrame, path: str, split_by: Sequence[str] = (), replace: bool = True, expected_rows: int = 0
+) -> DataFrame:
     """Write a CSV dataset and return what its files hold."""
-    write_csv(rows, path, split_by, replace)
+    write_csv(rows, path, split_by, replace, expected_rows)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
