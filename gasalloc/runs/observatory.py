@@ -8,8 +8,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import concurrently, lookup, pin, spread
+from gasalloc.execution import alike_together, concurrently, lookup, pin, spread
 from gasalloc.filesystem import child
+from gasalloc.functions.volumes import total
 from gasalloc.operators.allocation import attach_observatory_weather, expand_by_profile, with_volumes
 from gasalloc.sources.inputs import Inputs
 from gasalloc.sources.sinks import publish_csv
@@ -35,6 +36,11 @@ _COLUMNS = (
 
 def allocate_by_observatory(inputs: Inputs) -> DataFrame:
     """Point-day rows without a window or validity. Alias stations count too: each names an observatory."""
+    return _allocate(inputs)[0]
+
+
+def _allocate(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The point-day rows, and the points that they come from, each with the number of its ``days``."""
     stations, profiles, weather = concurrently(
         inputs.spark,
         lambda: lookup(inputs.stations(with_observatory=True)),
@@ -42,12 +48,16 @@ def allocate_by_observatory(inputs: Inputs) -> DataFrame:
         lambda: pin(inputs.observatory_weather()),
     )
     lengths = profiles.for_join(lambda rows: rows.groupBy("profile").agg(F.count("*").alias("days")))
-    points = spread(inputs.snapshot().join(lengths, "profile"), F.col("days"))
-    days = expand_by_profile(points.join(stations, "station", "left"), profiles)
-    return with_volumes(attach_observatory_weather(days, weather)).selectExpr(*_COLUMNS)
+    points = inputs.snapshot().join(lengths, "profile")
+    # A point's whole year is longer than gzip looks back, so the days are made month by month.
+    months = profiles.for_join(lambda rows: rows.select("profile", "year_month").distinct())
+    pieces = spread(points, F.col("days")).join(stations, "station", "left").join(months, "profile")
+    profile_month = ("profile", "year_month")
+    days = expand_by_profile(alike_together(pieces, *profile_month, "observatory", "station"), profiles, profile_month)
+    return with_volumes(attach_observatory_weather(days, weather)).selectExpr(*_COLUMNS), points
 
 
-def write_run_snapshot(rows: DataFrame, output: str, run_stamp: str | None = None) -> DataFrame:
+def write_run_snapshot(rows: DataFrame, output: str, run_stamp: str | None = None, expected_rows: int = 0) -> DataFrame:
     """Write rows under ``output/run=<stamp>``, by default the current UTC time, and return them as written.
 
     A stamp that was used before is refused, so earlier runs are never touched.
@@ -55,9 +65,10 @@ def write_run_snapshot(rows: DataFrame, output: str, run_stamp: str | None = Non
     stamp = run_stamp or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
     if not re.fullmatch(r"[\w.-]+", stamp):
         raise ValueError(f"a run stamp may hold only letters, digits, '_', '.' and '-', not {stamp!r}")
-    return publish_csv(rows, child(output, f"run={stamp}"), replace=False)
+    return publish_csv(rows, child(output, f"run={stamp}"), replace=False, expected_rows=expected_rows)
 
 
 def run_by_observatory(inputs: Inputs, output: str, run_stamp: str | None = None) -> DataFrame:
     """Allocate on measured weather, publish the detail under a run stamp and return the written rows."""
-    return write_run_snapshot(allocate_by_observatory(inputs), output, run_stamp)
+    rows, points = _allocate(inputs)
+    return write_run_snapshot(rows, output, run_stamp, points.agg(total("days")).first().days)

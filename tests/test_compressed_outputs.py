@@ -66,3 +66,12 @@ def test_split_writes_keep_their_files_open_unless_the_session_chose_otherwise(s
     rows = session.range(30).selectExpr("id", "id % 3 AS part")
     assert tuples(sinks.publish_csv(rows, str(tmp_path / "rows"), ["part"])) == tuples(rows)
     assert session.conf.get(OPEN_FILES_SETTING) == in_force
+
+
+def test_a_million_observatory_days_are_compressed_without_any_setting(spark, make_dir, tmp_path):
+    days = [("C1", f"2020-{month:02}-{day:02}", 0.5, 0.25, 2020) for month in range(1, 13) for day in range(1, 29)]
+    points = [(str(number), "101", "11", "Y", "C1", 1000.0) for number in range(3000)]
+    data = make_dir(**EXAMPLE | {"load_profiles": days, "snapshot_points": points})
+    written = JOBS["observatory_run"](spark, data, "long", str(tmp_path))
+    assert tuples(written, "count(DISTINCT point_id, gas_day)", "sum(smc)") == [(1_008_000, 1_008_000 * 7.5)]
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 1_008_000 * 10
