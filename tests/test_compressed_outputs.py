@@ -75,3 +75,11 @@ def test_a_million_observatory_days_are_compressed_without_any_setting(spark, ma
     written = JOBS["observatory_run"](spark, data, "long", str(tmp_path))
     assert tuples(written, "count(DISTINCT point_id, gas_day)", "sum(smc)") == [(1_008_000, 1_008_000 * 7.5)]
     assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 1_008_000 * 10
+
+
+def test_control_totals_stay_plain_and_count_the_compressed_lines(run_both_ways):
+    totals, folder = run_both_ways("run_control_totals")
+    assert compressed(folder / "controlled_run") == BULKY
+    lines = Counter(segment for segment, *_ in contents(folder / "controlled_run" / "detail").elements())
+    counted = sorted((*(part.partition("=")[2] for part in segment), count) for segment, count in lines.items())
+    assert tuples(totals.where("company != 'ALL'"), "month", "company", "bucket", "row_count") == counted
