@@ -83,3 +83,9 @@ def test_control_totals_stay_plain_and_count_the_compressed_lines(run_both_ways)
     lines = Counter(segment for segment, *_ in contents(folder / "controlled_run" / "detail").elements())
     counted = sorted((*(part.partition("=")[2] for part in segment), count) for segment, count in lines.items())
     assert tuples(totals.where("company != 'ALL'"), "month", "company", "bucket", "row_count") == counted
+
+
+def test_a_resumed_run_compresses_the_months_of_both_attempts(run_both_ways):
+    drill, folder = run_both_ways("allocation_run_resume")
+    assert compressed(folder / "resumed_run") == BULKY
+    assert tuples(drill.select("month", "attempt").distinct()) == [("202001", 1), ("202002", 2)]
