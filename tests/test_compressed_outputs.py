@@ -89,3 +89,11 @@ def test_a_resumed_run_compresses_the_months_of_both_attempts(run_both_ways):
     drill, folder = run_both_ways("allocation_run_resume")
     assert compressed(folder / "resumed_run") == BULKY
     assert tuples(drill.select("month", "attempt").distinct()) == [("202001", 1), ("202002", 2)]
+
+
+def test_a_compressed_rerun_leaves_none_of_the_earlier_plain_files(spark, as_if_long, make_dir, tmp_path):
+    arguments = (make_dir(**EXAMPLE), EXAMPLE_WINDOW, "20200201", str(tmp_path))
+    revisions = tuples(JOBS["allocation_rerun_late_weather"](spark, *arguments))
+    plain = contents(tmp_path)
+    assert tuples(JOBS["allocation_rerun_late_weather"](as_if_long, *arguments)) == revisions
+    assert compressed(tmp_path / "rerun") == BULKY and contents(tmp_path) == plain
