@@ -14,9 +14,10 @@ from gasalloc.sources.sinks import read_csv, write_csv
 
 
 def _publish(spark: SparkSession, data: Data, window: Period, output: str | None, name: str) -> DataFrame:
-    rows = OUTPUTS[name].rows(load_company_allocation(Inputs.of(spark, data), window))
+    dataset, allocation = OUTPUTS[name], load_company_allocation(Inputs.of(spark, data), window)
+    rows = dataset.rows(allocation)
     path = destination(spark, output, name)
-    write_csv(rows, path, OUTPUTS[name].split_by)
+    write_csv(rows, path, dataset.split_by, expected_rows=allocation.expected_rows() if dataset.bulky else 0)
     # Expanding the registry again is several times cheaper than parsing the detail's files.
     return rows if name == "detail" else read_csv(spark, path, rows.schema)
 

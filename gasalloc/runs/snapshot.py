@@ -56,7 +56,8 @@ def write_segment_extracts(allocation: Allocation, output: str, cap: int = EXTRA
         lots[company, group][lot] = row_count
 
     def write(name: str, rows: DataFrame, available_rows: int) -> DataFrame:
-        written = publish_csv(rows.selectExpr(*_EXTRACT_COLUMNS), child(output, "extracts", name))
+        path, expected_rows = child(output, "extracts", name), available_rows if name == FULL_EXTRACT else 0
+        written = publish_csv(rows.selectExpr(*_EXTRACT_COLUMNS), path, expected_rows=expected_rows)
         return written.selectExpr(
             f"'{name}' AS extract_name", f"{available_rows}L AS available_rows", "count(*) AS written_rows"
         )
@@ -67,7 +68,7 @@ def write_segment_extracts(allocation: Allocation, output: str, cap: int = EXTRA
 
     counts = concurrently(
         allocation.points.sparkSession,
-        partial(write, FULL_EXTRACT, allocation.days(), sum(sum(own.values()) for own in lots.values())),
+        partial(write, FULL_EXTRACT, allocation.days_for_files(), sum(sum(own.values()) for own in lots.values())),
         *(partial(write_segment, name, segment) for name, segment in _SEGMENTS.items()),
     )
     return union_segments(*counts)

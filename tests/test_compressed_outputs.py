@@ -97,3 +97,15 @@ def test_a_compressed_rerun_leaves_none_of_the_earlier_plain_files(spark, as_if_
     plain = contents(tmp_path)
     assert tuples(JOBS["allocation_rerun_late_weather"](as_if_long, *arguments)) == revisions
     assert compressed(tmp_path / "rerun") == BULKY and contents(tmp_path) == plain
+
+
+@pytest.mark.parametrize(("name", "dataset"), [("allocation_detail", "detail"), ("anomaly_detail", "anomalies")])
+def test_a_long_output_is_compressed_when_published_alone(run_both_ways, name, dataset):
+    _, folder = run_both_ways(name)
+    assert compressed(folder) == {dataset}
+
+
+def test_the_full_extract_is_compressed_and_those_for_spreadsheets_are_not(run_both_ways):
+    snapshot = [row[:6] for row in EXAMPLE["delivery_points"]]
+    _, folder = run_both_ways("segment_extracts", EXAMPLE | {"snapshot_points": snapshot})
+    assert compressed(folder / "snapshot_run" / "extracts") == {"all"}
