@@ -109,3 +109,8 @@ def test_the_full_extract_is_compressed_and_those_for_spreadsheets_are_not(run_b
     snapshot = [row[:6] for row in EXAMPLE["delivery_points"]]
     _, folder = run_both_ways("segment_extracts", EXAMPLE | {"snapshot_points": snapshot})
     assert compressed(folder / "snapshot_run" / "extracts") == {"all"}
+
+
+def test_a_long_forecast_run_publishes_the_same_volumes_beside_compressed_detail(run_both_ways):
+    _, folder = run_both_ways("allocation_run_forecast")
+    assert compressed(folder / "forecast_run") == BULKY
