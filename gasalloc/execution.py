@@ -170,15 +170,16 @@ def spread(rows: DataFrame, yields: Column | int, most_yield: float | None = Non
     return rows.repartition(_tasks_for(rows, yields))
 
 
-def spread_by(rows: DataFrame, keys: list[str], yields: int) -> DataFrame:
+def spread_by(rows: DataFrame, keys: list[str], yields: int, row_yield: Column | None = None) -> DataFrame:
     """Like :func:`spread` for the result of an aggregate, keeping the rows of each key in one task.
 
     The caller must have bounded their number. To be counted they are checkpointed, so the aggregate runs once.
+    Where most rows make far fewer than ``yields`` rows, ``row_yield`` says how many each one makes.
     """
     if _cannot_overfill_cores(rows, yields):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     rows = checkpoint(rows)
-    return rows.repartition(_tasks_for(rows, yields), *keys)
+    return rows.repartition(_tasks_for(rows, yields if row_yield is None else row_yield), *keys)
 
 
 def alike_together(rows: DataFrame, *keys: str) -> DataFrame:

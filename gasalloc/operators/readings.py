@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gasalloc.execution import pin
+from gasalloc.execution import Pinned, lookup, pin, spread_by
 from gasalloc.functions.days import day_count
+from gasalloc.functions.volumes import daily_share, is_finite
 from gasalloc.operators.allocation import Allocation, attach_weather, pool, with_volumes
-from gasalloc.operators.intervals import clip_to
+from gasalloc.operators.basis import NO_WEATHER, Basis
+from gasalloc.operators.intervals import clip_to, on_every_day
 from gasalloc.operators.registry import attach_zone
 from gasalloc.operators.skew import expand_by_key, skew_join
 from gasalloc.periods import Period
@@ -60,14 +62,96 @@ def intervals_left_out(intervals: DataFrame, window: Period) -> DataFrame:
     return intervals.withColumn("reason", _reason_to_leave_out(window)).where("reason IS NOT NULL")
 
 
+def _with_coefficients_and_weather(days: DataFrame, basis: Basis) -> DataFrame:
+    """A day that its profile lacks is kept, with a null ``year_month``."""
+    shared = days.join(basis.profiles.for_join(), ["profile", "gas_day"], "left")
+    return attach_weather(shared, basis.factors.for_join())
+
+
+def _share_calendars(basis: Basis) -> Pinned:
+    """Per profile and zone, what one registry row yields on each day of the window, as arrays in day order.
+
+    ``priced_rows`` counts its allocation rows with a share, and is null on a day without any row. ``shares`` adds
+    them up. An infinite volume takes ``infinite_shares``, in which tied shares of unlike sign make NaN.
+    """
+    keys, no_zone = ["profile", "zone"], basis.zones.rows.sparkSession.sql(f"SELECT '{NO_WEATHER}' AS zone")
+    zones = lookup(basis.zones.rows.select("zone").dropna().unionByName(no_zone).distinct())
+    pairs = basis.profiles.rows.select("profile").dropna().distinct().crossJoin(zones)
+    days = on_every_day(spread_by(pairs, keys, basis.window.days), basis.window)
+    figures = {
+        "priced_rows": "sum(CASE WHEN k IS NOT NULL THEN factor_rows WHEN year_month IS NOT NULL THEN 0 END)",
+        "shares": "sum(k * factor_rows)",
+        "infinite_shares": "sum(k * double('Infinity'))",
+    }
+    return pin(
+        _with_coefficients_and_weather(days, basis)
+        .withColumn("k", daily_share(F.col("wkr")))
+        .groupBy(*keys, "gas_day")
+        .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("gas_day", *figures))).alias("calendar"))
+        .select(*keys, *(f"calendar.{name}" for name in figures))
+    )
+
+
+def _daily_array(measure: str) -> str:
+    """SQL for a measure of :func:`_over_metered_days` on each of an interval's ``days``, from its ``pools``."""
+    priced, share, volume_share = (
+        f"get(pool.{name}, datediff(day, pool.valid_from))" for name in ("priced_rows", "shares", "volume_shares")
+    )
+
+    def summed(value: str) -> str:
+        return f"aggregate(pools, 0D, (so_far, pool) -> so_far + coalesce({value}, 0D))"
+
+    def greatest(name: str, kind: str) -> str:
+        step = f"IF({priced} IS NULL, so_far, greatest(so_far, pool.{name}))"
+        return f"aggregate(pools, {kind}(NULL), (so_far, pool) -> {step})"
+
+    values = {
+        "allocated_smc": summed(f"{volume_share} * pool.annual_volume / 100"),
+        "share": f"try_divide({summed(f'{share} * pool.point_rows')}, {summed(f'{priced} * pool.point_rows')})",
+        "vat_id": greatest("vat_id", "string"),
+        "registry_volume": greatest("registry_volume", "double"),
+    }
+    return f"transform(days, day -> {values[measure]}) AS {measure}"
+
+
+def _days_from_calendars(rows: DataFrame, basis: Basis, measures: Sequence[str]) -> DataFrame:
+    """The rows of :func:`_over_metered_days`, worked out on one array per interval, so that no day is sorted."""
+    own_days = F.datediff("valid_from", F.lit(basis.window.start)) + 1, day_count("valid_from", "valid_to")
+    volume_shares = F.when(is_finite("annual_volume"), F.col("shares")).otherwise(F.col("infinite_shares"))
+    calendars = {"priced_rows": F.col("priced_rows"), "volume_shares": volume_shares}
+    if "share" in measures:
+        calendars["shares"] = F.col("shares")
+    fields = ("valid_from", "valid_to", "point_rows", "annual_volume", "vat_id", "registry_volume")
+    priced_pool = F.struct(*fields, *(F.slice(values, *own_days).alias(name) for name, values in calendars.items()))
+    daily = ["allocated_smc", *measures]
+    return (
+        skew_join(rows, _share_calendars(basis), ["profile", "zone"], "left")
+        .withColumn("pool", F.when(F.isnotnull("shares"), priced_pool))
+        .withColumn("measured", F.when(F.isnotnull("interval_from"), F.struct(*_INTERVAL)))
+        .groupBy("point_id")
+        .agg(F.collect_list("pool").alias("pools"), F.collect_list("measured").alias("intervals"))
+        .selectExpr("point_id", "pools", "inline(intervals)")
+        .withColumn("pools", F.expr("filter(pools, p -> p.valid_from <= interval_to AND interval_from <= p.valid_to)"))
+        .withColumn("days", F.sequence("interval_from", "interval_to"))
+        .selectExpr("point_id", *_INTERVAL, "days AS gas_day", *map(_daily_array, daily))
+        .withColumn("interval_smc", F.expr("aggregate(allocated_smc, 0D, (so_far, smc) -> so_far + smc)"))
+        .withColumn("interval_size", F.expr("aggregate(allocated_smc, 0D, (so_far, smc) -> so_far + abs(smc))"))
+        .select("point_id", *_INTERVAL, "interval_smc", "interval_size", F.inline(F.arrays_zip("gas_day", *daily)))
+    )
+
+
 def _over_metered_days(
-    allocation: Allocation, intervals: DataFrame, conclude: Callable[[DataFrame], DataFrame]
+    allocation: Allocation, intervals: DataFrame, measures: Sequence[str], conclude: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Apply ``conclude``, which may group within a point, to one row per point and day of a comparable interval.
 
-    A row has its interval and, of the point's allocated rows that day, the sum ``allocated_smc``, the mean
-    ``share`` and the greatest ``vat_id`` and ``registry_volume``. Intervals and registry rows go to their
-    point's task as they are and are expanded there together, so no day is shuffled or joined with another.
+    A row has its interval and, of the point's allocated rows that day, the sum ``allocated_smc`` and the
+    ``measures`` asked for: the mean ``share``, the greatest ``vat_id`` or ``registry_volume``. ``interval_smc`` adds
+    up the interval's ``allocated_smc``, and ``interval_size`` their absolute values. Intervals and registry rows go
+    to their point's task as they are and are expanded there together, so no day is shuffled or joined with another.
+    Only a point with too many rows for that is summed up day by day.
     """
     basis = allocation.basis
     used = comparable_intervals(intervals, allocation.window).selectExpr(
@@ -80,20 +164,29 @@ def _over_metered_days(
     pools = pool(metered.where("valid_from <= valid_to"), ["point_id", "station", "profile"], *greatest)
 
     def by_day(rows: DataFrame) -> DataFrame:
-        days = attach_zone(rows, basis.zones).withColumn("gas_day", F.expr("explode(sequence(valid_from, valid_to))"))
-        shared = days.join(basis.profiles.for_join(), ["profile", "gas_day"], "left")
-        priced = with_volumes(attach_weather(shared, basis.factors.for_join()))
+        days = rows.withColumn("gas_day", F.expr("explode(sequence(valid_from, valid_to))"))
+        priced = with_volumes(_with_coefficients_and_weather(days, basis))
         weight = "IF(k IS NULL, NULL, point_rows * factor_rows)"
-        return priced.groupBy("point_id", "gas_day").agg(
+        summed = priced.groupBy("point_id", "gas_day").agg(
             *(F.max(name).alias(name) for name in _INTERVAL),
             *(F.expr(f"max(IF(year_month IS NULL, NULL, {name})) AS {name}") for name in ("vat_id", "registry_volume")),
             F.expr("coalesce(sum(smc * factor_rows), 0) AS allocated_smc"),
             F.expr(f"sum(k * {weight}) / sum({weight}) AS share"),
         )
+        interval = "OVER (PARTITION BY point_id, interval_from)"
+        return summed.where("interval_from IS NOT NULL").selectExpr(
+            "*",
+            f"sum(allocated_smc) {interval} AS interval_smc",
+            f"sum(abs(allocated_smc)) {interval} AS interval_size",
+        )
 
-    both = pools.unionByName(used, allowMissingColumns=True)
     return expand_by_key(
-        both, "point_id", allocation.window.days, lambda rows: conclude(by_day(rows).where("interval_from IS NOT NULL"))
+        attach_zone(pools, basis.zones).fillna({"zone": NO_WEATHER}).unionByName(used, allowMissingColumns=True),
+        "point_id",
+        allocation.window.days,
+        lambda rows: conclude(by_day(rows)),
+        gather=lambda rows: conclude(_days_from_calendars(rows, basis, measures)),
+        row_yield=day_count("valid_from", "valid_to"),
     )
 
 
@@ -102,11 +195,10 @@ def daily_adjustments(allocation: Allocation, intervals: DataFrame) -> DataFrame
 
     A day's ``adjustment_smc`` follows the size of its allocated volume; if there is none, the days share evenly.
     """
-    interval = "OVER (PARTITION BY point_id, interval_from)"
-    part = f"coalesce(try_divide(abs(allocated_smc), sum(abs(allocated_smc)) {interval}), 1 / count(*) {interval})"
-    adjustment = f"(measured_smc - sum(allocated_smc) {interval}) * {part} AS adjustment_smc"
+    part = "coalesce(try_divide(abs(allocated_smc), interval_size), 1 / (datediff(interval_to, interval_from) + 1))"
+    adjustment = f"(measured_smc - interval_smc) * {part} AS adjustment_smc"
     columns = ("point_id", "gas_day", "interval_from", "interval_to", "vat_id", "allocated_smc", adjustment)
-    return _over_metered_days(allocation, intervals, lambda days: days.selectExpr(*columns))
+    return _over_metered_days(allocation, intervals, ["vat_id"], lambda days: days.selectExpr(*columns))
 
 
 def metered_annual_volumes(allocation: Allocation, intervals: DataFrame) -> DataFrame:
@@ -132,7 +224,7 @@ def metered_annual_volumes(allocation: Allocation, intervals: DataFrame) -> Data
             latest,
         )
 
-    return _over_metered_days(allocation, intervals, per_point).selectExpr(
+    return _over_metered_days(allocation, intervals, ["share", "registry_volume"], per_point).selectExpr(
         "point_id",
         "days",
         "last_day",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasalloc.execution import Pinned, pin, spread, spread_by, stage
@@ -15,14 +15,17 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 # The sample is sized so that a key at the limit turns up about this many times.
 _SIGHTINGS_AT_LIMIT = 1000
 _MOST_PIECES = 10_000
+_MOST_GATHERED_VALUES = 1_000_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Pinned:
+def hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> Pinned:
     """The ``key_hash`` of each key with too many rows for one task, and the ``pieces`` it should be cut into.
 
     The keys are found in a sample. They only steer where rows are processed, never what comes out.
+    A caller whose rows are unusually heavy can lower the limit to ``most_rows``.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = min(limit, most_rows or limit)
     sightings = min(_SIGHTINGS_AT_LIMIT, limit)
     sampled = rows.sample(sightings / limit, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash"))
     return pin(
@@ -49,16 +52,27 @@ def skew_join(rows: DataFrame, table: Pinned, keys: Sequence[str], how: str = "i
     return salted.drop("pieces").join(replicated.drop("pieces"), [*keys, "salt"], how).drop("salt")
 
 
-def expand_by_key(rows: DataFrame, key: str, yields: int, expand: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def expand_by_key(
+    rows: DataFrame,
+    key: str,
+    yields: int,
+    expand: Callable[[DataFrame], DataFrame],
+    gather: Callable[[DataFrame], DataFrame] | None = None,
+    row_yield: Column | None = None,
+) -> DataFrame:
     """Apply ``expand``, which turns each row into up to ``yields`` rows and then aggregates those within their ``key``.
 
     The rows of an ordinary key meet in one task first, so that what they expand to is never shuffled.
     Those of a hot key are scattered instead; so few keys collapse to almost nothing in each task.
+
+    ``gather`` is a faster way to the same result that holds all of a key's expansion in memory. If given, it serves
+    the ordinary keys, and any key too large for it counts as hot. For ``row_yield`` see :func:`spread_by`.
     """
     rows = stage(rows, "keyed")
-    hot = hot_keys(rows, [key])
+    hot = hot_keys(rows, [key], _MOST_GATHERED_VALUES // yields + 1 if gather else None)
+    gather = gather or expand
     if hot.count == 0:
-        return expand(spread_by(rows, [key], yields))
+        return gather(spread_by(rows, [key], yields, row_yield))
     marked = with_pieces(rows, [key], hot)
-    ordinary = expand(spread_by(marked.where("pieces = 1").drop("pieces"), [key], yields))
+    ordinary = gather(spread_by(marked.where("pieces = 1").drop("pieces"), [key], yields, row_yield))
     return ordinary.unionByName(expand(spread(marked.where("pieces > 1").drop("pieces"), yields)))
