@@ -158,6 +158,12 @@ def _cannot_overfill_cores(rows: DataFrame, most_yield: float) -> bool:
     return source_rows <= spark.sparkContext.defaultParallelism * _rows_per_task(spark) / max(most_yield, 1)
 
 
+def _spread_tasks(rows: DataFrame, yields: Column | int, most_yield: float | None) -> int:
+    if most_yield is not None and _cannot_overfill_cores(rows, most_yield):
+        return rows.sparkSession.sparkContext.defaultParallelism
+    return _tasks_for(rows, yields)
+
+
 def spread(rows: DataFrame, yields: Column | int, most_yield: float | None = None) -> DataFrame:
     """Deal out rows that are about to be expanded, each into ``yields`` rows.
 
@@ -165,9 +171,7 @@ def spread(rows: DataFrame, yields: Column | int, most_yield: float | None = Non
     Here the output is counted first, so the tasks follow it and not the present size of the cluster.
     Given the ``most_yield`` of any row, a small input is spared the count.
     """
-    if most_yield is not None and _cannot_overfill_cores(rows, most_yield):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(_tasks_for(rows, yields))
+    return rows.repartition(_spread_tasks(rows, yields, most_yield))
 
 
 def spread_by(rows: DataFrame, keys: list[str], yields: int, row_yield: Column | None = None) -> DataFrame:
@@ -190,6 +194,18 @@ def alike_together(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.sortWithinPartitions(*keys).selectExpr("inline(array(struct(*)))")
 
 
+def spread_in_order(rows: DataFrame, keys: list[str], yields: Column | int, most_yield: float) -> DataFrame:
+    """Like :func:`spread`, with each task getting one sorted stretch of ``keys``.
+
+    Rows with equal keys thus stay neighbours however many tasks there are. Their position breaks the tie, so a very
+    common key is still shared out. It is taken after a sort by all columns, so a retried task deals its rows as before.
+    """
+    in_order = rows.sortWithinPartitions(*dict.fromkeys([*keys, *rows.columns]))
+    numbered = in_order.withColumn("position", F.monotonically_increasing_id())
+    dealt = numbered.repartitionByRange(_spread_tasks(rows, yields, most_yield), *keys, "position")
+    return alike_together(dealt.drop("position"), *keys)
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as many times as its column ``count`` says. A huge count is shared out among the tasks.
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasalloc.execution import Pinned, alike_together, checkpoint, pin, repeat_rows, spread, spread_by
+from gasalloc.execution import Pinned, alike_together, checkpoint, pin, repeat_rows, spread, spread_by, spread_in_order
 from gasalloc.functions.codes import treatment_bucket
 from gasalloc.functions.days import day_count
 from gasalloc.functions.volumes import NEUTRAL_FACTOR, daily_share, daily_volume, is_finite
@@ -95,8 +95,11 @@ def pool(points: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
 
 def counted_days(points: DataFrame, basis: Basis) -> DataFrame:
     """The point-days of the rows, made where they are. Each stands for ``factor_rows`` equal rows."""
-    days = expand_valid_days(attach_zone(points, basis.zones), basis.profiles)
-    return with_volumes(attach_weather(days, basis.factors.for_join()))
+    return _zoned_days(attach_zone(points, basis.zones), basis)
+
+
+def _zoned_days(zoned: DataFrame, basis: Basis) -> DataFrame:
+    return with_volumes(attach_weather(expand_valid_days(zoned, basis.profiles), basis.factors.for_join()))
 
 
 def volume_under(wkr: str | float, factor_rows: str | int = 1) -> Column:
@@ -152,9 +155,13 @@ class Allocation:
         """The rows of :meth:`days`, with those that only repeat a tied factor held as a count, ``factor_rows``."""
         return counted_days(self._spread(clip_to(self.points, self.window)), self.basis)
 
-    def _spread(self, points: DataFrame) -> DataFrame:
+    def _yields(self) -> tuple[Column, float]:
+        """How many point-days a registry row makes, and the most that any does."""
         ties = self.basis.ties.usual
-        return spread(points, day_count("valid_from", "valid_to") * ties, self.window.days * ties)
+        return day_count("valid_from", "valid_to") * ties, self.window.days * ties
+
+    def _spread(self, points: DataFrame) -> DataFrame:
+        return spread(points, *self._yields())
 
     def expected_rows(self) -> int:
         """About how many rows :meth:`days` has, without making them."""
@@ -166,9 +173,14 @@ class Allocation:
         return repeat_ties(self.counted_days(), self.basis)
 
     def days_for_files(self) -> DataFrame:
-        """The rows of :meth:`days`, with points that share their weather and profile next to each other."""
-        points = alike_together(self._spread(clip_to(self.points, self.window)), "station", "profile")
-        return repeat_ties(counted_days(points, self.basis), self.basis)
+        """The rows of :meth:`days`, in an order that compresses well.
+
+        The digits of the daily volumes fill most of a compressed file. Points that agree in profile, zone and annual
+        volume have the same ones, and next to each other they are stored only once.
+        """
+        points = attach_zone(clip_to(self.points, self.window), self.basis.zones)
+        points = spread_in_order(points, ["profile", "zone", "annual_volume"], *self._yields())
+        return repeat_ties(_zoned_days(points, self.basis), self.basis)
 
     def anomalous_days(self) -> DataFrame:
         """The rows of :meth:`days` that have no volume, without producing the others first.
