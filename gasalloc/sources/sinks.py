@@ -32,7 +32,8 @@ _CSV_DIALECT = {
 }
 # A file with quoted line breaks is read by one task, so its size must stay moderate.
 _CSV_OUTPUT = {**_CSV_DIALECT, "maxRecordsPerFile": 2_000_000}
-_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+# Short chance matches among digits cost more than the digits do. FILTERED skips them, but only from level four on.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR", "zlib.compress.strategy": "FILTERED"}
 
 
 class ForeignPathError(ValueError):

@@ -1,5 +1,6 @@
 """The bytes that long outputs take. All points, profiles and factors here are made up for the tests."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -68,3 +69,13 @@ def test_an_ordered_spread_keeps_rare_keys_together_and_shares_out_identical_row
     [(tasks, largest)] = tuples(dealt.groupBy("task").count(), "count(*)", "max(count)")
     assert tasks == 10 and largest < 3000
     assert dealt.where("key IS NOT NULL").distinct().count() < 500 + tasks
+
+
+def test_both_attempts_of_a_run_pack_unique_volumes_tighter_than_ordinary_gzip(as_if_long, make_dir, tmp_path):
+    points = [point(str(number + 1), volume=100.0 + number) for number in range(POINTS)]
+    drill = runs.allocation_run_resume(as_if_long, make_dir(**tables_of(points)), WINDOW, str(tmp_path))
+    assert tuples(drill, "attempt", "detail_rows") == [(1, POINT_DAYS // 2), (2, POINT_DAYS // 2)]
+    for month in ("202401", "202402"):
+        folder = tmp_path / "resumed_run" / "detail" / f"month={month}"
+        texts = (gzip.decompress(path.read_bytes()) for path in folder.rglob("part-*"))
+        assert size(folder) < 0.95 * sum(len(gzip.compress(text, 4)) for text in texts)
