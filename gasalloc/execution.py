@@ -189,9 +189,10 @@ def spread_by(rows: DataFrame, keys: list[str], yields: int, row_yield: Column |
 def alike_together(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort each task's rows before they are expanded, so that the lines they become compress well.
 
-    The rows come out of a one-row generator, because Catalyst drops a sort that stands right below a join.
+    The rows pass a one-row generator, because Catalyst drops a sort that stands right below a join.
+    They keep their partitioning, so an aggregate that follows needs no new shuffle.
     """
-    return rows.sortWithinPartitions(*keys).selectExpr("inline(array(struct(*)))")
+    return rows.sortWithinPartitions(*keys).selectExpr("*", "explode(array(1)) AS once").drop("once")
 
 
 def spread_in_order(rows: DataFrame, keys: list[str], yields: Column | int, most_yield: float) -> DataFrame:

@@ -53,7 +53,7 @@ def aggregate_by_station(allocation: Allocation, per_company: bool = True) -> Da
 
 def aggregate_by_seller_profile(allocation: Allocation) -> DataFrame:
     """Daily sums by seller, station, profile and treatment: the finest aggregate."""
-    pooled = allocation.pooled("treatment", "profile", "company", "vat_id", "station", per_factor=True)
+    pooled = allocation.pooled("treatment", "profile", "company", "vat_id", "station", per_factor=True, for_files=True)
     return sum_measures(pooled.where("wkr IS NOT NULL"), SELLER_PROFILE_KEY)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasalloc.execution import Pinned, alike_together, checkpoint, pin, repeat_rows, spread, spread_by, spread_in_order
@@ -93,6 +93,16 @@ def pool(points: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     return points.groupBy(*keys, "valid_from", "valid_to").agg(rows, volume, *further)
 
 
+def _alike_pools_together(pools: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order each task's pools so that ``keys`` whose daily sums have the same digits follow each other.
+
+    The summed shares depend only on the profile, the zone and the number of points.
+    """
+    days, of_key = day_count("valid_from", "valid_to"), Window.partitionBy(*keys)
+    sizes = {f"key_{name}": F.sum(days * F.col(name)).over(of_key) for name in ("point_rows", "annual_volume")}
+    return alike_together(pools.withColumns(sizes), "profile", "zone", *sizes, *keys, "valid_from").drop(*sizes)
+
+
 def counted_days(points: DataFrame, basis: Basis) -> DataFrame:
     """The point-days of the rows, made where they are. Each stands for ``factor_rows`` equal rows."""
     return _zoned_days(attach_zone(points, basis.zones), basis)
@@ -198,7 +208,7 @@ class Allocation:
         days = attach_weather(expand_valid_days(affected, failing, case), self.basis.factors.for_join())
         return repeat_ties(with_volumes(days), self.basis)
 
-    def _pooled_days(self, *by: str) -> DataFrame:
+    def _pooled_days(self, *by: str, for_files: bool = False) -> DataFrame:
         """The days of pools of registry rows, before any weather is applied.
 
         Rows that agree in the registry columns ``by`` and in zone, profile and valid days form
@@ -211,16 +221,18 @@ class Allocation:
         keys = list(dict.fromkeys([*by, "station" if by_station else "zone", "profile"]))
         pools = pool(points if by_station else attach_zone(points, self.basis.zones), keys)
         pools = spread_by(pools, keys, self.window.days)
-        return expand_valid_days(attach_zone(pools, self.basis.zones) if by_station else pools, self.basis.profiles)
+        zoned = attach_zone(pools, self.basis.zones) if by_station else pools
+        return expand_valid_days(_alike_pools_together(zoned, keys) if for_files else zoned, self.basis.profiles)
 
-    def pooled(self, *by: str, per_factor: bool = False) -> DataFrame:
+    def pooled(self, *by: str, per_factor: bool = False, for_files: bool = False) -> DataFrame:
         """Daily rows that each stand for ``row_count`` rows of :meth:`days`, with their measures summed.
 
         Summing any measure over the columns ``by``, the zone, the profile or the day gives what
         summing :meth:`days` would. ``wkr`` is a mean of tied factors unless ``per_factor`` is set.
+        ``for_files`` puts the rows in an order in which their sums compress well.
         """
         factors = self.basis.factors.for_join(None if per_factor else mean_factors)
-        days = attach_weather(self._pooled_days(*by), factors)
+        days = attach_weather(self._pooled_days(*by, for_files=for_files), factors)
         per_row = {name: F.expr(f"{name} * point_rows * factor_rows") for name in ("k", "k_no_wkr", "c_const", "c_wkr")}
         per_pool = {name: F.expr(f"{name} * factor_rows") for name in ("smc", "smc_no_wkr", "annual_volume")}
         return with_volumes(days).withColumns({**per_row, **per_pool, "row_count": F.expr("point_rows * factor_rows")})

@@ -79,3 +79,16 @@ def test_both_attempts_of_a_run_pack_unique_volumes_tighter_than_ordinary_gzip(a
         folder = tmp_path / "resumed_run" / "detail" / f"month={month}"
         texts = (gzip.decompress(path.read_bytes()) for path in folder.rglob("part-*"))
         assert size(folder) < 0.95 * sum(len(gzip.compress(text, 4)) for text in texts)
+
+
+def test_a_rerun_stores_the_shares_that_sellers_have_in_common_once(as_if_long, make_dir, tmp_path):
+    points = [
+        point(str(number + 1), vat=str(number // 40 + 100), profile=PROFILES[number % 40], volume=100.0 + number)
+        for number in range(POINTS)
+    ]
+    data = make_dir(**tables_of(points))
+    revisions = runs.allocation_rerun_late_weather(as_if_long, data, WINDOW, output=str(tmp_path))
+    assert tuples(revisions, "revision") == [(0.0,)] * len(DAYS)
+    folder = tmp_path / "rerun" / "by_seller_profile"
+    assert as_if_long.read.csv(str(folder), header=True).count() == POINT_DAYS
+    assert size(folder) < 35 * POINT_DAYS
