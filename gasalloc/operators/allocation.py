@@ -97,10 +97,11 @@ def _alike_pools_together(pools: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Order each task's pools so that ``keys`` whose daily sums have the same digits follow each other.
 
     The summed shares depend only on the profile, the zone and the number of points.
+    The pools of one key are not reordered, since that would change the last bits of their sums.
     """
     days, of_key = day_count("valid_from", "valid_to"), Window.partitionBy(*keys)
     sizes = {f"key_{name}": F.sum(days * F.col(name)).over(of_key) for name in ("point_rows", "annual_volume")}
-    return alike_together(pools.withColumns(sizes), "profile", "zone", *sizes, *keys, "valid_from").drop(*sizes)
+    return alike_together(pools.withColumns(sizes), "profile", "zone", *sizes, *keys).drop(*sizes)
 
 
 def counted_days(points: DataFrame, basis: Basis) -> DataFrame:
