@@ -92,3 +92,15 @@ def test_a_rerun_stores_the_shares_that_sellers_have_in_common_once(as_if_long,
     folder = tmp_path / "rerun" / "by_seller_profile"
     assert as_if_long.read.csv(str(folder), header=True).count() == POINT_DAYS
     assert size(folder) < 35 * POINT_DAYS
+
+
+def test_the_detail_of_a_forecast_stays_small_when_more_tasks_write_it(spark, recurring_volumes, tmp_path):
+    session = spark.newSession()
+    session.conf.set(sinks.PLAIN_CSV_ROWS_SETTING, "5")
+    session.conf.set(execution.ROWS_PER_TASK_SETTING, str(POINT_DAYS // 16))
+    published = runs.allocation_run_forecast(session, recurring_volumes, WINDOW, str(tmp_path))
+    [(volume,)] = tuples(published, "sum(smc)")
+    folder = tmp_path / "forecast_run" / "detail"
+    detail = session.read.csv(str(folder), header=True)
+    assert tuples(detail, "count(*)", "sum(double(smc))") == [(POINT_DAYS, pytest.approx(volume, rel=1e-12))]
+    assert len(detail.inputFiles()) == 2 * 16 and size(folder) < 8 * POINT_DAYS
